@@ -14,14 +14,19 @@ from ridelake.models.zones import with_pickup_borough, with_zone
 from ridelake.operators.frames import named, summarize
 from ridelake.storage.scratch import materialize
 
-PRIOR_TRIPS = 50
+MIN_USUAL_TRIPS = 20
+NEIGHBOUR_WEIGHT = 0.1
+SURPRISE_PER_BAND = 0.5
+
+_NULL_BAND, _NON_FINITE_BAND = 9998, 9999
 
 
 def _band(value: str, per_doubling: int = 2) -> str:
     """SQL for a value's band on a signed logarithmic scale. Null and non-finite get bands of their own."""
     number = f"double({value})"
     return (
-        f"CASE WHEN {number} IS NULL THEN 9998 WHEN abs({number}) >= double('infinity') THEN 9999"
+        f"CASE WHEN {number} IS NULL THEN {_NULL_BAND}"
+        f" WHEN abs({number}) >= double('infinity') THEN {_NON_FINITE_BAND}"
         f" ELSE bigint(sign({number})) * ceil(log2(1 + abs({number})) * {per_doubling}) END"
     )
 
@@ -50,17 +55,21 @@ ASPECTS = {
 def learn_ordinary_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """The ``surprise`` of every band of every aspect in every context, in nats, from one pass over trips.
 
-    Surprise says how much rarer a band is than its context's most common one. A context with few
-    trips is filled up with ``PRIOR_TRIPS`` spread like all trips, so a lone oddity cannot vouch for
-    itself. Bands are logarithmic, so the model stays small however many trips there are.
+    Surprise says how much rarer a band is than its context's most common one, and grows with its
+    distance from that one. Neighbouring bands lend each other a little weight, so a trip just across
+    a boundary is not rare. A context with hardly any trips is suspect as a whole, so a lone oddity
+    cannot vouch for itself. Bands are logarithmic, so the model stays small however many trips there are.
     """
     aspects = ", ".join(f"'{name}', {name}_context, {name}_band" for name in ASPECTS)
     cells = _banded(raw, zones).selectExpr(f"stack({len(ASPECTS)}, {aspects}) AS (aspect, context, band)")
     cells = summarize(cells, "aspect", "context", "band", trips=F.count("*"))
-    in_band, in_aspect = (F.sum("trips").over(Window.partitionBy("aspect", *keys)) for keys in (["band"], []))
-    cells = cells.withColumn("weight", F.col("trips") + PRIOR_TRIPS * in_band / in_aspect)
-    commonest = F.max("weight").over(Window.partitionBy("aspect", "context"))
-    surprise = F.log(F.greatest(commonest, F.lit(PRIOR_TRIPS)) / F.col("weight"))
+    context = Window.partitionBy("aspect", "context")
+    nearby = F.sum("trips").over(context.orderBy("band").rangeBetween(-1, 1))
+    cells = cells.withColumn("weight", F.col("trips") + NEIGHBOUR_WEIGHT * nearby)
+    usual = F.max(F.struct("weight", "band")).over(context)
+    rarity = F.log(F.greatest(usual["weight"], F.lit(MIN_USUAL_TRIPS)) / F.col("weight"))
+    on_scale = F.greatest("band", usual["band"]) < _NULL_BAND
+    surprise = rarity + SURPRISE_PER_BAND * F.when(on_scale, F.abs(F.col("band") - usual["band"])).otherwise(0)
     return materialize(cells.select("aspect", "context", "band", surprise.alias("surprise")))
 
 

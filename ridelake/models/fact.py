@@ -10,29 +10,30 @@ from pyspark.sql import functions as F
 from ridelake.functions.money import MONEY
 from ridelake.models.staging import FLAG_DEFAULTS
 from ridelake.models.zones import with_zone
-
-FACT_COLUMNS = (
-    "dispatching_base_num",
-    "originating_base_num",
-    "request_datetime",
-    "pickup_datetime",
-    "on_scene_datetime",
-    "pickup_borough",
-    "pickup_zone",
-    "dropoff_datetime",
-    "dropoff_borough",
-    "dropoff_zone",
-    "trip_miles",
-    "trip_time",
-    *FLAG_DEFAULTS,
-    "base_passenger_fare",
-    "tolls",
-    "black_car_fund",
-    "sales_tax",
-    "congestion_surcharge",
-    "airport_fee",
-    "tips",
-    "driver_pay",
+from ridelake.schemas import EXACT, LONG, TEXT, TIME, schema_of
+
+FACT_SCHEMA = schema_of(
+    dispatching_base_num=LONG,
+    originating_base_num=LONG,
+    request_datetime=TIME,
+    pickup_datetime=TIME,
+    on_scene_datetime=TIME,
+    pickup_borough=TEXT,
+    pickup_zone=TEXT,
+    dropoff_datetime=TIME,
+    dropoff_borough=TEXT,
+    dropoff_zone=TEXT,
+    trip_miles=EXACT,
+    trip_time=LONG,
+    **dict.fromkeys(FLAG_DEFAULTS, TEXT),
+    base_passenger_fare=EXACT,
+    tolls=EXACT,
+    black_car_fund=EXACT,
+    sales_tax=EXACT,
+    congestion_surcharge=EXACT,
+    airport_fee=EXACT,
+    tips=EXACT,
+    driver_pay=EXACT,
 )
 
 
@@ -45,7 +46,7 @@ def trip_fact(staged: DataFrame, zones: DataFrame, carry: Sequence[str] = ()) ->
     located = with_zone(
         located, zones, "dropoff_locationid", dropoff_borough="borough", dropoff_zone="zone_name"
     )
-    return located.select(*FACT_COLUMNS, *carry)
+    return located.select(*FACT_SCHEMA.names, *carry)
 
 
 def sum_fact_fares() -> Column:

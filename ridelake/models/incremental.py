@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.clock import on_dates
-from ridelake.models.fact import sum_fact_fares, trip_fact
+from ridelake.models.fact import FACT_SCHEMA, sum_fact_fares, trip_fact
 from ridelake.models.staging import dispatched, staged_trips
 from ridelake.operators.frames import summarize
 from ridelake.periods import checked_month
-from ridelake.storage.partitioned import PICKUP_DATE, distinct_dates, gathered, partition_overwriter
+from ridelake.schemas import SOURCE_MONTH, schema_of
+from ridelake.storage.partitioned import PICKUP_DATE, distinct_dates, gathered, partition_overwriter, read_dated
 
 _LINEAGE = ("source_month", PICKUP_DATE)
 
@@ -31,11 +32,11 @@ def refresh_fact_dates(trips: DataFrame, zones: DataFrame, month: str, target: s
     return dates
 
 
-def refresh_summary(fact: DataFrame) -> DataFrame:
+def refresh_summary(spark: SparkSession, target: str) -> DataFrame:
     """Trips and fares per date and borough of the stored fact, with the newest file on each date."""
     totals = summarize(
-        fact,
-        F.col(PICKUP_DATE).cast("date").alias(PICKUP_DATE),
+        read_dated(spark, target, schema_of(FACT_SCHEMA, SOURCE_MONTH)),
+        PICKUP_DATE,
         "pickup_borough",
         trip_count=F.count("*"),
         fare_total=sum_fact_fares(),

@@ -70,4 +70,4 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, zones = with_pickup_date(data.hv), data.zones
     for month in data.months(HV):
         incremental.refresh_fact_dates(trips.where(F.col("source_month") <= month), zones, month, target)
-    return incremental.refresh_summary(spark.read.parquet(target))
+    return incremental.refresh_summary(spark, target)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType
+from pyspark.sql.types import ArrayType
 
 from ridelake.functions.clock import month_label, month_start
 from ridelake.functions.money import finite, ratio, sum_cents
@@ -13,8 +13,8 @@ from ridelake.models.staging import dispatched
 from ridelake.models.zones import with_zone
 from ridelake.operators.frames import join_null_safe, named, sum_or_zero, summarize, union_all
 from ridelake.periods import checked_month
-from ridelake.schemas import DATE, FHV, HV, LONG, PASSENGER_CHARGES, TEXT, Service, schema_of
-from ridelake.storage.partitioned import merge_into
+from ridelake.schemas import CENTS, DATE, FHV, HV, LONG, PASSENGER_CHARGES, TEXT, Service, schema_of
+from ridelake.storage.partitioned import merge_into, read_or_empty
 from ridelake.storage.scratch import materialize
 
 TOTAL_REVENUE = "revenue_monthly_total_amount"
@@ -23,7 +23,7 @@ _RUNNING_KEY = ("month_start", "pulocationid")
 _RUNNING_SCHEMA = schema_of(
     pulocationid=LONG,
     trip_count=LONG,
-    passenger_charges=DecimalType(38, 2),
+    passenger_charges=CENTS,
     batches=ArrayType(TEXT),
     month_start=DATE,
 )
@@ -78,7 +78,7 @@ def merge_month_revenue(trips: DataFrame, month: str, table: str) -> None:
 
 def read_running_revenue(spark: SparkSession, table: str) -> DataFrame:
     """The totals that :func:`merge_month_revenue` keeps, with the first and last file of each."""
-    stored = spark.read.schema(_RUNNING_SCHEMA).parquet(table)
+    stored = read_or_empty(spark, table, _RUNNING_SCHEMA)
     return stored.select(
         month_label("month_start").alias("pickup_month"),
         "pulocationid",

@@ -9,10 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.periods import MONTH_PATTERN, data_month, month_range
+from ridelake.periods import MONTH_PATTERN, checked_month, data_month, month_range
 from ridelake.schemas import HV, Service
 from ridelake.session import side_by_side
-from ridelake.sources.parquet import read_stored
+from ridelake.sources.parquet import read_conformed, read_stored
 from ridelake.sources.published import read_published
 from ridelake.storage import filesystem
 from ridelake.storage.raw_area import RawArea
@@ -50,6 +50,14 @@ def land_months(
     side_by_side(spark, lambda rows: RawArea(spark, raw_root).put(service, rows), files)
 
 
+def land_correction(spark: SparkSession, path: str, month: str, revision: int, raw_root: str) -> None:
+    """Land a corrected high-volume file beside the month's original, under its revision."""
+    if revision < 1:
+        raise ValueError("revision 0 is the file as first published")
+    rows = _of_month(read_conformed(spark, path, HV.schema), checked_month(month))
+    RawArea(spark, raw_root).put_corrections(rows.withColumn("revision", F.lit(revision)))
+
+
 def sort_loose_files(
     spark: SparkSession, folder: str, pattern: str, service: Service, raw_root: str
 ) -> list[str]:

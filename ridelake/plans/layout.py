@@ -16,6 +16,7 @@ from ridelake.storage.scratch import materialize
 from ridelake.storage.warehouse import Warehouse
 
 ROWS_PER_FILE = 1_000_000
+TRIPS_BY_BASE = "trips_by_base"
 
 
 def compact_table(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE) -> list[date | None]:
@@ -48,7 +49,7 @@ def compact_table(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER
 def cluster_trips(
     warehouse: Warehouse,
     trips: DataFrame,
-    table: str = "trips_by_base",
+    table: str = TRIPS_BY_BASE,
     key: str = "dispatching_base_num",
     buckets: int = 50,
 ) -> DataFrame:

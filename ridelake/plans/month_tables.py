@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.frames import local_frame, summarize, union_all
 from ridelake.periods import data_month
-from ridelake.schemas import HV
+from ridelake.schemas import HV, TEXT, schema_of
 from ridelake.storage.raw_area import RawArea
 from ridelake.storage.warehouse import Warehouse
 
@@ -53,7 +53,7 @@ def table_family(warehouse: Warehouse, prefix: str, view: str = FAMILY_VIEW) ->
         warehouse.table(name).withColumn("table_suffix", F.lit(name.removeprefix(prefix)))
         for name in warehouse.names(prefix)
     ]
-    family = union_all(members) if members else local_frame(warehouse.spark, [], "table_suffix string")
+    family = union_all(members or [local_frame(warehouse.spark, [], schema_of(HV.schema, table_suffix=TEXT))])
     family.createOrReplaceTempView(view)
     return warehouse.spark.table(view)
 

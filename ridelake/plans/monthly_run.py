@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.models import build
-from ridelake.models.fact import sum_fact_fares
+from ridelake.models.fact import FACT_SCHEMA, sum_fact_fares
 from ridelake.models.services import per_pickup_month
-from ridelake.operators.frames import sum_or_zero, summarize, union_all
+from ridelake.operators.frames import local_frame, sum_or_zero, summarize, union_all
 from ridelake.plans.landing import land_months
 from ridelake.plans.loading import load_months
 from ridelake.schemas import HV
@@ -49,7 +49,8 @@ def run_monthly(
     now = due[:max_months]
     land_months(spark, HV, now, source, raw_root)
     load_months(spark, now, raw_root, target)
-    if remaining := due[len(now) :]:
+    remaining = due[len(now) :]
+    if remaining or not (complete or now):
         return RunOutcome(now, remaining, {})
     build.build_models(warehouse, target, zones)
     report = build.publish_staging_tests(warehouse)
@@ -59,11 +60,12 @@ def run_monthly(
 def reconcile_layers(warehouse: Warehouse, raw_root: str, target: str) -> DataFrame:
     """Count each pickup month's rows in the raw area, the cumulative table and the trip fact."""
     spark, rows = warehouse.spark, F.count("*")
+    fact = warehouse.table(build.TRIP_FACT) if warehouse.has(build.TRIP_FACT) else local_frame(spark, [], FACT_SCHEMA)
     layers = [
         per_pickup_month(RawArea(spark, raw_root).read(HV), landed_rows=rows),
         per_pickup_month(TripTable(spark, target).read(), loaded_rows=rows),
         per_pickup_month(
-            warehouse.table(build.TRIP_FACT),
+            fact,
             fact_rows=rows,
             located_rows=F.count_if(F.isnotnull("pickup_borough") & F.isnotnull("dropoff_borough")),
             fare_total=sum_fact_fares(),

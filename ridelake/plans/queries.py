@@ -136,9 +136,10 @@ def reload_corrected_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_trips_by_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, pickup span and seconds per dispatching base, from a table bucketed by base."""
-    clustered = layout.cluster_trips(Warehouse.scratch(spark), Dataset(spark, data_dir).hv)
+    warehouse = Warehouse.scratch(spark)
+    layout.cluster_trips(warehouse, Dataset(spark, data_dir).hv)
     span = {"first_pickup": F.min("pickup_datetime"), "last_pickup": F.max("pickup_datetime")}
-    return inventory.trip_totals(clustered, "dispatching_base_num", **span)
+    return inventory.trip_totals(warehouse.table_by_splits(layout.TRIPS_BY_BASE), "dispatching_base_num", **span)
 
 
 def monthly_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Audits of what was charged: taxi totals, airport fees and fares far from their peers."""
+"""Audits of what was charged: taxi totals and reversals, airport fees and fares far from their peers."""
 
 from __future__ import annotations
 
@@ -48,6 +48,38 @@ def taxi_total_gaps(taxis: Feeds) -> DataFrame:
     )
 
 
+def reversal_matches(taxis: Feeds) -> DataFrame:
+    """Per service and pickup month, how many rows reverse a charge, and how many trips really remain.
+
+    A meter voids a trip by reporting it again with negated amounts. Sums come out right, but a row
+    count then has the trip twice instead of not at all. A reversal cancels one charge with the same
+    vendor, times, zones and size of total. Both are counted per such key, so no rows are paired.
+    """
+    total = cents("total_amount")
+    trips = summarize(
+        all_rows(taxis),
+        "service_type",
+        "vendorid",
+        "pickup_datetime",
+        "dropoff_datetime",
+        "pulocationid",
+        "dolocationid",
+        F.abs(total).alias("amount"),
+        rows=F.count("*"),
+        reversals=F.count_if(total < 0),
+    )
+    voided = F.least("reversals", F.col("rows") - F.col("reversals"))
+    return per_pickup_month(
+        trips,
+        "service_type",
+        row_count=F.sum("rows"),
+        voided_trips=F.sum(voided),
+        unmatched_reversals=F.sum(F.col("reversals") - voided),
+        standing_trips=F.sum(F.col("rows") - F.col("reversals") - voided),
+        voided_total=sum_or_zero(voided * F.col("amount")).cast(MONEY),
+    )
+
+
 def airport_fee_verdicts(raw: DataFrame, zones: DataFrame, fee: Decimal = AIRPORT_FEE) -> DataFrame:
     """Per month, the trips that were charged the ``correct`` fee per airport end, or ``under`` or ``over``."""
     trips = with_zone(dispatched(raw), zones, "pulocationid", pickup_area="service_zone")

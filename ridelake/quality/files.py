@@ -1,4 +1,4 @@
-"""What is in the monthly files: column profiles, schema drift, late rows, unknown zones and reissues."""
+"""What is in the monthly files: column profiles, schema drift, late rows, odd clocks and reissues."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import day_of, month_number
+from ridelake.functions.clock import day_of, month_number, seconds_between
 from ridelake.functions.money import is_finite
 from ridelake.models.services import Feeds, all_rows
+from ridelake.models.staging import dispatched
 from ridelake.operators.frames import local_frame, named, share_within, sum_or_zero, summarize, union_all
-from ridelake.quality.checks import orphan_rows
 from ridelake.schemas import DOUBLE, HV, TEXT, Service
 from ridelake.storage.raw_area import SAMPLE_MONTH
 
@@ -80,21 +80,26 @@ def pickup_lateness(feeds: Feeds) -> DataFrame:
     return lateness.withColumn("file_share", share_within("trip_count", *file))
 
 
-def unlisted_zone_ids(feeds: Feeds, zones: DataFrame) -> DataFrame:
-    """The zone ids that trips use but the lookup lacks, per service and trip end."""
-    ends = all_rows(feeds).selectExpr(
-        "service_type",
-        "source_month",
-        "stack(2, 'pickup', pulocationid, 'dropoff', dolocationid) AS (trip_end, locationid)",
+def duration_agreement(raw: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
+    """Per monthly file, whether a trip's reported seconds agree with its pickup and drop-off times.
+
+    Times are wall-clock, so a trip during a change of the clocks is ``off_by_an_hour`` without being
+    wrong. Other trips ``agree``, ``disagree``, or are ``unknown`` for lack of a value.
+    """
+    gap = F.abs(seconds_between("pickup_datetime", "dropoff_datetime") - F.col("trip_time"))
+    verdict = (
+        F.when(gap.isNull(), "unknown")
+        .when(gap <= tolerance_seconds, "agree")
+        .when(F.abs(gap - 3600) <= tolerance_seconds, "off_by_an_hour")
+        .otherwise("disagree")
     )
-    key = ("service_type", "trip_end", "locationid")
-    monthly = summarize(ends, *key, "source_month", trips=F.count("*"))
     return summarize(
-        orphan_rows(monthly, "locationid", zones, "locationid"),
-        *key,
-        trip_count=F.sum("trips"),
-        first_month=F.min("source_month"),
-        last_month=F.max("source_month"),
+        dispatched(raw),
+        "source_month",
+        verdict.alias("verdict"),
+        trip_count=F.count("*"),
+        pickup_dates=F.count_distinct(day_of("pickup_datetime")),
+        largest_gap_seconds=F.max(gap),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.models.staging import staged_trips
 from ridelake.operators.frames import union_all
-from ridelake.quality import amounts, completeness, files, gate, quarantine, runs, staging
+from ridelake.quality import amounts, completeness, files, gate, lookup, quarantine, runs, staging
 from ridelake.quality.checks import quality_report
 from ridelake.schemas import FHV, HV, TAXIS
 from ridelake.session import side_by_side
@@ -85,10 +85,15 @@ def out_of_month_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.pickup_lateness(Dataset(spark, data_dir).feeds())
 
 
+def trip_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether reported trip seconds agree with the trips' times, telling clock changes from errors."""
+    return files.duration_agreement(Dataset(spark, data_dir).hv)
+
+
 def orphan_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone ids that trips use but the lookup lacks, with how often and since when."""
     data = Dataset(spark, data_dir)
-    return files.unlisted_zone_ids(data.feeds(), data.zones)
+    return lookup.unlisted_zone_ids(data.feeds(), data.zones)
 
 
 def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +107,11 @@ def taxi_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts.taxi_total_gaps(Dataset(spark, data_dir).feeds(*TAXIS))
 
 
+def taxi_reversal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi trips that a negated row voided, and the trips that remain, per month and service."""
+    return amounts.reversal_matches(Dataset(spark, data_dir).feeds(*TAXIS))
+
+
 def airport_fee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport fees charged against those due for each airport pickup and drop-off."""
     data = Dataset(spark, data_dir)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql.types import (
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     LongType,
     StringType,
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, LONG, DOUBLE, TIME, DATE = StringType(), LongType(), DoubleType(), TimestampNTZType(), DateType()
+CENTS, EXACT = DecimalType(38, 2), DecimalType(38, 9)
 
 
 def schema_of(*bases: StructType, **fields: DataType) -> StructType:
@@ -41,6 +43,9 @@ class Service:
     dropoff: str = "dropoff_datetime"
     drifting: tuple[str, ...] = ()
 
+    def __repr__(self) -> str:
+        return self.name
+
     @property
     def columns(self) -> list[str]:
         """The trip columns of one published file."""

@@ -15,26 +15,36 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+# Defaults for a single machine, where jobs are short and their fixed costs dominate.
+_SINGLE_MACHINE = {
+    # Listing a local disk directly is cheaper than scheduling a task per date folder.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    # A month's many small date files are then written by all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Without Hadoop's native library every local file costs a subprocess, so write no checksum twins.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    # The monthly jobs repeat the same plans, so keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies.
 
     No job needs a session from here, and none depends on the session time zone. A cluster's own
-    settings are left alone; a single machine gets defaults that suit its size.
+    settings are left alone; a ``local`` master gets defaults that suit one machine.
     """
     builder = SparkSession.builder.appName("ridelake").config("spark.ui.enabled", "false")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=_SINGLE_MACHINE if master.startswith("local") else {})
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    if is_local(spark):
-        single_machine = {
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-            # Listing a local disk directly is cheaper than scheduling a task per date folder.
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-        }
-        for key, value in single_machine.items():
-            if spark.conf.get(key, None) is None:
-                spark.conf.set(key, value)
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 
 

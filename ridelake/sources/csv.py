@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +49,7 @@ def read_csv_inferred(spark: SparkSession, path: str, types: Mapping[str, str] |
     Column names are lower-cased. A malformed line fails the read.
     """
     reader = spark.read.options(**_DIALECT, mode="FAILFAST")
-    guessed = reader.csv(require_csv_name(path), inferSchema=True, preferDate=True).dtypes
+    guessed = reader.csv(require_csv_name(path), inferSchema=True).dtypes
     wanted = {name.lower(): "timestamp_ntz" if kind == "timestamp" else kind for name, kind in guessed}
     if unknown := set(types or ()) - set(wanted):
         raise ValueError(f"{path} has no column {', '.join(sorted(unknown))}")
@@ -79,13 +78,11 @@ def read_csv_by_header(spark: SparkSession, folder: str, schema: StructType, req
     is rejected whole unless its name ends in ``.csv`` and its header has the ``required`` column.
     """
     text = spark.read.text(folder)
-    lines = text.select(
-        "_metadata.file_name", "_metadata.file_block_start", F.col("value").alias("line_text")
-    )
+    lines = text.selectExpr("_metadata.file_name AS encoded_name", "_metadata.file_block_start", "value AS line_text")
     files = materialize(_file_layouts(text, lines, schema, required))
     accepted_files = files.where(F.isnull("reason")).drop("reason")
 
-    split = lines.where(F.col("line_text") != "").join(accepted_files, "file_name")
+    split = lines.where(F.col("line_text") != "").join(accepted_files, "encoded_name")
     # A generator keeps the optimizer from inlining the split into every expression that uses a field.
     split = split.withColumn("fields", F.explode(F.array(_fields("line_text"))))
     texts = {field.name: f"nullif(get(fields, positions[{at}] - 1), '')" for at, field in enumerate(schema)}
@@ -114,16 +111,17 @@ def _file_layouts(text: DataFrame, lines: DataFrame, schema: StructType, require
     """Per file: its header, number of fields, position of each column and reason for rejection."""
     first_splits = lines.where(F.col("file_block_start") == 0).withColumn("at", F.monotonically_increasing_id())
     # An empty file has no line to be found by.
-    names = [(unquote(path.rpartition("/")[2]),) for path in text.inputFiles()]
-    listed = local_frame(text.sparkSession, names, "file_name string")
-    headers = summarize(union_all([first_splits, listed]), "file_name", header=F.min_by("line_text", "at"))
+    names = [(path.rpartition("/")[2],) for path in text.inputFiles()]
+    listed = local_frame(text.sparkSession, names, "encoded_name string")
+    headers = summarize(union_all([first_splits, listed]), "encoded_name", header=F.min_by("line_text", "at"))
+    headers = headers.selectExpr("*", "url_decode(replace(encoded_name, '+', '%2B')) AS file_name")
     headers = headers.withColumn("names", _fields(F.translate("header", ascii_uppercase, ascii_lowercase)))
     reason = F.when(~F.col("file_name").endswith(".csv"), "not_csv").when(
         ~F.array_contains("names", required).eqNullSafe(True), f"no_{required}"
     )
     positions = F.array(*(F.array_position("names", name).cast("int") for name in schema.names))
     return headers.select(
-        "file_name", "header", *named(width=F.size("names"), positions=positions, reason=reason)
+        "encoded_name", "file_name", "header", *named(width=F.size("names"), positions=positions, reason=reason)
     )
 
 

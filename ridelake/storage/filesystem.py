@@ -41,6 +41,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a file rather than a folder or nothing."""
+    filesystem, location = locate(spark, path)
+    return filesystem.isFile(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[Entry]:
     """The files and folders that match a pattern, in name order."""
     filesystem, location = locate(spark, pattern)

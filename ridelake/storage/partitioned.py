@@ -42,7 +42,7 @@ def distinct_dates(rows: DataFrame, column: str = PICKUP_DATE) -> list[date | No
 
 def read_dated(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """Read a table that is partitioned by pickup date and whose files have ``schema``."""
-    return spark.read.schema(schema_of(schema, pickup_date=DATE)).parquet(table)
+    return read_or_empty(spark, table, schema_of(schema, pickup_date=DATE))
 
 
 def read_or_empty(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -53,9 +53,16 @@ def read_or_empty(spark: SparkSession, table: str, schema: StructType) -> DataFr
 
 
 def replace_folder(rows: DataFrame, table: str) -> DataFrame:
-    """Make ``rows`` the whole content of an unpartitioned table, and return the table."""
+    """Make ``rows`` the whole content of an unpartitioned table, and return the table.
+
+    A path that holds anything but such a table is refused, so a mistyped target destroys nothing.
+    """
+    spark = rows.sparkSession
+    foreign = [entry for entry in filesystem.visible_children(spark, table) if not entry.segment().startswith("part-")]
+    if foreign or filesystem.is_file(spark, table):
+        raise FileExistsError(f"{table} holds something other than an earlier result")
     rows.write.mode("overwrite").parquet(table)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
 
 
 def append_by_date(rows: DataFrame, table: str) -> None:

@@ -23,6 +23,7 @@ from ridelake.storage import filesystem
 from ridelake.storage.partitioned import partition_overwriter
 
 RAW_PARTITIONS = schema_of(year_folder=TEXT, source_month=TEXT)
+CORRECTIONS = "hv_reissues"
 
 # The month whose file serves as the example of a service's schema.
 SAMPLE_MONTH = "2019-01"
@@ -38,7 +39,7 @@ class RawArea:
     @property
     def corrections_folder(self) -> str:
         """The folder of corrected high-volume files."""
-        return f"{self.root}/hv_reissues"
+        return f"{self.root}/{CORRECTIONS}"
 
     def service_folder(self, service: Service) -> str:
         """The folder of all of a service's months."""

@@ -53,6 +53,20 @@ class Warehouse:
         """Read a table or view."""
         return self.spark.table(self.full_name(name))
 
+    def table_by_splits(self, name: str) -> DataFrame:
+        """Read a table in even splits of its files. A bucketed scan gives even a huge bucket to one task."""
+        return self.spark.read.schema(self.table(name).schema).parquet(self._describe(name)["location"])
+
+    def sql(self, query: str) -> DataFrame:
+        """Run SQL in which this warehouse's tables and views go by their plain names."""
+        catalog = self.spark.catalog
+        previous = catalog.currentDatabase()
+        catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(query)
+        finally:
+            catalog.setCurrentDatabase(previous)
+
     def names(self, prefix: str = "") -> list[str]:
         """The tables and views whose name starts with ``prefix``."""
         listed = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
@@ -79,7 +93,7 @@ class Warehouse:
 
     def replace_view(self, name: str, query: str) -> None:
         """Store a query that is computed anew whenever it is read."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} WITH SCHEMA TYPE EVOLUTION AS {query}")
 
     def expose_folder(self, name: str, path: str) -> None:
         """Give a name to Parquet data that other jobs keep loading.

@@ -6,27 +6,27 @@ so corrections belong in the corrections folder, where they carry a revision.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ridelake.schemas import HV
 from ridelake.storage import filesystem
-from ridelake.storage.raw_area import RawArea
+from ridelake.storage.raw_area import CORRECTIONS, RawArea
 
 
 def arriving_trips(spark: SparkSession, raw_root: str, files_per_batch: int | None = None) -> DataFrame:
     """High-volume rows in the fixed schema, with their ``source_month``, as their files land."""
     folder = RawArea(spark, raw_root).service_folder(HV)
-    return _watch(spark, folder, files_per_batch, source_month="string")
+    filesystem.make_folder(spark, folder)
+    return _watch(spark, folder, files_per_batch).select(_from_path("source_month"), *HV.columns)
 
 
 def arriving_revisions(spark: SparkSession, raw_root: str, files_per_batch: int | None = None) -> DataFrame:
-    """First-published files as revision 0 and corrected files, as one stream."""
-    folder = RawArea(spark, raw_root).corrections_folder
-    corrections = _watch(spark, folder, files_per_batch, source_month="string", revision="bigint")
-    originals = arriving_trips(spark, raw_root, files_per_batch).withColumn("revision", F.lit(0))
-    return originals.unionByName(corrections)
+    """First-published files, which are ``revision`` 0, and corrected files as one stream."""
+    files = _watch(spark, f"{raw_root}/{{{HV.name},{CORRECTIONS}}}", files_per_batch)
+    revision = F.coalesce(_from_path("revision").cast("long"), F.lit(0)).alias("revision")
+    return files.select(_from_path("source_month"), revision, *HV.columns)
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -34,17 +34,15 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def _watch(spark: SparkSession, folder: str, files_per_batch: int | None, **from_path: str) -> DataFrame:
-    """Stream a folder that may still be empty, which rules out discovering its partition columns."""
-    filesystem.make_folder(spark, folder)
+def _watch(spark: SparkSession, folders: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(HV.schema).option("recursiveFileLookup", True)
     # By default a file is ignored if it is a week older than the newest, as a copied-in backlog may be.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Stream state refuses keys whose nullability changes between runs; nullif keeps them nullable.
-    labels = (
-        f"cast(nullif(regexp_extract(_metadata.file_path, '.*/{name}=([^/]+)/'), '') AS {kind}) AS {name}"
-        for name, kind in from_path.items()
-    )
-    return reader.parquet(folder).selectExpr(*labels, *HV.columns)
+    return reader.parquet(folders)
+
+
+def _from_path(name: str) -> Column:
+    """A partition value of the row's file. Spark cannot discover these in a folder that starts empty."""
+    return F.nullif(F.regexp_extract("_metadata.file_path", f"/{name}=([^/]+)/", 1), F.lit("")).alias(name)

@@ -10,10 +10,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.models.fact import FACT_SCHEMA
 from ridelake.plans.inventory import trip_totals
 from ridelake.schemas import HV, SOURCE_MONTH, schema_of
 from ridelake.sources.dataset import Dataset
-from ridelake.storage.partitioned import PICKUP_DATE, read_dated
+from ridelake.storage.partitioned import PICKUP_DATE, read_dated, read_or_empty
 from ridelake.storage.raw_area import RawArea
 from ridelake.storage.scratch import scratch_folder
 from ridelake.streaming import tables, totals
@@ -36,7 +37,7 @@ def stream_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = arriving_trips(spark, raw.root)
     for _ in _deliver(data, raw, _in_thirds(data.months(HV))):
         tables.append_trip_fact(arrivals, data.zones, target, checkpoint)
-    return spark.read.parquet(target)
+    return read_or_empty(spark, target, FACT_SCHEMA)
 
 
 def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +54,8 @@ def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     data, raw, target, checkpoint = _workspace(spark, data_dir)
     arrivals = arriving_trips(spark, raw.root)
     for _ in _deliver(data, raw, _in_thirds(data.months(HV))):
-        totals.update_hourly_demand(arrivals, target, checkpoint)
-    return totals.read_hourly_demand(spark, target)
+        stored = totals.update_hourly_demand(arrivals, target, checkpoint)
+    return stored
 
 
 def stream_latest_revision_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +65,8 @@ def stream_latest_revision_totals(spark: SparkSession, data_dir: str) -> DataFra
     for delivery in _deliver(data, raw, _in_thirds(data.months(HV))):
         if delivery == 1:
             raw.put_corrections(data.reissues)
-        totals.update_revision_totals(revisions, target, checkpoint)
-    return spark.read.parquet(target)
+        stored = totals.update_revision_totals(revisions, target, checkpoint)
+    return stored
 
 
 def stream_test_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +74,8 @@ def stream_test_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     data, raw, target, checkpoint = _workspace(spark, data_dir)
     arrivals = arriving_trips(spark, raw.root)
     for _ in _deliver(data, raw, _in_thirds(data.months(HV))):
-        totals.update_test_status(arrivals, data.zones, target, checkpoint)
-    return spark.read.parquet(target)
+        stored = totals.update_test_status(arrivals, data.zones, target, checkpoint)
+    return stored
 
 
 def _workspace(spark: SparkSession, data_dir: str) -> tuple[Dataset, RawArea, str, str]:

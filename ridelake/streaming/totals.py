@@ -1,4 +1,4 @@
-"""Streams that keep stored totals current. Each call takes in what has arrived and then stops.
+"""Streams that keep stored totals current. Each call takes in what has arrived and returns the table.
 
 None of them sets a watermark: rows come months late, and a single pickup dated decades ahead would
 move it past everything else. Their state holds one entry per group, so it grows with the calendar and
@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from ridelake.functions.clock import month_start
 from ridelake.models.services import trips_and_fares
@@ -19,17 +18,12 @@ from ridelake.models.staging import IS_TRIP
 from ridelake.operators.frames import join_null_safe, summarize
 from ridelake.quality.staging import failures_per_file
 from ridelake.reports.demand import hourly_zone_demand
-from ridelake.schemas import DATE, LONG, TIME, schema_of
 from ridelake.storage.partitioned import PICKUP_DATE, merge_into, read_or_empty, replace_folder, with_pickup_date
 from ridelake.storage.scratch import materialize
 from ridelake.streaming.arrivals import drain
 
-_HOURLY_SCHEMA = schema_of(
-    pulocationid=LONG, hour_start=TIME, trip_count=LONG, fare_total=DecimalType(38, 2), month_start=DATE
-)
 
-
-def update_hourly_demand(arrivals: DataFrame, target: str, checkpoint: str) -> None:
+def update_hourly_demand(arrivals: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Keep one current row of trips and fares per pickup zone and hour.
 
     A batch rewrites only the months in which it changed an hour.
@@ -43,15 +37,12 @@ def update_hourly_demand(arrivals: DataFrame, target: str, checkpoint: str) -> N
         changes = materialize(changed_hours.withColumn("month_start", month_start("hour_start")))
         merge_into(changes, target, "month_start", overlay)
 
-    drain(hourly_zone_demand(arrivals).writeStream.outputMode("update").foreachBatch(store), checkpoint)
-
-
-def read_hourly_demand(spark: SparkSession, target: str) -> DataFrame:
-    """The table that :func:`update_hourly_demand` keeps."""
-    return read_or_empty(spark, target, _HOURLY_SCHEMA).drop("month_start")
+    hours = hourly_zone_demand(arrivals)
+    drain(hours.writeStream.outputMode("update").foreachBatch(store), checkpoint)
+    return read_or_empty(hours.sparkSession, target, hours.schema).select(*hours.columns)
 
 
-def update_revision_totals(revisions: DataFrame, target: str, checkpoint: str) -> None:
+def update_revision_totals(revisions: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Keep daily trips and fares in which only each month's highest revision so far counts.
 
     The state holds totals per file and date, and the stored table is derived from it anew after each
@@ -60,12 +51,12 @@ def update_revision_totals(revisions: DataFrame, target: str, checkpoint: str) -
     is_trip = F.expr(IS_TRIP).alias("is_trip")
     # Rows that are no trips stay in the state, since a file of only such rows still supersedes others.
     files = summarize(with_pickup_date(revisions), "source_month", "revision", PICKUP_DATE, is_trip, **trips_and_fares())
-    _keep_current(files, _totals_in_force, target, checkpoint)
+    return _keep_current(files, _totals_in_force, target, checkpoint)
 
 
-def update_test_status(arrivals: DataFrame, zones: DataFrame, target: str, checkpoint: str) -> None:
+def update_test_status(arrivals: DataFrame, zones: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Run the staging tests on arriving rows and keep a status per monthly file. Warnings stop nothing."""
-    _keep_current(failures_per_file(arrivals, zones), lambda report: report, target, checkpoint)
+    return _keep_current(failures_per_file(arrivals, zones), lambda report: report, target, checkpoint)
 
 
 def _totals_in_force(files: DataFrame) -> DataFrame:
@@ -74,10 +65,11 @@ def _totals_in_force(files: DataFrame) -> DataFrame:
     return summarize(in_force, PICKUP_DATE, trip_count=F.sum("trip_count"), fare_total=F.sum("fare_total"))
 
 
-def _keep_current(totals: DataFrame, derive: Callable[[DataFrame], DataFrame], target: str, checkpoint: str) -> None:
+def _keep_current(totals: DataFrame, derive: Callable[[DataFrame], DataFrame], target: str, checkpoint: str) -> DataFrame:
     """After every batch, replace a small table by what ``derive`` makes of a streaming aggregate."""
 
     def store(state: DataFrame, _batch_id: int) -> None:
         replace_folder(derive(state).hint("rebalance"), target)
 
     drain(totals.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
+    return read_or_empty(totals.sparkSession, target, derive(totals).schema)
