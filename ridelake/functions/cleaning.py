@@ -47,16 +47,8 @@ def flag_or(column: str, default: str) -> str:
 
 
 def exact_number(column: str) -> str:
-    """A double rounded to nine decimals. NaN and infinities give null, and overflow is an error.
-
-    Nearly all values are whole hundredths. Those are converted through an integer, which is much
-    cheaper than the general cast and gives the same decimal.
-    """
-    hundredths = f"rint({column} * 100)"
-    return (
-        f"if(abs({column}) < 1e9 AND {hundredths} / 100 = {column},"
-        f" cast(cast({hundredths} AS bigint) * 0.01 AS decimal(38,9)), cast({column} AS decimal(38,9)))"
-    )
+    """A double rounded to nine decimals. NaN and infinities give null, and overflow is an error."""
+    return f"cast({column} AS decimal(38,9))"
 
 
 def zero_if_null(column: str) -> str:

@@ -27,7 +27,8 @@ def company_name(licence: str) -> Column:
 
 def base_code(column: str) -> Column:
     """A base's canonical code, ``B`` and five digits, forgiving outer spaces and a lower-case ``b``."""
-    return F.when(F.col(column).rlike(r"^ *[Bb][0-9]{5} *\z"), F.translate(F.trim(column), "b", "B"))
+    is_code = F.col(column).rlike(r"^ *[Bb][0-9]{5} *\z")
+    return F.when(is_code, F.replace(F.trim(column), F.lit("b"), F.lit("B")))
 
 
 def green_service_zone(column: str) -> Column:

@@ -33,8 +33,8 @@ def forecast_pickups(raw: DataFrame, zones: DataFrame, horizon: int = 14) -> Eva
     calendar = _calendar(raw)
     history, future = calendar[:-horizon], calendar[-horizon:]
     pickups = with_pickup_date(dispatched(raw)).withColumnRenamed("pulocationid", "locationid")
-    pickups = within_zones(pickups.where(_within(calendar)), zones, "locationid")
-    counts = materialize(summarize(pickups, "locationid", PICKUP_DATE, trips=F.count("*")))
+    counts = summarize(pickups.where(_within(calendar)), "locationid", PICKUP_DATE, trips=F.count("*"))
+    counts = materialize(within_zones(counts, zones, "locationid"))
     past = counts.where(_within(history))
 
     city = dict(summarize(past, PICKUP_DATE, trips=F.sum("trips")).collect())
@@ -69,10 +69,11 @@ def forecast_pickups(raw: DataFrame, zones: DataFrame, horizon: int = 14) -> Eva
 
 def rhythm_clusters(raw: DataFrame, zones: DataFrame, clusters: int = 4) -> DataFrame:
     """Group zones by how their pickups spread over the 24 hours of the day."""
-    trips = within_zones(dispatched(raw).dropna(subset="pickup_datetime"), zones, "pulocationid")
+    trips = dispatched(raw).dropna(subset="pickup_datetime")
     hours = summarize(trips, "pulocationid", F.hour("pickup_datetime").alias("hour"), trips=F.count("*"))
     by_hour = ", ".join(f"sum(if(hour = {hour}, trips, 0))" for hour in range(24))
     profiles = summarize(hours, "pulocationid", counts=F.expr(f"array({by_hour})"))
+    profiles = within_zones(profiles, zones, "pulocationid")
     grouped = cluster_histograms(profiles, "pulocationid", bins=24, clusters=clusters)
     return grouped.toDF("locationid", "trip_count", "cluster_id", "centre_distance")
 

@@ -6,12 +6,14 @@ judged in a context: a fare among trips of like distance, pay among trips of lik
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.models.staging import dispatched
 from ridelake.models.zones import with_pickup_borough, with_zone
-from ridelake.operators.frames import named, summarize
+from ridelake.operators.frames import named, summarize, with_heavy_columns
 from ridelake.storage.scratch import materialize
 
 MIN_USUAL_TRIPS = 20
@@ -21,34 +23,26 @@ SURPRISE_PER_BAND = 0.5
 _NULL_BAND, _NON_FINITE_BAND = 9998, 9999
 
 
-def _band(value: str, per_doubling: int = 2) -> str:
-    """SQL for a value's band on a signed logarithmic scale. Null and non-finite get bands of their own."""
-    number = f"double({value})"
-    return (
-        f"CASE WHEN {number} IS NULL THEN {_NULL_BAND}"
-        f" WHEN abs({number}) >= double('infinity') THEN {_NON_FINITE_BAND}"
-        f" ELSE bigint(sign({number})) * ceil(log2(1 + abs({number})) * {per_doubling}) END"
-    )
-
+class Aspect(NamedTuple):
+    """A number about a trip, as SQL; what it is compared within; and how finely it is banded."""
 
-def _minutes(start: str, end: str) -> str:
-    return f"bigint({end} - {start}) / 60"
+    value: str
+    context: str = "0"
+    bands_per_doubling: int = 1
 
 
-_DISTANCE, _FARE = _band("trip_miles"), _band("base_passenger_fare")
 _EXTRAS = ("tolls", "bcf", "sales_tax", "congestion_surcharge", "airport_fee")
 
-# Each aspect of a trip: the context in which it is compared, and its band.
 ASPECTS = {
-    "distance": ("xxhash64(coalesce(pickup_borough, ''), coalesce(dropoff_borough, ''))", _DISTANCE),
-    "duration": (_DISTANCE, _band("trip_time / 60")),
-    "clocks": ("0L", _band(f"bigint({_minutes('pickup_datetime', 'dropoff_datetime')} - trip_time / 60)", 1)),
-    "wait": ("0L", _band(_minutes("request_datetime", "pickup_datetime"), 1)),
-    "date": ("0L", _band("months_between(date(source_month), trunc(date(pickup_datetime), 'month'))", 1)),
-    "fare": (_DISTANCE, _FARE),
-    "extras": (_FARE, _band(" + ".join(f"coalesce({charge}, 0)" for charge in _EXTRAS), 1)),
-    "tip": (_FARE, _band("tips", 1)),
-    "pay": (_FARE, _band("driver_pay")),
+    "distance": Aspect("trip_miles", "hash(coalesce(pickup_borough, ''), coalesce(dropoff_borough, ''))", 2),
+    "duration": Aspect("trip_time / 60", "distance_band", 2),
+    "clocks": Aspect("(bigint(dropoff_datetime - pickup_datetime) - trip_time) div 60"),
+    "wait": Aspect("bigint(pickup_datetime - request_datetime) / 60"),
+    "date": Aspect("datediff(date(source_month), trunc(date(pickup_datetime), 'month')) div 28"),
+    "fare": Aspect("base_passenger_fare", "distance_band", 2),
+    "extras": Aspect(" + ".join(f"coalesce({charge}, 0)" for charge in _EXTRAS), "fare_band"),
+    "tip": Aspect("tips", "fare_band"),
+    "pay": Aspect("driver_pay", "fare_band", 2),
 }
 
 
@@ -84,14 +78,26 @@ def score_trips(raw: DataFrame, zones: DataFrame, model: DataFrame) -> DataFrame
         key = [f"{name}_context", f"{name}_band"]
         known = model.where(F.col("aspect") == name).select("context", "band", "surprise")
         trips = trips.join(known.toDF(*key, f"{name}_surprise"), key, "left")
-    surprises = {name: F.coalesce(f"{name}_surprise", F.lit(unseen)) for name in ASPECTS}
-    greatest = F.greatest(*surprises.values())
-    reason = F.coalesce(*(F.when(surprise == greatest, name) for name, surprise in surprises.items()))
-    return trips.select(*raw.columns, *named(unusual_score=sum(surprises.values()), main_reason=reason))
+    surprises = (F.coalesce(f"{name}_surprise", F.lit(unseen)) for name in ASPECTS)
+    trips = trips.withColumn("surprises", F.array(*surprises))
+    score = F.aggregate("surprises", F.lit(0.0), lambda total, surprise: total + surprise)
+    reason = F.lit(list(ASPECTS))[F.array_position("surprises", F.array_max("surprises")) - 1]
+    return trips.select(*raw.columns, *named(unusual_score=score, main_reason=reason))
 
 
 def _banded(raw: DataFrame, zones: DataFrame) -> DataFrame:
     trips = with_zone(with_pickup_borough(dispatched(raw), zones), zones, "dolocationid", dropoff_borough="borough")
-    contexts = (f"{context} AS {name}_context" for name, (context, _) in ASPECTS.items())
-    bands = (f"{band} AS {name}_band" for name, (_, band) in ASPECTS.items())
-    return trips.selectExpr("*", *contexts, *bands)
+    aspects = ASPECTS.items()
+    trips = trips.selectExpr("*", *(f"double({aspect.value}) AS {name}_value" for name, aspect in aspects))
+    bands = (f"{_band(f'{name}_value', aspect)} AS {name}_band" for name, aspect in aspects)
+    trips = with_heavy_columns(trips, bands)
+    return trips.selectExpr("*", *(f"{aspect.context} AS {name}_context" for name, aspect in aspects))
+
+
+def _band(value: str, aspect: Aspect) -> str:
+    """SQL for a value's band on a signed logarithmic scale. Null and non-finite get bands of their own."""
+    return f"""
+        CASE WHEN {value} IS NULL THEN {_NULL_BAND}
+             WHEN abs({value}) >= double('infinity') THEN {_NON_FINITE_BAND}
+             ELSE int(sign({value}) * ceil(log2(1 + abs({value})) * {aspect.bands_per_doubling}))
+        END"""

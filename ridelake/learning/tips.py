@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.clock import wait_seconds
@@ -43,13 +42,12 @@ def predict_tips(raw: DataFrame, zones: DataFrame) -> training.Evaluated:
     tipped_share = cells.selectExpr("sum(weight * label) / sum(weight)").first()[0]
     if tipped_share in (None, 0, 1):
         # Without examples of both outcomes there is nothing to tell trips apart by.
-        scored = newest.withColumn("tip_probability", F.lit(0.5 if tipped_share is None else tipped_share))
+        chance = F.lit(0.5 if tipped_share is None else tipped_share)
     else:
         learner = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4)
-        model = training.fit(learner, cells, _CATEGORIES, ["log_fare"])
-        scored = model.transform(newest).withColumn("tip_probability", vector_to_array("probability")[1])
+        chance = 1 / (1 + F.exp(-training.fit_linear_score(learner, cells, _CATEGORIES, ["log_fare"])))
 
-    predictions = scored.select(
+    predictions = newest.withColumn("tip_probability", chance).select(
         "dispatching_base_num", "pickup_datetime", "pulocationid", "base_passenger_fare", "tipped", "tip_probability"
     )
     return training.Evaluated(predictions, ranking_quality(predictions))
@@ -67,12 +65,18 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
         untipped=F.count_if(~F.col("tipped")),
         probability=F.sum("tip_probability"),
     )
-    outranked = F.sum("untipped").over(Window.orderBy("step")) - F.col("untipped") / 2
+    # Going up the steps, every tipped trip outranks the untipped ones so far and half of those beside it.
+    outranked = F.expr("""aggregate(
+        sort_array(collect_list(struct(step, tipped, untipped))),
+        struct(0d AS untipped, 0d AS pairs),
+        (below, step) -> struct(
+            below.untipped + step.untipped AS untipped,
+            below.pairs + step.tipped * (below.untipped + step.untipped / 2) AS pairs)).pairs""")
     tipped, untipped = F.sum("tipped"), F.sum("untipped")
     return summarize(
-        steps.withColumn("outranked", outranked),
+        steps,
         held_out_trips=F.coalesce(tipped + untipped, F.lit(0)),
-        auc=ratio(F.sum(F.col("tipped") * F.col("outranked")), tipped.cast("double") * untipped),
+        auc=ratio(outranked, tipped.cast("double") * untipped),
         mean_probability=ratio(F.sum("probability"), tipped + untipped),
         tipped_share=ratio(tipped, tipped + untipped),
     )

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.models.zones import with_zone
@@ -48,13 +50,28 @@ def training_cells(trips: DataFrame, keys: Sequence[str], averaged: Sequence[str
     return materialize(summarize(trips, *keys, weight=F.count("*"), **{name: F.avg(name) for name in averaged}))
 
 
-def fit(learner: Estimator, cells: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> PipelineModel:
-    """Fit ``learner`` on numeric and one-hot features. An unseen category gets no effect of its own."""
-    indexes, vectors = ([f"{name}_{form}" for name in categories] for form in ("index", "vector"))
-    stages = [
-        StringIndexer(inputCols=list(categories), outputCols=indexes, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexes, outputCols=vectors),
-        VectorAssembler(inputCols=[*numbers, *vectors], outputCol="features"),
-        learner,
-    ]
-    return Pipeline(stages=stages).fit(cells)
+def fit_linear_score(
+    learner: LinearRegression | LogisticRegression, cells: DataFrame, categories: Sequence[str], numbers: Sequence[str]
+) -> Column:
+    """Fit ``learner`` on numeric and one-hot features, and return its linear predictor as an expression.
+
+    Scoring with plain arithmetic stays in generated code and builds no vector per trip. A category that
+    the cells did not have adds nothing.
+    """
+    levels = cells.select(*(F.sort_array(F.collect_set(name)).alias(name) for name in categories)).first()
+    places = {name: F.array_position(F.lit(levels[name]), F.col(name)) for name in categories}
+    one_hots = (_one_hot(places[name], len(levels[name])) for name in categories)
+    model = learner.fit(cells.withColumn("features", array_to_vector(F.concat(F.array(*numbers), *one_hots))))
+
+    weights = iter(model.coefficients.toArray().tolist())
+    score = F.lit(model.intercept)
+    for name in numbers:
+        score += next(weights) * F.col(name)
+    for name in categories:
+        effects = [0.0, *islice(weights, len(levels[name]))]
+        score += F.lit(effects)[places[name]]
+    return score
+
+
+def _one_hot(place: Column, size: int) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.lit(size)), lambda at: (at == place).cast("double"))

@@ -27,7 +27,7 @@ def predict_durations(raw: DataFrame, zones: DataFrame) -> training.Evaluated:
     trips = dispatched(raw).dropna(subset="pickup_datetime").where(training.ORDINARY_LENGTH)
     trips = training.with_areas(trips, zones).selectExpr(
         "*",
-        "if(weekday(pickup_datetime) < 5, 'workday ', 'weekend ') || hour(pickup_datetime) AS time_slot",
+        "hour(pickup_datetime) + if(weekday(pickup_datetime) < 5, 0, 24) AS time_slot",
         "ln(greatest(trip_miles, 0.05d)) AS log_miles",
         "log1p(trip_miles) AS log_miles_plus_one",
         "floor(log_miles * 4) AS distance_band",
@@ -40,14 +40,13 @@ def predict_durations(raw: DataFrame, zones: DataFrame) -> training.Evaluated:
     pace = cells.selectExpr("sum(weight * trip_time) / sum(weight * trip_miles)").first()[0]
     baseline = F.col("trip_miles") * (pace or DEFAULT_SECONDS_PER_MILE)
     if pace is None:
-        scored = newest.withColumn("predicted_seconds", baseline)
+        seconds = baseline
     else:
         learner = LinearRegression(labelCol="log_seconds", weightCol="weight", solver="normal", regParam=1e-4)
-        model = training.fit(learner, cells, _CATEGORIES, _NUMBERS)
-        scored = model.transform(newest).withColumn("predicted_seconds", F.exp("prediction"))
+        seconds = F.exp(training.fit_linear_score(learner, cells, _CATEGORIES, _NUMBERS))
 
-    predictions = scored.select(
-        "pickup_datetime", "pulocationid", "dolocationid", "trip_miles", "trip_time", "predicted_seconds"
+    predictions = newest.select(
+        "pickup_datetime", "pulocationid", "dolocationid", "trip_miles", "trip_time", seconds.alias("predicted_seconds")
     )
     report = summarize(
         predictions,

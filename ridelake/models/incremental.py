@@ -26,9 +26,10 @@ def refresh_fact_dates(trips: DataFrame, zones: DataFrame, month: str, target: s
     stop, changes nothing. Every fact row keeps the ``source_month`` it came in.
     """
     dates = distinct_dates(dispatched(trips).where(F.col("source_month") == checked_month(month)))
-    staged = staged_trips(trips.where(on_dates(PICKUP_DATE, dates)), carry=_LINEAGE)
-    fact = trip_fact(staged, zones, carry=_LINEAGE)
-    partition_overwriter(gathered(fact, PICKUP_DATE), PICKUP_DATE).parquet(target)
+    # Raw rows are half as wide as fact rows, so they are the ones to shuffle.
+    touched = gathered(trips.where(on_dates(PICKUP_DATE, dates)), PICKUP_DATE)
+    fact = trip_fact(staged_trips(touched, carry=_LINEAGE), zones, carry=_LINEAGE)
+    partition_overwriter(fact, PICKUP_DATE).parquet(target)
     return dates
 
 

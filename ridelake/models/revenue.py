@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -11,15 +11,13 @@ from ridelake.functions.money import finite, ratio, sum_cents
 from ridelake.models.services import Feeds, service_trips, total_columns
 from ridelake.models.staging import dispatched
 from ridelake.models.zones import with_zone
-from ridelake.operators.frames import join_null_safe, named, sum_or_zero, summarize, union_all
+from ridelake.operators.frames import named, sum_or_zero, summarize, union_all
 from ridelake.periods import checked_month
 from ridelake.schemas import CENTS, DATE, FHV, HV, LONG, PASSENGER_CHARGES, TEXT, Service, schema_of
 from ridelake.storage.partitioned import merge_into, read_or_empty
-from ridelake.storage.scratch import materialize
 
 TOTAL_REVENUE = "revenue_monthly_total_amount"
 
-_RUNNING_KEY = ("month_start", "pulocationid")
 _RUNNING_SCHEMA = schema_of(
     pulocationid=LONG,
     trip_count=LONG,
@@ -62,18 +60,20 @@ def merge_month_revenue(trips: DataFrame, month: str, table: str) -> None:
         passenger_charges=sum_cents(*PASSENGER_CHARGES),
         batches=F.array(F.lit(month)),
     )
-
-    def add_once(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        merged_before = stored.where(F.array_contains("batches", month)).select(*_RUNNING_KEY)
-        return summarize(
-            stored.unionByName(join_null_safe(changes, merged_before, _RUNNING_KEY, "left_anti")),
-            *_RUNNING_KEY,
-            trip_count=F.sum("trip_count"),
-            passenger_charges=F.sum("passenger_charges"),
-            batches=F.sort_array(F.flatten(F.collect_list("batches"))),
-        )
-
-    merge_into(materialize(batch), table, "month_start", add_once)
+    merged_before = F.bool_or(~F.col("is_change") & F.array_contains("batches", month))
+
+    def added_once(column: str) -> Column:
+        return F.when(merged_before, F.min_by(column, "is_change")).otherwise(F.sum(column))
+
+    merge_into(
+        batch,
+        table,
+        "month_start",
+        ["pulocationid"],
+        trip_count=added_once("trip_count"),
+        passenger_charges=added_once("passenger_charges"),
+        batches=F.sort_array(F.array_distinct(F.flatten(F.collect_list("batches")))),
+    )
 
 
 def read_running_revenue(spark: SparkSession, table: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.labels import base_code
-from ridelake.operators.frames import named, summarize
+from ridelake.operators.frames import summarize
 from ridelake.operators.graphs import connected_components
 
 
@@ -18,8 +18,7 @@ def linked_bases(hv: DataFrame, fhv: DataFrame) -> DataFrame:
     pairs = hv.select("dispatching_base_num", "originating_base_num").union(
         fhv.select("dispatching_base_num", "affiliated_base_number")
     )
-    first, second = map(base_code, pairs.columns)
-    links = pairs.select(*named(source=F.coalesce(first, second), target=F.coalesce(second, first))).dropna()
+    links = pairs.select(*map(base_code, pairs.columns)).toDF("source", "target")
     members = connected_components(links).toDF("base_code", "network_id")
     sizes = summarize(members, "network_id", network_size=F.count("*"))
     return members.join(sizes, "network_id").select("base_code", "network_id", "network_size")

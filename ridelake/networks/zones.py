@@ -13,6 +13,8 @@ from ridelake.operators.frames import summarize
 from ridelake.operators.graphs import cheapest_paths, page_rank
 from ridelake.operators.percentiles import exact_percentiles
 
+_ENDS = ("source", "target")
+
 
 def flow_ranks(raw: DataFrame, zones: DataFrame, damping: float = 0.85) -> DataFrame:
     """Every place's importance: its PageRank, with links weighted by their number of trips."""
@@ -23,8 +25,8 @@ def flow_ranks(raw: DataFrame, zones: DataFrame, damping: float = 0.85) -> DataF
 
 def times_from_airports(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """The quickest way from each airport to every place, chaining routes at their median duration."""
-    timed = _between_places(raw, zones).where(F.col("trip_time") > 0)
-    legs = exact_percentiles(timed, ("source", "target"), "trip_time", cost=50)
+    timed = _crossing_trips(raw).where(F.col("trip_time") > 0)
+    legs = within_zones(exact_percentiles(timed, _ENDS, "trip_time", cost=50), places(zones), *_ENDS)
     airports = zones.where(F.col("service_zone") == AIRPORTS).selectExpr("locationid AS origin")
     return cheapest_paths(airports, legs).toDF("airport_id", "locationid", "total_seconds", "legs")
 
@@ -40,11 +42,11 @@ def travel_markets(raw: DataFrame, zones: DataFrame) -> DataFrame:
     return markets.toDF("locationid", "trip_ends", "community_id", "modularity")
 
 
-def _between_places(raw: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips from one real place, the ``source``, to a different one, the ``target``."""
+def _crossing_trips(raw: DataFrame) -> DataFrame:
+    """Trips from one zone id, the ``source``, to a different one, the ``target``."""
     trips = dispatched(raw).withColumnsRenamed({"pulocationid": "source", "dolocationid": "target"})
-    return within_zones(trips.where("source <> target"), places(zones), "source", "target")
+    return trips.where("source <> target")
 
 
 def _trip_links(raw: DataFrame, zones: DataFrame) -> DataFrame:
-    return summarize(_between_places(raw, zones), "source", "target", weight=F.count("*"))
+    return within_zones(summarize(_crossing_trips(raw), *_ENDS, weight=F.count("*")), places(zones), *_ENDS)

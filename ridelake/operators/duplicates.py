@@ -1,12 +1,11 @@
-"""Dropping, numbering and fingerprinting repeated rows, even if one group of copies is huge."""
+"""Dropping and numbering repeated rows, even if one group of copies is huge."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
 from ridelake.operators.frames import summarize
 
@@ -42,8 +41,10 @@ def number_copies(rows: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> Da
     return first_ranges.union(later_ranges).selectExpr(*rows.columns, f"explode({numbers}) AS copy_number")
 
 
-def row_digest(schema: StructType) -> Column:
-    """A SHA-256 fingerprint of the columns in ``schema``. Nulls are equal, and so are NaNs and zeros."""
-    values = (f"{field.name} + 0d" if field.dataType == DoubleType() else field.name for field in schema)
-    texts = ", ".join(f"cast({value} AS string)" for value in values)
-    return F.expr(f"unhex(sha2(to_json(array({texts})), 256))")
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each different row once, unless ``seen`` has it. Null equals null, and NaN equals NaN.
+
+    This is ``subtract`` as one aggregation: one shuffle instead of two, with copies merged before it.
+    """
+    both = rows.withColumn("seen", F.lit(False)).unionByName(seen.withColumn("seen", F.lit(True)))
+    return summarize(both, *rows.columns, seen=F.bool_or("seen")).where(~F.col("seen")).drop("seen")

@@ -24,6 +24,15 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def with_heavy_columns(rows: DataFrame, expressions: Iterable[str]) -> DataFrame:
+    """Add many elaborate columns, each given as ``<SQL> AS <name>``, in a step of their own.
+
+    Spark would fuse them with their neighbours into one generated method, and the JVM only interprets
+    a method of over 8000 bytes, several times slower. A one-row generator keeps the steps apart.
+    """
+    return rows.selectExpr("*", f"inline(array(struct({', '.join(expressions)})))")
+
+
 def summarize(rows: DataFrame, /, *keys: Column | str, **measures: Column) -> DataFrame:
     """Group by ``keys`` and compute the aggregates, each named by its keyword."""
     return rows.groupBy(*keys).agg(*named(**measures))

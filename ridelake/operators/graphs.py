@@ -29,15 +29,18 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         return nodes.withColumn("score", F.lit(0.0))
     transitions = materialize(_transitions(nodes, materialize(edges), node_count, damping))
     shares = nodes.withColumn("share", F.lit(1 / node_count))
-    change = 1.0
-    while change > tolerance:
-        previous = shares
+    error = 1.0
+    while error > tolerance:
         for _ in range(RANK_STEPS_PER_WRITE):
-            passed = transitions.join(shares, F.col("source").eqNullSafe(F.col("node")))
-            shares = summarize(passed, F.col("target").alias("node"), share=F.expr("sum(share * chance)"))
+            shares = summarize(
+                transitions.join(shares, F.expr("source <=> node")),
+                F.col("target").alias("node"),
+                share=F.expr("sum(share * chance)"),
+                previous=F.expr("max(share) FILTER (WHERE source <=> target)"),
+            )
         shares = materialize(shares)
-        moved = summarize(shares.union(previous.withColumn("share", -F.col("share"))), "node", by=F.sum("share"))
-        change = moved.select(F.sum(F.abs("by"))).first()[0]
+        # Each step shrinks the next by the damping factor at least, which bounds all that are to come.
+        error = shares.selectExpr("sum(abs(share - previous))").first()[0] / (1 - max(damping, 0.5))
     listed = shares.dropna(subset="node")
     return listed.select("node", (F.col("share") / listed.select(F.sum("share")).scalar()).alias("score"))
 
@@ -71,13 +74,14 @@ def cheapest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The smallest node of its ``component`` for every ``node``. A lone node is an edge to itself.
+    """The smallest node of its ``component`` for every ``node``. An edge with a null end only names a node.
 
     Alternating large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
     Beyond", 2014) flatten each component to a star. They halve long chains rather than walking them,
     and never add to the number of edges.
     """
-    edges = materialize(edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low").distinct())
+    ordered = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    edges = materialize(ordered.distinct()).dropna()
     links = edges.where("high > low")
     while not _is_stars(links):
         links = materialize(_small_star(_large_star(links)))
@@ -87,15 +91,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _transitions(nodes: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:
     """The ``chance`` of each step of the random walk, where null is the extra node."""
+    sources = nodes.selectExpr("node AS source")
     outgoing = summarize(edges, "source", total=F.sum("weight"))
     along = damping * F.col("weight") / F.col("total")
     jump = F.when(F.isnull("total"), 1.0).otherwise(1 - damping)
     return union_all(
         [
             edges.join(outgoing, "source").select("source", "target", along.alias("chance")),
-            nodes.selectExpr("node AS source").join(outgoing, "source", "left").select("source", jump.alias("chance")),
+            sources.join(outgoing, "source", "left").select("source", jump.alias("chance")),
+            # An idle loop on every node lets a step see the share that it replaces.
+            sources.selectExpr("source", "source AS target", "0d AS chance"),
             nodes.select(*named(target=F.col("node"), chance=F.lit(0.5 / node_count))),
-            # It holds half back for a step, or the walk would swing to and fro on graphs with few links.
+            # The extra node holds half back, or the walk would swing to and fro on graphs with few links.
             nodes.sparkSession.range(0, 1, 1, 1).select(F.lit(0.5).alias("chance")),
         ]
     )

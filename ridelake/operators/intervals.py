@@ -44,35 +44,37 @@ def flag_near_matches(
     Returns the distinct ``rows`` with their number of ``copies`` and a boolean ``matched``. Null keys
     and times never match.
 
-    The two times span a plane, cut into square cells as wide as the tolerance. A row's neighbourhood
-    overlaps nine cells, and in each of them it reaches from one side up to a limit, on both axes. So
+    The two times span a plane, cut into square cells as large as a row's neighbourhood. A neighbourhood
+    thus covers a corner of each of four cells: on both axes it reaches from one side up to a limit. So
     it is enough to sweep a cell along the first axis while keeping the least and greatest value of
     the second. No pairs are formed, however crowded a cell is.
     """
-    if tolerance_seconds < 1:
-        raise ValueError("the tolerance must be at least one second")
-    width = tolerance_seconds * 1_000_000
+    if tolerance_seconds < 0:
+        raise ValueError("the tolerance cannot be negative")
+    reach = tolerance_seconds * 1_000_000
+    width = 2 * reach + 1
     cell = (key, "cell_x", "cell_y")
-    points = _on_grid(others.select(key, *times).dropna().distinct(), times, width).select(*cell, "x", "y")
-    points = points.withColumnsRenamed({"x": "at", "y": "point_y"})
-
-    nine_cells = ", ".join(f"{dx}, {dy}" for dx in (-1, 0, 1) for dy in (-1, 0, 1))
-    distinct_rows = summarize(rows, *rows.columns, copies=F.count("*"))
-    probes = _on_grid(distinct_rows, times, width).selectExpr("*", f"stack(9, {nine_cells}) AS (dx, dy)")
-    probes = probes.withColumns(
-        {
-            "cell_x": F.col("cell_x") + F.col("dx"),
-            "cell_y": F.col("cell_y") + F.col("dy"),
-            "at": F.col("x") + F.when(F.col("dx") < 0, -width).otherwise(width),
-        }
+
+    def cell_of(position: str) -> str:
+        return f"({position} - pmod({position}, {width})) div {width}"
+
+    points = _with_micros(others.select(key, *times).dropna().distinct(), times).selectExpr(
+        key, f"{cell_of('x')} AS cell_x", f"{cell_of('y')} AS cell_y", "x AS at", "y AS point_y"
+    )
+    distinct_rows = _with_micros(summarize(rows, *rows.columns, copies=F.count("*")), times)
+    probes = distinct_rows.selectExpr("*", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (dx, dy)").selectExpr(
+        "*",
+        f"{cell_of(f'x - {reach}')} + dx AS cell_x",
+        f"{cell_of(f'y - {reach}')} + dy AS cell_y",
+        f"if(dx = 0, x - {reach}, x + {reach}) AS at",
     )
 
     def reaches_point(order: Column) -> Column:
         swept = Window.partitionBy(*cell).orderBy(order)
         lowest, highest = F.min("point_y").over(swept), F.max("point_y").over(swept)
-        return (lowest <= F.col("y") + width) & (highest >= F.col("y") - width)
+        return (lowest <= F.col("y") + reach) & (highest >= F.col("y") - reach)
 
-    hit = F.when(F.col("dx") < 0, reaches_point(F.desc("at"))).otherwise(reaches_point(F.asc("at")))
+    hit = F.when(F.col("dx") == 0, reaches_point(F.desc("at"))).otherwise(reaches_point(F.asc("at")))
     answers = union_all([probes, points]).withColumn("hit", hit.eqNullSafe(True)).where(F.isnotnull("copies"))
     return summarize(answers, *rows.columns, "copies", matched=F.bool_or("hit"))
 
@@ -83,10 +85,7 @@ def _highest_level() -> dict[str, Column]:
     return {"starts": F.sum("starts"), "level": -best["depth"], "moment": best["moment"]}
 
 
-def _on_grid(rows: DataFrame, times: Sequence[str], width: int) -> DataFrame:
-    """Add both times as microseconds ``x`` and ``y``, and the grid cell that they fall in."""
-    for axis, column in zip("xy", times, strict=True):
-        seconds = f"cast({column} - TIMESTAMP_NTZ '1970-01-01' AS decimal(19,6))"
-        rows = rows.selectExpr("*", f"cast({seconds} * 1000000 AS bigint) AS {axis}")
-        rows = rows.selectExpr("*", f"({axis} - pmod({axis}, {width})) div {width} AS cell_{axis}")
-    return rows
+def _with_micros(rows: DataFrame, times: Sequence[str]) -> DataFrame:
+    """Add both wall-clock times as microseconds since 1970, ``x`` and ``y``."""
+    x, y = (f"({column} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL '0.000001' SECOND" for column in times)
+    return rows.selectExpr("*", f"{x} AS x", f"{y} AS y")

@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.schemas import YELLOW, YELLOW_CSV, ZONE_LOOKUP, Service, schema_of
-from ridelake.session import side_by_side
 from ridelake.sources.csv import CsvScan, read_csv_by_header, read_csv_by_position, read_csv_inferred
 from ridelake.storage.partitioned import replace_folder
 from ridelake.storage.raw_area import RAW_PARTITIONS, RawArea
@@ -35,11 +34,14 @@ def convert_zone_file(spark: SparkSession, source: str, raw_root: str) -> DataFr
 def convert_trip_files(spark: SparkSession, folder: str, target: str) -> CsvScan:
     """Convert a folder of yellow CSV files with differing headers to typed Parquet.
 
-    The target gets three tables: ``rows``, ``rejected_lines`` and ``rejected_files``.
+    The text is parsed once. Its rows go to ``<target>/lines/status=accepted``, the lines that do not
+    fit to ``status=rejected`` beside them, and the files that are refused to ``<target>/rejected_files``.
     """
     scan = read_csv_by_header(spark, folder, YELLOW_CSV, required=YELLOW.pickup)
-    parts = vars(scan)
-    stored = CsvScan(*side_by_side(spark, lambda name: replace_folder(parts[name], f"{target}/{name}"), parts))
+    stored = CsvScan(
+        lines=replace_folder(scan.lines, f"{target}/lines", partition_by="status"),
+        rejected_files=replace_folder(scan.rejected_files, f"{target}/rejected_files"),
+    )
     if count := stored.rejected_files.count():
         log.warning("%d files in %s were rejected; see %s/rejected_files", count, folder, target)
     return stored

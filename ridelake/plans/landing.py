@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,16 +46,15 @@ def land_months(
 
     All files are opened before any is written, so a missing or unreadable one lands nothing.
     """
-    files = side_by_side(spark, lambda month: _of_month(read_published(spark, source, month), month), months)
-    side_by_side(spark, lambda rows: RawArea(spark, raw_root).put(service, rows), files)
+    _put_files(RawArea(spark, raw_root), service, read_published(spark, source, months))
 
 
 def land_correction(spark: SparkSession, path: str, month: str, revision: int, raw_root: str) -> None:
     """Land a corrected high-volume file beside the month's original, under its revision."""
     if revision < 1:
         raise ValueError("revision 0 is the file as first published")
-    rows = _of_month(read_conformed(spark, path, HV.schema), checked_month(month))
-    RawArea(spark, raw_root).put_corrections(rows.withColumn("revision", F.lit(revision)))
+    file = {"source_month": F.lit(checked_month(month)), "revision": F.lit(revision)}
+    RawArea(spark, raw_root).put_corrections(read_conformed(spark, path, HV.schema).withColumns(file))
 
 
 def sort_loose_files(
@@ -72,10 +71,15 @@ def sort_loose_files(
         if month is None:
             raise ValueError(f"no yyyy-MM month in the name of {file.path}")
         by_month.setdefault(month.group(), []).append(file.path)
-    files = side_by_side(spark, lambda month: _of_month(read_stored(spark, *by_month[month]), month), by_month)
-    side_by_side(spark, lambda rows: RawArea(spark, raw_root).put(service, rows), files)
+    files = side_by_side(spark, lambda paths: read_stored(spark, *paths), by_month.values())
+    _put_files(RawArea(spark, raw_root), service, dict(zip(by_month, files, strict=True)))
     return sorted(by_month)
 
 
-def _of_month(rows: DataFrame, month: str) -> DataFrame:
-    return rows.withColumn("source_month", F.lit(month))
+def _put_files(raw: RawArea, service: Service, files: Mapping[str, DataFrame]) -> None:
+    """One write per month, since months need not agree on their columns or types."""
+
+    def put(month: str) -> None:
+        raw.put(service, files[month].withColumn("source_month", F.lit(month)))
+
+    side_by_side(raw.spark, put, files)

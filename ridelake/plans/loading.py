@@ -87,5 +87,5 @@ def append_file(spark: SparkSession, path: str, target: str, month: str | None =
     if month is None:
         trips = read_conformed(spark, path, HV.schema)
     else:
-        trips = conform(read_published(spark, path, month), HV.schema)
+        trips = conform(read_published(spark, path, [month])[month], HV.schema)
     append_by_date(with_pickup_date(trips), target)

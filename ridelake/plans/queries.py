@@ -22,6 +22,7 @@ from ridelake.quality.runs import succeeded_months
 from ridelake.schemas import HV, OTHER_SERVICES, Service
 from ridelake.session import side_by_side
 from ridelake.sources.dataset import Dataset
+from ridelake.sources.published import read_published
 from ridelake.storage.partitioned import PICKUP_DATE, read_dated
 from ridelake.storage.raw_area import RawArea
 from ridelake.storage.scratch import scratch_folder
@@ -129,7 +130,8 @@ def backfill_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_corrected_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revision, rows and fares per file and pickup date after all corrected files were applied."""
     data, table = Dataset(spark, data_dir), TripTable(spark, scratch_folder(spark, "trips"))
-    table.create(data.hv)
+    originals = read_published(spark, data.source(HV), data.months(HV))
+    side_by_side(spark, lambda month: table.replace_month(month, originals[month]), originals)
     loading.apply_corrections(data.reissues, table.path)
     return inventory.revision_inventory(table)
 

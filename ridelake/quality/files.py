@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from ridelake.functions.clock import day_of, month_number, seconds_between
 from ridelake.functions.money import is_finite
@@ -19,31 +20,32 @@ from ridelake.storage.raw_area import SAMPLE_MONTH
 def profile_columns(rows: DataFrame, by: str = "source_month") -> DataFrame:
     """Nulls, empty texts, non-finite numbers and exact distinct values of every column, per group.
 
-    Each cell becomes a narrow row with one slot per data type. Equal cells are merged inside the map
-    tasks, and the shuffle is by value, so no group or column ends up in a single task.
+    Columns of one type are read together and unpivoted. Equal cells are merged inside the map tasks,
+    and the shuffle is by value, so no group or column ends up in a single task.
     """
-    fields = [field for field in rows.schema if field.name != by]
-    kinds = dict.fromkeys([TEXT, DOUBLE, *(field.dataType for field in fields)])
-    slots = {kind: f"slot_{number}" for number, kind in enumerate(kinds)}
-    cells = ", ".join(
-        f"'{field.name}', " + ", ".join(f"`{field.name}`" if kind == field.dataType else "NULL" for kind in slots)
-        for field in fields
-    )
-    stacked = rows.selectExpr(by, f"stack({len(fields)}, {cells}) AS (column_label, {', '.join(slots.values())})")
-    values = summarize(stacked, *stacked.columns, cells=F.count("*"))
-
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values()))
-    profile = summarize(
-        values,
-        by,
-        "column_label",
-        row_count=F.sum("cells"),
-        null_count=sum_or_zero(F.when(is_null, F.col("cells"))),
-        empty_count=sum_or_zero(F.when(F.col(slots[TEXT]) == "", F.col("cells"))),
-        non_finite_count=sum_or_zero(F.when(~is_finite(slots[DOUBLE]), F.col("cells"))),
-        distinct_count=F.count_if(~is_null),
-    )
-    return profile.withColumn("all_null", F.col("null_count") == F.col("row_count"))
+    by_type: dict[DataType, list[str]] = {}
+    for field in rows.drop(by).schema:
+        by_type.setdefault(field.dataType, []).append(field.name)
+
+    def cells_where(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("cells")))
+
+    def profile(kind: DataType, columns: list[str]) -> DataFrame:
+        cells = rows.select(by, F.posexplode(F.array(*columns)).alias("position", "value"))
+        return summarize(
+            summarize(cells, *cells.columns, cells=F.count("*")),
+            by,
+            "position",
+            row_count=F.sum("cells"),
+            null_count=cells_where(F.isnull("value")),
+            empty_count=cells_where(F.col("value") == "" if kind == TEXT else F.lit(False)),
+            non_finite_count=cells_where(~is_finite("value") if kind == DOUBLE else F.lit(False)),
+            distinct_count=F.count("value"),
+            all_null=F.count("value") == 0,
+        ).withColumn("position", F.lit(columns)[F.col("position")])
+
+    profiles = union_all(profile(kind, columns) for kind, columns in by_type.items())
+    return profiles.withColumnRenamed("position", "column_label")
 
 
 def schema_drift(file_columns: DataFrame, feeds: Feeds, sample_month: str = SAMPLE_MONTH) -> DataFrame:

@@ -9,9 +9,10 @@ from ridelake.functions import cleaning
 from ridelake.functions.money import finite
 from ridelake.models.staging import FLAG_DEFAULTS, IS_TRIP, TRIP_ID, TRIP_KEY, dispatched
 from ridelake.models.zones import with_orphan_flag
-from ridelake.operators.frames import summarize
+from ridelake.operators.frames import join_null_safe, summarize
 from ridelake.quality.checks import DataTest, null_rows, orphan_rows, repeated_values
 from ridelake.schemas import HV
+from ridelake.storage.scratch import materialize
 
 
 def staging_tests(staged: DataFrame, zones: DataFrame) -> list[DataTest]:
@@ -65,17 +66,13 @@ def cleaning_impact(raw: DataFrame) -> DataFrame:
 def colliding_trip_ids(raw: DataFrame) -> DataFrame:
     """Trip ids that several rows share. ``distinct_trips`` is 1 where one row was merely sent again.
 
-    Copies are collapsed before the shuffle, and only the keys that turn out to repeat are hashed.
+    The few keys that repeat are found from three columns. Only their trips are then compared whole, and
+    only they are hashed.
     """
-    versions = summarize(
-        dispatched(raw), *HV.columns, copies=F.count("*"), files=F.sort_array(F.collect_set("source_month"))
-    )
-    keys = summarize(
-        versions,
-        *TRIP_KEY,
-        row_count=F.sum("copies"),
-        distinct_trips=F.count("*"),
-        file_count=F.size(F.array_distinct(F.flatten(F.collect_set("files")))).cast("long"),
-    )
-    repeated = keys.where(F.col("row_count") > 1)
-    return repeated.selectExpr(f"{TRIP_ID} AS tripid", "row_count", "distinct_trips", "file_count")
+    trips = dispatched(raw)
+    per_file = summarize(trips, *TRIP_KEY, "source_month", rows=F.count("*"))
+    keys = summarize(per_file, *TRIP_KEY, row_count=F.sum("rows"), file_count=F.count("*"))
+    repeated = materialize(keys.where(F.col("row_count") > 1))
+    versions = join_null_safe(trips.select(*HV.columns), repeated, TRIP_KEY).distinct()
+    counts = summarize(versions, *repeated.columns, distinct_trips=F.count("*"))
+    return counts.selectExpr(f"{TRIP_ID} AS tripid", "row_count", "distinct_trips", "file_count")

@@ -56,9 +56,9 @@ def pickups_between(stored: DataFrame, zones: DataFrame, start: datetime, end: d
 def busiest_routes(raw: DataFrame, zones: DataFrame, top: int = 10) -> DataFrame:
     """Each month's ``top`` routes between listed zones by trips. Ties go to the smaller zone ids."""
     route = ("pulocationid", "dolocationid")
-    trips = within_zones(dispatched(raw).dropna(subset="pickup_datetime"), zones, *route)
+    trips = dispatched(raw).dropna(subset="pickup_datetime")
     ranking = Window.partitionBy("pickup_month").orderBy(F.desc("trip_count"), *route)
-    routes = per_pickup_month(trips, *route, **trips_and_fares())
+    routes = within_zones(per_pickup_month(trips, *route, **trips_and_fares()), zones, *route)
     routes = routes.withColumn("route_rank", F.row_number().over(ranking)).where(F.col("route_rank") <= top)
     routes = with_zone(routes, zones, "pulocationid", pickup_zone="zone_name")
     routes = with_zone(routes, zones, "dolocationid", dropoff_zone="zone_name")
@@ -95,7 +95,7 @@ def hourly_balance(raw: DataFrame, zones: DataFrame) -> DataFrame:
     )
     pickups, dropoffs = F.count_if("is_pickup"), F.count_if(~F.col("is_pickup"))
     hours = summarize(
-        within_zones(ends.dropna(subset="moment"), zones, "locationid"),
+        ends.dropna(subset="moment"),
         "locationid",
         *named(hour_start=hour_start("moment")),
         pickups=pickups,
@@ -103,7 +103,7 @@ def hourly_balance(raw: DataFrame, zones: DataFrame) -> DataFrame:
         net_arrivals=dropoffs - pickups,
     )
     same_day = Window.partitionBy("locationid", day_of("hour_start")).orderBy("hour_start")
-    return hours.withColumn("day_balance", F.sum("net_arrivals").over(same_day))
+    return within_zones(hours, zones, "locationid").withColumn("day_balance", F.sum("net_arrivals").over(same_day))
 
 
 def fleet_peaks(raw: DataFrame) -> DataFrame:

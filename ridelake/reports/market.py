@@ -43,12 +43,12 @@ def route_prices(feeds: Feeds, zones: DataFrame) -> DataFrame:
     route = ("pulocationid", "dolocationid")
     by_app = F.col("service_type") == HV.name
     routes = summarize(
-        within_zones(all_trips(feeds).where(is_positive("fare_amount")), zones, *route),
+        all_trips(feeds).where(is_positive("fare_amount")),
         *route,
         hv_count=F.count_if(by_app),
         taxi_count=F.count_if(~by_app),
         hv_avg_fare=F.avg(F.when(by_app, F.col("fare_amount"))),
         taxi_avg_fare=F.avg(F.when(~by_app, F.col("fare_amount"))),
     )
-    served_by_both = routes.where(F.least("hv_count", "taxi_count") > 0)
+    served_by_both = within_zones(routes.where(F.least("hv_count", "taxi_count") > 0), zones, *route)
     return served_by_both.withColumn("fare_ratio", F.col("hv_avg_fare") / F.col("taxi_avg_fare"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from ridelake.operators.frames import local_frame, named, summarize, union_all
+from ridelake.operators.frames import local_frame, named, summarize, union_all, with_heavy_columns
 from ridelake.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
 from ridelake.storage.scratch import materialize
 
@@ -29,12 +29,25 @@ _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|),'
 
 @dataclass(frozen=True)
 class CsvScan:
-    """The typed rows of some CSV files, and what had to be set aside, each with a ``reason``."""
+    """The non-empty ``lines`` of the accepted files, and the ``rejected_files`` with their ``reason``.
 
-    rows: DataFrame
-    rejected_lines: DataFrame
+    A line has its ``file_name``, its typed values and a ``status``: ``accepted``, ``header`` or
+    ``rejected``. Only the last two keep their ``line_text``, and only the last has a ``reason``.
+    """
+
+    lines: DataFrame
     rejected_files: DataFrame
 
+    @property
+    def rows(self) -> DataFrame:
+        """The file name and typed values of the accepted lines."""
+        return self.lines.where("status = 'accepted'").drop("line_text", "reason", "status")
+
+    @property
+    def rejected_lines(self) -> DataFrame:
+        """The file name, text and reason of the rejected lines."""
+        return self.lines.where("status = 'rejected'").select("file_name", "line_text", "reason")
+
 
 def require_csv_name(path: str) -> str:
     """Return ``path`` if it ends in ``.csv``. Anything else is likely a partial or mislabelled download."""
@@ -82,29 +95,26 @@ def read_csv_by_header(spark: SparkSession, folder: str, schema: StructType, req
     files = materialize(_file_layouts(text, lines, schema, required))
     accepted_files = files.where(F.isnull("reason")).drop("reason")
 
+    about_line = ("file_name", "line_text", "is_header", "is_whole")
     split = lines.where(F.col("line_text") != "").join(accepted_files, "encoded_name")
-    # A generator keeps the optimizer from inlining the split into every expression that uses a field.
-    split = split.withColumn("fields", F.explode(F.array(_fields("line_text"))))
-    texts = {field.name: f"nullif(get(fields, positions[{at}] - 1), '')" for at, field in enumerate(schema)}
-    values = {field.name: _typed(texts[field.name], field.dataType) for field in schema}
-    misfits = " ".join(
-        f"WHEN {texts[name]} IS NOT NULL AND {value} IS NULL THEN 'bad_{name}'"
-        for name, value in values.items()
+    split = split.withColumn("fields", _fields("line_text")).selectExpr(
+        "*", "line_text = header AS is_header", "size(fields) <=> width AS is_whole"
     )
-    reason = F.expr(f"CASE WHEN NOT (size(fields) <=> width) THEN 'field_count' {misfits} END")
-
-    rows = split.where(reason.isNull()).selectExpr("file_name", *(f"{v} AS {n}" for n, v in values.items()))
-    unfit = split.withColumn("reason", reason).where(F.isnotnull("reason"))
-    unfit = summarize(
-        unfit, "file_name", "line_text", "reason", copies=F.count("*"), header=F.expr("any(line_text = header)")
+    texts = (f"nullif(get(fields, positions[{at}] - 1), '') AS text_of_{name}" for at, name in enumerate(schema.names))
+    values = (f"{_typed(f'text_of_{field.name}', field.dataType)} AS {field.name}" for field in schema)
+    typed = with_heavy_columns(split.selectExpr(*about_line, *texts), values)
+    misfits = " ".join(f"WHEN {name} IS NULL AND text_of_{name} IS NOT NULL THEN 'bad_{name}'" for name in schema.names)
+    judged = typed.withColumn(
+        "reason", F.expr(f"CASE WHEN is_header THEN NULL WHEN NOT is_whole THEN 'field_count' {misfits} END")
     )
-    # A header does not fit its own columns, but only its repeats further down are faults.
-    unfit = unfit.withColumn("copies", F.col("copies") - F.col("header").cast("int")).drop("header")
-    return CsvScan(
-        rows=rows,
-        rejected_lines=unfit.where(F.col("copies") > 0),
-        rejected_files=files.where(F.isnotnull("reason")).select("file_name", "reason"),
+    judged = judged.selectExpr(
+        "file_name",
+        *schema.names,
+        "if(is_header OR reason IS NOT NULL, line_text, NULL) AS line_text",
+        "reason",
+        "CASE WHEN is_header THEN 'header' WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status",
     )
+    return CsvScan(judged, files.dropna(subset="reason").select("file_name", "reason"))
 
 
 def _file_layouts(text: DataFrame, lines: DataFrame, schema: StructType, required: str) -> DataFrame:

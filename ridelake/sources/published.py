@@ -9,12 +9,14 @@ A *source* is one of two kinds of path:
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.periods import MONTH_PATTERN, checked_month
 from ridelake.schemas import SOURCE_MONTH
+from ridelake.session import side_by_side
 from ridelake.sources.dataset import source_months
 from ridelake.sources.parquet import read_stored
 from ridelake.storage import filesystem
@@ -36,21 +38,26 @@ def published_months(spark: SparkSession, source: str) -> list[str]:
     )
 
 
-def read_published(spark: SparkSession, source: str, month: str) -> DataFrame:
-    """One published month with its own columns and types.
+def read_published(spark: SparkSession, source: str, months: Sequence[str]) -> dict[str, DataFrame]:
+    """Open some published months, each with its own columns and types.
 
     A month that is absent or has no rows raises ``FileNotFoundError``. A file that is not Parquet,
     such as a saved error page, fails here too rather than being skipped.
     """
-    checked_month(month)
-    path = _file_of(source, month) if "{month}" in source else source
-    if filesystem.exists(spark, path):
-        rows = read_stored(spark, path)
-        if path == source:
-            rows = rows.where(F.col("source_month") == month).drop("source_month")
-        if not rows.isEmpty():
-            return rows
-    raise FileNotFoundError(f"{path} has no rows for {month}")
+    months = [checked_month(month) for month in months]
+    if "{month}" in source:
+        files = side_by_side(spark, lambda month: _read_file(spark, _file_of(source, month)), months)
+        return dict(zip(months, files, strict=True))
+    table, source_month = read_stored(spark, source), F.col("source_month")
+    if missing := set(months).difference(source_months(table.where(source_month.isin(months)))):
+        raise FileNotFoundError(f"{source} has no rows for {', '.join(sorted(missing))}")
+    return {month: table.where(source_month == month).drop("source_month") for month in months}
+
+
+def _read_file(spark: SparkSession, path: str) -> DataFrame:
+    if not filesystem.exists(spark, path) or (rows := read_stored(spark, path)).isEmpty():
+        raise FileNotFoundError(f"{path} is missing or has no rows")
+    return rows
 
 
 def _file_of(template: str, month: str) -> str:

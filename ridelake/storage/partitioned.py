@@ -5,21 +5,26 @@ A partition has one writer at a time. Appends and rewrites need the whole table
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake.functions.clock import day_of, on_dates
-from ridelake.operators.frames import local_frame
+from ridelake.operators.frames import local_frame, summarize
 from ridelake.schemas import DATE, schema_of
 from ridelake.storage import filesystem
+from ridelake.storage.scratch import materialize
 
 PICKUP_DATE = "pickup_date"
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def with_pickup_date(rows: DataFrame, pickup: str = "pickup_datetime") -> DataFrame:
     """Add the partition column of date-partitioned tables."""
@@ -40,6 +45,12 @@ def distinct_dates(rows: DataFrame, column: str = PICKUP_DATE) -> list[date | No
     return [day for (day,) in rows.select(column).distinct().collect()]
 
 
+def stored_dates(spark: SparkSession, table: str) -> list[date | None]:
+    """The pickup dates of a date-partitioned table, from its folder names alone."""
+    names = (folder.partition_value() for folder in filesystem.glob(spark, f"{table}/{PICKUP_DATE}=*"))
+    return [None if name == _NULL_PARTITION else date.fromisoformat(name) for name in names]
+
+
 def read_dated(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """Read a table that is partitioned by pickup date and whose files have ``schema``."""
     return read_or_empty(spark, table, schema_of(schema, pickup_date=DATE))
@@ -52,16 +63,17 @@ def read_or_empty(spark: SparkSession, table: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(table)
 
 
-def replace_folder(rows: DataFrame, table: str) -> DataFrame:
-    """Make ``rows`` the whole content of an unpartitioned table, and return the table.
+def replace_folder(rows: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
+    """Make ``rows`` the whole content of a table, and return the table.
 
-    A path that holds anything but such a table is refused, so a mistyped target destroys nothing.
+    A path that holds anything but an earlier table of this layout is refused, so that a mistyped target
+    does not wipe out other files.
     """
-    spark = rows.sparkSession
-    foreign = [entry for entry in filesystem.visible_children(spark, table) if not entry.segment().startswith("part-")]
-    if foreign or filesystem.is_file(spark, table):
+    spark, own_prefix = rows.sparkSession, f"{partition_by}=" if partition_by else "part-"
+    names = [entry.segment() for entry in filesystem.visible_children(spark, table)]
+    if filesystem.is_file(spark, table) or not all(name.startswith(own_prefix) for name in names):
         raise FileExistsError(f"{table} holds something other than an earlier result")
-    rows.write.mode("overwrite").parquet(table)
+    rows.write.option("partitionOverwriteMode", "static").parquet(table, "overwrite", partition_by)
     return spark.read.schema(rows.schema).parquet(table)
 
 
@@ -69,7 +81,9 @@ def append_by_date(rows: DataFrame, table: str) -> None:
     """Add rows that have a ``pickup_date`` to a date-partitioned table, whatever it holds already."""
     if _stopped_journals(rows.sparkSession, table):
         raise RuntimeError(f"a rewrite of {table} was stopped; run it again before appending")
-    gathered(rows, PICKUP_DATE).write.mode("append").partitionBy(PICKUP_DATE).parquet(table)
+    writer = gathered(rows, PICKUP_DATE).write.mode("append").partitionBy(PICKUP_DATE)
+    # Appends share one work folder per attempt id, so the files of a killed one would be committed too.
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(table)
 
 
 def partition_overwriter(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
@@ -108,21 +122,20 @@ class Rewrite:
             store.delete(location, True)
 
 
-def merge_into(
-    changes: DataFrame, table: str, period: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Merge ``changes`` into a table that is partitioned by the date column ``period``.
+def merge_into(changes: DataFrame, table: str, period: str, keys: Sequence[str], /, **merged: Column) -> None:
+    """Merge ``changes`` into a table of aggregates that has one row per ``period`` and ``keys``.
 
-    Only the partitions that ``changes`` touches are read and rewritten. ``merge(stored, changes)``
-    returns their new rows; if it is idempotent, so is the whole step. ``changes`` is read twice.
+    The table is partitioned by the date column ``period``, and only the partitions that ``changes``
+    touches are read and rewritten. Each of ``merged`` aggregates a key's stored and changed row, which
+    ``is_change`` tells apart. If those aggregates are idempotent, so is the whole step.
     """
-    spark = changes.sparkSession
+    spark, changes = changes.sparkSession, materialize(changes)
     rewrite = Rewrite(spark, table, lambda rows: partition_overwriter(rows, period).parquet(table))
     rewrite.resume()
-    touched = distinct_dates(changes, period)
-    stored = read_or_empty(spark, table, changes.schema).where(on_dates(period, touched))
-    if touched:
-        rewrite.apply(gathered(merge(stored, changes), period))
+    if touched := distinct_dates(changes, period):
+        stored = read_or_empty(spark, table, changes.schema).where(on_dates(period, touched))
+        both = stored.withColumn("is_change", F.lit(False)).unionByName(changes.withColumn("is_change", F.lit(True)))
+        rewrite.apply(summarize(both.repartition(period), period, *keys, **merged))
 
 
 def _stopped_journals(spark: SparkSession, table: str) -> Sequence[str]:

@@ -42,34 +42,17 @@ class TripTable:
 
     def replace_month(self, month: str, trips: DataFrame, revision: int = 0) -> None:
         """Make ``trips`` the month's only rows, also on dates they no longer cover."""
-        rows = gathered(_stored_form(trips, revision), PICKUP_DATE)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(PICKUP_DATE).parquet(self._month_folder(month))
-        self._mark(month, revision)
-
-    def create(self, trips: DataFrame) -> None:
-        """Start the table with all first-published files in ``trips``, in one pass over them."""
-        partitions = ("source_month", PICKUP_DATE)
-        rows = gathered(_stored_form(trips, 0, "source_month"), *partitions)
-        rows.write.mode("errorifexists").partitionBy(*partitions).parquet(self.path)
-        for folder in filesystem.glob(self.spark, f"{self.path}/source_month=*"):
-            self._mark(folder.partition_value(), 0)
+        folder = f"{self.path}/source_month={checked_month(month)}"
+        rows = with_pickup_date(trips.select(*HV.columns, F.lit(revision).cast("long").alias("revision")))
+        writer = gathered(rows, PICKUP_DATE).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(PICKUP_DATE).parquet(folder)
+        filesystem.touch(self.spark, f"{folder}/{_MARKER}{revision}")
 
     def read(self) -> DataFrame:
         """The trip columns with ``revision``, ``source_month`` and ``pickup_date``."""
         schema = schema_of(HV.schema, revision=LONG, source_month=TEXT, pickup_date=DATE)
         return read_or_empty(self.spark, self.path, schema)
 
-    def _month_folder(self, month: str) -> str:
-        return f"{self.path}/source_month={checked_month(month)}"
-
-    def _mark(self, month: str, revision: int) -> None:
-        filesystem.touch(self.spark, f"{self._month_folder(month)}/{_MARKER}{revision}")
-
     def _marked(self, months: str) -> dict[str, int]:
         markers = filesystem.glob(self.spark, f"{self.path}/source_month={months}/{_MARKER}*")
         return {marker.partition_value(1): int(marker.segment().removeprefix(_MARKER)) for marker in markers}
-
-
-def _stored_form(trips: DataFrame, revision: int, *carry: str) -> DataFrame:
-    return with_pickup_date(trips.select(*HV.columns, F.lit(revision).cast("long").alias("revision"), *carry))

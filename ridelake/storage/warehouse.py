@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import json
 import re
 import uuid
@@ -38,8 +39,10 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse whose files last until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"{DEFAULT_DATABASE}_{uuid.uuid4().hex[:12]}")
+        """A new, empty warehouse that lasts until the application ends."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), f"ridelake_scratch_{uuid.uuid4().hex[:12]}")
+        atexit.register(_drop_scratch_database, spark, warehouse.database)
+        return warehouse
 
     def full_name(self, name: str) -> str:
         """The name by which SQL refers to a table or view."""
@@ -153,6 +156,12 @@ class Warehouse:
                     self.spark.catalog.recoverPartitions(self.full_name(name))
 
 
+def _drop_scratch_database(spark: SparkSession, database: str) -> None:
+    """Keep a shared metastore tidy, if the session is still there to do it."""
+    if SparkSession.getActiveSession() is not None:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
+
 def _checked_name(name: str) -> str:
     if not re.fullmatch("[a-z][a-z0-9_]*", name):
         raise ValueError(f"names hold only lower-case letters, digits and underscores: {name!r}")

@@ -6,11 +6,14 @@ so corrections belong in the corrections folder, where they carry a revision.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridelake.schemas import HV
+from ridelake.session import changed_settings
 from ridelake.storage import filesystem
 from ridelake.storage.raw_area import CORRECTIONS, RawArea
 
@@ -31,7 +34,26 @@ def arriving_revisions(spark: SparkSession, raw_root: str, files_per_batch: int
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process what has arrived since the checkpoint was last used, then stop."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    _start(writer, checkpoint).awaitTermination()
+
+
+def drain_totals(
+    totals: DataFrame, mode: str, store: Callable[[DataFrame], object], checkpoint: str, state_partitions: int
+) -> None:
+    """As :func:`drain`, for a streaming aggregate whose output ``store`` takes after every batch.
+
+    A stream keeps one state store per shuffle partition for life, and commits each in every batch. A
+    session that is sized for shuffling trips has far more than totals need, so their number is capped.
+    """
+    spark, setting = totals.sparkSession, "spark.sql.shuffle.partitions"
+    writer = totals.writeStream.outputMode(mode).foreachBatch(lambda rows, _batch_id: store(rows))
+    with changed_settings(spark, {setting: min(state_partitions, int(spark.conf.get(setting)))}):
+        query = _start(writer, checkpoint)
+    query.awaitTermination()
+
+
+def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def _watch(spark: SparkSession, folders: str, files_per_batch: int | None) -> DataFrame:

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType
+from pyspark.sql import functions as F
 
 from ridelake.functions.clock import on_dates
 from ridelake.models.fact import trip_fact
 from ridelake.models.staging import staged_trips
-from ridelake.operators.duplicates import row_digest
-from ridelake.schemas import DATE, HV, schema_of
+from ridelake.operators.duplicates import unseen_rows
+from ridelake.schemas import HV
 from ridelake.storage.partitioned import (
     PICKUP_DATE,
     append_by_date,
     distinct_dates,
-    read_or_empty,
+    gathered,
+    read_dated,
+    stored_dates,
     with_pickup_date,
 )
+from ridelake.storage.scratch import materialize
 from ridelake.streaming.arrivals import drain
 
 
@@ -26,8 +29,8 @@ def ingest(arrivals: DataFrame, target: str, checkpoint: str) -> None:
     The file sink's log makes this exactly-once across restarts. That log also hides files of other
     writers, so the target must belong to this job alone.
     """
-    writer = with_pickup_date(arrivals).writeStream.format("parquet").partitionBy(PICKUP_DATE)
-    drain(writer.option("path", target), checkpoint)
+    writer = gathered(with_pickup_date(arrivals), PICKUP_DATE).writeStream.format("parquet")
+    drain(writer.partitionBy(PICKUP_DATE).option("path", target), checkpoint)
 
 
 def append_trip_fact(arrivals: DataFrame, zones: DataFrame, target: str, checkpoint: str) -> None:
@@ -39,15 +42,18 @@ def append_trip_fact(arrivals: DataFrame, zones: DataFrame, target: str, checkpo
 def append_unseen_trips(arrivals: DataFrame, target: str, checkpoint: str) -> None:
     """Add only the rows that the table does not hold yet, however late a copy comes.
 
-    No watermark could bound the state of ``dropDuplicates`` here, so the table is its own memory. Each
-    row is stored with a digest, and a batch is compared with the digests on its own pickup dates only.
-    A replayed batch finds its rows present and adds nothing.
+    No watermark could bound the state of ``dropDuplicates`` here, so the table is its own memory. Only
+    rows on a date that it already has can be old. Their hashes pick out the stored rows worth comparing,
+    and those are compared whole. A replayed batch finds its rows present and adds nothing.
     """
 
     def append_new(batch: DataFrame, _batch_id: int) -> None:
-        rows = with_pickup_date(batch).withColumn("row_digest", row_digest(HV.schema))
-        stored = read_or_empty(batch.sparkSession, target, schema_of(row_digest=BinaryType(), pickup_date=DATE))
-        seen = stored.where(on_dates(PICKUP_DATE, distinct_dates(rows))).select("row_digest")
-        append_by_date(rows.dropDuplicates(["row_digest"]).join(seen, "row_digest", "left_anti"), target)
+        spark, rows = batch.sparkSession, with_pickup_date(batch)
+        row_hash = F.xxhash64(*HV.columns)
+        late = rows.where(on_dates(PICKUP_DATE, stored_dates(spark, target)))
+        suspects = materialize(late.select(PICKUP_DATE, row_hash.alias("suspect")).distinct())
+        stored = read_dated(spark, target, HV.schema).where(on_dates(PICKUP_DATE, distinct_dates(suspects)))
+        alike = stored.join(suspects.select("suspect"), row_hash == F.col("suspect"), "left_semi")
+        append_by_date(unseen_rows(rows, alike), target)
 
     drain(arrivals.select(*HV.columns).writeStream.foreachBatch(append_new), checkpoint)

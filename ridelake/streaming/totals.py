@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from ridelake.functions.clock import month_start
 from ridelake.models.services import trips_and_fares
 from ridelake.models.staging import IS_TRIP
-from ridelake.operators.frames import join_null_safe, summarize
+from ridelake.operators.frames import summarize
 from ridelake.quality.staging import failures_per_file
 from ridelake.reports.demand import hourly_zone_demand
 from ridelake.storage.partitioned import PICKUP_DATE, merge_into, read_or_empty, replace_folder, with_pickup_date
-from ridelake.storage.scratch import materialize
-from ridelake.streaming.arrivals import drain
+from ridelake.streaming.arrivals import drain_totals
 
 
 def update_hourly_demand(arrivals: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -29,16 +28,13 @@ def update_hourly_demand(arrivals: DataFrame, target: str, checkpoint: str) -> D
     A batch rewrites only the months in which it changed an hour.
     """
 
-    def overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = join_null_safe(stored, changes, ("pulocationid", "hour_start"), "left_anti")
-        return untouched.unionByName(changes)
-
-    def store(changed_hours: DataFrame, _batch_id: int) -> None:
-        changes = materialize(changed_hours.withColumn("month_start", month_start("hour_start")))
-        merge_into(changes, target, "month_start", overlay)
+    def store(changed_hours: DataFrame) -> None:
+        changes = changed_hours.withColumn("month_start", month_start("hour_start"))
+        newest = {total: F.max_by(total, "is_change") for total in ("trip_count", "fare_total")}
+        merge_into(changes, target, "month_start", ["pulocationid", "hour_start"], **newest)
 
     hours = hourly_zone_demand(arrivals)
-    drain(hours.writeStream.outputMode("update").foreachBatch(store), checkpoint)
+    drain_totals(hours, "update", store, checkpoint, state_partitions=32)
     return read_or_empty(hours.sparkSession, target, hours.schema).select(*hours.columns)
 
 
@@ -48,9 +44,9 @@ def update_revision_totals(revisions: DataFrame, target: str, checkpoint: str) -
     The state holds totals per file and date, and the stored table is derived from it anew after each
     batch. So files may come in any order or in pieces, and a date that a correction empties disappears.
     """
-    is_trip = F.expr(IS_TRIP).alias("is_trip")
     # Rows that are no trips stay in the state, since a file of only such rows still supersedes others.
-    files = summarize(with_pickup_date(revisions), "source_month", "revision", PICKUP_DATE, is_trip, **trips_and_fares())
+    rows = with_pickup_date(revisions).withColumn("is_trip", F.expr(IS_TRIP))
+    files = summarize(rows, "source_month", "revision", PICKUP_DATE, "is_trip", **trips_and_fares())
     return _keep_current(files, _totals_in_force, target, checkpoint)
 
 
@@ -65,11 +61,13 @@ def _totals_in_force(files: DataFrame) -> DataFrame:
     return summarize(in_force, PICKUP_DATE, trip_count=F.sum("trip_count"), fare_total=F.sum("fare_total"))
 
 
-def _keep_current(totals: DataFrame, derive: Callable[[DataFrame], DataFrame], target: str, checkpoint: str) -> DataFrame:
+def _keep_current(
+    totals: DataFrame, derive: Callable[[DataFrame], DataFrame], target: str, checkpoint: str
+) -> DataFrame:
     """After every batch, replace a small table by what ``derive`` makes of a streaming aggregate."""
 
-    def store(state: DataFrame, _batch_id: int) -> None:
-        replace_folder(derive(state).hint("rebalance"), target)
+    def store(state: DataFrame) -> None:
+        replace_folder(derive(state), target)
 
-    drain(totals.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
+    drain_totals(totals, "complete", store, checkpoint, state_partitions=2)
     return read_or_empty(totals.sparkSession, target, derive(totals).schema)

@@ -22,10 +22,11 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(root / "warehouse"),
-            "spark.checkpoint.dir": str(root / "checkpoints"),
             "spark.ui.showConsoleProgress": "false",
         },
     )
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(root / "checkpoints"))
     session.sparkContext.setLogLevel("OFF")
     return session
 

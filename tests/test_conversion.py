@@ -9,8 +9,9 @@ import pytest
 
 from ridelake.plans import conversion
 from ridelake.schemas import GREEN
+from ridelake.session import changed_settings
 from ridelake.storage.raw_area import RawArea
-from tests.support import at, data_files, rows_of, settings, write_error_page, write_file
+from tests.support import at, data_files, rows_of, write_error_page, write_file
 
 
 def write_csv(path, *lines):
@@ -51,11 +52,12 @@ def test_rejected_trip_lines_and_files_are_kept_with_their_reason(spark, tmp_pat
     scan = conversion.convert_trip_files(spark, str(folder), str(tmp_path / "out"))
     assert rows_of(scan.rows, "file_name", "vendorid", "extra") == [("a.csv", 1, None)]
     assert rows_of(scan.rejected_lines) == [
-        ("a.csv", "1", "field_count", 1),
-        ("a.csv", '1,"2019', "field_count", 1),
-        ("a.csv", header, "bad_vendorid", 1),
-        ("a.csv", "two,", "bad_vendorid", 2),
+        ("a.csv", "1", "field_count"),
+        ("a.csv", '1,"2019', "field_count"),
+        ("a.csv", "two,", "bad_vendorid"),
+        ("a.csv", "two,", "bad_vendorid"),
     ]
+    assert rows_of(scan.lines.where("status = 'header'"), "file_name", "line_text") == [("a.csv", header)] * 2
     assert rows_of(scan.rejected_files) == [
         ("a.csv.tmp", "not_csv"),
         ("empty.csv", "no_tpep_pickup_datetime"),
@@ -67,7 +69,7 @@ def test_every_split_of_a_large_file_uses_that_files_header(spark, tmp_path):
     folder = tmp_path / "csv"
     write_csv(folder / "a.csv", "vendorid,tpep_pickup_datetime,extra", *(f"{n},,0.5" for n in range(500)))
     write_csv(folder / "b.csv", "extra,tpep_pickup_datetime,vendorid", *(f"0.5,,{n}" for n in range(500, 1000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         scan = conversion.convert_trip_files(spark, str(folder), str(tmp_path / "out"))
     assert rows_of(scan.rows, "vendorid", "extra") == [(n, 0.5) for n in range(1000)]
     assert scan.rejected_lines.isEmpty()

@@ -12,10 +12,11 @@ import pytest
 from ridelake.plans import layout
 from ridelake.reports.demand import pickups_between
 from ridelake.schemas import HV
+from ridelake.session import changed_settings
 from ridelake.storage.partitioned import append_by_date, read_dated, with_pickup_date
 from ridelake.storage.trip_table import TripTable
 from ridelake.storage.warehouse import Warehouse
-from tests.support import at, data_files, frame, rows_of, settings, trip, two_zones, write_error_page, write_file
+from tests.support import at, data_files, frame, rows_of, trip, two_zones, write_error_page, write_file
 
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 FILE_SIZES = {"2019-01-01": [3, 9, 1, 8, 4], "2019-01-02": [10, 2], "2019-01-03": [11, 1], None: [1, 1]}
@@ -37,7 +38,7 @@ def stored(spark, table):
 @pytest.mark.parametrize("tasks_are_merged", ["true", "false"])
 def test_compaction_leaves_the_fewest_files_and_the_same_rows(spark, table, tasks_are_merged):
     before = stored(spark, table)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": tasks_are_merged}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": tasks_are_merged}):
         assert set(layout.compact_table(spark, table, 10)) == {date(2019, 1, 1), date(2019, 1, 3), None}
     files = data_files(table)
     per_date = Counter(path.split("/")[0].removeprefix("pickup_date=") for path in files)
@@ -73,7 +74,7 @@ def test_a_compaction_stopped_while_swapping_a_date_can_be_rerun(spark, table, m
 
 def test_compaction_refuses_a_table_with_further_partition_levels(spark, tmp_path):
     cumulative = TripTable(spark, str(tmp_path / "trips"))
-    cumulative.create(frame(spark, [trip()]))
+    cumulative.replace_month("2019-01", frame(spark, [trip()]))
     with pytest.raises(ValueError, match="alone"):
         layout.compact_table(spark, cumulative.path)
 

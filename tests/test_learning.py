@@ -46,9 +46,9 @@ def test_a_tariff_needs_ten_trips_and_a_unique_solution(spark):
         "HV0005": [(0.1, 60 * n) for n in range(1, 30)],
     }
     trips = [
-        trip(hvfhs_license_num=licence, trip_miles=miles, trip_time=time, base_passenger_fare=3 + 2 * miles + time / 120)
-        for licence in lengths
-        for miles, time in lengths[licence]
+        trip(hvfhs_license_num=code, trip_miles=miles, trip_time=time, base_passenger_fare=3 + 2 * miles + time / 120)
+        for code in lengths
+        for miles, time in lengths[code]
     ]
     ((licence, *tariff),) = rows_of(fare_rates.fit_tariffs(frame(spark, trips)))
     assert (licence, tariff) == ("HV0002", pytest.approx([10, 3, 2, 0.5, 0], abs=1e-5))
@@ -89,8 +89,15 @@ def test_the_forecast_clearly_beats_each_zones_mean(large):
     [
         (trip_time.predict_durations, "trip_time", "trip_time * if(source_month = '2019-03', 2, 1)", "trip_time", 1e6),
         (tips.predict_tips, "tips", "tips * if(source_month = '2019-03', -1, 1)", "tipped", 1),
-        (demand.forecast_pickups, "pickup_datetime", "least(pickup_datetime, TIMESTAMP_NTZ '2019-03-25')", "actual_trips", 1e3),
+        (
+            demand.forecast_pickups,
+            "pickup_datetime",
+            "least(pickup_datetime, TIMESTAMP_NTZ '2019-03-25')",
+            "actual_trips",
+            1e3,
+        ),
     ],
+    ids=["duration", "tips", "demand"],
 )
 def test_predictions_are_sound_and_blind_to_held_out_outcomes(awkward, predict, column, tampered, outcome, bound):
     honest = predict(awkward.hv, awkward.zones).predictions.toArrow()

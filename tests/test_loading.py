@@ -9,11 +9,13 @@ import pytest
 from ridelake.models import build
 from ridelake.plans import loading, monthly_run
 from ridelake.schemas import HV, HV_REISSUES
+from ridelake.session import changed_settings
+from ridelake.sources.parquet import conform
 from ridelake.storage.partitioned import read_dated
 from ridelake.storage.raw_area import RawArea
 from ridelake.storage.trip_table import TripTable
 from ridelake.storage.warehouse import Warehouse
-from tests.support import at, data_files, failing, frame, rows_of, settings, trip, two_zones, write_error_page, write_file
+from tests.support import at, data_files, failing, frame, rows_of, trip, two_zones, write_error_page, write_file
 
 JANUARY_31, FEBRUARY_1 = date(2019, 1, 31), date(2019, 2, 1)
 
@@ -97,7 +99,7 @@ def test_backfill_redoes_a_stopped_month_and_leaves_loaded_ones_unwritten(spark,
 def test_a_correction_removes_vanished_dates_of_its_own_month_only(spark, raw, table, session_mode):
     loading.load_months(spark, raw.months(HV), raw.root, table.path)
     reissues = correction(spark, 1, "2019-02-09").union(correction(spark, 2, "2019-02-01", "2019-02-01"))
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": session_mode}):
+    with changed_settings(spark, {"spark.sql.sources.partitionOverwriteMode": session_mode}):
         assert loading.apply_corrections(reissues, table.path) == {"2019-02": 2}
     assert contents(table) == [("2019-01", JANUARY_31, 0), *[("2019-02", FEBRUARY_1, 2)] * 2]
 
@@ -118,6 +120,20 @@ def test_a_direct_append_has_no_guard(spark, tmp_path):
     assert rows_of(read_dated(spark, target, HV.schema), "pickup_date") == [(None,)] * 2 + [(JANUARY_31,)] * 2
 
 
+def test_an_append_ignores_what_a_killed_append_left_behind(spark, tmp_path):
+    target = tmp_path / "trips"
+    write_file(target / "_temporary/0/task_0_0000_m_000000/pickup_date=2019-01-15/part-0.parquet", [trip()])
+    loading.append_file(spark, write_file(tmp_path / "file.parquet", [trip()]), str(target))
+    assert read_dated(spark, str(target), HV.schema).count() == 1
+
+
+def test_a_hot_date_is_written_by_several_tasks(spark, table):
+    trips = spark.range(0, 40_000, 1, 8).selectExpr("id AS trip_time", "TIMESTAMP_NTZ '2019-01-15' AS pickup_datetime")
+    with changed_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        table.replace_month("2019-01", conform(trips, HV.schema))
+    assert len(data_files(table.path)) > 2 and table.read().count() == 40_000
+
+
 def test_a_failed_stage_stops_the_monthly_run_and_a_restart_completes_it(spark, table, tmp_path):
     warehouse = Warehouse.scratch(spark)
 

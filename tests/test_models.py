@@ -104,7 +104,7 @@ def test_a_withheld_month_leaves_published_data_and_other_months_alone(spark, tm
 
 def test_freshness_works_on_any_load_time_column(spark):
     times = {"new": "2019-01-01 11:00", "old": "2019-01-01 10:59:59", "early": "2019-01-01 12:00:01"}
-    loads = frame(spark, [{"feed": name, "seen": at(time)} for name, time in times.items()], schema_of(feed=TEXT, seen=TIME))
+    loads = frame(spark, [{"feed": name, "seen": at(times[name])} for name in times], schema_of(feed=TEXT, seen=TIME))
     report = runs.freshness(loads, "feed", "seen", at("2019-01-01 12:00"), timedelta(hours=1))
     assert rows_of(report, "feed", "test_status") == [("early", "error"), ("new", "pass"), ("old", "error")]
 

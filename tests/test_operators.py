@@ -54,7 +54,7 @@ def test_peak_overlap_matches_counting_at_every_start(spark):
     assert rows_of(daily_peak_overlap(intervals, "key", "began", "ended")) == expected
 
 
-@pytest.mark.parametrize(("tolerance", "reach"), [(1, 12), (10, 120), (60, 900)])
+@pytest.mark.parametrize(("tolerance", "reach"), [(0, 4), (1, 12), (10, 120), (60, 900)])
 def test_near_matches_agree_with_comparing_all_pairs(spark, tolerance, reach):
     chance = random.Random(tolerance)
 

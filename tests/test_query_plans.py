@@ -7,8 +7,9 @@ import pytest
 from ridelake.cli import named_queries
 from ridelake.models.fact import trip_fact
 from ridelake.models.staging import staged_trips
+from ridelake.session import changed_settings
 from ridelake.sources.dataset import Dataset
-from tests.support import assert_same_rows, physical_plan, settings
+from tests.support import assert_same_rows, physical_plan
 
 QUERIES = named_queries()
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("quality", "reports")]
@@ -16,7 +17,7 @@ ANALYSES = [name for name, query in QUERIES.items() if query.__module__.split(".
 
 @pytest.fixture
 def data(spark, awkward_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield Dataset(spark, awkward_dir)
 
 
@@ -29,14 +30,15 @@ def test_the_fact_shuffles_nothing_and_hashes_no_ids(data):
 
 def test_a_lookup_over_the_size_limit_is_not_broadcast(spark, data):
     expected = trip_fact(staged_trips(data.hv), data.zones).toArrow()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
         fact = trip_fact(staged_trips(data.hv), data.zones)
         assert "Broadcast" not in physical_plan(fact)
         assert_same_rows(fact, expected)
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, data):
-    (columns,) = re.findall("ReadSchema: struct<(.*)>", physical_plan(QUERIES["company_monthly_share"](spark, data.folder)))
+    plan = physical_plan(QUERIES["company_monthly_share"](spark, data.folder))
+    (columns,) = re.findall("ReadSchema: struct<(.*)>", plan)
     assert re.findall(r"(\w+):", columns) == [
         "hvfhs_license_num",
         "dispatching_base_num",

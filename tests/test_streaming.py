@@ -1,6 +1,7 @@
 """Streams under restarts, replayed batches and files that come in pieces or out of order."""
 
 import os
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 
 from ridelake.plans.landing import land_correction
 from ridelake.schemas import HV
+from ridelake.session import changed_settings
 from ridelake.storage.raw_area import RawArea
 from ridelake.streaming import tables, totals
 from ridelake.streaming.arrivals import arriving_revisions, arriving_trips
@@ -58,6 +60,15 @@ def test_a_restart_reads_only_new_files_however_old_they_look(rig):
         assert rig.stored("source_month") == [("2018-12",), ("2019-01",), ("2019-01",)]
 
 
+def test_ingest_merges_quiet_dates_and_splits_a_hot_one(spark, rig):
+    for part in range(6):
+        rig.deliver("2019-01", part, [trip("2019-01-01"), *(trip("2019-01-15", trip_time=n) for n in range(4000))])
+    with changed_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        tables.ingest(arriving_trips(spark, rig.raw.root), *rig.paths)
+    files = Counter(path.partition("/")[0] for path in data_files(rig.paths[0]))
+    assert files["pickup_date=2019-01-01"] == 1 and files["pickup_date=2019-01-15"] > 2
+
+
 def test_a_replayed_batch_does_not_double_the_fact(spark, rig):
     rig.deliver("2019-01", "a", [trip(), trip(dispatching_base_num=None)])
     tables.append_trip_fact(rig.arrivals(), two_zones(spark), *rig.paths)

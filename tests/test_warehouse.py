@@ -3,17 +3,19 @@
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
 
 from ridelake.plans import month_tables, service_tables
 from ridelake.schemas import FHV, HV
+from ridelake.session import changed_settings
 from ridelake.storage import scratch
 from ridelake.storage.partitioned import replace_folder
 from ridelake.storage.raw_area import RawArea
 from ridelake.storage.warehouse import TableExistsError, Warehouse
-from tests.support import data_files, failing, frame, rows_of, settings, trip, write_file
+from tests.support import data_files, failing, frame, rows_of, trip, write_file
 
 
 def open_warehouse(spark, root):
@@ -91,7 +93,7 @@ def test_an_external_table_is_pinned_to_its_sample_and_owns_no_files(spark, ware
 def test_no_partition_of_an_earlier_service_table_survives(spark, warehouse, raw):
     for day in ("2019-01-05", "2019-01-06", "2019-01-07"):
         write_file(Path(raw.month_folder(FHV, "2019-01"), "f.parquet"), [trip(day)], FHV.schema)
-        with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        with changed_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             service_tables.rebuild_service_tables(warehouse, raw.root, [FHV])
         assert rows_of(warehouse.sql("SHOW PARTITIONS fhv_trips")) == [(f"pickup_date={day}",)]
     assert warehouse.table("fhv_trips").columns == [*FHV.kept_schema.names, "pickup_date"]
@@ -106,9 +108,9 @@ def test_a_result_never_replaces_someone_elses_files(spark, tmp_path):
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
-    shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
+    shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     (file,) = scratch.materialize(spark.range(1).coalesce(1)).inputFiles()
-    assert f"{shared}/ridelake-" in file
+    assert Path(urlparse(file).path).is_relative_to(urlparse(shared).path)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
