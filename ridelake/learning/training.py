@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ridelake.models.zones import with_zone
 from ridelake.operators.frames import summarize
+from ridelake.sources.dataset import source_months
 from ridelake.storage.scratch import materialize
 
 # Trips outside these bounds are recording errors, which a model should not learn from.
@@ -30,7 +31,7 @@ class Evaluated:
 
 def split_at_newest_month(trips: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The trips to train on, and those of the newest monthly file in ``raw``, which are held out."""
-    held_out = F.col("source_month") == raw.select(F.max("source_month")).first()[0]
+    held_out = F.col("source_month") == max(source_months(raw), default="")
     return trips.where(~held_out), trips.where(held_out)
 
 

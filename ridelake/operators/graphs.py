@@ -24,6 +24,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     links, pass through one extra null node that hands it out evenly. A step is then a single join and
     sum, without a global total to wait for. The extra node does not change the others' proportions.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("the damping factor must be at least 0 and below 1")
     node_count = nodes.count()
     if node_count == 0:
         return nodes.withColumn("score", F.lit(0.0))

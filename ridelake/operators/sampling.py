@@ -15,15 +15,21 @@ ROWS_PER_BLOCK = 250_000
 
 
 def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], one_in: int, seed: int, rows_per_block: int = ROWS_PER_BLOCK
+    rows: DataFrame,
+    strata: Sequence[str],
+    one_in: int,
+    seed: int,
+    rows_per_block: int = ROWS_PER_BLOCK,
+    margin: float = 8,
 ) -> DataFrame:
     """Draw ``1 / one_in`` of each stratum, rounded up, and add the ``stratum_size``.
 
     Every row, and every copy of a repeated row, gets a ticket between 0 and 1 from a seeded hash, and
     the lowest tickets win. So the sample does not depend on the order or splitting of the input.
-    Tickets far above a stratum's expected cut are discarded at once (Meng, "Scalable Simple Random
-    Sampling and Stratified Sampling", 2013). The rest are ranked in blocks of neighbouring tickets,
-    so a huge stratum is ranked by many tasks.
+
+    Tickets more than ``margin`` standard deviations above a stratum's expected cut need no ranking
+    (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013). Should that ever leave a
+    stratum short, all tickets are ranked instead.
     """
     sizes = summarize(rows, *strata, stratum_size=F.count("*"))
     sizes = materialize(sizes.withColumn("quota", F.expr(f"(stratum_size + {one_in:d} - 1) div {one_in:d}")))
@@ -31,15 +37,24 @@ def stratified_sample(
     # A hash skips nulls, so where they stand is hashed too.
     hashed = ", ".join(f"{column}, isnull({column})" for column in rows.columns)
     ticket = F.expr(f"shiftrightunsigned(xxhash64({seed:d}, {hashed}, copy_number), 11) / pow(2, 53)")
-    tickets = join_null_safe(number_copies(rows).withColumn("ticket", ticket), sizes, strata)
     expected_rank = F.col("ticket") * F.col("stratum_size")
-    # The chance that fewer tickets than the quota lie under this margin is below 1e-20.
-    in_the_running = expected_rank < F.col("quota") + 10 * F.sqrt("quota") + 100
-    candidates = materialize(tickets.where(in_the_running).withColumn("block", F.floor(expected_rank / rows_per_block)))
+    tickets = join_null_safe(number_copies(rows).withColumn("ticket", ticket), sizes, strata)
+    tickets = tickets.withColumn("block", F.floor(expected_rank / rows_per_block))
 
-    blocks = summarize(candidates, *strata, "block", block_size=F.count("*"))
-    before = F.sum("block_size").over(Window.partitionBy(*strata).orderBy("block")) - F.col("block_size")
-    placed = join_null_safe(candidates, blocks.withColumn("ranks_before", before), [*strata, "block"])
-    in_block = Window.partitionBy(*strata, "block").orderBy("ticket", *rows.columns)
-    ranked = placed.withColumn("rank", F.col("ranks_before") + F.row_number().over(in_block))
+    lowest = materialize(tickets.where(expected_rank < F.col("quota") + margin * (F.sqrt("quota") + margin)))
+    ranked = _ranked(lowest if _fill_quotas(lowest, sizes, strata) else tickets, strata, rows.columns)
     return ranked.where(F.col("rank") <= F.col("quota")).select(*rows.columns, "stratum_size")
+
+
+def _fill_quotas(tickets: DataFrame, sizes: DataFrame, strata: Sequence[str]) -> bool:
+    balance = sizes.selectExpr(*strata, "quota AS open").union(tickets.selectExpr(*strata, "-1"))
+    return summarize(balance, *strata, open=F.sum("open")).where("open > 0").isEmpty()
+
+
+def _ranked(tickets: DataFrame, strata: Sequence[str], tie_breakers: Sequence[str]) -> DataFrame:
+    """Add each ticket's ``rank`` in its stratum. Blocks are sorted apart, so a stratum spans many tasks."""
+    blocks = summarize(tickets, *strata, "block", block_size=F.count("*"))
+    before = F.sum("block_size").over(Window.partitionBy(*strata).orderBy("block")) - F.col("block_size")
+    placed = join_null_safe(tickets, blocks.withColumn("ranks_before", before), [*strata, "block"])
+    in_block = Window.partitionBy(*strata, "block").orderBy("ticket", *tie_breakers)
+    return placed.withColumn("rank", F.col("ranks_before") + F.row_number().over(in_block))

@@ -93,7 +93,7 @@ SELECT source_month,
        CASE WHEN pickup_datetime IS NULL OR dropoff_datetime IS NULL THEN 'missing_time'
             WHEN dropoff_datetime <= pickup_datetime THEN 'not_after_pickup'
             WHEN dropoff_datetime > pickup_datetime + INTERVAL 24 HOUR THEN 'too_long'
-            WHEN (trip_miles > 0 AND trip_miles <= 500) IS NOT TRUE THEN 'bad_distance'
+            WHEN (isfinite(trip_miles) AND trip_miles > 0 AND trip_miles <= 500) IS NOT TRUE THEN 'bad_distance'
             WHEN (isfinite(base_passenger_fare) AND base_passenger_fare >= 0) IS NOT TRUE THEN 'bad_fare'
             ELSE 'ok'
        END AS verdict,

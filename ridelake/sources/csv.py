@@ -94,31 +94,12 @@ def read_csv_by_header(spark: SparkSession, folder: str, schema: StructType, req
     lines = text.selectExpr("_metadata.file_name AS encoded_name", "_metadata.file_block_start", "value AS line_text")
     files = materialize(_file_layouts(text, lines, schema, required))
     accepted_files = files.where(F.isnull("reason")).drop("reason")
-
-    about_line = ("file_name", "line_text", "is_header", "is_whole")
-    split = lines.where(F.col("line_text") != "").join(accepted_files, "encoded_name")
-    split = split.withColumn("fields", _fields("line_text")).selectExpr(
-        "*", "line_text = header AS is_header", "size(fields) <=> width AS is_whole"
-    )
-    texts = (f"nullif(get(fields, positions[{at}] - 1), '') AS text_of_{name}" for at, name in enumerate(schema.names))
-    values = (f"{_typed(f'text_of_{field.name}', field.dataType)} AS {field.name}" for field in schema)
-    typed = with_heavy_columns(split.selectExpr(*about_line, *texts), values)
-    misfits = " ".join(f"WHEN {name} IS NULL AND text_of_{name} IS NOT NULL THEN 'bad_{name}'" for name in schema.names)
-    judged = typed.withColumn(
-        "reason", F.expr(f"CASE WHEN is_header THEN NULL WHEN NOT is_whole THEN 'field_count' {misfits} END")
-    )
-    judged = judged.selectExpr(
-        "file_name",
-        *schema.names,
-        "if(is_header OR reason IS NOT NULL, line_text, NULL) AS line_text",
-        "reason",
-        "CASE WHEN is_header THEN 'header' WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status",
-    )
-    return CsvScan(judged, files.dropna(subset="reason").select("file_name", "reason"))
+    laid_out = lines.where(F.col("line_text") != "").join(accepted_files, "encoded_name")
+    return CsvScan(_parsed(laid_out, schema), files.dropna(subset="reason").select("file_name", "reason"))
 
 
 def _file_layouts(text: DataFrame, lines: DataFrame, schema: StructType, required: str) -> DataFrame:
-    """Per file: its header, number of fields, position of each column and reason for rejection."""
+    """Per file: its ``header``, its ``width`` in fields, the ``positions`` of the columns, and any ``reason``."""
     first_splits = lines.where(F.col("file_block_start") == 0).withColumn("at", F.monotonically_increasing_id())
     # An empty file has no line to be found by.
     names = [(path.rpartition("/")[2],) for path in text.inputFiles()]
@@ -126,18 +107,40 @@ def _file_layouts(text: DataFrame, lines: DataFrame, schema: StructType, require
     headers = summarize(union_all([first_splits, listed]), "encoded_name", header=F.min_by("line_text", "at"))
     headers = headers.selectExpr("*", "url_decode(replace(encoded_name, '+', '%2B')) AS file_name")
     headers = headers.withColumn("names", _fields(F.translate("header", ascii_uppercase, ascii_lowercase)))
-    reason = F.when(~F.col("file_name").endswith(".csv"), "not_csv").when(
-        ~F.array_contains("names", required).eqNullSafe(True), f"no_{required}"
+
+    is_csv, has_required = F.col("file_name").endswith(".csv"), F.array_contains("names", required).eqNullSafe(True)
+    layout = named(
+        width=F.size("names"),
+        positions=F.array(*(F.array_position("names", name).cast("int") for name in schema.names)),
+        reason=F.when(~is_csv, "not_csv").when(~has_required, f"no_{required}"),
     )
-    positions = F.array(*(F.array_position("names", name).cast("int") for name in schema.names))
-    return headers.select(
-        "encoded_name", "file_name", "header", *named(width=F.size("names"), positions=positions, reason=reason)
+    return headers.select("encoded_name", "file_name", "header", *layout)
+
+
+def _parsed(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Split, type and judge lines that carry their file's layout."""
+    texts = lines.withColumn("fields", _fields(F.col("line_text"))).selectExpr(
+        "file_name",
+        "line_text",
+        "line_text = header AS is_header",
+        "size(fields) <=> width AS is_whole",
+        *(f"nullif(get(fields, positions[{at}] - 1), '') AS text_of_{name}" for at, name in enumerate(schema.names)),
+    )
+    values = (f"{_typed(f'text_of_{field.name}', field.dataType)} AS {field.name}" for field in schema)
+    misfits = " ".join(f"WHEN {name} IS NULL AND text_of_{name} IS NOT NULL THEN 'bad_{name}'" for name in schema.names)
+    reason = F.expr(f"CASE WHEN is_header THEN NULL WHEN NOT is_whole THEN 'field_count' {misfits} END")
+    judged = with_heavy_columns(texts, values).withColumn("reason", reason)
+    return judged.selectExpr(
+        "file_name",
+        *schema.names,
+        "if(is_header OR reason IS NOT NULL, line_text, NULL) AS line_text",
+        "reason",
+        "CASE WHEN is_header THEN 'header' WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status",
     )
 
 
-def _fields(line: Column | str) -> Column:
+def _fields(line: Column) -> Column:
     """A line's fields without their quotes; null if a quote is left open or is followed by text."""
-    line = F.col(line) if isinstance(line, str) else line
     found = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
 
     def unquoted(field: Column) -> Column:

@@ -101,7 +101,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with a data set's tables as views."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+            # Parquet statistics leave NaN out, so DuckDB would otherwise skip range checks that NaN fails.
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}', can_have_nan = true)")
         return pa.table(connection.sql(sql))
 
 

@@ -83,6 +83,12 @@ def test_a_sample_has_exact_quotas_and_ignores_the_splitting(spark):
     assert rows_of(stratified_sample(rows, ["key"], 100, seed=2)) != sample
 
 
+def test_a_sample_is_the_same_when_the_shortcut_leaves_a_stratum_short(spark):
+    rows = local_frame(spark, [(str(n % 30), n) for n in range(3000)], PAIRS)
+    narrow, wide = (rows_of(stratified_sample(rows, ["key"], 100, seed=1, margin=margin)) for margin in (0, 8))
+    assert narrow == wide and len(wide) == 30
+
+
 def test_every_copy_of_a_row_has_its_own_chance(spark):
     rows = local_frame(spark, [("all", 0)] * 3000 + [("all", n) for n in range(1, 6001)], PAIRS)
     drawn = Counter(value for (value,) in rows_of(stratified_sample(rows, ["key"], 10, seed=1), "value"))

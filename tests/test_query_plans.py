@@ -28,6 +28,12 @@ def test_the_fact_shuffles_nothing_and_hashes_no_ids(data):
     assert "PushedFilters: [IsNotNull(dispatching_base_num)]" in plan
 
 
+def test_the_facts_generated_code_is_short_enough_to_be_compiled(spark, data, capsys):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        trip_fact(staged_trips(data.hv), data.zones).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_lookup_over_the_size_limit_is_not_broadcast(spark, data):
     expected = trip_fact(staged_trips(data.hv), data.zones).toArrow()
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
