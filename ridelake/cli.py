@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from importlib import import_module
@@ -16,14 +16,17 @@ from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.models import build, incremental, revenue
+from ridelake.models import build, incremental, revenue, staging
+from ridelake.models.services import Feeds
 from ridelake.plans import conversion, landing, layout, loading, month_tables, monthly_run, service_tables
 from ridelake.quality import gate, quarantine, runs
 from ridelake.reports import demand, estimates
 from ridelake.schemas import SERVICES, Service
 from ridelake.session import build_session
+from ridelake.storage.raw_area import RawArea
 from ridelake.storage.warehouse import DEFAULT_DATABASE, Warehouse
-from ridelake.streaming import arrivals, tables, totals
+from ridelake.streaming import tables, totals
+from ridelake.streaming.arrivals import Arrivals
 
 QUERY_PACKAGES = ("plans", "models", "quality", "reports", "streaming", "networks", "learning")
 
@@ -55,8 +58,11 @@ JOBS: dict[str, Callable] = {
     "cluster": layout.cluster_trips,
     "build": build.build_models,
     "refresh-fact": incremental.refresh_fact_dates,
+    "publish-revenue": build.publish_zone_revenue,
     "merge-revenue": revenue.merge_month_revenue,
     "publish-taxi-months": gate.publish_tested_months,
+    "dedup": staging.one_trip_per_key,
+    "sample": estimates.trial_sample,
     "stage-strictly": quarantine.stage_strictly,
     "split-implausible": quarantine.split_implausible,
     "freshness": runs.load_freshness,
@@ -88,20 +94,21 @@ def _service(name: str) -> Service:
     raise argparse.ArgumentTypeError(f"choose from {', '.join(service.name for service in SERVICES)}")
 
 
-def _warehouse(spark: SparkSession, text: str) -> Warehouse:
-    root, _, database = text.partition("#")
-    return Warehouse(spark, root, database or DEFAULT_DATABASE)
+def _landed_feeds(spark: SparkSession, raw_root: str) -> Feeds:
+    return {service: RawArea(spark, raw_root).read(service) for service in SERVICES}
+
+
+def _open_warehouse(spark: SparkSession, warehouse: str, database: str = DEFAULT_DATABASE) -> Warehouse:
+    return Warehouse(spark, warehouse, database)
 
 
 def _table_or_csv(spark: SparkSession, path: str) -> DataFrame | str:
     return path if path.endswith(".csv") else spark.read.parquet(path)
 
 
-_BY_NAME = {
-    "arrivals": _Option({"metavar": "RAW_ROOT"}, arrivals.arriving_trips),
-    "revisions": _Option({"metavar": "RAW_ROOT"}, arrivals.arriving_revisions),
-}
-_BY_TYPE = {
+# A parameter of these types is built by a function, whose own parameters become the options.
+_BUILDERS = {Warehouse: _open_warehouse, Arrivals: Arrivals}
+_OPTIONS = {
     str: _Option({}),
     str | None: _Option({}),
     int: _Option({"type": int}),
@@ -115,7 +122,7 @@ _BY_TYPE = {
     Sequence[Service]: _Option({"type": _service, "nargs": "+"}),
     DataFrame: _Option({"metavar": "PARQUET"}, lambda spark, path: spark.read.parquet(path)),
     DataFrame | str: _Option({"metavar": "PARQUET_OR_CSV"}, _table_or_csv),
-    Warehouse: _Option({"metavar": "ROOT[#DATABASE]"}, _warehouse),
+    Feeds: _Option({"metavar": "RAW_ROOT"}, _landed_feeds),
 }
 
 
@@ -149,35 +156,50 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ridelake").setLevel(logging.INFO)
-    spark, function = build_session(given["master"]), given["function"]
-    values = {name: option.open(spark, given[name]) for name, option in _options(function).items() if name in given}
-    if "spark" in inspect.signature(function).parameters:
-        values["spark"] = spark
-    result = function(**values)
+    result = _call(given["function"], build_session(given["master"]), given)
     if given.get("output"):
-        result.write.parquet(given["output"])
+        result.write.save(given["output"], given["format"], header=True)
     elif isinstance(result, DataFrame):
         result.show(truncate=False)
     elif result is not None:
         print(result)
 
 
-def _options(function: Callable) -> dict[str, _Option]:
-    hints = get_type_hints(function)
-    names = [name for name in inspect.signature(function).parameters if name != "spark"]
-    return {name: _BY_NAME.get(name) or _BY_TYPE[hints[name]] for name in names}
+def _parameters(function: Callable) -> Iterator[tuple[inspect.Parameter, Any]]:
+    """A function's parameters with their types."""
+    types = get_type_hints(function)
+    return ((parameter, types[name]) for name, parameter in inspect.signature(function).parameters.items())
+
+
+def _call(function: Callable, spark: SparkSession, given: dict[str, Any]) -> Any:
+    values = {}
+    for parameter, kind in _parameters(function):
+        if kind is SparkSession:
+            values[parameter.name] = spark
+        elif kind in _BUILDERS:
+            values[parameter.name] = _call(_BUILDERS[kind], spark, given)
+        elif parameter.name in given:
+            values[parameter.name] = _OPTIONS[kind].open(spark, given[parameter.name])
+    return function(**values)
+
+
+def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    for parameter, kind in _parameters(function):
+        if kind in _BUILDERS:
+            _add_options(command, _BUILDERS[kind])
+        elif kind is not SparkSession:
+            is_required = parameter.default is inspect.Parameter.empty
+            usage = {"required": True} if is_required else {"help": f"default: {parameter.default}"}
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_OPTIONS[kind].spelling, **usage)
 
 
 def _add_command(commands: Any, name: str, function: Callable) -> None:
-    description = inspect.getdoc(function)
+    description = inspect.getdoc(function).replace("``", "")
     command = commands.add_parser(
         name, help=description.splitlines()[0], description=description, argument_default=argparse.SUPPRESS
     )
     command.set_defaults(function=function)
-    parameters = inspect.signature(function).parameters
-    for parameter, option in _options(function).items():
-        default = parameters[parameter].default
-        usage = {"required": True} if default is inspect.Parameter.empty else {"help": f"default: {default}"}
-        command.add_argument(f"--{parameter.replace('_', '-')}", **option.spelling, **usage)
+    _add_options(command, function)
     if get_type_hints(function)["return"] is DataFrame:
-        command.add_argument("--output", metavar="PATH", help="write the whole result as Parquet to this new folder")
+        command.add_argument("--output", metavar="PATH", help="write the whole result to this new folder")
+        command.add_argument("--format", default="parquet", help="any Spark format for --output; default: parquet")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ridelake.models.fact import trip_fact
 from ridelake.models.revenue import TOTAL_REVENUE, zone_revenue
 from ridelake.models.services import Feeds
-from ridelake.models.staging import staged_trips, staging_query
+from ridelake.models.staging import staged_trips, staging_query, trial_source
 from ridelake.models.zones import LOOKUP_TYPES, zone_dimension
 from ridelake.quality.checks import DataTest, enforce, null_rows, quality_report
 from ridelake.quality.staging import staging_tests
@@ -55,7 +55,10 @@ def publish_zone_dimension(warehouse: Warehouse, zones: DataFrame | str) -> Data
 def publish_staging_view(warehouse: Warehouse, trips_path: str, trial_rows: int | None = None) -> DataFrame:
     """Name the cumulative trips and publish the staging view, which shows later loads by itself."""
     warehouse.expose_folder(TRIPS, trips_path)
-    warehouse.replace_view(STAGED_TRIPS, staging_query(warehouse.full_name(TRIPS), trial_rows))
+    source = warehouse.full_name(TRIPS)
+    if trial_rows is not None:
+        source = trial_source(warehouse.spark, source, trial_rows)
+    warehouse.replace_view(STAGED_TRIPS, staging_query(source))
     return warehouse.table(STAGED_TRIPS)
 
 

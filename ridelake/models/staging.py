@@ -7,11 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import cleaning
+from ridelake.functions.clock import day_of
 from ridelake.operators.duplicates import one_per_key
+from ridelake.operators.frames import summarize
 from ridelake.schemas import HV
 
 IS_TRIP = "dispatching_base_num IS NOT NULL"
@@ -73,17 +75,26 @@ def staged_trips(raw: DataFrame, strict: bool = False, carry: Sequence[str] = ()
     return trips.selectExpr(*_PROJECTION, *carry)
 
 
-def staging_query(source: str, trial_rows: int | None = None) -> str:
-    """:func:`staged_trips` as a SQL query over a named source, for storing as a view.
+def staging_query(source: str) -> str:
+    """:func:`staged_trips` as a SQL query over a named source or subquery, for storing as a view."""
+    return f"SELECT {', '.join(_PROJECTION)} FROM {source} WHERE {IS_TRIP}"
 
-    ``trial_rows`` keeps only the earliest trips. Ties are broken by all other columns, so every reader
-    of the view sees the same rows.
+
+def trial_source(spark: SparkSession, source: str, rows: int) -> str:
+    """A SQL subquery for the earliest few trips of a named source.
+
+    Ties are broken by all other columns, so every reader sees the same rows. Trips are first counted
+    per date, which lets the subquery skip all dates after the last one that it needs.
     """
-    trips = f"SELECT * FROM {source} WHERE {IS_TRIP}"
-    if trial_rows is not None:
-        order = dict.fromkeys([*_TRIAL_ORDER, *HV.columns])
-        trips += f" ORDER BY {', '.join(f'{column} NULLS LAST' for column in order)} LIMIT {trial_rows:d}"
-    return f"SELECT {', '.join(_PROJECTION)} FROM ({trips})"
+    days = summarize(dispatched(spark.table(source)), day_of("pickup_datetime"), trips=F.count("*"))
+    condition, reached = IS_TRIP, 0
+    for day, trips in sorted(days.dropna().collect()):
+        reached += trips
+        if reached >= rows:
+            condition += f" AND pickup_datetime <= TIMESTAMP_NTZ '{day.isoformat()} 23:59:59.999999'"
+            break
+    order = ", ".join(f"{column} NULLS LAST" for column in dict.fromkeys([*_TRIAL_ORDER, *HV.columns]))
+    return f"(SELECT * FROM {source} WHERE {condition} ORDER BY {order} LIMIT {rows:d})"
 
 
 def base_problem() -> Column:

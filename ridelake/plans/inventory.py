@@ -44,6 +44,12 @@ def revision_inventory(table: TripTable) -> DataFrame:
     return summarize(table.read(), *keys, row_count=F.count("*"), fare_total=sum_cents("base_passenger_fare"))
 
 
+def family_inventory(family: DataFrame) -> DataFrame:
+    """Rows and different dispatching bases of every table in a family of month tables."""
+    bases = F.count_distinct("dispatching_base_num")
+    return summarize(family, "table_suffix", row_count=F.count("*"), base_count=bases)
+
+
 def file_inventory(table: DataFrame) -> DataFrame:
     """Rows, reported seconds and data files per date of a high-volume table read from its folder."""
     files = trip_totals(table.select("*", "_metadata.file_path"), PICKUP_DATE, "file_path")

@@ -7,13 +7,13 @@ later, and returns what is then read back from storage.
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.clock import day_of
-from ridelake.operators.frames import local_frame, summarize
+from ridelake.operators.frames import local_frame
 from ridelake.periods import scheduled_date
 from ridelake.plans import inventory, landing, layout, loading, month_tables, monthly_run, service_tables
 from ridelake.plans.landing import PUBLICATION_LAG
@@ -25,21 +25,11 @@ from ridelake.sources.dataset import Dataset
 from ridelake.sources.published import read_published
 from ridelake.storage.partitioned import PICKUP_DATE, read_dated
 from ridelake.storage.raw_area import RawArea
-from ridelake.storage.scratch import scratch_folder
+from ridelake.storage.scratch import scratch_folder, temporary_folder
 from ridelake.storage.trip_table import TripTable
 from ridelake.storage.warehouse import TableExistsError, Warehouse
 
 
-def landed(data: Dataset, *services: Service) -> RawArea:
-    """A new raw area in scratch space that holds every month of the given services."""
-    spark = data.spark
-    root = scratch_folder(spark, "raw")
-    side_by_side(
-        spark, lambda feed: landing.land_months(spark, feed, data.months(feed), data.source(feed), root), services
-    )
-    return RawArea(spark, root)
-
-
 def land_hv_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and pickup span of each high-volume month, landed by one scheduled run per file."""
     data, raw = Dataset(spark, data_dir), RawArea(spark, scratch_folder(spark, "raw"))
@@ -54,7 +44,7 @@ def land_hv_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_service_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, values and pickup span of each landed yellow, green and fhv month."""
     data = Dataset(spark, data_dir)
-    raw = landed(data, *OTHER_SERVICES)
+    raw = _land_all(data, OTHER_SERVICES, scratch_folder(spark, "raw"))
 
     def retry_earliest(service: Service) -> None:
         for month in raw.months(service)[:1]:
@@ -66,38 +56,36 @@ def land_service_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_cumulative_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative trip table after loading every raw month, and the latest one twice."""
-    raw, table = landed(Dataset(spark, data_dir), HV), TripTable(spark, scratch_folder(spark, "trips"))
-    months = raw.months(HV)
-    for runs in (months, months[-1:]):
-        loading.load_months(spark, runs, raw.root, table.path)
+    table = TripTable(spark, scratch_folder(spark, "trips"))
+    with temporary_folder(spark, "raw") as raw_root:
+        months = _land_all(Dataset(spark, data_dir), [HV], raw_root).months(HV)
+        for runs in (months, months[-1:]):
+            loading.load_months(spark, runs, raw_root, table.path)
     return table.read().select("source_month", PICKUP_DATE, *HV.columns)
 
 
 def load_month_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and bases of each month's own table, and how many runs were refused because it existed."""
-    raw, warehouse = landed(Dataset(spark, data_dir), HV), Warehouse.scratch(spark)
-    schedule = {scheduled_date(month, MONTH_TABLE_LAG): month for month in raw.months(HV)}
-    refused: Counter[date] = Counter()
-
-    def run(logical_date: date) -> None:
-        try:
-            month_tables.load_scheduled_month_table(warehouse, logical_date, raw.root)
-        except TableExistsError:
-            refused[logical_date] += 1
-
-    for runs in (list(schedule), list(schedule)[:1]):
-        side_by_side(spark, run, runs)
+    warehouse = Warehouse.scratch(spark)
+    refused: Counter[str] = Counter()
+    with temporary_folder(spark, "raw") as raw_root:
+        months = _land_all(Dataset(spark, data_dir), [HV], raw_root).months(HV)
+        schedule = {month: scheduled_date(month, MONTH_TABLE_LAG) for month in months}
+
+        def run(month: str) -> None:
+            try:
+                month_tables.load_scheduled_month_table(warehouse, schedule[month], raw_root)
+            except TableExistsError:
+                refused[month] += 1
+
+        for runs in (months, months[:1]):
+            side_by_side(spark, run, runs)
     log = local_frame(
         spark,
-        [(month_tables.table_suffix(month), day, refused[day]) for day, month in schedule.items()],
+        [(month_tables.table_suffix(month), schedule[month], refused[month]) for month in months],
         "table_suffix string, logical_date date, refused_runs int",
     )
-    contents = summarize(
-        month_tables.table_family(warehouse, MONTH_TABLE_PREFIX),
-        "table_suffix",
-        row_count=F.count("*"),
-        base_count=F.count_distinct("dispatching_base_num"),
-    )
+    contents = inventory.family_inventory(month_tables.table_family(warehouse, MONTH_TABLE_PREFIX))
     report = log.join(contents, "table_suffix")
     return report.select("table_suffix", "logical_date", "row_count", "base_count", "refused_runs")
 
@@ -113,18 +101,22 @@ def load_direct_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_service_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per pickup date of the rebuilt yellow, green and fhv tables."""
-    raw, warehouse = landed(Dataset(spark, data_dir), *OTHER_SERVICES), Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark)
+    raw = _land_all(Dataset(spark, data_dir), OTHER_SERVICES, scratch_folder(spark, "raw"))
     names = service_tables.rebuild_service_tables(warehouse, raw.root)
     return inventory.service_table_inventory({service: warehouse.table(names[service]) for service in names})
 
 
-def backfill_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_missing_months(
+    spark: SparkSession, data_dir: str, start: str = "2019-01", end: str = "2019-07"
+) -> DataFrame:
     """What catching up does to a cumulative table that holds only the months whose runs succeeded."""
     data, table = Dataset(spark, data_dir), scratch_folder(spark, "trips")
-    raw = landed(data, HV)
-    held = succeeded_months(data.load_runs, "hv_cumulative").intersection(raw.months(HV))
-    loading.load_months(spark, sorted(held), raw.root, table)
-    return loading.backfill(spark, "2019-01", "2019-07", raw.root, table)
+    with temporary_folder(spark, "raw") as raw_root:
+        landed = _land_all(data, [HV], raw_root).months(HV)
+        held = succeeded_months(data.load_runs, "hv_cumulative").intersection(landed)
+        loading.load_months(spark, sorted(held), raw_root, table)
+        return loading.backfill(spark, start, end, raw_root, table)
 
 
 def reload_corrected_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +143,13 @@ def monthly_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     for max_months in (1, None):
         monthly_run.run_monthly(warehouse, data.source(HV), data.zones, raw_root, table, max_months)
     return monthly_run.reconcile_layers(warehouse, raw_root, table)
+
+
+def _land_all(data: Dataset, services: Sequence[Service], raw_root: str) -> RawArea:
+    """Land every month of some services."""
+
+    def land(service: Service) -> None:
+        landing.land_months(data.spark, service, data.months(service), data.source(service), raw_root)
+
+    side_by_side(data.spark, land, services)
+    return RawArea(data.spark, raw_root)

@@ -15,10 +15,10 @@ from ridelake.operators.sampling import stratified_sample
 from ridelake.schemas import LONG, TEXT, schema_of
 from ridelake.storage.partitioned import partition_overwriter, read_or_empty
 
-# 2^15 registers per sketch: at most 32 KiB, with a standard error of about 0.6 percent.
-SKETCH_BITS = 15
+# 2^14 registers per sketch: at most 16 KiB, with a standard error of about 0.8 percent.
+SKETCH_BITS = 14
 # The rank of an approximate quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 4_000
+QUANTILE_ACCURACY = 2_000
 
 _ROUTE = ("pulocationid", "dolocationid")
 _SKETCH_SCHEMA = schema_of(trip_count=LONG, trip_keys=BinaryType(), routes=BinaryType(), source_month=TEXT)

@@ -28,6 +28,9 @@ CORRECTIONS = "hv_reissues"
 # The month whose file serves as the example of a service's schema.
 SAMPLE_MONTH = "2019-01"
 
+# A row group cannot be split between tasks. Small ones let the load of a single month use many cores.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class RawArea:
@@ -58,11 +61,11 @@ class RawArea:
     def put(self, service: Service, rows: DataFrame) -> None:
         """Replace the months that ``rows`` has in ``source_month``. A failed write changes nothing."""
         dated = rows.withColumn("year_folder", year_label("source_month"))
-        partition_overwriter(dated, *RAW_PARTITIONS.names).parquet(self.service_folder(service))
+        _write(dated, self.service_folder(service), *RAW_PARTITIONS.names)
 
     def put_corrections(self, reissues: DataFrame) -> None:
         """Land corrected files, one per ``source_month`` and ``revision``."""
-        partition_overwriter(reissues, "source_month", "revision").parquet(self.corrections_folder)
+        _write(reissues, self.corrections_folder, "source_month", "revision")
 
     def stored_schema(self, service: Service, month: str) -> StructType:
         """The columns and types that one month was published with."""
@@ -81,3 +84,7 @@ class RawArea:
             self.months(service),
         )
         return union_all(months) if months else local_frame(self.spark, [], schema)
+
+
+def _write(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    partition_overwriter(rows, *partition_by).option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -20,6 +22,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed at the end of the ``with`` block."""
+    folder = scratch_folder(spark, purpose)
+    store, location = filesystem.locate(spark, folder)
+    store.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        store.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in scratch space.
 

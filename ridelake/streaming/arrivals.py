@@ -7,6 +7,7 @@ so corrections belong in the corrections folder, where they carry a revision.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,55 +15,59 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridelake.schemas import HV
 from ridelake.session import changed_settings
-from ridelake.storage import filesystem
-from ridelake.storage.raw_area import CORRECTIONS, RawArea
+from ridelake.storage.raw_area import CORRECTIONS
 
 
-def arriving_trips(spark: SparkSession, raw_root: str, files_per_batch: int | None = None) -> DataFrame:
-    """High-volume rows in the fixed schema, with their ``source_month``, as their files land."""
-    folder = RawArea(spark, raw_root).service_folder(HV)
-    filesystem.make_folder(spark, folder)
-    return _watch(spark, folder, files_per_batch).select(_from_path("source_month"), *HV.columns)
+@dataclass(frozen=True)
+class Arrivals:
+    """The high-volume files of a raw area that one job, known by its checkpoint, has not yet taken in.
 
-
-def arriving_revisions(spark: SparkSession, raw_root: str, files_per_batch: int | None = None) -> DataFrame:
-    """First-published files, which are ``revision`` 0, and corrected files as one stream."""
-    files = _watch(spark, f"{raw_root}/{{{HV.name},{CORRECTIONS}}}", files_per_batch)
-    revision = F.coalesce(_from_path("revision").cast("long"), F.lit(0)).alias("revision")
-    return files.select(_from_path("source_month"), revision, *HV.columns)
-
-
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process what has arrived since the checkpoint was last used, then stop."""
-    _start(writer, checkpoint).awaitTermination()
-
-
-def drain_totals(
-    totals: DataFrame, mode: str, store: Callable[[DataFrame], object], checkpoint: str, state_partitions: int
-) -> None:
-    """As :func:`drain`, for a streaming aggregate whose output ``store`` takes after every batch.
-
-    A stream keeps one state store per shuffle partition for life, and commits each in every batch. A
-    session that is sized for shuffling trips has far more than totals need, so their number is capped.
+    ``files_per_batch`` cuts a large backlog into batches that are committed one by one.
     """
-    spark, setting = totals.sparkSession, "spark.sql.shuffle.partitions"
-    writer = totals.writeStream.outputMode(mode).foreachBatch(lambda rows, _batch_id: store(rows))
-    with changed_settings(spark, {setting: min(state_partitions, int(spark.conf.get(setting)))}):
-        query = _start(writer, checkpoint)
-    query.awaitTermination()
-
-
-def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-
 
-def _watch(spark: SparkSession, folders: str, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(HV.schema).option("recursiveFileLookup", True)
-    # By default a file is ignored if it is a week older than the newest, as a copied-in backlog may be.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folders)
+    spark: SparkSession
+    raw_root: str
+    checkpoint: str
+    files_per_batch: int | None = None
+
+    def trips(self) -> DataFrame:
+        """A stream of first-published rows in the fixed schema, with their ``source_month``."""
+        return self._watch(HV.name).select(_from_path("source_month"), *HV.columns)
+
+    def revisions(self) -> DataFrame:
+        """First-published files, which are ``revision`` 0, and corrected files as one stream."""
+        revision = F.coalesce(_from_path("revision").cast("long"), F.lit(0)).alias("revision")
+        return self._watch(HV.name, CORRECTIONS).select(_from_path("source_month"), revision, *HV.columns)
+
+    def drain(self, writer: DataStreamWriter) -> None:
+        """Process what has arrived, then stop."""
+        self._start(writer).awaitTermination()
+
+    def drain_totals(
+        self, totals: DataFrame, mode: str, store: Callable[[DataFrame], object], state_partitions: int
+    ) -> None:
+        """As :meth:`drain`, for a streaming aggregate whose output ``store`` takes after every batch.
+
+        A stream keeps one state store per shuffle partition for life, and commits each in every batch. A
+        session that is sized for shuffling trips has far more than totals need, so their number is capped.
+        """
+        setting = "spark.sql.shuffle.partitions"
+        writer = totals.writeStream.outputMode(mode).foreachBatch(lambda rows, _batch_id: store(rows))
+        with changed_settings(self.spark, {setting: min(state_partitions, int(self.spark.conf.get(setting)))}):
+            query = self._start(writer)
+        query.awaitTermination()
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        return writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
+
+    def _watch(self, *folders: str) -> DataFrame:
+        """Stream folders through a pattern, so that they need not exist yet."""
+        reader = self.spark.readStream.schema(HV.schema).option("recursiveFileLookup", True)
+        # By default a file is ignored if it is a week older than the newest, as a copied-in backlog may be.
+        reader = reader.option("maxFileAge", "36500d")
+        if self.files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(f"{self.raw_root}/{{{','.join(folders)}}}")
 
 
 def _from_path(name: str) -> Column:

@@ -16,81 +16,73 @@ from ridelake.schemas import HV, SOURCE_MONTH, schema_of
 from ridelake.sources.dataset import Dataset
 from ridelake.storage.partitioned import PICKUP_DATE, read_dated, read_or_empty
 from ridelake.storage.raw_area import RawArea
-from ridelake.storage.scratch import scratch_folder
+from ridelake.storage.scratch import scratch_folder, temporary_folder
 from ridelake.streaming import tables, totals
-from ridelake.streaming.arrivals import arriving_revisions, arriving_trips
+from ridelake.streaming.arrivals import Arrivals
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and seconds per file and pickup date of a table that took in each landed file once."""
-    data, raw, target, checkpoint = _workspace(spark, data_dir)
-    arrivals, months = arriving_trips(spark, raw.root), data.months(HV)
-    for _ in _deliver(data, raw, [months[:-1], months[-1:], []]):
-        tables.ingest(arrivals, target, checkpoint)
+    data, target = Dataset(spark, data_dir), scratch_folder(spark, "trips")
+    months = data.months(HV)
+    for arrivals in _deliveries(data, [months[:-1], months[-1:], []]):
+        tables.ingest(arrivals, target)
     stored = read_dated(spark, target, schema_of(SOURCE_MONTH, HV.schema))
     return trip_totals(stored, "source_month", PICKUP_DATE)
 
 
 def stream_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip fact, built up as the files arrived."""
-    data, raw, target, checkpoint = _workspace(spark, data_dir)
-    arrivals = arriving_trips(spark, raw.root)
-    for _ in _deliver(data, raw, _in_thirds(data.months(HV))):
-        tables.append_trip_fact(arrivals, data.zones, target, checkpoint)
+    data, target = Dataset(spark, data_dir), scratch_folder(spark, "trip_fact")
+    for arrivals in _deliveries(data, _in_thirds(data)):
+        tables.append_trip_fact(arrivals, data.zones, target)
     return read_or_empty(spark, target, FACT_SCHEMA)
 
 
 def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every different high-volume row once, although copies came in later files and after restarts."""
-    data, raw, target, checkpoint = _workspace(spark, data_dir)
-    arrivals = arriving_trips(spark, raw.root)
-    for _ in _deliver(data, raw, _in_thirds(data.months(HV))):
-        tables.append_unseen_trips(arrivals, target, checkpoint)
+    data, target = Dataset(spark, data_dir), scratch_folder(spark, "trips")
+    for arrivals in _deliveries(data, _in_thirds(data)):
+        tables.append_unseen_trips(arrivals, target)
     return read_dated(spark, target, HV.schema).drop(PICKUP_DATE)
 
 
 def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and fares per pickup zone and hour, corrected whenever late rows arrived."""
-    data, raw, target, checkpoint = _workspace(spark, data_dir)
-    arrivals = arriving_trips(spark, raw.root)
-    for _ in _deliver(data, raw, _in_thirds(data.months(HV))):
-        stored = totals.update_hourly_demand(arrivals, target, checkpoint)
+    data, target = Dataset(spark, data_dir), scratch_folder(spark, "hourly_demand")
+    for arrivals in _deliveries(data, _in_thirds(data)):
+        stored = totals.update_hourly_demand(arrivals, target)
     return stored
 
 
 def stream_latest_revision_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trips and fares by each month's newest file. The corrections come mid-stream."""
-    data, raw, target, checkpoint = _workspace(spark, data_dir)
-    revisions = arriving_revisions(spark, raw.root)
-    for delivery in _deliver(data, raw, _in_thirds(data.months(HV))):
+    data, target = Dataset(spark, data_dir), scratch_folder(spark, "daily_totals")
+    for delivery, arrivals in enumerate(_deliveries(data, _in_thirds(data))):
         if delivery == 1:
-            raw.put_corrections(data.reissues)
-        stored = totals.update_revision_totals(revisions, target, checkpoint)
+            RawArea(spark, arrivals.raw_root).put_corrections(data.reissues)
+        stored = totals.update_revision_totals(arrivals, target)
     return stored
 
 
 def stream_test_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging tests' counts and status per monthly file, kept current as the files arrived."""
-    data, raw, target, checkpoint = _workspace(spark, data_dir)
-    arrivals = arriving_trips(spark, raw.root)
-    for _ in _deliver(data, raw, _in_thirds(data.months(HV))):
-        stored = totals.update_test_status(arrivals, data.zones, target, checkpoint)
+    data, target = Dataset(spark, data_dir), scratch_folder(spark, "test_status")
+    for arrivals in _deliveries(data, _in_thirds(data)):
+        stored = totals.update_test_status(arrivals, data.zones, target)
     return stored
 
 
-def _workspace(spark: SparkSession, data_dir: str) -> tuple[Dataset, RawArea, str, str]:
-    """The data set, an empty raw area, and the paths of a job's target and checkpoint."""
-    root = scratch_folder(spark, "stream")
-    return Dataset(spark, data_dir), RawArea(spark, f"{root}/raw"), f"{root}/target", f"{root}/checkpoint"
-
-
-def _in_thirds(months: list[str]) -> list[list[str]]:
+def _in_thirds(data: Dataset) -> list[list[str]]:
+    months = data.months(HV)
     return [months[len(months) * third // 3 : len(months) * (third + 1) // 3] for third in range(3)]
 
 
-def _deliver(data: Dataset, raw: RawArea, deliveries: list[list[str]]) -> Iterator[int]:
-    """Land one group of months after another, yielding the number of each once it is there."""
-    for number, months in enumerate(deliveries):
-        if months:
-            raw.put(HV, data.hv.where(F.col("source_month").isin(months)))
-        yield number
+def _deliveries(data: Dataset, groups: list[list[str]]) -> Iterator[Arrivals]:
+    """Land one group of months after another in a new raw area, pausing after each for a job to run."""
+    with temporary_folder(data.spark, "stream") as root:
+        raw = RawArea(data.spark, f"{root}/raw")
+        for months in groups:
+            if months:
+                raw.put(HV, data.hv.where(F.col("source_month").isin(months)))
+            yield Arrivals(data.spark, raw.root, f"{root}/checkpoint")

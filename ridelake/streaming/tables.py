@@ -20,26 +20,26 @@ from ridelake.storage.partitioned import (
     with_pickup_date,
 )
 from ridelake.storage.scratch import materialize
-from ridelake.streaming.arrivals import drain
+from ridelake.streaming.arrivals import Arrivals
 
 
-def ingest(arrivals: DataFrame, target: str, checkpoint: str) -> None:
+def ingest(arrivals: Arrivals, target: str) -> None:
     """Add every newly landed file, unchanged, to a table partitioned by pickup date.
 
     The file sink's log makes this exactly-once across restarts. That log also hides files of other
     writers, so the target must belong to this job alone.
     """
-    writer = gathered(with_pickup_date(arrivals), PICKUP_DATE).writeStream.format("parquet")
-    drain(writer.partitionBy(PICKUP_DATE).option("path", target), checkpoint)
+    writer = gathered(with_pickup_date(arrivals.trips()), PICKUP_DATE).writeStream.format("parquet")
+    arrivals.drain(writer.partitionBy(PICKUP_DATE).option("path", target))
 
 
-def append_trip_fact(arrivals: DataFrame, zones: DataFrame, target: str, checkpoint: str) -> None:
+def append_trip_fact(arrivals: Arrivals, zones: DataFrame, target: str) -> None:
     """Clean and zone-enrich newly landed trips by the batch models' own rules, exactly once."""
-    writer = trip_fact(staged_trips(arrivals), zones).writeStream.format("parquet")
-    drain(writer.option("path", target), checkpoint)
+    writer = trip_fact(staged_trips(arrivals.trips()), zones).writeStream.format("parquet")
+    arrivals.drain(writer.option("path", target))
 
 
-def append_unseen_trips(arrivals: DataFrame, target: str, checkpoint: str) -> None:
+def append_unseen_trips(arrivals: Arrivals, target: str) -> None:
     """Add only the rows that the table does not hold yet, however late a copy comes.
 
     No watermark could bound the state of ``dropDuplicates`` here, so the table is its own memory. Only
@@ -56,4 +56,4 @@ def append_unseen_trips(arrivals: DataFrame, target: str, checkpoint: str) -> No
         alike = stored.join(suspects.select("suspect"), row_hash == F.col("suspect"), "left_semi")
         append_by_date(unseen_rows(rows, alike), target)
 
-    drain(arrivals.select(*HV.columns).writeStream.foreachBatch(append_new), checkpoint)
+    arrivals.drain(arrivals.trips().select(*HV.columns).writeStream.foreachBatch(append_new))

@@ -19,10 +19,10 @@ from ridelake.operators.frames import summarize
 from ridelake.quality.staging import failures_per_file
 from ridelake.reports.demand import hourly_zone_demand
 from ridelake.storage.partitioned import PICKUP_DATE, merge_into, read_or_empty, replace_folder, with_pickup_date
-from ridelake.streaming.arrivals import drain_totals
+from ridelake.streaming.arrivals import Arrivals
 
 
-def update_hourly_demand(arrivals: DataFrame, target: str, checkpoint: str) -> DataFrame:
+def update_hourly_demand(arrivals: Arrivals, target: str) -> DataFrame:
     """Keep one current row of trips and fares per pickup zone and hour.
 
     A batch rewrites only the months in which it changed an hour.
@@ -33,26 +33,26 @@ def update_hourly_demand(arrivals: DataFrame, target: str, checkpoint: str) -> D
         newest = {total: F.max_by(total, "is_change") for total in ("trip_count", "fare_total")}
         merge_into(changes, target, "month_start", ["pulocationid", "hour_start"], **newest)
 
-    hours = hourly_zone_demand(arrivals)
-    drain_totals(hours, "update", store, checkpoint, state_partitions=32)
-    return read_or_empty(hours.sparkSession, target, hours.schema).select(*hours.columns)
+    hours = hourly_zone_demand(arrivals.trips())
+    arrivals.drain_totals(hours, "update", store, state_partitions=32)
+    return read_or_empty(arrivals.spark, target, hours.schema).select(*hours.columns)
 
 
-def update_revision_totals(revisions: DataFrame, target: str, checkpoint: str) -> DataFrame:
+def update_revision_totals(arrivals: Arrivals, target: str) -> DataFrame:
     """Keep daily trips and fares in which only each month's highest revision so far counts.
 
     The state holds totals per file and date, and the stored table is derived from it anew after each
     batch. So files may come in any order or in pieces, and a date that a correction empties disappears.
     """
     # Rows that are no trips stay in the state, since a file of only such rows still supersedes others.
-    rows = with_pickup_date(revisions).withColumn("is_trip", F.expr(IS_TRIP))
+    rows = with_pickup_date(arrivals.revisions()).withColumn("is_trip", F.expr(IS_TRIP))
     files = summarize(rows, "source_month", "revision", PICKUP_DATE, "is_trip", **trips_and_fares())
-    return _keep_current(files, _totals_in_force, target, checkpoint)
+    return _keep_current(arrivals, files, _totals_in_force, target)
 
 
-def update_test_status(arrivals: DataFrame, zones: DataFrame, target: str, checkpoint: str) -> DataFrame:
+def update_test_status(arrivals: Arrivals, zones: DataFrame, target: str) -> DataFrame:
     """Run the staging tests on arriving rows and keep a status per monthly file. Warnings stop nothing."""
-    return _keep_current(failures_per_file(arrivals, zones), lambda report: report, target, checkpoint)
+    return _keep_current(arrivals, failures_per_file(arrivals.trips(), zones), lambda report: report, target)
 
 
 def _totals_in_force(files: DataFrame) -> DataFrame:
@@ -62,12 +62,8 @@ def _totals_in_force(files: DataFrame) -> DataFrame:
 
 
 def _keep_current(
-    totals: DataFrame, derive: Callable[[DataFrame], DataFrame], target: str, checkpoint: str
+    arrivals: Arrivals, totals: DataFrame, derive: Callable[[DataFrame], DataFrame], target: str
 ) -> DataFrame:
     """After every batch, replace a small table by what ``derive`` makes of a streaming aggregate."""
-
-    def store(state: DataFrame) -> None:
-        replace_folder(derive(state), target)
-
-    drain_totals(totals, "complete", store, checkpoint, state_partitions=2)
-    return read_or_empty(totals.sparkSession, target, derive(totals).schema)
+    arrivals.drain_totals(totals, "complete", lambda state: replace_folder(derive(state), target), state_partitions=2)
+    return read_or_empty(arrivals.spark, target, derive(totals).schema)

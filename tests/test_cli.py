@@ -17,7 +17,7 @@ def run(command):
 def test_a_month_goes_from_file_to_sql(tmp_path, capsys):
     write_file(tmp_path / "hv_2019-01.parquet", [trip(), trip()])
     (tmp_path / "zones.csv").write_text("locationid,borough,zone_name,service_zone\n1,North,Harbour,Boro Zone\n")
-    raw, warehouse = f"--raw-root {tmp_path}/raw", f"--warehouse {tmp_path}/warehouse#from_cli"
+    raw, warehouse = f"--raw-root {tmp_path}/raw", f"--warehouse {tmp_path}/warehouse --database from_cli"
     run(f"land-scheduled --logical-date 2019-03-01 --source {tmp_path}/hv_{{month}}.parquet {raw}")
     run(f"load --month 2019-01 {raw} --target {tmp_path}/trips")
     run(f"build {warehouse} --trips-path {tmp_path}/trips --zones {tmp_path}/zones.csv --trial --trial-rows 1")
@@ -26,6 +26,18 @@ def test_a_month_goes_from_file_to_sql(tmp_path, capsys):
     assert "Harbour1" in capsys.readouterr().out
 
 
+def test_streams_and_revenue_read_the_raw_area(spark, awkward_dir, tmp_path):
+    raw, zones = f"{tmp_path}/raw", f"--zones {awkward_dir}/zone_lookup.parquet"
+    write_file(tmp_path / "hv_2019-01.parquet", [trip(), trip()])
+    run(f"land --service hv --first 2019-01 --last 2019-01 --source {tmp_path}/hv_{{month}}.parquet --raw-root {raw}")
+    run(f"stream-dedup --raw-root {raw} --checkpoint {tmp_path}/progress --files-per-batch 1 --target {tmp_path}/once")
+    assert spark.read.parquet(f"{tmp_path}/once").count() == 1
+    warehouse = f"--warehouse {tmp_path}/warehouse --database revenue_from_cli"
+    run(f"publish-revenue {warehouse} --feeds {raw} {zones} --output {tmp_path}/revenue --format csv")
+    revenue = spark.read.csv(f"{tmp_path}/revenue", header=True)
+    assert rows_of(revenue, "revenue_zone", "revenue_fare") == [("Harbour", "20.00")]
+
+
 def test_a_query_is_written_to_a_new_folder_only(spark, awkward_dir, tmp_path):
     command = f"query source_freshness --data-dir {awkward_dir} --as-of 2000-01-01T00:00 --output {tmp_path}/out"
     run(command)

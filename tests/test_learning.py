@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.duckdb_sql import TRIPS, listed
 from ridelake.learning import demand, fare_rates, oddities, queries, tips, trip_time
+from ridelake.quality.quarantine import PLAUSIBLE, plausibility
 from ridelake.sources.dataset import Dataset
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql, trip, two_zones
 
@@ -23,6 +24,11 @@ def awkward(spark, awkward_dir):
     return Dataset(spark, awkward_dir)
 
 
+def area_under_curve(scores, positive):
+    hits, misses = positive.sum(), (~positive).sum()
+    return (scores.rank()[positive].sum() - hits * (hits + 1) / 2) / (hits * misses)
+
+
 def test_tariffs_are_the_least_squares_solution(spark, data_dir):
     usable = f"""
         SELECT hvfhs_license_num, list([1, trip_miles, trip_time / 60, base_passenger_fare]) FROM {TRIPS}
@@ -65,8 +71,7 @@ def test_predicted_durations_clearly_beat_a_constant_speed(large):
 def test_tip_scores_rank_well_and_are_calibrated(large):
     result = tips.predict_tips(large.hv, large.zones)
     scored = result.predictions.select("tipped", "tip_probability").toArrow().to_pandas()
-    tipped, untipped = scored.tipped.sum(), (~scored.tipped).sum()
-    auc = (scored.tip_probability.rank()[scored.tipped].sum() - tipped * (tipped + 1) / 2) / (tipped * untipped)
+    auc = area_under_curve(scored.tip_probability, scored.tipped)
     assert auc > 0.75
     assert abs(scored.tip_probability.mean() - scored.tipped.mean()) < 0.01
     assert result.report.first().auc == pytest.approx(auc, abs=1e-3)
@@ -160,3 +165,10 @@ def test_planted_oddities_score_highest_and_are_explained(spark):
     ranked = rows_of(scored, "unusual_score", "dispatching_base_num", "main_reason")
     assert len(ranked) == 3005 and ranked[0][0] >= 0
     assert {row[1:] for row in ranked[-5:]} == {(aspect, aspect) for aspect in planted}
+
+
+def test_scores_learned_on_earlier_months_single_out_a_later_months_impossible_trips(large):
+    model = oddities.learn_ordinary_trips(large.hv.where("source_month < '2019-04'"), large.zones)
+    newest = oddities.score_trips(large.hv.where("source_month = '2019-04'"), large.zones, model)
+    scored = newest.select("unusual_score", (plausibility() != PLAUSIBLE).alias("impossible")).toArrow().to_pandas()
+    assert area_under_curve(scored.unusual_score, scored.impossible) > 0.9

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from ridelake.schemas import HV
 from ridelake.session import changed_settings
 from ridelake.storage.raw_area import RawArea
 from ridelake.streaming import tables, totals
-from ridelake.streaming.arrivals import arriving_revisions, arriving_trips
+from ridelake.streaming.arrivals import Arrivals
 from tests.support import at, data_files, rows_of, trip, two_zones, write_error_page, write_file
 
 
@@ -22,7 +23,8 @@ class Rig:
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, folder
         self.raw = RawArea(spark, str(folder / "raw"))
-        self.paths = str(folder / "target"), str(folder / "checkpoint")
+        self.target = str(folder / "target")
+        self.arrivals = Arrivals(spark, self.raw.root, str(folder / "checkpoint"), files_per_batch=1)
 
     def deliver(self, month, name, rows):
         return Path(write_file(Path(self.raw.month_folder(HV, month), f"{name}.parquet"), rows))
@@ -30,15 +32,12 @@ class Rig:
     def correct(self, month, revision, rows):
         land_correction(self.spark, write_file(self.folder / "reissue.parquet", rows), month, revision, self.raw.root)
 
-    def arrivals(self):
-        return arriving_trips(self.spark, self.raw.root, files_per_batch=1)
-
     def forget_last_commit(self):
         """As if the job had died after writing its last batch, so that the batch is replayed."""
-        max(Path(self.paths[1], "commits").glob("[0-9]*"), key=lambda commit: int(commit.name)).unlink()
+        max(Path(self.arrivals.checkpoint, "commits").glob("[0-9]*"), key=lambda commit: int(commit.name)).unlink()
 
     def stored(self, *columns):
-        return rows_of(self.spark.read.parquet(self.paths[0]), *columns)
+        return rows_of(self.spark.read.parquet(self.target), *columns)
 
 
 @pytest.fixture
@@ -47,16 +46,16 @@ def rig(spark, tmp_path):
 
 
 def test_a_restart_reads_only_new_files_however_old_they_look(rig):
-    tables.ingest(rig.arrivals(), *rig.paths)
+    tables.ingest(rig.arrivals, rig.target)
     first = rig.deliver("2019-01", "a", [trip(), trip()])
-    tables.ingest(rig.arrivals(), *rig.paths)
+    tables.ingest(rig.arrivals, rig.target)
     rig.forget_last_commit()
-    tables.ingest(rig.arrivals(), *rig.paths)
+    tables.ingest(rig.arrivals, rig.target)
 
     write_error_page(first)
     os.utime(rig.deliver("2018-12", "b", [trip(None)]), (1e9, 1e9))
     for _ in range(2):
-        tables.ingest(rig.arrivals(), *rig.paths)
+        tables.ingest(rig.arrivals, rig.target)
         assert rig.stored("source_month") == [("2018-12",), ("2019-01",), ("2019-01",)]
 
 
@@ -64,46 +63,45 @@ def test_ingest_merges_quiet_dates_and_splits_a_hot_one(spark, rig):
     for part in range(6):
         rig.deliver("2019-01", part, [trip("2019-01-01"), *(trip("2019-01-15", trip_time=n) for n in range(4000))])
     with changed_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
-        tables.ingest(arriving_trips(spark, rig.raw.root), *rig.paths)
-    files = Counter(path.partition("/")[0] for path in data_files(rig.paths[0]))
+        tables.ingest(replace(rig.arrivals, files_per_batch=None), rig.target)
+    files = Counter(path.partition("/")[0] for path in data_files(rig.target))
     assert files["pickup_date=2019-01-01"] == 1 and files["pickup_date=2019-01-15"] > 2
 
 
 def test_a_replayed_batch_does_not_double_the_fact(spark, rig):
     rig.deliver("2019-01", "a", [trip(), trip(dispatching_base_num=None)])
-    tables.append_trip_fact(rig.arrivals(), two_zones(spark), *rig.paths)
+    tables.append_trip_fact(rig.arrivals, two_zones(spark), rig.target)
     rig.forget_last_commit()
     rig.deliver("2019-02", "b", [trip(pulocationid=99)])
-    tables.append_trip_fact(rig.arrivals(), two_zones(spark), *rig.paths)
+    tables.append_trip_fact(rig.arrivals, two_zones(spark), rig.target)
     assert rig.stored("pickup_zone") == [(None,), ("Harbour",)]
 
 
 def test_copies_are_recognised_in_later_files_and_replayed_batches(rig):
     odd = trip(None, dispatching_base_num=None, tips=float("nan"), tolls=0.0)
     rig.deliver("2019-01", "a", [trip(), trip(), odd])
-    tables.append_unseen_trips(rig.arrivals(), *rig.paths)
+    tables.append_unseen_trips(rig.arrivals, rig.target)
     rig.forget_last_commit()
     rig.deliver("2019-04", "b", [trip(), odd | {"tolls": -0.0}, trip(trip_time=1)])
-    tables.append_unseen_trips(rig.arrivals(), *rig.paths)
+    tables.append_unseen_trips(rig.arrivals, rig.target)
     assert rig.stored("dispatching_base_num", "trip_time") == [(None, 600), ("B00001", 1), ("B00001", 600)]
 
 
 def test_late_rows_correct_their_hour_even_after_a_far_future_pickup(rig):
     rig.deliver("2019-01", "a", [trip("2019-01-15 12:10", pulocationid=None), trip("2088-01-24 00:00")])
-    totals.update_hourly_demand(rig.arrivals(), *rig.paths)
-    untouched = {path for path in data_files(rig.paths[0]) if "2088" in path}
+    totals.update_hourly_demand(rig.arrivals, rig.target)
+    untouched = {path for path in data_files(rig.target) if "2088" in path}
     rig.deliver("2019-04", "b", [trip("2019-01-15 12:59", pulocationid=None)])
-    totals.update_hourly_demand(rig.arrivals(), *rig.paths)
+    totals.update_hourly_demand(rig.arrivals, rig.target)
     rig.forget_last_commit()
-    hours = totals.update_hourly_demand(rig.arrivals(), *rig.paths)
+    hours = totals.update_hourly_demand(rig.arrivals, rig.target)
     assert rows_of(hours) == [(None, at("2019-01-15 12:00"), 2, 20), (1, at("2088-01-24 00:00"), 1, 10)]
-    assert untouched < data_files(rig.paths[0])
+    assert untouched < data_files(rig.target)
 
 
-def test_only_the_highest_revision_counts_whenever_it_arrives(spark, rig):
+def test_only_the_highest_revision_counts_whenever_it_arrives(rig):
     def run():
-        revisions = arriving_revisions(spark, rig.raw.root, files_per_batch=1)
-        return rows_of(totals.update_revision_totals(revisions, *rig.paths), "pickup_date", "trip_count")
+        return rows_of(totals.update_revision_totals(rig.arrivals, rig.target), "pickup_date", "trip_count")
 
     assert run() == []
     rig.deliver("2019-01", "a", [trip("2019-01-01"), trip("2019-01-02")])
@@ -122,9 +120,9 @@ def test_only_the_highest_revision_counts_whenever_it_arrives(spark, rig):
 
 def test_warnings_add_up_over_batches_and_stop_nothing(spark, rig):
     rig.deliver("2019-01", "a", [trip(dispatching_base_num="?", pulocationid=99)])
-    totals.update_test_status(rig.arrivals(), two_zones(spark), *rig.paths)
+    totals.update_test_status(rig.arrivals, two_zones(spark), rig.target)
     rig.forget_last_commit()
     rig.deliver("2019-01", "b", [trip(dispatching_base_num=None, dolocationid=99)])
     rig.deliver("2019-02", "a", [trip()])
-    status = totals.update_test_status(rig.arrivals(), two_zones(spark), *rig.paths)
+    status = totals.update_test_status(rig.arrivals, two_zones(spark), rig.target)
     assert rows_of(status) == [("2019-01", 2, 1, 1, 1, 0, "warn"), ("2019-02", 1, 0, 0, 0, 0, "pass")]
