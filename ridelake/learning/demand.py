@@ -1,18 +1,18 @@
-"""Forecasting each zone's daily pickups, and telling zones apart by their daily rhythm."""
+"""Forecasting each zone's daily pickups."""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from statistics import median
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import day_of
+from ridelake.functions.clock import day_of, on_dates
 from ridelake.learning.training import Evaluated
 from ridelake.models.staging import dispatched
 from ridelake.models.zones import within_zones
-from ridelake.operators.clustering import cluster_histograms
 from ridelake.operators.frames import local_frame, named, sum_or_zero, summarize
 from ridelake.storage.partitioned import PICKUP_DATE, with_pickup_date
 from ridelake.storage.scratch import materialize
@@ -27,55 +27,57 @@ def forecast_pickups(raw: DataFrame, zones: DataFrame, horizon: int = 14) -> Eva
     """Forecast every zone's pickups on the calendar's last ``horizon`` dates from the dates before.
 
     A forecast is the city's expected trips on that date times the zone's share on that weekday. Quiet
-    zones borrow the city's weekly pattern until they have trips enough for their own. The report sets
-    the squared error beside that of forecasting each zone's mean day.
+    zones borrow the city's weekly pattern until they have trips enough for their own, and dates with an
+    outage or a surge teach nothing. The report sets the squared error beside that of forecasting each
+    zone's mean day.
     """
+    if horizon < 1:
+        raise ValueError("a forecast covers at least one date")
     calendar = _calendar(raw)
     history, future = calendar[:-horizon], calendar[-horizon:]
     pickups = with_pickup_date(dispatched(raw)).withColumnRenamed("pulocationid", "locationid")
-    counts = summarize(pickups.where(_within(calendar)), "locationid", PICKUP_DATE, trips=F.count("*"))
+    counts = summarize(pickups, "locationid", PICKUP_DATE, trips=F.count("*"))
     counts = materialize(within_zones(counts, zones, "locationid"))
-    past = counts.where(_within(history))
 
+    forecast = _forecast(counts.where(on_dates(PICKUP_DATE, history)), zones, history, future)
+    compared = forecast.join(counts.withColumnRenamed("trips", "actual_trips"), ["locationid", PICKUP_DATE], "left")
+    compared = compared.fillna({"actual_trips": 0})
+    report = summarize(
+        compared,
+        actual_trips=sum_or_zero("actual_trips"),
+        model_squared_error=F.sum((F.col("forecast_trips") - F.col("actual_trips")) ** 2),
+        baseline_squared_error=F.sum((F.col("mean_trips") - F.col("actual_trips")) ** 2),
+    )
+    return Evaluated(compared.select("locationid", PICKUP_DATE, "actual_trips", "forecast_trips"), report)
+
+
+def _forecast(past: DataFrame, zones: DataFrame, history: list[date], future: list[date]) -> DataFrame:
+    """``forecast_trips`` and ``mean_trips`` per zone and future date, from past ``trips`` per zone and date."""
     city = dict(summarize(past, PICKUP_DATE, trips=F.sum("trips")).collect())
+    ordinary = _ordinary_days({day: city.get(day, 0) for day in history})
     outlook = local_frame(
-        raw.sparkSession,
-        _city_outlook({day: city.get(day, 0) for day in history}, future),
+        past.sparkSession,
+        _city_outlook(ordinary, future),
         "pickup_date date, weekday int, weekday_share double, day_share double",
     )
-    days = F.explode(F.lit(future).cast("array<date>")).alias(PICKUP_DATE)
-    by_weekday = summarize(past, "locationid", *named(weekday=F.weekday(PICKUP_DATE)), on_weekday=F.sum("trips"))
+
+    ordinary_trips = F.sum(F.when(on_dates(PICKUP_DATE, ordinary), F.col("trips")))
+    by_zone = summarize(past, "locationid", all_trips=F.sum("trips"), zone_trips=ordinary_trips)
+    by_weekday = summarize(past, "locationid", *named(weekday=F.weekday(PICKUP_DATE)), on_weekday=ordinary_trips)
     grid = (
-        zones.select("locationid", days)
+        zones.select("locationid", F.explode(F.lit(future).cast("array<date>")).alias(PICKUP_DATE))
         .join(outlook, PICKUP_DATE)
-        .join(summarize(past, "locationid", zone_trips=F.sum("trips")), "locationid", "left")
+        .join(by_zone, "locationid", "left")
         .join(by_weekday, ["locationid", "weekday"], "left")
-        .join(counts.where(_within(future)), ["locationid", PICKUP_DATE], "left")
-        .fillna(0, ["zone_trips", "on_weekday", "trips"])
+        .fillna(0, ["all_trips", "zone_trips", "on_weekday"])
     )
-
-    zone_trips, actual = F.col("zone_trips"), F.col("trips")
+    zone_trips = F.col("zone_trips")
     own_pattern = (F.col("on_weekday") + PRIOR_TRIPS) / (zone_trips * F.col("weekday_share") + PRIOR_TRIPS)
-    forecast = zone_trips * F.col("day_share") * own_pattern
-    report = summarize(
-        grid,
-        actual_trips=sum_or_zero(actual),
-        model_squared_error=F.sum((forecast - actual) ** 2),
-        baseline_squared_error=F.sum((zone_trips / max(len(history), 1) - actual) ** 2),
+    estimates = named(
+        forecast_trips=zone_trips * F.col("day_share") * own_pattern,
+        mean_trips=F.col("all_trips") / max(len(history), 1),
     )
-    predictions = grid.select("locationid", PICKUP_DATE, *named(actual_trips=actual, forecast_trips=forecast))
-    return Evaluated(predictions, report)
-
-
-def rhythm_clusters(raw: DataFrame, zones: DataFrame, clusters: int = 4) -> DataFrame:
-    """Group zones by how their pickups spread over the 24 hours of the day."""
-    trips = dispatched(raw).dropna(subset="pickup_datetime")
-    hours = summarize(trips, "pulocationid", F.hour("pickup_datetime").alias("hour"), trips=F.count("*"))
-    by_hour = ", ".join(f"sum(if(hour = {hour}, trips, 0))" for hour in range(24))
-    profiles = summarize(hours, "pulocationid", counts=F.expr(f"array({by_hour})"))
-    profiles = within_zones(profiles, zones, "pulocationid")
-    grouped = cluster_histograms(profiles, "pulocationid", bins=24, clusters=clusters)
-    return grouped.toDF("locationid", "trip_count", "cluster_id", "centre_distance")
+    return grid.select("locationid", PICKUP_DATE, *estimates)
 
 
 def _calendar(raw: DataFrame) -> list[date]:
@@ -85,8 +87,18 @@ def _calendar(raw: DataFrame) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)] if first else []
 
 
-def _within(dates: list[date]) -> Column:
-    return F.col(PICKUP_DATE).between(dates[0], dates[-1]) if dates else F.lit(False)
+def _ordinary_days(totals: dict[date, int]) -> dict[date, int]:
+    """The dates whose total is within half of their weekday's median, or within what chance explains."""
+    by_weekday: dict[int, list[int]] = {}
+    for day, trips in totals.items():
+        by_weekday.setdefault(day.weekday(), []).append(trips)
+    medians = {weekday: median(trips) for weekday, trips in by_weekday.items()}
+
+    def is_ordinary(day: date) -> bool:
+        usual = medians[day.weekday()]
+        return abs(totals[day] - usual) <= max(usual / 2, 5 * (usual + 1) ** 0.5)
+
+    return {day: trips for day, trips in totals.items() if is_ordinary(day)}
 
 
 def _city_outlook(history: dict[date, int], future: list[date]) -> list[tuple[date, int, float, float]]:

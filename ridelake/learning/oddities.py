@@ -1,7 +1,7 @@
 """Scoring every trip by how unlike the ordinary ones it is.
 
 This is a histogram-based outlier score (Goldstein and Dengel, 2012) in which each aspect of a trip is
-judged in a context: a fare among trips of like distance, pay among trips of like fare, and so on.
+seen in a context: a fare among trips of like distance, pay among trips of like fare, and so on.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.learning import demand, fare_rates, oddities, tips, trip_time
+from ridelake.learning import demand, fare_rates, oddities, tips, trip_time, zone_types
 from ridelake.learning.training import Evaluated
 from ridelake.sources.dataset import Dataset
 
@@ -39,7 +39,7 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones in four groups by the daily rhythm of their pickups."""
     data = Dataset(spark, data_dir)
-    return demand.rhythm_clusters(data.hv, data.zones)
+    return zone_types.rhythm_clusters(data.hv, data.zones)
 
 
 def unusual_trip_scores(spark: SparkSession, data_dir: str) -> DataFrame:

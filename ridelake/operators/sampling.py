@@ -31,6 +31,8 @@ def stratified_sample(
     (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013). Should that ever leave a
     stratum short, all tickets are ranked instead.
     """
+    if one_in < 1:
+        raise ValueError("a sample cannot be larger than its input")
     sizes = summarize(rows, *strata, stratum_size=F.count("*"))
     sizes = materialize(sizes.withColumn("quota", F.expr(f"(stratum_size + {one_in:d} - 1) div {one_in:d}")))
 

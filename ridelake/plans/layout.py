@@ -59,9 +59,12 @@ def cluster_trips(
 
 
 def _read_whole(spark: SparkSession, table: str) -> DataFrame:
-    """Every column of every file. A rewrite would flatten further partition levels, so they are refused."""
-    if filesystem.glob(spark, f"{table}/*=*/*=*"):
+    """Every column of every file, of a table that can be rewritten without harm."""
+    folders = [entry.segment() for entry in filesystem.visible_children(spark, table)]
+    if not all(name.startswith(f"{PICKUP_DATE}=") for name in folders) or filesystem.glob(spark, f"{table}/*=*/*=*"):
         raise ValueError(f"{table} is not partitioned by {PICKUP_DATE} alone")
+    if filesystem.exists(spark, f"{table}/_spark_metadata"):
+        raise ValueError(f"{table} belongs to a stream, whose log would go on naming the old files")
     found = spark.read.option("mergeSchema", True).parquet(table).schema
     return read_dated(spark, table, StructType([field for field in found if field.name != PICKUP_DATE]))
 

@@ -12,7 +12,7 @@ from ridelake.models.fact import FACT_SCHEMA, sum_fact_fares
 from ridelake.models.services import per_pickup_month
 from ridelake.operators.frames import local_frame, sum_or_zero, summarize, union_all
 from ridelake.plans.landing import land_months
-from ridelake.plans.loading import load_months
+from ridelake.plans.loading import apply_corrections, load_months
 from ridelake.schemas import HV
 from ridelake.sources.published import published_months
 from ridelake.storage.raw_area import RawArea
@@ -37,7 +37,7 @@ def run_monthly(
     target: str,
     max_months: int | None = None,
 ) -> RunOutcome:
-    """Land and load every published month that is due, then build and test the models.
+    """Land and load every month that is due, apply landed corrections, then build and test the models.
 
     A month is due until the cumulative table marks it complete, so a run that was stopped anywhere is
     resumed by starting it again. A stage that fails raises and the later ones do not run. With
@@ -52,6 +52,7 @@ def run_monthly(
     remaining = due[len(now) :]
     if remaining or not (complete or now):
         return RunOutcome(now, remaining, {})
+    apply_corrections(RawArea(spark, raw_root).read_corrections(), target)
     build.build_models(warehouse, target, zones)
     report = build.publish_staging_tests(warehouse)
     return RunOutcome(now, [], {test.test_name: test.failures for test in report.collect()})

@@ -77,7 +77,7 @@ def read_csv_by_position(spark: SparkSession, path: str, schema: StructType) ->
     fit. Empty fields are null; all other text stays as written.
     """
     reader = spark.read.options(**_DIALECT, mode="PERMISSIVE", columnNameOfCorruptRecord="line_text")
-    # Spark judges a line only by the columns that a query asks for, so all are parsed once up front.
+    # Spark checks a line only by the columns that a query asks for, so all are parsed once up front.
     parsed = materialize(reader.schema(schema_of(schema, line_text=TEXT)).csv(require_csv_name(path)))
     malformed = F.isnotnull("line_text")
     return parsed.where(~malformed).drop("line_text"), parsed.where(malformed).select("line_text")
@@ -92,6 +92,8 @@ def read_csv_by_header(spark: SparkSession, folder: str, schema: StructType, req
     """
     text = spark.read.text(folder)
     lines = text.selectExpr("_metadata.file_name AS encoded_name", "_metadata.file_block_start", "value AS line_text")
+    # This filter skips whole files, so a download that is not even text is never opened.
+    lines = lines.where(F.col("encoded_name").endswith(".csv"))
     files = materialize(_file_layouts(text, lines, schema, required))
     accepted_files = files.where(F.isnull("reason")).drop("reason")
     laid_out = lines.where(F.col("line_text") != "").join(accepted_files, "encoded_name")
@@ -118,7 +120,7 @@ def _file_layouts(text: DataFrame, lines: DataFrame, schema: StructType, require
 
 
 def _parsed(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Split, type and judge lines that carry their file's layout."""
+    """Split, type and check lines that carry their file's layout."""
     texts = lines.withColumn("fields", _fields(F.col("line_text"))).selectExpr(
         "file_name",
         "line_text",
@@ -129,8 +131,8 @@ def _parsed(lines: DataFrame, schema: StructType) -> DataFrame:
     values = (f"{_typed(f'text_of_{field.name}', field.dataType)} AS {field.name}" for field in schema)
     misfits = " ".join(f"WHEN {name} IS NULL AND text_of_{name} IS NOT NULL THEN 'bad_{name}'" for name in schema.names)
     reason = F.expr(f"CASE WHEN is_header THEN NULL WHEN NOT is_whole THEN 'field_count' {misfits} END")
-    judged = with_heavy_columns(texts, values).withColumn("reason", reason)
-    return judged.selectExpr(
+    checked = with_heavy_columns(texts, values).withColumn("reason", reason)
+    return checked.selectExpr(
         "file_name",
         *schema.names,
         "if(is_header OR reason IS NOT NULL, line_text, NULL) AS line_text",

@@ -16,11 +16,11 @@ from pyspark.sql.types import StructType
 from ridelake.functions.clock import year_label
 from ridelake.operators.frames import local_frame, union_all
 from ridelake.periods import checked_month
-from ridelake.schemas import TEXT, Service, schema_of
+from ridelake.schemas import HV_REISSUES, TEXT, Service, schema_of
 from ridelake.session import side_by_side
 from ridelake.sources.parquet import read_conformed, read_stored
 from ridelake.storage import filesystem
-from ridelake.storage.partitioned import partition_overwriter
+from ridelake.storage.partitioned import partition_overwriter, read_or_empty
 
 RAW_PARTITIONS = schema_of(year_folder=TEXT, source_month=TEXT)
 CORRECTIONS = "hv_reissues"
@@ -75,6 +75,10 @@ class RawArea:
         """One month in the service's fixed schema. No other month is listed or read."""
         return read_conformed(self.spark, self.month_folder(service, month), service.schema)
 
+    def read_corrections(self) -> DataFrame:
+        """All corrected files that have landed, with their ``source_month`` and ``revision``."""
+        return read_or_empty(self.spark, self.corrections_folder, HV_REISSUES)
+
     def read(self, service: Service) -> DataFrame:
         """All months in the service's fixed schema, with ``year_folder`` and ``source_month``."""
         schema, base = schema_of(service.schema, RAW_PARTITIONS), self.service_folder(service)

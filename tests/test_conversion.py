@@ -49,6 +49,7 @@ def test_rejected_trip_lines_and_files_are_kept_with_their_reason(spark, tmp_pat
     write_csv(folder / "a.csv.tmp", header, "1,2019-01-01 00:00:00")
     write_csv(folder / "empty.csv")
     write_error_page(folder / "page.csv")
+    write_error_page(folder / "page.csv.gz")
     scan = conversion.convert_trip_files(spark, str(folder), str(tmp_path / "out"))
     assert rows_of(scan.rows, "file_name", "vendorid", "extra") == [("a.csv", 1, None)]
     assert rows_of(scan.rejected_lines) == [
@@ -62,6 +63,7 @@ def test_rejected_trip_lines_and_files_are_kept_with_their_reason(spark, tmp_pat
         ("a.csv.tmp", "not_csv"),
         ("empty.csv", "no_tpep_pickup_datetime"),
         ("page.csv", "no_tpep_pickup_datetime"),
+        ("page.csv.gz", "not_csv"),
     ]
 
 

@@ -14,7 +14,6 @@ from ridelake.reports.demand import pickups_between
 from ridelake.schemas import HV
 from ridelake.session import changed_settings
 from ridelake.storage.partitioned import append_by_date, read_dated, with_pickup_date
-from ridelake.storage.trip_table import TripTable
 from ridelake.storage.warehouse import Warehouse
 from tests.support import at, data_files, frame, rows_of, trip, two_zones, write_error_page, write_file
 
@@ -72,11 +71,21 @@ def test_a_compaction_stopped_while_swapping_a_date_can_be_rerun(spark, table, m
     assert len(stored(spark, table)) == len(before) + 1
 
 
-def test_compaction_refuses_a_table_with_further_partition_levels(spark, tmp_path):
-    cumulative = TripTable(spark, str(tmp_path / "trips"))
-    cumulative.replace_month("2019-01", frame(spark, [trip()]))
-    with pytest.raises(ValueError, match="alone"):
-        layout.compact_table(spark, cumulative.path)
+@pytest.mark.parametrize(
+    "folders",
+    [
+        ["."],
+        ["source_month=2019-01/pickup_date=2019-01-15"],
+        ["pickup_date=2019-01-15/hour=12"],
+        ["pickup_date=2019-01-15", "_spark_metadata"],
+    ],
+    ids=["unpartitioned", "nested under months", "split further", "written by a stream"],
+)
+def test_compaction_refuses_tables_that_a_rewrite_would_damage(spark, tmp_path, folders):
+    for folder in folders:
+        write_file(tmp_path / folder / "part-0.parquet", [trip()])
+    with pytest.raises(ValueError, match="alone|stream"):
+        layout.compact_table(spark, str(tmp_path))
 
 
 def test_a_time_range_reads_only_its_dates(spark, table):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.functions.duckdb_sql import TRIPS, listed
-from ridelake.learning import demand, fare_rates, oddities, queries, tips, trip_time
+from ridelake.learning import demand, fare_rates, oddities, queries, tips, trip_time, zone_types
 from ridelake.quality.quarantine import PLAUSIBLE, plausibility
 from ridelake.sources.dataset import Dataset
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql, trip, two_zones
@@ -89,6 +89,15 @@ def test_the_forecast_clearly_beats_each_zones_mean(large):
     assert report.model_squared_error < 0.6 * report.baseline_squared_error
 
 
+def test_a_placeholder_date_does_not_distort_the_forecast(spark):
+    days = [date(2019, 1, 1) + timedelta(days=offset) for offset in range(59)]
+    steady = [trip(str(day), source_month=str(day)[:7]) for day in days for _ in range(10 + day.weekday())]
+    trips = frame(spark, steady + [trip("2019-01-01")] * 400)
+    forecast = demand.forecast_pickups(trips, two_zones(spark)).predictions
+    actual, expected = zip(*rows_of(forecast, "actual_trips", "forecast_trips"), strict=True)
+    assert expected == pytest.approx(actual)
+
+
 @pytest.mark.parametrize(
     ("predict", "column", "tampered", "outcome", "bound"),
     [
@@ -141,7 +150,7 @@ def test_every_zone_is_nearest_to_its_own_clusters_centre(spark, data_dir):
 
 def test_there_are_no_more_clusters_than_different_profiles(spark):
     trips = frame(spark, [trip(pulocationid=zone) for zone in (1, 2, 2, 2)])
-    assert rows_of(demand.rhythm_clusters(trips, two_zones(spark))) == [(1, 1, 1, 0.0), (2, 3, 1, 0.0)]
+    assert rows_of(zone_types.rhythm_clusters(trips, two_zones(spark))) == [(1, 1, 1, 0.0), (2, 3, 1, 0.0)]
 
 
 def test_planted_oddities_score_highest_and_are_explained(spark):

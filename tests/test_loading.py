@@ -8,6 +8,7 @@ import pytest
 
 from ridelake.models import build
 from ridelake.plans import loading, monthly_run
+from ridelake.plans.landing import land_correction
 from ridelake.schemas import HV, HV_REISSUES
 from ridelake.session import changed_settings
 from ridelake.sources.parquet import conform
@@ -134,7 +135,7 @@ def test_a_hot_date_is_written_by_several_tasks(spark, table):
     assert len(data_files(table.path)) > 2 and table.read().count() == 40_000
 
 
-def test_a_failed_stage_stops_the_monthly_run_and_a_restart_completes_it(spark, table, tmp_path):
+def test_the_monthly_run_stops_at_a_failed_stage_resumes_and_takes_up_corrections(spark, table, tmp_path):
     warehouse = Warehouse.scratch(spark)
 
     def run(**options):
@@ -153,3 +154,8 @@ def test_a_failed_stage_stops_the_monthly_run_and_a_restart_completes_it(spark,
     assert (outcome.loaded, outcome.test_failures["relationship_pickup_zone"]) == (["2019-02"], 1)
     assert run().loaded == []
     assert (table.read().count(), warehouse.table(build.TRIP_FACT).count()) == (3, 2)
+
+    reissue = write_file(tmp_path / "reissue.parquet", [trip(trip_time=1)])
+    land_correction(spark, reissue, "2019-02", 1, str(tmp_path / "raw"))
+    assert run().test_failures["relationship_pickup_zone"] == 0
+    assert rows_of(warehouse.table(build.TRIP_FACT), "trip_time") == [(1,), (600,)]
