@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.periods import MONTH_PATTERN, checked_month, data_month, month_range
+from ridelake.periods import MONTH_PATTERN, data_month, month_range
 from ridelake.schemas import HV, Service
 from ridelake.session import side_by_side
 from ridelake.sources.parquet import read_conformed, read_stored
@@ -50,11 +50,16 @@ def land_months(
 
 
 def land_correction(spark: SparkSession, path: str, month: str, revision: int, raw_root: str) -> None:
-    """Land a corrected high-volume file beside the month's original, under its revision."""
+    """Land a corrected high-volume file beside the month's original, under its revision.
+
+    A revision never changes, so one that has landed is left alone; a stream would count it again.
+    """
     if revision < 1:
         raise ValueError("revision 0 is the file as first published")
-    file = {"source_month": F.lit(checked_month(month)), "revision": F.lit(revision)}
-    RawArea(spark, raw_root).put_corrections(read_conformed(spark, path, HV.schema).withColumns(file))
+    raw = RawArea(spark, raw_root)
+    if not raw.has_correction(month, revision):
+        file = {"source_month": F.lit(month), "revision": F.lit(revision)}
+        raw.put_corrections(read_conformed(spark, path, HV.schema).withColumns(file))
 
 
 def sort_loose_files(

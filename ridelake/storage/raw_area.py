@@ -58,6 +58,11 @@ class RawArea:
         folders = filesystem.glob(self.spark, f"{self.service_folder(service)}/year_folder=*/source_month=*")
         return [folder.partition_value() for folder in folders]
 
+    def has_correction(self, month: str, revision: int) -> bool:
+        """Whether a corrected file has landed."""
+        folder = f"{self.corrections_folder}/source_month={checked_month(month)}/revision={revision:d}"
+        return filesystem.exists(self.spark, folder)
+
     def put(self, service: Service, rows: DataFrame) -> None:
         """Replace the months that ``rows`` has in ``source_month``. A failed write changes nothing."""
         dated = rows.withColumn("year_folder", year_label("source_month"))
