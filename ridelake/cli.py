@@ -9,7 +9,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, is_dataclass
 from datetime import date, datetime, timedelta
 from importlib import import_module
 from typing import Any, get_type_hints
@@ -159,8 +159,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = _call(given["function"], build_session(given["master"]), given)
     if given.get("output"):
         result.write.save(given["output"], given["format"], header=True)
-    elif isinstance(result, DataFrame):
+    else:
+        _show(result)
+
+
+def _show(result: Any) -> None:
+    if isinstance(result, DataFrame):
         result.show(truncate=False)
+    elif is_dataclass(result):
+        for name, part in vars(result).items():
+            print(f"{name}: {part.count()} rows" if isinstance(part, DataFrame) else f"{name}: {part}")
     elif result is not None:
         print(result)
 

@@ -48,11 +48,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named keys, where null matches null. The keys are taken from ``left``."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on equally named keys, where null matches null. The keys are taken from ``left``."""
     other = {key: f"other_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other[key]}" for key in keys))
-    return left.join(right.withColumnsRenamed(other), condition, how).drop(*other.values())
+    return left.join(right.withColumnsRenamed(other), condition).drop(*other.values())
 
 
 def share_within(count: str, *keys: str) -> Column:

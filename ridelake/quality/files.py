@@ -51,7 +51,8 @@ def profile_columns(rows: DataFrame, by: str = "source_month") -> DataFrame:
 def schema_drift(file_columns: DataFrame, feeds: Feeds, sample_month: str = SAMPLE_MONTH) -> DataFrame:
     """The columns that a file has ``added``, is ``missing`` or has ``retyped``, against a sample month.
 
-    ``filled_values`` says how many non-null values the difference affects.
+    ``filled_values`` says how many non-null values the difference affects. Only the trip columns that
+    drift somewhere are read for this.
     """
     key = ["service_type", "source_month", "column_label"]
     sample = file_columns.where(F.col("source_month") == sample_month).drop("source_month")
@@ -64,7 +65,12 @@ def schema_drift(file_columns: DataFrame, feeds: Feeds, sample_month: str = SAMP
     )
     compared = expected.join(file_columns, key, "full")
     differences = compared.select(*key, drift.alias("drift"), "sample_type", "stored_type").dropna(subset="drift")
-    filled = union_all(_filled_values(service, rows) for service, rows in feeds.items())
+
+    drifting = set(map(tuple, differences.select("service_type", "column_label").distinct().collect()))
+    filled = union_all(
+        _filled_values(service, rows, [column for column in service.columns if (service.name, column) in drifting])
+        for service, rows in feeds.items()
+    )
     return differences.join(filled, key, "left").fillna({"filled_values": 0})
 
 
@@ -140,7 +146,7 @@ def revision_changes(originals: DataFrame, reissues: DataFrame) -> DataFrame:
     )
 
 
-def _filled_values(service: Service, rows: DataFrame) -> DataFrame:
-    counts = summarize(rows, "source_month", **{column: F.count(column) for column in service.columns})
-    by_column = counts.unpivot("source_month", service.columns, "column_label", "filled_values")
-    return by_column.withColumn("service_type", F.lit(service.name))
+def _filled_values(service: Service, rows: DataFrame, columns: list[str]) -> DataFrame:
+    counts = F.map_from_arrays(F.lit(columns), F.array(*map(F.count, columns))).cast("map<string,bigint>")
+    months = summarize(rows, "source_month", service_type=F.lit(service.name), counts=counts)
+    return months.select("service_type", "source_month", F.explode("counts").alias("column_label", "filled_values"))

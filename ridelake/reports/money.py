@@ -18,7 +18,9 @@ def pay_by_base(raw: DataFrame) -> DataFrame:
     """Monthly fares, tips and driver pay per base number, with pay as a share of fares and per trip hour."""
     base_number = F.expr(cleaning.base_number("dispatching_base_num")).alias("base_number")
     totals = {**trips_and_fares(), "tips_total": sum_cents("tips"), "pay_total": sum_cents("driver_pay")}
-    bases = per_pickup_month(dispatched(raw), base_number, **totals, seconds=F.sum("trip_time"))
+    # Totals per spelling come first, so that each spelling is parsed once rather than on every trip.
+    spellings = per_pickup_month(dispatched(raw), "dispatching_base_num", **totals, seconds=F.sum("trip_time"))
+    bases = summarize(spellings, base_number, "pickup_month", **{name: F.sum(name) for name in (*totals, "seconds")})
     return bases.select(
         "base_number",
         "pickup_month",

@@ -5,7 +5,8 @@ import shlex
 import pytest
 
 from ridelake import cli
-from tests.support import rows_of, trip, write_file
+from ridelake.schemas import YELLOW
+from tests.support import at, rows_of, trip, write_file
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -38,6 +39,47 @@ def test_streams_and_revenue_read_the_raw_area(spark, awkward_dir, tmp_path):
     assert rows_of(revenue, "revenue_zone", "revenue_fare") == [("Harbour", "20.00")]
 
 
+def test_each_job_takes_what_the_jobs_before_it_stored(spark, tmp_path, capsys):
+    lake = tmp_path
+    taxi_trip = {"tpep_pickup_datetime": at("2019-01-15"), "pulocationid": 1, "total_amount": 5.0}
+    write_file(lake / "in/yellow_2019-01.parquet", [taxi_trip], YELLOW.schema)
+    write_file(lake / "in/hv_2019-01.parquet", [trip()])
+    write_file(lake / "in/corrected.parquet", [trip(), trip(), trip("2019-01-16", trip_miles=0.0)])
+    (lake / "in/zones.csv").write_text("id,borough,zone,service_zone\n1,North,Harbour,Boro Zone\n")
+    raw, trips, zones = f"--raw-root {lake}/raw", f"{lake}/trips", f"--zones {lake}/raw/zone_lookup"
+    warehouse = f"--warehouse {lake}/warehouse --database chained"
+    for command in (
+        f"convert-zones --source {lake}/in/zones.csv {raw}",
+        f"sort-loose-files --folder {lake}/in --pattern hv_* --service hv {raw}",
+        f"sort-loose-files --folder {lake}/in --pattern yellow_* --service yellow {raw}",
+        f"conform --service yellow {raw} --target-root {lake}/conformed",
+        f"refresh-services {warehouse} --raw-root {lake}/conformed --services yellow",
+        f"publish-taxi-months --service yellow --batches {lake}/conformed/yellow {zones} --root {lake}/published",
+        f"load-scheduled-table {warehouse} --logical-date 2019-04-01 {raw}",
+        f"count-tables {warehouse} --output {lake}/counts",
+        f"backfill --start 2019-03 --end 2019-03 {raw} --target {trips}",
+        f"land-correction --path {lake}/in/corrected.parquet --month 2019-01 --revision 1 {raw}",
+        f"apply-corrections --reissues {lake}/raw/hv_reissues --target {trips}",
+        f"refresh-fact --trips {trips} {zones} --month 2019-01 --target {lake}/fact",
+        f"compact --table {lake}/fact --rows-per-file 1",
+        f"merge-revenue --trips {trips} --month 2019-01 --table {lake}/revenue",
+        f"cluster {warehouse} --trips {trips} --buckets 2",
+        f"dedup --raw {trips} --output {lake}/once",
+        f"sample --raw {trips} {zones} --one-in 2 --output {lake}/sample",
+        f"split-implausible --raw {trips} --target {lake}/clean --quarantine {lake}/doubtful --max-duration 0.5",
+        f"pickups-between --stored {trips} {zones} --start 2019-01-16 --end 2019-02-01 --output {lake}/range",
+        f"store-sketches --raw {trips} --table {lake}/sketches",
+        f"estimate-distinct --table {lake}/sketches --output {lake}/estimates",
+    ):
+        run(command)
+
+    assert "quarantine: 1 rows" in capsys.readouterr().out
+    sizes = {"published/yellow": 1, "counts": 2, "fact": 3, "revenue": 1, "once": 2, "sample": 2, "clean": 2}
+    sizes |= {"doubtful": 1, "range": 1, "estimates": 2}
+    assert {name: spark.read.parquet(f"{lake}/{name}").count() for name in sizes} == sizes
+    assert (spark.table("chained.yellow_trips").count(), spark.table("chained.trips_by_base").count()) == (1, 3)
+
+
 def test_a_query_is_written_to_a_new_folder_only(spark, awkward_dir, tmp_path):
     command = f"query source_freshness --data-dir {awkward_dir} --as-of 2000-01-01T00:00 --output {tmp_path}/out"
     run(command)

@@ -7,9 +7,12 @@ import pytest
 from ridelake.cli import named_queries
 from ridelake.models.fact import trip_fact
 from ridelake.models.staging import staged_trips
+from ridelake.operators.frames import local_frame
+from ridelake.quality.files import schema_drift
+from ridelake.schemas import FILE_COLUMNS
 from ridelake.session import changed_settings
 from ridelake.sources.dataset import Dataset
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 QUERIES = named_queries()
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("quality", "reports")]
@@ -53,6 +56,14 @@ def test_a_report_reads_only_the_columns_it_needs(spark, data):
     ]
 
 
+def test_the_drift_report_reads_only_the_columns_that_drift(spark, data):
+    listed = [("hv", month, column, "double") for month in ("2019-01", "2019-03") for column in ("tips", "tolls")]
+    report = schema_drift(local_frame(spark, listed[:-1], FILE_COLUMNS), data.feeds())
+    scans = set(re.findall("ReadSchema: struct<(.*)>", physical_plan(report)))
+    assert scans == {"source_month:string", "source_month:string,tolls:double"}
+    assert rows_of(report, "column_label", "drift") == [("tolls", "missing")]
+
+
 def test_deduplication_reduces_copies_before_the_shuffle(spark, data):
     plan = physical_plan(QUERIES["dedup_trips"](spark, data.folder))
     assert "partial_min" in plan and "Window" not in plan
