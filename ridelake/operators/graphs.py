@@ -2,7 +2,8 @@
 
 Edges have the columns ``source`` and ``target``. Messages to a node are always combined by an aggregate,
 so a hub is reduced inside the map tasks. The state is written to scratch space every few steps, which
-keeps plans short and survives lost executors. Each algorithm runs until it has converged.
+keeps plans short and survives lost executors, and the state before it is freed. Each algorithm runs until
+it has converged.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.frames import named, summarize, union_all
-from ridelake.storage.scratch import materialize
+from ridelake.storage.scratch import advance, materialize, release
 
 RANK_STEPS_PER_WRITE = 12
 PATH_STEPS_PER_WRITE = 5
@@ -29,8 +30,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     node_count = nodes.count()
     if node_count == 0:
         return nodes.withColumn("score", F.lit(0.0))
-    transitions = materialize(_transitions(nodes, materialize(edges), node_count, damping))
-    shares = nodes.withColumn("share", F.lit(1 / node_count))
+    edges = materialize(edges)
+    transitions = advance(edges, _transitions(nodes, edges, node_count, damping))
+    shares = stored = nodes.withColumn("share", F.lit(1 / node_count))
     error = 1.0
     while error > tolerance:
         for _ in range(RANK_STEPS_PER_WRITE):
@@ -40,9 +42,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
                 share=F.expr("sum(share * chance)"),
                 previous=F.expr("max(share) FILTER (WHERE source <=> target)"),
             )
-        shares = materialize(shares)
+        shares = stored = advance(stored, shares)
         # Each step shrinks the next by the damping factor at least, which bounds all that are to come.
         error = shares.selectExpr("sum(abs(share - previous))").first()[0] / (1 - max(damping, 0.5))
+    release(transitions)
     listed = shares.dropna(subset="node")
     return listed.select("node", (F.col("share") / listed.select(F.sum("share")).scalar()).alias("score"))
 
@@ -55,12 +58,9 @@ def cheapest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     nodes = edges.select("target").union(origins.select("origin")).distinct()
-    steps = materialize(
-        edges.selectExpr("source", "target", "cost AS step_cost", "1 AS step_hops").union(
-            nodes.selectExpr("target AS source", "target", "0L", "0")
-        )
-    )
-    paths = origins.selectExpr("origin", "origin AS node", "0L AS cost", "0 AS hops")
+    loops = nodes.selectExpr("target AS source", "target", "0L", "0")
+    steps = advance(edges, edges.selectExpr("source", "target", "cost AS step_cost", "1 AS step_hops").union(loops))
+    paths = stored = origins.selectExpr("origin", "origin AS node", "0L AS cost", "0 AS hops")
     steps_taken = longest = 0
     # A step can only improve a path by making it as long as the number of steps taken.
     while longest == steps_taken:
@@ -69,9 +69,10 @@ def cheapest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
             best = F.expr("min(struct(cost + step_cost AS cost, hops + step_hops AS hops))")
             paths = summarize(extended, "origin", F.col("target").alias("node"), best=best)
             paths = paths.select("origin", "node", "best.*")
-        paths = materialize(paths)
+        paths = stored = advance(stored, paths)
         steps_taken += PATH_STEPS_PER_WRITE
         longest = paths.select(F.max("hops")).first()[0]
+    release(steps)
     return paths
 
 
@@ -86,7 +87,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(ordered.distinct()).dropna()
     links = edges.where("high > low")
     while not _is_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = advance(links, _small_star(_large_star(links)))
     alone = edges.selectExpr("stack(2, high, high, low, low) AS (high, low)")
     return summarize(links.union(alone), F.col("high").alias("node"), component=F.min("low"))
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from ridelake.storage import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that lasts until the application ends."""
@@ -44,7 +47,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _TABLE_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again. Other frames are ignored."""
+    for table in tables:
+        if folder := _TABLE_FOLDERS.pop(table, None):
+            store, location = filesystem.locate(table.sparkSession, folder)
+            store.delete(location, True)
+
+
+def advance(state: DataFrame, following: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and free the one that it was computed from."""
+    following = materialize(following)
+    release(state)
+    return following
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` whose tables are freed at the end of the ``with`` block."""
+    tables = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        tables.append(table := materialize(rows))
+        return table
+
+    try:
+        yield store
+    finally:
+        release(*tables)
 
 
 def _shared_folder(spark: SparkSession) -> str:
