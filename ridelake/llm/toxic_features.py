@@ -71,7 +71,7 @@ class Terms:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Terms:
-        """Lower-case the words, strip the punctuation around them and undo disguises such as ``1d10t`` or ``s.c.u.m``."""
+        """Lower-case the words, strip their punctuation and undo disguises such as ``1d10t`` or ``s.c.u.m``."""
         words = Words.split(texts)
         encoded = words.values.dictionary_encode()
         lower = pc.utf8_rtrim(pc.utf8_lower(encoded.dictionary), _EDGE_MARKS)

@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -28,13 +29,15 @@ from ridelake.storage.scratch import temporary_tables
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 20_000
+MAX_TERMS = 20_000
 
 _FOLDS = 5
-_TREES = 20
-_LEXICON_TERMS = 20_000
+# Each split sees half of the features, so the trees rest on counts and on densities rather than on just one.
+_BOOSTING = {"maxIter": 20, "maxDepth": 2, "maxBins": 128, "stepSize": 0.2, "seed": 0}
+_BOOSTING |= {"featureSubsetStrategy": "0.5", "minInstancesPerNode": 5}
 _EXAMPLES_PER_TASK = 20_000
 # A term's precision is judged as if it also stood in this many clean texts, so rare terms prove little.
-_DOUBT = 2
+_DOUBT = 1.5
 _LEAST_PRECISION = 0.5
 _VOTES_PER_TEXT = 2
 _LEAST_VOTES = 2
@@ -51,13 +54,17 @@ class ToxicityModel:
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, insults: Collection[str] = INSULTS
+    docs: DataFrame,
+    labels: DataFrame,
+    insults: Collection[str] = INSULTS,
+    max_examples: int = MAX_EXAMPLES,
+    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` 1 or 0, starting from a list of ``insults``.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. Equal texts count once,
-    as toxic if any of their labels says so. Null ids and other label values are ignored. Without any label every
-    text scores 0.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids, and a lexicon holds
+    about ``max_terms`` at most. Equal texts count once, as toxic if any of their labels says so. Null ids and
+    other label values are ignored. Without any label every text scores 0.
     """
     with temporary_tables() as store:
         examples = store(_examples(docs, labels, max_examples))
@@ -67,14 +74,13 @@ def fit(
         if len({size.toxic for size in sizes if size.fold}) < 2:
             return ToxicityModel(Lexicons.of(insults, ()), base_rate)
 
-        *per_fold, lexicons = _learn_lexicons(examples, insults, store)
+        *per_fold, lexicons = _learn_lexicons(examples, insults, max_terms, store)
         measure = partial(_measure_out_of_fold, per_fold=per_fold)
         measured = store(map_chunks(examples, measure, "fold int, label double, features array<double>"))
         # A fixed order makes the trees repeatable, and few tasks keep their many small jobs short.
         dealt = measured.repartition(-(-total // _EXAMPLES_PER_TASK), "features").sortWithinPartitions("features")
         vectors = dealt.withColumn("features", array_to_vector("features"))
-        learner = GBTClassifier(maxIter=_TREES, maxDepth=3, maxBins=128, minInstancesPerNode=3, stepSize=0.2, seed=0)
-        trees = learner.fit(vectors.where("fold > 0"))
+        trees = GBTClassifier(**_BOOSTING).fit(vectors.where("fold > 0"))
         # The two end points keep the calibration sane if its fold has labels of one kind only.
         end_points = local_frame(docs.sparkSession, [(0.0, 0.0), (1.0, 1.0)], "raw double, label double")
         held_back = _with_raw_score(vectors.where("fold = 0"), trees).select("raw", "label").union(end_points)
@@ -106,30 +112,35 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     # The limit bounds the broadcast, which spares the texts a shuffle.
     chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     distinct = summarize(docs.select(doc_id(), whole_text()).join(chosen, "doc_id"), "text", toxic=F.max("toxic"))
-    return distinct.withColumns({"example": F.xxhash64("text"), "fold": map_texts("text", _fold_by_content, "int")})
+    related = distinct.withColumn("family", map_texts("text", _families, "long"))
+    return related.withColumn("fold", F.pmod("family", _FOLDS).cast("int"))
 
 
 def _learn_lexicons(
-    examples: DataFrame, insults: Collection[str], store: Callable[[DataFrame], DataFrame]
+    examples: DataFrame, insults: Collection[str], max_terms: int, store: Callable[[DataFrame], DataFrame]
 ) -> list[Lexicons]:
     """For each fold the lexicons that were learned without it, and last those learned from all folds.
 
-    The broad lexicon has the terms that mostly stand in toxic texts. Many of those are only bystanders, so each
-    toxic text votes for its most telling terms, and terms with several votes make up the core.
+    The broad lexicon has the terms that mostly stand in toxic texts, a family of near copies counting once. Many
+    of those are only bystanders, so each toxic family votes for its most telling terms, and terms with several
+    votes make up the core.
     """
-    uses = store(map_chunks(examples, _term_uses, "example long, fold int, toxic int, term string"))
-    counts = summarize(uses, "term", "fold", texts=F.count("*"), toxic_texts=F.sum("toxic"))
+    uses = store(map_chunks(examples, _term_uses, "family long, fold int, toxic int, term string"))
+    toxic_uses = store(uses.where("toxic = 1").distinct())
+    candidates = summarize(toxic_uses, "term", families=F.count("*")).where(F.col("families") > _DOUBT)
+    relevant = uses.join(store(candidates), "term", "left_semi").distinct()
+    counts = summarize(relevant, "term", "fold", families=F.count("*"), toxic_families=F.sum("toxic"))
     views = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(_FOLDS)), F.col("fold")))
-    frequent = summarize(uses.where("toxic = 1"), "term", texts=F.count("*")).where(F.col("texts") > _DOUBT)
-    precision = F.sum("toxic_texts") / (F.sum("texts") + _DOUBT)
-    judged = summarize(counts.join(frequent, "term", "left_semi").withColumn("view", views), "view", "term", precision=precision)
+    precision = F.sum("toxic_families") / (F.sum("families") + _DOUBT)
+    judged = summarize(counts.withColumn("view", views), "view", "term", precision=precision)
     broad = store(judged.where(F.col("precision") > _LEAST_PRECISION))
 
-    telling = Window.partitionBy("view", "example").orderBy(F.desc("precision"), "term")
-    ballots = uses.where("toxic = 1").withColumn("view", views).join(broad, ["view", "term"])
+    telling = Window.partitionBy("view", "family").orderBy(F.desc("precision"), "term")
+    ballots = toxic_uses.withColumn("view", views).join(broad, ["view", "term"])
     voted = ballots.withColumn("is_vote", F.row_number().over(telling) <= _VOTES_PER_TEXT)
     tallies = summarize(voted, "view", "term", "precision", votes=F.count_if("is_vote"))
-    terms = tallies.orderBy(F.desc("votes"), F.desc("precision"), "term", "view").limit(_LEXICON_TERMS * _FOLDS).collect()
+    ranked = tallies.orderBy(F.desc("votes"), F.desc("precision"), "term", "view")
+    terms = ranked.limit(max_terms * (_FOLDS + 1)).collect()
     return [
         Lexicons.of(
             {*insults, *(row.term for row in terms if row.view == view and row.votes >= _LEAST_VOTES)},
@@ -143,13 +154,13 @@ def _with_raw_score(measured: DataFrame, trees: GBTClassificationModel) -> DataF
     return trees.transform(measured).withColumn("raw", vector_to_array("probability")[1])
 
 
-def _fold_by_content(texts: pa.Array) -> pa.Array:
-    """A fold from the smallest shingle hash, so that near copies mostly share one and cannot vouch for each other."""
-    words = Words.split(texts)
+def _families(texts: pa.Array) -> pa.Array:
+    """The smallest shingle hash. Near copies mostly share it, and so cannot vouch for each other."""
+    words = Words.split(pc.ascii_lower(texts))
     owners, starts, ends = words.shingles(3)
     smallest = np.full(len(texts), np.iinfo(np.uint64).max)
     np.minimum.at(smallest, owners, words.hashes(starts, ends))
-    return pa.array(smallest % _FOLDS, pa.int32())
+    return pa.array(smallest.view(np.int64))
 
 
 def _term_uses(examples: pa.RecordBatch) -> Columns:
@@ -158,7 +169,7 @@ def _term_uses(examples: pa.RecordBatch) -> Columns:
     distinct = pa.concat_arrays([terms.plain, terms.stems]).dictionary_encode()
     numbers = distinct.indices.to_numpy().reshape(2, -1)[:, terms.codes]
     owners, used = np.divmod(np.unique(terms.words.owners() << 32 | numbers, return_counts=True)[0], 1 << 32)
-    described = {name: examples[name].take(owners) for name in ("example", "fold", "toxic")}
+    described = {name: examples[name].take(owners) for name in ("family", "fold", "toxic")}
     return described | {"term": distinct.dictionary.take(used)}
 
 
