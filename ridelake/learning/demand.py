@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from statistics import median
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,17 +18,24 @@ from ridelake.storage.scratch import materialize
 
 # A zone's own weekday pattern gets half the weight once this many trips are expected on that weekday.
 PRIOR_TRIPS = 20
-# With a shorter history a trend cannot be told from the weekly pattern.
-MIN_DAYS_FOR_TREND = 28
+# A date counts half as much for the city's level as one that is this many days newer.
+HALF_LIFE_DAYS = 28
+# The ridge penalty on the daily trend. It outweighs a history of two weeks, and is slight against three months.
+TREND_PENALTY = 1000
+
+_WEEKDAY_PENALTY = 1e-9
+_REWEIGHTINGS = 50
+# The usual width of Cauchy weights, in median absolute residuals.
+_CAUCHY_WIDTH = 3.5
 
 
 def forecast_pickups(raw: DataFrame, zones: DataFrame, horizon: int = 14) -> Evaluated:
     """Forecast every zone's pickups on the calendar's last ``horizon`` dates from the dates before.
 
     A forecast is the city's expected trips on that date times the zone's share on that weekday. Quiet
-    zones borrow the city's weekly pattern until they have trips enough for their own, and dates with an
-    outage or a surge teach nothing. The report sets the squared error beside that of forecasting each
-    zone's mean day.
+    zones borrow the city's weekly pattern until they have trips enough for their own. Every date is
+    used, but one with an outage or a surge weighs little. The report sets the squared error beside that of
+    forecasting each zone's mean day.
     """
     if horizon < 1:
         raise ValueError("a forecast covers at least one date")
@@ -54,16 +60,17 @@ def forecast_pickups(raw: DataFrame, zones: DataFrame, horizon: int = 14) -> Eva
 def _forecast(past: DataFrame, zones: DataFrame, history: list[date], future: list[date]) -> DataFrame:
     """``forecast_trips`` and ``mean_trips`` per zone and future date, from past ``trips`` per zone and date."""
     city = dict(summarize(past, PICKUP_DATE, trips=F.sum("trips")).collect())
-    ordinary = _ordinary_days({day: city.get(day, 0) for day in history})
+    weights, expected = _fit_city(np.array([city.get(day, 0) for day in history]), history, future)
     outlook = local_frame(
         past.sparkSession,
-        _city_outlook(ordinary, future),
+        _as_shares({day: weights[day] * trips for day, trips in city.items()}, expected),
         "pickup_date date, weekday int, weekday_share double, day_share double",
     )
 
-    ordinary_trips = F.sum(F.when(on_dates(PICKUP_DATE, ordinary), F.col("trips")))
-    by_zone = summarize(past, "locationid", all_trips=F.sum("trips"), zone_trips=ordinary_trips)
-    by_weekday = summarize(past, "locationid", *named(weekday=F.weekday(PICKUP_DATE)), on_weekday=ordinary_trips)
+    past = past.join(local_frame(past.sparkSession, weights.items(), "pickup_date date, weight double"), PICKUP_DATE)
+    weighted_trips = F.sum(F.col("trips") * F.col("weight"))
+    by_zone = summarize(past, "locationid", all_trips=F.sum("trips"), zone_trips=weighted_trips)
+    by_weekday = summarize(past, "locationid", *named(weekday=F.weekday(PICKUP_DATE)), on_weekday=weighted_trips)
     grid = (
         zones.select("locationid", F.explode(F.lit(future).cast("array<date>")).alias(PICKUP_DATE))
         .join(outlook, PICKUP_DATE)
@@ -87,37 +94,42 @@ def _calendar(raw: DataFrame) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)] if first else []
 
 
-def _ordinary_days(totals: dict[date, int]) -> dict[date, int]:
-    """The dates whose total is within half of their weekday's median, or within what chance explains."""
-    by_weekday: dict[int, list[int]] = {}
-    for day, trips in totals.items():
-        by_weekday.setdefault(day.weekday(), []).append(trips)
-    medians = {weekday: median(trips) for weekday, trips in by_weekday.items()}
-
-    def is_ordinary(day: date) -> bool:
-        usual = medians[day.weekday()]
-        return abs(totals[day] - usual) <= max(usual / 2, 5 * (usual + 1) ** 0.5)
-
-    return {day: trips for day, trips in totals.items() if is_ordinary(day)}
-
-
-def _city_outlook(history: dict[date, int], future: list[date]) -> list[tuple[date, int, float, float]]:
-    """Per future date: its weekday, that weekday's share of past trips, and its own expected trips as one.
+def _fit_city(
+    totals: np.ndarray, history: list[date], future: list[date]
+) -> tuple[dict[date, float], dict[date, float]]:
+    """How far each past date can be trusted, from 0 to 1, and the city's expected trips on each future date.
 
-    The city's daily total, one number per date, is fitted as a level per weekday plus a linear trend.
+    The logarithm of the daily total is fitted as a level, a trend and an effect per weekday, by ridge regression
+    that favours recent dates. Refitting with Cauchy weights makes it robust: the further a date lies from the
+    fit, the less it pulls. So a lone surge hardly counts, while a lasting change soon becomes the level.
     """
-    total = sum(history.values())
-    if total == 0:
-        return [(day, day.weekday(), 0.0, 0.0) for day in future]
+    if not history:
+        return {}, dict.fromkeys(future, 0.0)
 
     def terms(days: list[date]) -> np.ndarray:
-        elapsed = [(day - future[0]).days if len(history) >= MIN_DAYS_FOR_TREND else 0 for day in days]
-        return np.column_stack([np.eye(7)[[day.weekday() for day in days]], elapsed])
-
-    past, shares = terms(list(history)), np.array(list(history.values())) / total
-    weekday_shares = shares @ past[:, :7]
-    expected = np.maximum(terms(future) @ np.linalg.lstsq(past, shares, rcond=None)[0], 0)
-    return [
-        (day, day.weekday(), float(weekday_shares[day.weekday()]), float(share))
-        for day, share in zip(future, expected, strict=True)
-    ]
+        elapsed = [(day - history[-1]).days for day in days]
+        return np.column_stack([np.ones(len(days)), elapsed, np.eye(7)[[day.weekday() for day in days]]])
+
+    past, observed = terms(history), np.log1p(totals)
+    recency = 0.5 ** (-past[:, 1] / HALF_LIFE_DAYS)
+    penalty = np.diag([0, TREND_PENALTY, *[_WEEKDAY_PENALTY] * 7])
+    residuals = observed - _weighted_median(observed, recency)
+    for _ in range(_REWEIGHTINGS):
+        spread = max(_CAUCHY_WIDTH * _weighted_median(np.abs(residuals), recency), 1e-6)
+        trust = 1 / (1 + (residuals / spread) ** 2)
+        weighted = past.T * recency * trust
+        coefficients = np.linalg.solve(weighted @ past + penalty, weighted @ observed)
+        residuals = observed - past @ coefficients
+    expected = np.maximum(np.expm1(terms(future) @ coefficients), 0)
+    return dict(zip(history, trust.tolist(), strict=True)), dict(zip(future, expected.tolist(), strict=True))
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    return np.quantile(values, 0.5, method="inverted_cdf", weights=weights)
+
+
+def _as_shares(history: dict[date, float], expected: dict[date, float]) -> list[tuple[date, int, float, float]]:
+    """Per future date: its weekday, that weekday's share of the past trips, and its expected trips as such a share."""
+    total = sum(history.values()) or np.inf
+    by_weekday = [sum(trips for day, trips in history.items() if day.weekday() == weekday) for weekday in range(7)]
+    return [(day, day.weekday(), by_weekday[day.weekday()] / total, trips / total) for day, trips in expected.items()]

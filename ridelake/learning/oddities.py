@@ -46,13 +46,13 @@ ASPECTS = {
 }
 
 
-def learn_ordinary_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
+def learn_ordinary_trips(raw: DataFrame, zones: DataFrame, min_usual_trips: int = MIN_USUAL_TRIPS) -> DataFrame:
     """The ``surprise`` of every band of every aspect in every context, in nats, from one pass over trips.
 
     Surprise says how much rarer a band is than its context's most common one, and grows with its
     distance from that one. Neighbouring bands lend each other a little weight, so a trip just across
-    a boundary is not rare. A context with hardly any trips is suspect as a whole, so a lone oddity
-    cannot vouch for itself. Bands are logarithmic, so the model stays small however many trips there are.
+    a boundary is not rare. The most common band is taken to have ``min_usual_trips`` at least, so a lone
+    oddity cannot vouch for itself. Bands are logarithmic, so the model stays small however many trips there are.
     """
     aspects = ", ".join(f"'{name}', {name}_context, {name}_band" for name in ASPECTS)
     cells = _banded(raw, zones).selectExpr(f"stack({len(ASPECTS)}, {aspects}) AS (aspect, context, band)")
@@ -61,7 +61,7 @@ def learn_ordinary_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
     nearby = F.sum("trips").over(context.orderBy("band").rangeBetween(-1, 1))
     cells = cells.withColumn("weight", F.col("trips") + NEIGHBOUR_WEIGHT * nearby)
     usual = F.max(F.struct("weight", "band")).over(context)
-    rarity = F.log(F.greatest(usual["weight"], F.lit(MIN_USUAL_TRIPS)) / F.col("weight"))
+    rarity = F.log(F.greatest(usual["weight"], F.lit(min_usual_trips)) / F.col("weight"))
     on_scale = F.greatest("band", usual["band"]) < _NULL_BAND
     surprise = rarity + SURPRISE_PER_BAND * F.when(on_scale, F.abs(F.col("band") - usual["band"])).otherwise(0)
     return materialize(cells.select("aspect", "context", "band", surprise.alias("surprise")))

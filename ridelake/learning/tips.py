@@ -14,18 +14,22 @@ from ridelake.models.staging import dispatched
 from ridelake.operators.frames import summarize
 
 SCORE_STEPS = 10_000
+FARE_RANGE = (1.0, 1000.0)
 
 _CATEGORIES = ("company", "areas", "sharing", "wait_band")
 
 
-def predict_tips(raw: DataFrame, zones: DataFrame) -> training.Evaluated:
+def predict_tips(
+    raw: DataFrame, zones: DataFrame, fare_range: tuple[float, float] = FARE_RANGE, score_steps: int = SCORE_STEPS
+) -> training.Evaluated:
     """Learn the chance of a tip on the earlier months, and score the newest month's trips.
 
     The model is a logistic regression on the fare, the company, the areas at both ends, whether the
-    rider agreed to share, and the wait. The report gives its ranking quality and calibration.
+    rider agreed to share, and the wait. A fare outside ``fare_range`` counts as its nearer end, so that absurd
+    ones cannot tilt the fit. The report gives the model's ranking quality and calibration.
     """
     trips = dispatched(raw).where(is_finite("tips") & is_positive("base_passenger_fare"))
-    log_fare = F.log(F.least(F.greatest("base_passenger_fare", F.lit(1.0)), F.lit(1000.0)))
+    log_fare = F.log(F.least(F.greatest("base_passenger_fare", F.lit(fare_range[0])), F.lit(fare_range[1])))
     trips = training.with_areas(trips, zones).withColumns(
         {
             "tipped": F.col("tips") > 0,
@@ -50,17 +54,17 @@ def predict_tips(raw: DataFrame, zones: DataFrame) -> training.Evaluated:
     predictions = newest.withColumn("tip_probability", chance).select(
         "dispatching_base_num", "pickup_datetime", "pulocationid", "base_passenger_fare", "tipped", "tip_probability"
     )
-    return training.Evaluated(predictions, ranking_quality(predictions))
+    return training.Evaluated(predictions, ranking_quality(predictions, score_steps))
 
 
-def ranking_quality(predictions: DataFrame) -> DataFrame:
+def ranking_quality(predictions: DataFrame, score_steps: int = SCORE_STEPS) -> DataFrame:
     """The area under the ROC curve, and the mean probability beside the share that tipped.
 
-    Scores are first counted in ``SCORE_STEPS`` equal steps, so at most that many rows are ever ranked.
+    Scores are first counted in ``score_steps`` equal steps, so at most that many rows are ever ranked.
     """
     steps = summarize(
         predictions,
-        F.floor(F.col("tip_probability") * SCORE_STEPS).alias("step"),
+        F.floor(F.col("tip_probability") * score_steps).alias("step"),
         tipped=F.count_if("tipped"),
         untipped=F.count_if(~F.col("tipped")),
         probability=F.sum("tip_probability"),

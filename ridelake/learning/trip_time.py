@@ -17,20 +17,23 @@ _CATEGORIES = ("time_slot", "areas")
 _NUMBERS = ("log_miles", "log_miles_plus_one")
 
 
-def predict_durations(raw: DataFrame, zones: DataFrame) -> training.Evaluated:
+def predict_durations(
+    raw: DataFrame, zones: DataFrame, shortest_miles: float = 0.05, bands_per_e_fold: int = 4
+) -> training.Evaluated:
     """Learn trip duration on the earlier months, and predict it for the newest.
 
     Duration is a curve over distance, times a factor for the hour on a working day or weekend, times
-    one for the areas at both ends; so its logarithm is fitted linearly. The report sets the mean
-    absolute error beside that of assuming one city-wide speed.
+    one for the areas at both ends; so its logarithm is fitted linearly, on the means of bands of
+    distance. Distances below ``shortest_miles`` count as that. The report sets the mean absolute error
+    beside that of assuming one city-wide speed.
     """
     trips = dispatched(raw).dropna(subset="pickup_datetime").where(training.ORDINARY_LENGTH)
     trips = training.with_areas(trips, zones).selectExpr(
         "*",
         "hour(pickup_datetime) + if(weekday(pickup_datetime) < 5, 0, 24) AS time_slot",
-        "ln(greatest(trip_miles, 0.05d)) AS log_miles",
+        f"ln(greatest(trip_miles, {shortest_miles:e}d)) AS log_miles",
         "log1p(trip_miles) AS log_miles_plus_one",
-        "floor(log_miles * 4) AS distance_band",
+        f"floor(log_miles * {bands_per_e_fold:d}) AS distance_band",
         "ln(trip_time) AS log_seconds",
     )
     earlier, newest = training.split_at_newest_month(trips, raw)

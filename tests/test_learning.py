@@ -89,6 +89,12 @@ def test_the_forecast_clearly_beats_each_zones_mean(large):
     assert report.model_squared_error < 0.6 * report.baseline_squared_error
 
 
+@pytest.mark.parametrize("doubled", ["source_month >= '2019-03'", "source_month < '2019-03'"], ids=["up", "down"])
+def test_the_forecast_follows_a_level_that_doubles_or_halves(large, doubled):
+    report = demand.forecast_pickups(large.hv.union(large.hv.where(doubled)), large.zones).report.first()
+    assert report.model_squared_error < 0.5 * report.baseline_squared_error
+
+
 def test_a_placeholder_date_does_not_distort_the_forecast(spark):
     days = [date(2019, 1, 1) + timedelta(days=offset) for offset in range(59)]
     steady = [trip(str(day), source_month=str(day)[:7]) for day in days for _ in range(10 + day.weekday())]
