@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.operators.checksums import row_hash
 from ridelake.operators.duplicates import number_copies
 from ridelake.operators.frames import join_null_safe, summarize
-from ridelake.storage.scratch import materialize
+from ridelake.storage.scratch import advance, materialize, temporary_tables
 
 ROWS_PER_BLOCK = 250_000
 
@@ -24,27 +25,38 @@ def stratified_sample(
 ) -> DataFrame:
     """Draw ``1 / one_in`` of each stratum, rounded up, and add the ``stratum_size``.
 
-    Every row, and every copy of a repeated row, gets a ticket between 0 and 1 from a seeded hash, and
+    Every row, and every copy of a repeated row, gets a ticket from a seeded hash, and
     the lowest tickets win. So the sample does not depend on the order or splitting of the input.
 
     Tickets more than ``margin`` standard deviations above a stratum's expected cut need no ranking
-    (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013). Should that ever leave a
-    stratum short, all tickets are ranked instead.
+    (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013). Copies are counted on hashes,
+    so only rows with a ticket below that are shuffled whole. Should this ever leave a stratum short, all
+    tickets are ranked instead.
     """
     if one_in < 1:
         raise ValueError("a sample cannot be larger than its input")
-    sizes = summarize(rows, *strata, stratum_size=F.count("*"))
-    sizes = materialize(sizes.withColumn("quota", F.expr(f"(stratum_size + {one_in:d} - 1) div {one_in:d}")))
-
-    # A hash skips nulls, so where they stand is hashed too.
-    hashed = ", ".join(f"{column}, isnull({column})" for column in rows.columns)
-    ticket = F.expr(f"shiftrightunsigned(xxhash64({seed:d}, {hashed}, copy_number), 11) / pow(2, 53)")
-    expected_rank = F.col("ticket") * F.col("stratum_size")
-    tickets = join_null_safe(number_copies(rows).withColumn("ticket", ticket), sizes, strata)
-    tickets = tickets.withColumn("block", F.floor(expected_rank / rows_per_block))
-
-    lowest = materialize(tickets.where(expected_rank < F.col("quota") + margin * (F.sqrt("quota") + margin)))
-    ranked = _ranked(lowest if _fill_quotas(lowest, sizes, strata) else tickets, strata, rows.columns)
+
+    def expected_rank(copy_number: Column) -> Column:
+        drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_hash", copy_number.cast("long")), 11)
+        return drawn / float(2**53) * F.col("stratum_size")
+
+    def tickets_of(entrants: DataFrame) -> DataFrame:
+        tickets = number_copies(entrants).withColumn("ticket", expected_rank(F.col("copy_number")))
+        return tickets.withColumn("block", F.floor(F.col("ticket") / rows_per_block))
+
+    cut = F.col("quota") + margin * (F.sqrt("quota") + margin)
+    with temporary_tables() as store:
+        sizes = summarize(rows, *strata, stratum_size=F.count("*"))
+        sizes = store(sizes.withColumn("quota", F.expr(f"(stratum_size + {one_in:d} - 1) div {one_in:d}")))
+        hashed = join_null_safe(rows.withColumn("row_hash", row_hash(rows.columns)), sizes, strata)
+        # A row knows the ticket of its first copy by itself. Only rows whose later copies are lucky need looking up.
+        later_copies = tickets_of(hashed.select("row_hash", "stratum_size", "quota")).where("copy_number > 0")
+        lucky = store(later_copies.where(F.col("ticket") < cut).selectExpr("row_hash", "true AS is_lucky").distinct())
+        entrants = hashed.join(lucky, "row_hash", "left").where((expected_rank(F.lit(0)) < cut) | F.col("is_lucky"))
+        lowest = materialize(tickets_of(entrants.drop("is_lucky")).where(F.col("ticket") < cut))
+        if not _fill_quotas(lowest, sizes, strata):
+            lowest = advance(lowest, tickets_of(hashed))
+    ranked = _ranked(lowest, strata, rows.columns)
     return ranked.where(F.col("rank") <= F.col("quota")).select(*rows.columns, "stratum_size")
 
 
