@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.frames import named, summarize
-from ridelake.storage.scratch import materialize
+from ridelake.storage.scratch import materialize, release
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,8 @@ def improve_communities(edges: DataFrame, start: DataFrame, min_gain: float = 1e
     if all_ends is None:
         return members.withColumn("modularity", F.lit(0.0))
 
-    division, moving_share = _assess(links, materialize(members), all_ends), 1.0
+    members = materialize(members)
+    division, moving_share = _assess(links, members, all_ends), 1.0
     attempts = count()
     while division.best_gain > min_gain:
         lot = F.pmod(F.xxhash64("node", F.lit(next(attempts))), 2**30) / 2**30
@@ -48,9 +49,12 @@ def improve_communities(edges: DataFrame, start: DataFrame, min_gain: float = 1e
         community = F.when(moves, F.col("best_move")).otherwise(F.col("community")).alias("community")
         trial = _assess(links, division.nodes.select("node", "degree", community), all_ends)
         if trial.modularity > division.modularity + min_gain / 2:
+            release(division.nodes)
             division = trial
         else:
+            release(trial.nodes)
             moving_share /= 2
+    release(links, members)
 
     names = summarize(division.nodes, "community", smallest=F.min("node"))
     return division.nodes.join(names, "community").select(
