@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, is_dataclass
 from datetime import date, datetime, timedelta
 from importlib import import_module
@@ -16,15 +16,26 @@ from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.models import build, incremental, revenue, staging
+from ridelake.models import build, descriptions, incremental, revenue, staging, zone_history
 from ridelake.models.services import Feeds
-from ridelake.plans import conversion, landing, layout, loading, month_tables, monthly_run, service_tables
+from ridelake.plans import (
+    conversion,
+    landing,
+    layout,
+    loading,
+    month_tables,
+    monthly_run,
+    repair,
+    service_run,
+    service_tables,
+)
 from ridelake.quality import gate, quarantine, runs
 from ridelake.reports import demand, estimates
 from ridelake.schemas import SERVICES, Service
 from ridelake.session import build_session
+from ridelake.storage.formats import FileFormat
 from ridelake.storage.raw_area import RawArea
-from ridelake.storage.warehouse import DEFAULT_DATABASE, Warehouse
+from ridelake.storage.warehouse import Warehouse
 from ridelake.streaming import tables, totals
 from ridelake.streaming.arrivals import Arrivals
 
@@ -38,6 +49,8 @@ def run_sql(warehouse: Warehouse, query: str) -> DataFrame:
 
 JOBS: dict[str, Callable] = {
     "run-monthly": monthly_run.run_monthly,
+    "run-file": monthly_run.run_file,
+    "run-services": service_run.run_services,
     "land": landing.land_month_range,
     "land-scheduled": landing.land_scheduled_month,
     "land-correction": landing.land_correction,
@@ -50,6 +63,7 @@ JOBS: dict[str, Callable] = {
     "backfill": loading.backfill,
     "apply-corrections": loading.apply_corrections,
     "append": loading.append_file,
+    "repair": repair.repair_table,
     "load-table": month_tables.load_month_table,
     "load-scheduled-table": month_tables.load_scheduled_month_table,
     "count-tables": month_tables.count_table_family,
@@ -57,6 +71,11 @@ JOBS: dict[str, Callable] = {
     "compact": layout.compact_table,
     "cluster": layout.cluster_trips,
     "build": build.build_models,
+    "build-tested": build.build_tested_models,
+    "data-dictionary": descriptions.data_dictionary,
+    "start-zone-history": zone_history.start_history,
+    "add-zone-edition": zone_history.apply_edition,
+    "refresh-models": incremental.refresh_models,
     "refresh-fact": incremental.refresh_fact_dates,
     "publish-revenue": build.publish_zone_revenue,
     "merge-revenue": revenue.merge_month_revenue,
@@ -98,16 +117,27 @@ def _landed_feeds(spark: SparkSession, raw_root: str) -> Feeds:
     return {service: RawArea(spark, raw_root).read(service) for service in SERVICES}
 
 
-def _open_warehouse(spark: SparkSession, warehouse: str, database: str = DEFAULT_DATABASE) -> Warehouse:
+def _open_warehouse(spark: SparkSession, warehouse: str, database: str | None = None) -> Warehouse:
     return Warehouse(spark, warehouse, database)
 
 
+def _file_format(storage: str | None = None, storage_options: Mapping[str, str] | None = None) -> FileFormat | None:
+    return FileFormat(storage or "parquet", storage_options or {}) if storage or storage_options else None
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"write NAME=VALUE, not {text}")
+    return name, value
+
+
 def _table_or_csv(spark: SparkSession, path: str) -> DataFrame | str:
     return path if path.endswith(".csv") else spark.read.parquet(path)
 
 
 # A parameter of these types is built by a function, whose own parameters become the options.
-_BUILDERS = {Warehouse: _open_warehouse, Arrivals: Arrivals}
+_BUILDERS = {Warehouse: _open_warehouse, Arrivals: Arrivals, FileFormat | None: _file_format}
 _OPTIONS = {
     str: _Option({}),
     str | None: _Option({}),
@@ -120,6 +150,8 @@ _OPTIONS = {
     timedelta: _Option({"type": lambda hours: timedelta(hours=float(hours)), "metavar": "HOURS"}),
     Service: _Option({"type": _service}),
     Sequence[Service]: _Option({"type": _service, "nargs": "+"}),
+    Sequence[str]: _Option({"nargs": "+"}),
+    Mapping[str, str] | None: _Option({"type": _setting, "nargs": "+"}, lambda _spark, pairs: dict(pairs)),
     DataFrame: _Option({"metavar": "PARQUET"}, lambda spark, path: spark.read.parquet(path)),
     DataFrame | str: _Option({"metavar": "PARQUET_OR_CSV"}, _table_or_csv),
     Feeds: _Option({"metavar": "RAW_ROOT"}, _landed_feeds),
@@ -195,7 +227,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     for parameter, kind in _parameters(function):
         if kind in _BUILDERS:
             _add_options(command, _BUILDERS[kind])
-        elif kind is not SparkSession:
+        elif kind is not SparkSession and not inspect.isfunction(parameter.default):
             is_required = parameter.default is inspect.Parameter.empty
             usage = {"required": True} if is_required else {"help": f"default: {parameter.default}"}
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_OPTIONS[kind].spelling, **usage)

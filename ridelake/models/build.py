@@ -11,18 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.models import descriptions
 from ridelake.models.fact import trip_fact
 from ridelake.models.revenue import TOTAL_REVENUE, zone_revenue
 from ridelake.models.services import Feeds
 from ridelake.models.staging import staged_trips, staging_query, trial_source
 from ridelake.models.zones import LOOKUP_TYPES, zone_dimension
 from ridelake.quality.checks import DataTest, enforce, null_rows, quality_report
-from ridelake.quality.staging import staging_tests
+from ridelake.quality.staging import lookup_report, model_report
 from ridelake.sources.csv import read_csv_inferred
-from ridelake.storage.scratch import materialize
+from ridelake.storage import filesystem
+from ridelake.storage.scratch import temporary_tables
+from ridelake.storage.trip_table import TripTable
 from ridelake.storage.warehouse import Warehouse
 
 TRIPS = "trips"
@@ -30,35 +33,38 @@ STAGED_TRIPS = "staged_trips"
 ZONE_LOOKUP = "zone_lookup"
 ZONE_DIMENSION = "zone_dimension"
 TRIP_FACT = "trip_fact"
-STAGING_TEST_REPORT = "staging_test_report"
+TEST_REPORTS = "test_reports"
 ZONE_REVENUE = "monthly_zone_revenue"
 
 TRIAL_ROWS = 100
 
 
-def load_seed(warehouse: Warehouse, name: str, seed: DataFrame | str, types: Mapping[str, str]) -> None:
-    """Store a small static table, given as rows or as the path of a CSV file, with some types forced."""
-    rows = read_csv_inferred(warehouse.spark, seed, types) if isinstance(seed, str) else seed
-    forced = {column: F.col(column).cast(kind) for column, kind in types.items()}
-    warehouse.replace_table(name, rows.withColumns(forced))
+def read_lookup(spark: SparkSession, zones: DataFrame | str) -> DataFrame:
+    """The zone lookup, given as rows or as the path of a CSV file, with a numeric id."""
+    rows = read_csv_inferred(spark, zones, LOOKUP_TYPES) if isinstance(zones, str) else zones
+    forced = {column: F.col(column).cast(kind) for column, kind in LOOKUP_TYPES.items()}
+    # Some editions of the lookup head the name column "zone".
+    return rows.withColumns(forced).withColumnRenamed("zone", "zone_name")
 
 
 def publish_zone_dimension(warehouse: Warehouse, zones: DataFrame | str) -> DataFrame:
-    """Load the zone lookup with a numeric id and publish the zone dimension, replaced whole."""
-    load_seed(warehouse, ZONE_LOOKUP, zones, LOOKUP_TYPES)
-    # Some editions of the lookup head the name column "zone".
-    lookup = warehouse.table(ZONE_LOOKUP).withColumnRenamed("zone", "zone_name")
-    warehouse.replace_table(ZONE_DIMENSION, zone_dimension(lookup))
+    """Store the zone lookup and publish the zone dimension, both replaced whole.
+
+    A lookup that lists an id twice would double that zone's trips in the fact, so it is refused.
+    """
+    lookup = read_lookup(warehouse.spark, zones)
+    enforce(lookup_report(lookup))
+    warehouse.replace_table(ZONE_LOOKUP, lookup)
+    dimension = zone_dimension(warehouse.table(ZONE_LOOKUP))
+    warehouse.replace_table(ZONE_DIMENSION, dimension, description=descriptions.ZONE_DIMENSION)
     return warehouse.table(ZONE_DIMENSION)
 
 
 def publish_staging_view(warehouse: Warehouse, trips_path: str, trial_rows: int | None = None) -> DataFrame:
     """Name the cumulative trips and publish the staging view, which shows later loads by itself."""
-    warehouse.expose_folder(TRIPS, trips_path)
-    source = warehouse.full_name(TRIPS)
-    if trial_rows is not None:
-        source = trial_source(warehouse.spark, source, trial_rows)
-    warehouse.replace_view(STAGED_TRIPS, staging_query(source))
+    warehouse.replace_view(TRIPS, TripTable(warehouse.spark, trips_path).query())
+    source = TRIPS if trial_rows is None else trial_source(warehouse.table(TRIPS), TRIPS, trial_rows)
+    warehouse.replace_view(STAGED_TRIPS, staging_query(source), [TRIPS], descriptions.STAGED_TRIPS)
     return warehouse.table(STAGED_TRIPS)
 
 
@@ -71,26 +77,53 @@ def build_models(
 ) -> DataFrame:
     """Publish the staging view, the zone dimension and the trip fact, and return the fact.
 
-    A trial builds everything on the earliest few staged trips, to try out a change cheaply.
+    A trial builds everything on the earliest few staged trips, to try out a change cheaply. It goes to
+    the database ``<database>_trial`` and leaves the published models alone.
+    """
+    target = warehouse.for_trials() if trial else warehouse
+    dimension = publish_zone_dimension(target, zones)
+    staged = publish_staging_view(target, trips_path, trial_rows if trial else None)
+    target.replace_table(TRIP_FACT, trip_fact(staged, dimension), description=descriptions.TRIP_FACT)
+    return target.table(TRIP_FACT)
+
+
+def build_tested_models(
+    warehouse: Warehouse, trips_path: str, zones: DataFrame | str, severities: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Test the trips and the lookup, then publish the models, and return the test report.
+
+    ``severities`` sets tests to ``warn`` or ``error`` by name. If an error test fails, the report is kept
+    and the build raises, with every model as it was before.
     """
-    staged = publish_staging_view(warehouse, trips_path, trial_rows if trial else None)
-    dimension = publish_zone_dimension(warehouse, zones)
-    warehouse.replace_table(TRIP_FACT, trip_fact(staged, dimension))
-    return warehouse.table(TRIP_FACT)
-
-
-def publish_staging_tests(warehouse: Warehouse) -> DataFrame:
-    """Test all staged trips, also after a trial build, and keep the report as a table."""
-    tests = staging_tests(staged_trips(warehouse.table(TRIPS)), warehouse.table(ZONE_LOOKUP))
-    warehouse.replace_table(STAGING_TEST_REPORT, quality_report(tests))
-    report = warehouse.table(STAGING_TEST_REPORT)
-    enforce(report)
+    spark = warehouse.spark
+    trips = spark.sql(TripTable(spark, trips_path).query())
+    report = run_model_tests(warehouse, trips, read_lookup(spark, zones), severities)
+    build_models(warehouse, trips_path, zones)
     return report
 
 
+def run_model_tests(
+    warehouse: Warehouse, trips: DataFrame, lookup: DataFrame, severities: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add a report on raw trips and a lookup to ``test_reports``, under the next ``build_no``, and enforce it."""
+    folder = warehouse.location(TEST_REPORTS)
+    earlier = filesystem.glob(warehouse.spark, f"{folder}/build_no=*") if folder else []
+    number = 1 + max((int(build.partition_value()) for build in earlier), default=0)
+    report = model_report(staged_trips(trips), lookup, severities).withColumn("build_no", F.lit(number))
+    if folder:
+        report.write.parquet(folder, "append", "build_no")
+        warehouse.sync_partitions(TEST_REPORTS)
+    else:
+        warehouse.replace_table(TEST_REPORTS, report, "build_no")
+    stored = warehouse.table(TEST_REPORTS).where(F.col("build_no") == number)
+    enforce(stored)
+    return stored
+
+
 def publish_zone_revenue(warehouse: Warehouse, feeds: Feeds, zones: DataFrame) -> DataFrame:
     """Publish monthly revenue per zone and service, replaced whole, unless a monthly total is null."""
-    revenue = materialize(zone_revenue(feeds, zones))
-    enforce(quality_report([DataTest("not_null_monthly_total", null_rows(revenue, TOTAL_REVENUE), "error")]))
-    warehouse.replace_table(ZONE_REVENUE, revenue)
+    with temporary_tables() as store:
+        revenue = store(zone_revenue(feeds, zones))
+        enforce(quality_report([DataTest("not_null_monthly_total", null_rows(revenue, TOTAL_REVENUE), "error")]))
+        warehouse.replace_table(ZONE_REVENUE, revenue)
     return warehouse.table(ZONE_REVENUE)

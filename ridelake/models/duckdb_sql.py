@@ -9,8 +9,11 @@ from ridelake.functions.duckdb_sql import (
     TRIPS,
     added,
     base_number,
+    orphan,
     rounded,
+    rows_where,
     total,
+    whole_sum,
 )
 from ridelake.schemas import HV, PASSENGER_CHARGES
 
@@ -114,3 +117,39 @@ SELECT pickup_date, pickup_borough, count(*) AS trip_count, {total("base_passeng
 FROM (SELECT *, {PICKUP_DATE} FROM {LOCATED_TRIPS})
 GROUP BY 1, 2
 """
+
+_IS_EARLIER = "source_month < (SELECT max(source_month) FROM hv_trips)"
+
+GATED_MODEL_BUILD = f"""
+WITH bases AS (
+    SELECT build_no, {base_number("dispatching_base_num")} AS base, count(*) AS n,
+           {rows_where(orphan("pulocationid"))} AS pickups, {rows_where(orphan("dolocationid"))} AS dropoffs
+    FROM (SELECT *, unnest(if({_IS_EARLIER}, [1, 2, 3], [2, 3])) AS build_no FROM {TRIPS}) GROUP BY 1, 2
+), builds AS (
+    SELECT build_no, {whole_sum("n")} AS trips,
+           [{rows_where("base IS NOT NULL AND n > 1")}, {whole_sum("if(base IS NULL, n, 0)")},
+            {whole_sum("pickups")}, {whole_sum("dropoffs")},
+            (SELECT count(*) FROM (SELECT 1 FROM zone_lookup GROUP BY locationid HAVING count(*) > 1))] AS counts
+    FROM (VALUES (1), (2), (3)) b(build_no) LEFT JOIN bases USING (build_no) GROUP BY 1
+), tests AS (
+    SELECT build_no, unnest(counts) AS failures,
+           unnest(['unique_dispatching_base', 'not_null_dispatching_base', 'relationship_pickup_zone',
+                   'relationship_dropoff_zone', 'unique_zone_id']) AS test_name,
+           if(build_no = 2 AND counts[3] + counts[4] > 0, first(trips) OVER (ORDER BY build_no), trips) AS fact_rows
+    FROM builds
+)
+SELECT build_no, test_name,
+       if(test_name = 'unique_zone_id' OR (build_no = 2 AND test_name LIKE 'relation%'), 'error', 'warn') AS severity,
+       failures, if(failures = 0, 'pass', severity) AS test_status, fact_rows
+FROM tests
+"""
+
+REOPEN_WAREHOUSE = f"""
+WITH staged AS (SELECT * REPLACE (coalesce(nullif(wav_match_flag, ''), 'NA') AS wav_match_flag) FROM {TRIPS})
+SELECT layer_name, {PICKUP_MONTH}, count(*) AS row_count,
+       {rows_where("wav_match_flag = 'NA'")} AS unknown_wav_rows, {whole_sum("trip_time")} AS trip_seconds
+FROM (SELECT 'trips' AS layer_name, * FROM hv_trips
+      UNION ALL SELECT 'staged', * FROM staged
+      UNION ALL SELECT 'fact', * FROM staged WHERE {_IS_EARLIER})
+GROUP BY 1, 2
+"""

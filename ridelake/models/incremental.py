@@ -1,21 +1,75 @@
-"""Keeping a date-partitioned trip fact current without rebuilding it."""
+"""Keeping a date-partitioned trip fact and the running revenue current without rebuilding them.
+
+Two records lie in the fact's folder. ``_dates`` has the pickup dates on which each monthly file may have rows, so
+a correction can withdraw them without a search. ``_inputs`` has the versions of the months and of the lookup that
+the models were last completed from. It is written last, so a refresh that stopped is simply due again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.clock import on_dates
+from ridelake.models import build, descriptions, revenue
 from ridelake.models.fact import FACT_SCHEMA, sum_fact_fares, trip_fact
 from ridelake.models.staging import dispatched, staged_trips
+from ridelake.operators.checksums import fingerprint
 from ridelake.operators.frames import summarize
 from ridelake.periods import checked_month
 from ridelake.schemas import SOURCE_MONTH, schema_of
-from ridelake.storage.partitioned import PICKUP_DATE, distinct_dates, gathered, partition_overwriter, read_dated
+from ridelake.session import side_by_side
+from ridelake.storage.partitioned import PICKUP_DATE, read_dated, replace_dates
+from ridelake.storage.records import read_record, write_record
+from ridelake.storage.trip_table import TripTable
+from ridelake.storage.warehouse import Warehouse
+
+_DatesByMonth = dict[str, list[str | None]]
+
+
+@dataclass(frozen=True)
+class Refresh:
+    """The months that a refresh took up, the fact dates that it rewrote, and its failures per data test."""
+
+    months: list[str] = field(default_factory=list)
+    dates: list[date | None] = field(default_factory=list)
+    test_failures: dict[str, int] = field(default_factory=dict)
+
+
+def refresh_models(
+    warehouse: Warehouse, trips_path: str, zones: DataFrame | str, severities: Mapping[str, str] | None = None
+) -> Refresh:
+    """Test the months that were loaded or corrected since the last refresh, and bring fact and revenue up to date.
+
+    Only the pickup dates that those months bring or withdraw are read and rewritten, and with nothing new nothing
+    is. A changed lookup rebuilds the whole fact. A failed error test raises before any model changes.
+    """
+    spark, table = warehouse.spark, TripTable(warehouse.spark, trips_path)
+    lookup, folder = build.read_lookup(spark, zones), warehouse.location(build.TRIP_FACT)
+    inputs = {"lookup": fingerprint(lookup), "months": table.versions()}
+    built = folder and read_record(spark, f"{folder}/_inputs")
+    is_rebuild = not built or built["lookup"] != inputs["lookup"]
+    changed = inputs["months"].items() ^ ({} if is_rebuild else built["months"]).items()
+    if not (months := sorted({month for month, _ in changed})):
+        return Refresh()
+
+    trips = table.read()
+    report = build.run_model_tests(warehouse, trips.where(F.col("source_month").isin(months)), lookup, severities)
+
+    def update_fact() -> list[date | None]:
+        if is_rebuild:
+            return _rebuild_fact(warehouse, table, lookup, months)
+        dates = _refresh_dates(trips, warehouse.table(build.ZONE_DIMENSION), months, folder, [PICKUP_DATE])
+        warehouse.sync_partitions(build.TRIP_FACT)
+        return dates
 
-_LINEAGE = ("source_month", PICKUP_DATE)
+    jobs = [update_fact, lambda: revenue.refresh_running_revenue(warehouse, trips, months)]
+    dates, _ = side_by_side(spark, lambda job: job(), jobs)
+    write_record(spark, f"{warehouse.location(build.TRIP_FACT)}/_inputs", inputs)
+    return Refresh(months, dates, {test.test_name: test.failures for test in report.collect()})
 
 
 def refresh_fact_dates(trips: DataFrame, zones: DataFrame, month: str, target: str) -> list[date | None]:
@@ -23,14 +77,10 @@ def refresh_fact_dates(trips: DataFrame, zones: DataFrame, month: str, target: s
 
     ``trips`` is the cumulative table, of which only those dates are read. Each date is rebuilt from
     all files so far, so late rows never erase earlier ones, and repeating a refresh, also after a
-    stop, changes nothing. Every fact row keeps the ``source_month`` it came in.
+    stop, changes nothing. After a correction the dates of the replaced file are rebuilt too, and those
+    left without trips vanish. Every fact row keeps the ``source_month`` it came in.
     """
-    dates = distinct_dates(dispatched(trips).where(F.col("source_month") == checked_month(month)))
-    # Raw rows are half as wide as fact rows, so they are the ones to shuffle.
-    touched = gathered(trips.where(on_dates(PICKUP_DATE, dates)), PICKUP_DATE)
-    fact = trip_fact(staged_trips(touched, carry=_LINEAGE), zones, carry=_LINEAGE)
-    partition_overwriter(fact, PICKUP_DATE).parquet(target)
-    return dates
+    return _refresh_dates(trips, zones, [checked_month(month)], target, ["source_month", PICKUP_DATE])
 
 
 def refresh_summary(spark: SparkSession, target: str) -> DataFrame:
@@ -44,3 +94,37 @@ def refresh_summary(spark: SparkSession, target: str) -> DataFrame:
         refreshed_by=F.max("source_month"),
     )
     return totals.withColumn("refreshed_by", F.max("refreshed_by").over(Window.partitionBy(PICKUP_DATE)))
+
+
+def _rebuild_fact(warehouse: Warehouse, table: TripTable, lookup: DataFrame, months: list[str]) -> list[date | None]:
+    dimension, trips = build.publish_zone_dimension(warehouse, lookup), table.read()
+    build.publish_staging_view(warehouse, table.path)
+    fact = trip_fact(staged_trips(trips, carry=[PICKUP_DATE]), dimension, carry=[PICKUP_DATE])
+    warehouse.replace_table(build.TRIP_FACT, fact, PICKUP_DATE, descriptions.TRIP_FACT)
+    held = _dates_by_month(trips, months)
+    write_record(warehouse.spark, f"{warehouse.location(build.TRIP_FACT)}/_dates", held)
+    return _all_dates(held)
+
+
+def _refresh_dates(
+    trips: DataFrame, zones: DataFrame, months: Sequence[str], target: str, carry: Sequence[str]
+) -> list[date | None]:
+    spark, record = trips.sparkSession, f"{target}/_dates"
+    held, brought = read_record(spark, record) or {}, _dates_by_month(trips, months)
+    touched = {month: list({*held.get(month, ()), *brought[month]}) for month in months}
+    # Noted beforehand, so that a later correction also withdraws what a stopped refresh had written.
+    write_record(spark, record, held | touched)
+    dates = _all_dates(touched)
+    replace_dates(dispatched(trips), target, dates, lambda raw: trip_fact(staged_trips(raw, carry=carry), zones, carry))
+    write_record(spark, record, held | brought)
+    return dates
+
+
+def _dates_by_month(trips: DataFrame, months: Sequence[str]) -> _DatesByMonth:
+    own = dispatched(trips).where(F.col("source_month").isin(months))
+    found = own.select("source_month", F.col(PICKUP_DATE).cast("string")).distinct().collect()
+    return {month: [day for source_month, day in found if source_month == month] for month in months}
+
+
+def _all_dates(by_month: _DatesByMonth) -> list[date | None]:
+    return list({day and date.fromisoformat(day) for days in by_month.values() for day in days})

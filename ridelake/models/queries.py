@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.models import build, incremental, revenue
-from ridelake.models.services import aligned_trips
+from ridelake.models import build, descriptions, incremental, revenue
+from ridelake.models.services import aligned_trips, per_pickup_month
 from ridelake.models.staging import one_trip_per_key
+from ridelake.operators.frames import sum_or_zero
+from ridelake.plans.loading import load_published
+from ridelake.quality.checks import DataTestError
 from ridelake.schemas import HV
 from ridelake.sources.dataset import Dataset
-from ridelake.storage.partitioned import with_pickup_date
 from ridelake.storage.scratch import scratch_folder
 from ridelake.storage.warehouse import Warehouse
 
@@ -67,7 +71,53 @@ def upsert_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and fares per date and borough of a fact that was refreshed as each month arrived."""
     data, target = Dataset(spark, data_dir), scratch_folder(spark, "trip_fact")
-    trips, zones = with_pickup_date(data.hv), data.zones
+    trips, zones = load_published(data, scratch_folder(spark, "trips")).read(), data.zones
     for month in data.months(HV):
         incremental.refresh_fact_dates(trips.where(F.col("source_month") <= month), zones, month, target)
     return incremental.refresh_summary(spark, target)
+
+
+def gated_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test results and fact size of three builds: before the latest month, then with strict and usual zone tests."""
+    data, warehouse, table = Dataset(spark, data_dir), Warehouse.scratch(spark), scratch_folder(spark, "trips")
+    months, fact_rows = data.months(HV), []
+    strict = {"relationship_pickup_zone": "error", "relationship_dropoff_zone": "error"}
+    for arriving, severities in ((months[:-1], None), (months[-1:], strict), ([], None)):
+        load_published(data, table, arriving)
+        with suppress(DataTestError):
+            build.build_tested_models(warehouse, table, data.zones, severities)
+        fact_rows.append(warehouse.table(build.TRIP_FACT).count() if warehouse.has(build.TRIP_FACT) else 0)
+    published = F.element_at(F.lit(fact_rows).cast("array<long>"), F.col("build_no")).alias("fact_rows")
+    reports = warehouse.table(build.TEST_REPORTS)
+    return reports.select("build_no", "test_name", "severity", "failures", "test_status", published)
+
+
+def publish_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the published models with its type and description, as a later session finds them."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    build.build_models(warehouse, data.source(HV), data.zones)
+    warehouse.close()
+    return descriptions.data_dictionary(Warehouse(spark, warehouse.root))
+
+
+def reopen_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per layer and pickup month of a reopened warehouse, whose latest month came after its last build."""
+    data, warehouse, table = Dataset(spark, data_dir), Warehouse.scratch(spark), scratch_folder(spark, "trips")
+    months = data.months(HV)
+    build.build_models(warehouse, load_published(data, table, months[:-1]).path, data.zones)
+    for arriving in (months[-1:], []):
+        warehouse.close()
+        warehouse = Warehouse(spark, warehouse.root)
+        load_published(data, table, arriving)
+    layers = {"trips": build.TRIPS, "staged": build.STAGED_TRIPS, "fact": build.TRIP_FACT}
+    selects = (
+        f"SELECT '{layer}' AS layer_name, pickup_datetime, wav_match_flag, trip_time FROM {name}"
+        for layer, name in layers.items()
+    )
+    measures = {
+        "row_count": F.count("*"),
+        "unknown_wav_rows": F.count_if(F.col("wav_match_flag") == "NA"),
+        "trip_seconds": sum_or_zero("trip_time"),
+    }
+    totals = per_pickup_month(warehouse.sql(" UNION ALL ".join(selects)), "layer_name", **measures)
+    return totals.select("layer_name", "pickup_month", *measures)

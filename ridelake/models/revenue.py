@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ridelake.functions.clock import month_label, month_start
 from ridelake.functions.money import finite, ratio, sum_cents
-from ridelake.models.services import Feeds, service_trips, total_columns
+from ridelake.models.services import Feeds, all_rows, per_pickup_month, service_trips, total_columns, trips_and_fares
 from ridelake.models.staging import dispatched
 from ridelake.models.zones import with_zone
 from ridelake.operators.frames import named, sum_or_zero, summarize, union_all
 from ridelake.periods import checked_month
-from ridelake.schemas import CENTS, DATE, FHV, HV, LONG, PASSENGER_CHARGES, TEXT, Service, schema_of
-from ridelake.storage.partitioned import merge_into, read_or_empty
+from ridelake.schemas import CENTS, DATE, FHV, HV, LONG, PASSENGER_CHARGES, SOURCE_MONTH, Service, schema_of
+from ridelake.storage import filesystem
+from ridelake.storage.partitioned import finish_merges, merge_into, read_or_empty
+from ridelake.storage.warehouse import Warehouse
 
 TOTAL_REVENUE = "revenue_monthly_total_amount"
+RUNNING_REVENUE = "running_zone_revenue"
 
+_TOTALS = schema_of(trip_count=LONG, fare_total=CENTS, passenger_charges=CENTS)
 _RUNNING_SCHEMA = schema_of(
-    pulocationid=LONG,
-    trip_count=LONG,
-    passenger_charges=CENTS,
-    batches=ArrayType(TEXT),
-    month_start=DATE,
+    _TOTALS, pulocationid=LONG, batches=ArrayType(schema_of(SOURCE_MONTH, _TOTALS)), month_start=DATE
 )
 
 
@@ -45,49 +47,89 @@ def zone_revenue(feeds: Feeds, zones: DataFrame) -> DataFrame:
     )
 
 
-def merge_month_revenue(trips: DataFrame, month: str, table: str) -> None:
-    """Merge one monthly file's trips into the stored revenue per pickup month and zone.
+def service_revenue(tables: Feeds, zones: DataFrame) -> DataFrame:
+    """Trips, passengers and revenue per service, pickup month and zone name, from the services' own tables.
 
-    Late rows raise the totals of the months they belong to. No earlier trips are read, and pickup
-    months that the file does not touch are not rewritten. Every stored row lists the files it
-    includes, so a file is counted once however often and in whatever order it is offered.
+    The fhv table has no zones, passengers or amounts, so its trips are counted under a null zone.
     """
-    batch = summarize(
-        dispatched(trips).where(F.col("source_month") == checked_month(month)),
-        month_start("pickup_datetime").alias("month_start"),
+    by_id = per_pickup_month(
+        all_rows(tables),
+        "service_type",
         "pulocationid",
         trip_count=F.count("*"),
-        passenger_charges=sum_cents(*PASSENGER_CHARGES),
-        batches=F.array(F.lit(month)),
+        passenger_total=sum_or_zero("passenger_count"),
+        revenue_total=sum_cents("total_amount"),
     )
-    merged_before = F.bool_or(~F.col("is_change") & F.array_contains("batches", month))
-
-    def added_once(column: str) -> Column:
-        return F.when(merged_before, F.min_by(column, "is_change")).otherwise(F.sum(column))
-
-    merge_into(
-        batch,
-        table,
-        "month_start",
-        ["pulocationid"],
-        trip_count=added_once("trip_count"),
-        passenger_charges=added_once("passenger_charges"),
-        batches=F.sort_array(F.array_distinct(F.flatten(F.collect_list("batches")))),
+    return summarize(
+        with_zone(by_id, zones, "pulocationid", revenue_zone="zone_name"),
+        "service_type",
+        "pickup_month",
+        "revenue_zone",
+        **{total: F.sum(total) for total in ("trip_count", "passenger_total", "revenue_total")},
     )
 
 
+def merge_month_revenue(trips: DataFrame, month: str, table: str) -> None:
+    """Merge one monthly file's trips into the stored revenue per pickup month and zone.
+
+    Late rows raise the totals of the months they belong to. No earlier trips are read, and pickup
+    months that the file does not touch are not rewritten. Every stored row keeps each file's share, and
+    a file that is offered again replaces its own. So it counts once, and a correction withdraws the
+    trips that it no longer has.
+    """
+    _merge_files(trips, [checked_month(month)], table)
+
+
+def refresh_running_revenue(warehouse: Warehouse, trips: DataFrame, months: Sequence[str]) -> None:
+    """As :func:`merge_month_revenue` for several files, into the warehouse's table ``running_zone_revenue``."""
+    folder = f"{warehouse.root}/{RUNNING_REVENUE}/merged"
+    filesystem.make_folder(warehouse.spark, folder)
+    _merge_files(trips, months, folder)
+    if warehouse.has(RUNNING_REVENUE):
+        warehouse.sync_partitions(RUNNING_REVENUE)
+    else:
+        warehouse.register_external(RUNNING_REVENUE, folder, _RUNNING_SCHEMA, ["month_start"])
+
+
 def read_running_revenue(spark: SparkSession, table: str) -> DataFrame:
     """The totals that :func:`merge_month_revenue` keeps, with the first and last file of each."""
-    stored = read_or_empty(spark, table, _RUNNING_SCHEMA)
+    stored = read_or_empty(spark, table, _RUNNING_SCHEMA).where("trip_count > 0")
     return stored.select(
         month_label("month_start").alias("pickup_month"),
         "pulocationid",
         "trip_count",
         "passenger_charges",
-        *named(first_batch=F.array_min("batches"), last_batch=F.array_max("batches")),
+        *named(first_batch=F.array_min("batches.source_month"), last_batch=F.array_max("batches.source_month")),
     )
 
 
+def _merge_files(trips: DataFrame, months: Sequence[str], table: str) -> None:
+    """Replace some files' shares. A key whose trips were all withdrawn stays, with totals of 0."""
+    spark, key = trips.sparkSession, ["month_start", "pulocationid"]
+    shares = summarize(
+        dispatched(trips).where(F.col("source_month").isin(months)),
+        month_start("pickup_datetime").alias("month_start"),
+        "pulocationid",
+        "source_month",
+        **trips_and_fares(),
+        passenger_charges=sum_cents(*PASSENGER_CHARGES),
+    )
+    finish_merges(spark, table, "month_start")
+    stored = read_or_empty(spark, table, _RUNNING_SCHEMA)
+    held = stored.where(F.arrays_overlap("batches.source_month", F.lit(list(months)))).select(*key)
+    brought = shares.select(*key, F.struct("source_month", *_TOTALS.names).alias("share"))
+    changes = summarize(union_all([brought, held]), *key, batches=F.collect_list("share"))
+
+    standing = F.filter("batches", lambda share: F.col("is_change") | ~share["source_month"].isin(months))
+    batches = F.sort_array(F.flatten(F.collect_list(standing)))
+    totals = {each.name: F.aggregate(batches[each.name], F.lit(0).cast(each.dataType), _add) for each in _TOTALS}
+    merge_into(changes, table, "month_start", ["pulocationid"], **totals, batches=batches)
+
+
+def _add(total: Column, share: Column) -> Column:
+    return total + share
+
+
 def _fare_elements(service: Service) -> dict[str, list[str]]:
     """Each revenue column and the trip columns, by common name, that it adds up."""
     hv_other, taxi_other = ["bcf", "sales_tax", "airport_fee"], ["extra", "mta_tax", "improvement_surcharge"]

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions import cleaning
@@ -80,13 +80,13 @@ def staging_query(source: str) -> str:
     return f"SELECT {', '.join(_PROJECTION)} FROM {source} WHERE {IS_TRIP}"
 
 
-def trial_source(spark: SparkSession, source: str, rows: int) -> str:
-    """A SQL subquery for the earliest few trips of a named source.
+def trial_source(raw: DataFrame, source: str, rows: int) -> str:
+    """A SQL subquery for the earliest few trips of ``raw``, which SQL knows as ``source``.
 
     Ties are broken by all other columns, so every reader sees the same rows. Trips are first counted
     per date, which lets the subquery skip all dates after the last one that it needs.
     """
-    days = summarize(dispatched(spark.table(source)), day_of("pickup_datetime"), trips=F.count("*"))
+    days = summarize(dispatched(raw), day_of("pickup_datetime"), trips=F.count("*"))
     condition, reached = IS_TRIP, 0
     for day, trips in sorted(days.dropna().collect()):
         reached += trips

@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.schemas import YELLOW, YELLOW_CSV, ZONE_LOOKUP, Service, schema_of
+from ridelake.session import side_by_side
 from ridelake.sources.csv import CsvScan, read_csv_by_header, read_csv_by_position, read_csv_inferred
-from ridelake.storage.partitioned import replace_folder
+from ridelake.storage.partitioned import read_or_empty, replace_folder
 from ridelake.storage.raw_area import RAW_PARTITIONS, RawArea
 
 log = logging.getLogger(__name__)
@@ -34,14 +35,15 @@ def convert_zone_file(spark: SparkSession, source: str, raw_root: str) -> DataFr
 def convert_trip_files(spark: SparkSession, folder: str, target: str) -> CsvScan:
     """Convert a folder of yellow CSV files with differing headers to typed Parquet.
 
-    The text is parsed once. Its rows go to ``<target>/lines/status=accepted``, the lines that do not
-    fit to ``status=rejected`` beside them, and the files that are refused to ``<target>/rejected_files``.
+    The text is parsed once. Its rows go to ``<target>/lines/status=accepted``, all other data lines
+    to ``<target>/rejected_lines``, and the files that are refused to ``<target>/rejected_files``.
     """
     scan = read_csv_by_header(spark, folder, YELLOW_CSV, required=YELLOW.pickup)
     stored = CsvScan(
         lines=replace_folder(scan.lines, f"{target}/lines", partition_by="status"),
         rejected_files=replace_folder(scan.rejected_files, f"{target}/rejected_files"),
     )
+    replace_folder(stored.rejected_lines, f"{target}/rejected_lines")
     if count := stored.rejected_files.count():
         log.warning("%d files in %s were rejected; see %s/rejected_files", count, folder, target)
     return stored
@@ -53,6 +55,8 @@ def conform_service(spark: SparkSession, service: Service, raw_root: str, target
     Each file is read with the schema found in it, so the columns whose types drift are kept too. The
     result is laid out like the raw area, and any job that takes a raw root can read it instead.
     """
-    target = RawArea(spark, target_root)
-    target.put(service, RawArea(spark, raw_root).read(service))
-    return spark.read.schema(schema_of(service.schema, RAW_PARTITIONS)).parquet(target.service_folder(service))
+    raw, target = RawArea(spark, raw_root), RawArea(spark, target_root)
+    months = raw.months(service)
+    files = side_by_side(spark, lambda month: raw.read_month(service, month), months)
+    target.put_months(service, dict(zip(months, files, strict=True)))
+    return read_or_empty(spark, target.service_folder(service), schema_of(service.schema, RAW_PARTITIONS))

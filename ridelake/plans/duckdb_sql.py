@@ -103,3 +103,36 @@ SELECT p.pickup_month, p.n AS landed_rows, p.n AS loaded_rows, coalesce(f.n, 0)
        coalesce(located, 0) AS located_rows, coalesce(fares, 0) AS fare_total
 FROM published p LEFT JOIN fact f ON p.pickup_month IS NOT DISTINCT FROM f.pickup_month
 """
+
+LOAD_CHOSEN_FORMAT = "SELECT unnest(['orc', 'json']) AS storage_format, * FROM hv_trips"
+
+INCREMENTAL_MONTHLY_RUN = f"""
+WITH published AS (SELECT 0::BIGINT AS revision, * FROM hv_trips UNION ALL BY NAME FROM hv_reissues),
+runs AS (
+    SELECT (row_number() OVER (ORDER BY pass, source_month, revision))::INTEGER AS run_no, source_month, revision
+    FROM (SELECT DISTINCT source_month, revision, unnest(if(revision = 0, [1, 3], [2])) AS pass FROM published)
+), outcomes AS (
+    SELECT *, max(revision) OVER (
+                  PARTITION BY source_month ORDER BY run_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS held,
+           CASE WHEN held IS NULL THEN 'loaded' WHEN revision > held THEN 'corrected' ELSE 'skipped' END AS outcome
+    FROM runs
+), days AS (
+    SELECT source_month, revision, [pickup_datetime::DATE] AS day, count(*) AS n,
+           {total("base_passenger_fare")} AS fares,
+           {rows_where("p.borough IS NOT NULL AND d.borough IS NOT NULL")} AS located
+    FROM published LEFT JOIN zone_lookup p ON p.locationid = pulocationid
+                   LEFT JOIN zone_lookup d ON d.locationid = dolocationid
+    WHERE dispatching_base_num IS NOT NULL GROUP BY ALL
+), totals AS (
+    SELECT run_no, {whole_sum("n")} AS fact_rows, count(DISTINCT day) AS fact_dates,
+           {whole_sum("located")} AS located_rows, coalesce(sum(fares), 0) AS fare_total
+    FROM (SELECT r.run_no, e.source_month, max(e.revision) AS revision
+          FROM runs r JOIN runs e ON e.run_no <= r.run_no GROUP BY ALL)
+    LEFT JOIN days USING (source_month, revision) GROUP BY 1
+)
+SELECT run_no, source_month, revision, outcome,
+       (SELECT count(DISTINCT day) FROM days d WHERE o.outcome <> 'skipped'
+          AND d.source_month = o.source_month AND d.revision IN (o.revision, o.held)) AS touched_dates,
+       totals.* EXCLUDE (run_no)
+FROM outcomes o JOIN totals USING (run_no)
+"""

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from ridelake.periods import MONTH_PATTERN, data_month, month_range
 from ridelake.schemas import HV, Service
 from ridelake.session import side_by_side
-from ridelake.sources.parquet import read_conformed, read_stored
-from ridelake.sources.published import read_published
+from ridelake.sources.parquet import read_stored
+from ridelake.sources.published import read_published, read_revision
 from ridelake.storage import filesystem
 from ridelake.storage.raw_area import RawArea
 
@@ -44,9 +43,10 @@ def land_months(
 ) -> None:
     """Land some of a service's monthly files, each with its own columns and types.
 
-    All files are opened before any is written, so a missing or unreadable one lands nothing.
+    No month appears before all are written, so a missing or unreadable file lands nothing. A month that has
+    landed with the same content keeps its files.
     """
-    _put_files(RawArea(spark, raw_root), service, read_published(spark, source, months))
+    RawArea(spark, raw_root).put_months(service, read_published(spark, source, months))
 
 
 def land_correction(spark: SparkSession, path: str, month: str, revision: int, raw_root: str) -> None:
@@ -54,12 +54,7 @@ def land_correction(spark: SparkSession, path: str, month: str, revision: int, r
 
     A revision never changes, so one that has landed is left alone; a stream would count it again.
     """
-    if revision < 1:
-        raise ValueError("revision 0 is the file as first published")
-    raw = RawArea(spark, raw_root)
-    if not raw.has_correction(month, revision):
-        file = {"source_month": F.lit(month), "revision": F.lit(revision)}
-        raw.put_corrections(read_conformed(spark, path, HV.schema).withColumns(file))
+    RawArea(spark, raw_root).put_correction(month, revision, read_revision(spark, path, month, revision))
 
 
 def sort_loose_files(
@@ -77,14 +72,5 @@ def sort_loose_files(
             raise ValueError(f"no yyyy-MM month in the name of {file.path}")
         by_month.setdefault(month.group(), []).append(file.path)
     files = side_by_side(spark, lambda paths: read_stored(spark, *paths), by_month.values())
-    _put_files(RawArea(spark, raw_root), service, dict(zip(by_month, files, strict=True)))
+    RawArea(spark, raw_root).put_months(service, dict(zip(by_month, files, strict=True)))
     return sorted(by_month)
-
-
-def _put_files(raw: RawArea, service: Service, files: Mapping[str, DataFrame]) -> None:
-    """One write per month, since months need not agree on their columns or types."""
-
-    def put(month: str) -> None:
-        raw.put(service, files[month].withColumn("source_month", F.lit(month)))
-
-    side_by_side(raw.spark, put, files)

@@ -10,9 +10,13 @@ from pyspark.sql.types import StructType
 
 from ridelake.functions.clock import on_dates
 from ridelake.operators.frames import named, summarize
+from ridelake.session import side_by_side
 from ridelake.storage import filesystem
-from ridelake.storage.partitioned import PICKUP_DATE, Rewrite, distinct_dates, partition_overwriter, read_dated
-from ridelake.storage.scratch import materialize
+from ridelake.storage.formats import PARQUET, format_of
+from ridelake.storage.partitioned import PICKUP_DATE, distinct_dates, read_dated
+from ridelake.storage.scratch import temporary_tables
+from ridelake.storage.swap import finish_rewrites, rewrite_partitions
+from ridelake.storage.trip_table import TripTable
 from ridelake.storage.warehouse import Warehouse
 
 ROWS_PER_FILE = 1_000_000
@@ -24,26 +28,15 @@ def compact_table(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER
 
     Dates that meet this already are not touched; the others are returned. A row's new file follows from
     its position in its old file and the sizes of the files before that one. So nothing is sorted, and
-    a huge date is written by as many tasks as it needs files. A stopped run can simply be repeated.
+    a huge date is written by as many tasks as it needs files. A stopped run can simply be repeated. In the
+    cumulative table each month is compacted by itself, so that it can still be replaced whole.
     """
     if rows_per_file < 1:
         raise ValueError("a file must be allowed at least one row")
-
-    def publish(rows: DataFrame) -> None:
-        by_file = rows.repartition(PICKUP_DATE, "new_file").drop("new_file")
-        partition_overwriter(by_file, PICKUP_DATE).option("maxRecordsPerFile", rows_per_file).parquet(table)
-
-    rewrite = Rewrite(spark, table, publish)
-    rewrite.resume()
-    stored = _read_whole(spark, table)
-    rows = stored.select("*", "_metadata.file_path", "_metadata.row_index")
-    files = materialize(_files_to_merge(rows, rows_per_file))
-    dates = distinct_dates(files)
-    if dates:
-        placed = rows.where(on_dates(PICKUP_DATE, dates)).join(files.drop(PICKUP_DATE), "file_path")
-        new_file = F.expr(f"(rows_before + row_index) div {rows_per_file}").alias("new_file")
-        rewrite.apply(placed.select(*stored.columns, new_file))
-    return dates
+    if format_of(spark, table).name != PARQUET.name:
+        raise ValueError(f"{table} is not stored as Parquet")
+    folders = [f"{table}/source_month={month}" for month in TripTable(spark, table).revisions()] or [table]
+    return list(set().union(*side_by_side(spark, lambda folder: _compact(spark, folder, rows_per_file), folders)))
 
 
 def cluster_trips(
@@ -58,6 +51,20 @@ def cluster_trips(
     return warehouse.table(table)
 
 
+def _compact(spark: SparkSession, table: str, rows_per_file: int) -> list[date | None]:
+    finish_rewrites(spark, table)
+    stored = _read_whole(spark, table)
+    rows = stored.select("*", "_metadata.file_path", "_metadata.row_index")
+    with temporary_tables() as store:
+        files = store(_files_to_merge(rows, rows_per_file))
+        if dates := distinct_dates(files):
+            placed = rows.where(on_dates(PICKUP_DATE, dates)).join(files.drop(PICKUP_DATE), "file_path")
+            by_file = placed.repartition(PICKUP_DATE, F.expr(f"(rows_before + row_index) div {rows_per_file}"))
+            writer = by_file.select(*stored.columns).write.option("maxRecordsPerFile", rows_per_file)
+            rewrite_partitions(spark, table, writer.partitionBy(PICKUP_DATE).parquet)
+    return dates
+
+
 def _read_whole(spark: SparkSession, table: str) -> DataFrame:
     """Every column of every file, of a table that can be rewritten without harm."""
     folders = [entry.segment() for entry in filesystem.visible_children(spark, table)]

@@ -12,27 +12,42 @@ from ridelake.periods import month_range, shift_month
 from ridelake.plans.landing import PUBLICATION_LAG
 from ridelake.schemas import HV
 from ridelake.session import side_by_side
+from ridelake.sources.dataset import Dataset
 from ridelake.sources.parquet import conform, read_conformed
 from ridelake.sources.published import read_published
+from ridelake.storage.formats import FileFormat, format_of
 from ridelake.storage.partitioned import append_by_date, with_pickup_date
 from ridelake.storage.raw_area import RawArea
 from ridelake.storage.trip_table import TripTable
 
 
-def load_month(spark: SparkSession, month: str, raw_root: str, target: str) -> None:
+def load_month(spark: SparkSession, month: str, raw_root: str, target: str, storage: FileFormat | None = None) -> None:
     """Add one raw month to the cumulative table, partitioned by pickup date.
 
-    Loading a month again replaces its own rows, so a rerun neither doubles nor loses any. A month
-    that has since been corrected keeps its correction.
+    Loading a month again replaces its own rows if its raw files have changed, and otherwise writes nothing. A
+    month that has since been corrected keeps its correction. A table keeps the format of its first load.
     """
-    trips, table = RawArea(spark, raw_root).read_month(HV, month), TripTable(spark, target)
-    if not table.revision(month):
-        table.replace_month(month, trips)
+    raw, table = RawArea(spark, raw_root), TripTable(spark, target, format_of(spark, target, storage))
+    trips, origin = raw.read_month(HV, month), raw.listing_digest(HV, month)
+    if not table.revision(month) and table.origin(month) != origin:
+        table.replace_month(month, trips, origin=origin)
 
 
-def load_months(spark: SparkSession, months: Sequence[str], raw_root: str, target: str) -> None:
+def load_months(
+    spark: SparkSession, months: Sequence[str], raw_root: str, target: str, storage: FileFormat | None = None
+) -> None:
     """Load several raw months. Each commits by itself, so a stop keeps those that were finished."""
-    side_by_side(spark, lambda month: load_month(spark, month, raw_root, target), months)
+    side_by_side(spark, lambda month: load_month(spark, month, raw_root, target, storage), months)
+
+
+def load_published(data: Dataset, target: str, months: Sequence[str] | None = None) -> TripTable:
+    """Load a data set's high-volume months, by default all, straight into a cumulative table."""
+    table = TripTable(data.spark, target)
+    table.create()
+    if months := data.months(HV) if months is None else months:
+        files = read_published(data.spark, data.source(HV), months)
+        side_by_side(data.spark, lambda month: table.replace_month(month, conform(files[month], HV.schema)), files)
+    return table
 
 
 def backfill(
@@ -78,7 +93,9 @@ def apply_corrections(reissues: DataFrame, target: str) -> dict[str, int]:
     return due
 
 
-def append_file(spark: SparkSession, path: str, target: str, month: str | None = None) -> None:
+def append_file(
+    spark: SparkSession, path: str, target: str, month: str | None = None, storage: FileFormat | None = None
+) -> None:
     """Append a published file straight to a table partitioned by pickup date, keeping no raw copy.
 
     This is a true append: a file that is offered twice is stored twice. With ``month``, the path is
@@ -88,4 +105,4 @@ def append_file(spark: SparkSession, path: str, target: str, month: str | None =
         trips = read_conformed(spark, path, HV.schema)
     else:
         trips = conform(read_published(spark, path, [month])[month], HV.schema)
-    append_by_date(with_pickup_date(trips), target)
+    append_by_date(with_pickup_date(trips), target, storage)

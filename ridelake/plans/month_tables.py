@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.frames import local_frame, summarize, union_all
 from ridelake.periods import data_month
 from ridelake.schemas import HV, TEXT, schema_of
+from ridelake.storage.formats import PARQUET, FileFormat
 from ridelake.storage.raw_area import RawArea
 from ridelake.storage.warehouse import Warehouse
 
@@ -24,9 +25,11 @@ def table_suffix(month: str) -> str:
     return month.replace("-", "_")
 
 
-def load_month_table(warehouse: Warehouse, month: str, raw_root: str, table: str) -> None:
+def load_month_table(
+    warehouse: Warehouse, month: str, raw_root: str, table: str, storage: FileFormat | None = None
+) -> None:
     """Load one raw month into a table of its own. An existing table is refused and stays intact."""
-    warehouse.create_table(table, RawArea(warehouse.spark, raw_root).read_month(HV, month))
+    warehouse.create_table(table, RawArea(warehouse.spark, raw_root).read_month(HV, month), storage or PARQUET)
 
 
 def load_scheduled_month_table(
@@ -35,11 +38,12 @@ def load_scheduled_month_table(
     raw_root: str,
     prefix: str = MONTH_TABLE_PREFIX,
     lag: int = MONTH_TABLE_LAG,
+    storage: FileFormat | None = None,
 ) -> str:
     """Load the month that is due on a logical date into a table named after it, and return the name."""
     month = data_month(logical_date, lag)
     table = prefix + table_suffix(month)
-    load_month_table(warehouse, month, raw_root, table)
+    load_month_table(warehouse, month, raw_root, table, storage)
     return table
 
 

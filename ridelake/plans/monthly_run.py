@@ -1,20 +1,27 @@
-"""The whole monthly run, from published files to the tested trip fact."""
+"""The whole monthly run, from published files to the tested trip fact and the running revenue."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.models import build
 from ridelake.models.fact import FACT_SCHEMA, sum_fact_fares
+from ridelake.models.incremental import refresh_models
+from ridelake.models.revenue import RUNNING_REVENUE
 from ridelake.models.services import per_pickup_month
 from ridelake.operators.frames import local_frame, sum_or_zero, summarize, union_all
 from ridelake.plans.landing import land_months
-from ridelake.plans.loading import apply_corrections, load_months
+from ridelake.plans.loading import apply_corrections, load_month, load_months
+from ridelake.plans.progress import Progress, log_progress
 from ridelake.schemas import HV
-from ridelake.sources.published import published_months
+from ridelake.session import CONCURRENT_JOBS
+from ridelake.sources.published import published_months, read_revision
+from ridelake.storage.partitioned import PICKUP_DATE
 from ridelake.storage.raw_area import RawArea
 from ridelake.storage.trip_table import TripTable
 from ridelake.storage.warehouse import Warehouse
@@ -22,10 +29,11 @@ from ridelake.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class RunOutcome:
-    """The months that a run loaded and those it left for the next one, and its failures per data test."""
+    """The months that a run loaded and corrected, how many fact dates it rewrote, and its failures per data test."""
 
     loaded: list[str]
-    remaining: list[str]
+    corrected: list[str]
+    touched_dates: int
     test_failures: dict[str, int]
 
 
@@ -35,27 +43,73 @@ def run_monthly(
     zones: DataFrame | str,
     raw_root: str,
     target: str,
-    max_months: int | None = None,
+    severities: Mapping[str, str] | None = None,
+    months_at_once: int = CONCURRENT_JOBS,
+    on_progress: Callable[[Progress], None] = log_progress,
 ) -> RunOutcome:
-    """Land and load every month that is due, apply landed corrections, then build and test the models.
+    """Land and load every month that is due, apply landed corrections, then test and refresh the models.
 
-    A month is due until the cumulative table marks it complete, so a run that was stopped anywhere is
-    resumed by starting it again. A stage that fails raises and the later ones do not run. With
-    ``max_months`` a backlog is worked off over several runs, and the models wait for the last.
+    Only what changed is tested and rebuilt, so a run that finds nothing new writes nothing. A month is due
+    until the cumulative table marks it complete, so a run that was stopped anywhere is resumed by starting it
+    again. A stage that fails, or a test that ``severities`` makes an ``error``, stops the later stages.
     """
     spark = warehouse.spark
     complete = TripTable(spark, target).revisions()
     due = [month for month in published_months(spark, source) if month not in complete]
-    now = due[:max_months]
-    land_months(spark, HV, now, source, raw_root)
-    load_months(spark, now, raw_root, target)
-    remaining = due[len(now) :]
-    if remaining or not (complete or now):
-        return RunOutcome(now, remaining, {})
-    apply_corrections(RawArea(spark, raw_root).read_corrections(), target)
-    build.build_models(warehouse, target, zones)
-    report = build.publish_staging_tests(warehouse)
-    return RunOutcome(now, [], {test.test_name: test.failures for test in report.collect()})
+    land_months(spark, HV, due, source, raw_root)
+    on_progress(Progress("landed", due))
+    for months in batched(due, months_at_once):
+        load_months(spark, months, raw_root, target)
+        on_progress(Progress("loaded", months))
+    corrected = list(apply_corrections(RawArea(spark, raw_root).read_corrections(), target))
+    refresh = refresh_models(warehouse, target, zones, severities)
+    on_progress(Progress("published", refresh.months))
+    return RunOutcome(due, corrected, len(refresh.dates), refresh.test_failures)
+
+
+def run_file(
+    warehouse: Warehouse,
+    source: str,
+    month: str,
+    zones: DataFrame | str,
+    raw_root: str,
+    target: str,
+    revision: int = 0,
+    severities: Mapping[str, str] | None = None,
+    on_progress: Callable[[Progress], None] = log_progress,
+) -> RunOutcome:
+    """Land, load and test one published file, new or corrected, and refresh what it touches in the models.
+
+    A higher revision replaces its whole month. A file that is not newer than the one in force is skipped, though
+    the run still completes a refresh that an earlier one left unfinished.
+    """
+    spark = warehouse.spark
+    raw, table = RawArea(spark, raw_root), TripTable(spark, target)
+    in_force = table.revision(month)
+    is_new, is_correction = in_force is None, in_force is not None and revision > in_force
+    if is_new or is_correction:
+        file = read_revision(spark, source, month, revision)
+        if revision:
+            raw.put_correction(month, revision, file)
+            on_progress(Progress("landed", [month]))
+            table.replace_month(month, raw.read_correction(month, revision), revision)
+        else:
+            raw.put_months(HV, {month: file})
+            on_progress(Progress("landed", [month]))
+            load_month(spark, month, raw_root, target)
+        on_progress(Progress("loaded", [month]))
+    refresh = refresh_models(warehouse, target, zones, severities)
+    on_progress(Progress("published", refresh.months))
+    return RunOutcome([month] * is_new, [month] * is_correction, len(refresh.dates), refresh.test_failures)
+
+
+def model_totals(warehouse: Warehouse) -> DataFrame:
+    """One row of control totals: the fact's rows, dates and fully located rows, and the revenue table's fares."""
+    dates = summarize(warehouse.table(build.TRIP_FACT), PICKUP_DATE, rows=F.count("*"), located=_located_rows())
+    totals = summarize(
+        dates, fact_rows=sum_or_zero("rows"), fact_dates=F.count("*"), located_rows=sum_or_zero("located")
+    )
+    return totals.withColumn("fare_total", warehouse.table(RUNNING_REVENUE).select(sum_or_zero("fare_total")).scalar())
 
 
 def reconcile_layers(warehouse: Warehouse, raw_root: str, target: str) -> DataFrame:
@@ -65,12 +119,11 @@ def reconcile_layers(warehouse: Warehouse, raw_root: str, target: str) -> DataFr
     layers = [
         per_pickup_month(RawArea(spark, raw_root).read(HV), landed_rows=rows),
         per_pickup_month(TripTable(spark, target).read(), loaded_rows=rows),
-        per_pickup_month(
-            fact,
-            fact_rows=rows,
-            located_rows=F.count_if(F.isnotnull("pickup_borough") & F.isnotnull("dropoff_borough")),
-            fare_total=sum_fact_fares(),
-        ),
+        per_pickup_month(fact, fact_rows=rows, located_rows=_located_rows(), fare_total=sum_fact_fares()),
     ]
     measures = ("landed_rows", "loaded_rows", "fact_rows", "located_rows", "fare_total")
     return summarize(union_all(layers), "pickup_month", **{name: sum_or_zero(name) for name in measures})
+
+
+def _located_rows() -> Column:
+    return F.count_if(F.isnotnull("pickup_borough") & F.isnotnull("dropoff_borough"))

@@ -8,21 +8,25 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.clock import day_of
-from ridelake.operators.frames import local_frame
+from ridelake.functions.money import MONEY
+from ridelake.operators.frames import local_frame, union_all
 from ridelake.periods import scheduled_date
 from ridelake.plans import inventory, landing, layout, loading, month_tables, monthly_run, service_tables
 from ridelake.plans.landing import PUBLICATION_LAG
 from ridelake.plans.month_tables import MONTH_TABLE_LAG, MONTH_TABLE_PREFIX
+from ridelake.plans.progress import RunInterrupted, interrupt_after
 from ridelake.quality.runs import succeeded_months
 from ridelake.schemas import HV, OTHER_SERVICES, Service
 from ridelake.session import side_by_side
 from ridelake.sources.dataset import Dataset
-from ridelake.sources.published import read_published
+from ridelake.storage.formats import FileFormat
 from ridelake.storage.partitioned import PICKUP_DATE, read_dated
 from ridelake.storage.raw_area import RawArea
 from ridelake.storage.scratch import scratch_folder, temporary_folder
@@ -120,14 +124,29 @@ def backfill_missing_months(
 
 
 def reload_corrected_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revision, rows and fares per file and pickup date after all corrected files were applied."""
-    data, table = Dataset(spark, data_dir), TripTable(spark, scratch_folder(spark, "trips"))
-    originals = read_published(spark, data.source(HV), data.months(HV))
-    side_by_side(spark, lambda month: table.replace_month(month, originals[month]), originals)
-    loading.apply_corrections(data.reissues, table.path)
+    """Revision, rows and fares per file and pickup date after every revision in turn, and the latest twice."""
+    data = Dataset(spark, data_dir)
+    table = loading.load_published(data, scratch_folder(spark, "trips"))
+    revisions = sorted({revision for _, revision in data.corrections()})
+    for revision in revisions + revisions[-1:]:
+        loading.apply_corrections(data.reissues.where(F.col("revision") == revision), table.path)
     return inventory.revision_inventory(table)
 
 
+def load_chosen_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cumulative trip table as ORC and as compressed JSON, after loading every month and the latest twice."""
+
+    def load(storage: FileFormat) -> DataFrame:
+        table = TripTable(spark, scratch_folder(spark, f"trips_{storage.name}"))
+        for runs in (months, months[-1:]):
+            loading.load_months(spark, runs, raw_root, table.path, storage)
+        return table.read().select(F.lit(storage.name).alias("storage_format"), "source_month", *HV.columns)
+
+    with temporary_folder(spark, "raw") as raw_root:
+        months = _land_all(Dataset(spark, data_dir), [HV], raw_root).months(HV)
+        return union_all(side_by_side(spark, load, [FileFormat("orc"), FileFormat("json", {"compression": "gzip"})]))
+
+
 def cluster_trips_by_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, pickup span and seconds per dispatching base, from a table bucketed by base."""
     warehouse = Warehouse.scratch(spark)
@@ -137,14 +156,31 @@ def cluster_trips_by_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per pickup month in every layer, after a run that ended at the first month and was resumed."""
+    """Rows per pickup month in every layer, after a run that was interrupted between two loads and resumed."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     raw_root, table = scratch_folder(spark, "raw"), scratch_folder(spark, "trips")
-    for max_months in (1, None):
-        monthly_run.run_monthly(warehouse, data.source(HV), data.zones, raw_root, table, max_months)
+    run = partial(monthly_run.run_monthly, warehouse, data.source(HV), data.zones, raw_root, table)
+    with suppress(RunInterrupted):
+        run(months_at_once=1, on_progress=interrupt_after("loaded"))
+    run()
     return monthly_run.reconcile_layers(warehouse, raw_root, table)
 
 
+def incremental_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each run did and left in the models: one per original file, per correction, and per original again."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    raw_root, table, zones = scratch_folder(spark, "raw"), scratch_folder(spark, "trips"), data.zones
+    originals = [(data.source(HV), month, 0) for month in data.months(HV)]
+    corrections = [(data.corrections_source, month, revision) for month, revision in data.corrections()]
+    log = []
+    for number, (source, month, revision) in enumerate(originals + corrections + originals, start=1):
+        run = monthly_run.run_file(warehouse, source, month, zones, raw_root, table, revision)
+        outcome = "loaded" if run.loaded else "corrected" if run.corrected else "skipped"
+        log.append((number, month, revision, outcome, run.touched_dates, *monthly_run.model_totals(warehouse).first()))
+    runs = "run_no int, source_month string, revision long, outcome string, touched_dates long"
+    return local_frame(spark, log, f"{runs}, fact_rows long, fact_dates long, located_rows long, fare_total {MONEY}")
+
+
 def _land_all(data: Dataset, services: Sequence[Service], raw_root: str) -> RawArea:
     """Land every month of some services."""
 

@@ -20,7 +20,7 @@ def register_raw_files(
     """Lay an external table over a service's raw files, with the schema of one sample month.
 
     Nothing is copied. Columns that the sample lacks are ignored, and those that another month lacks
-    are null there. Files whose types conflict with the sample's have to be conformed first.
+    are null there. SQL on this table cannot read a column from a file that stores it in a conflicting type.
     """
     raw, name = RawArea(warehouse.spark, raw_root), f"{service.name}_external"
     schema = schema_of(raw.stored_schema(service, sample_month), RAW_PARTITIONS)
@@ -36,11 +36,14 @@ def rebuild_service_tables(
 ) -> dict[Service, str]:
     """Rebuild each service's table with its kept columns, partitioned by its own pickup date.
 
-    A table is replaced whole, so no partition of an earlier build survives. Returns the tables' names.
+    The external table says which columns there are, but each month is read with the types that it was
+    published in. A table is replaced whole, so no partition of an earlier build survives. Returns their names.
     """
 
     def rebuild(service: Service) -> str:
-        kept = conform(register_raw_files(warehouse, service, raw_root, sample_month), service.kept_schema)
+        pinned = {column.lower() for column in register_raw_files(warehouse, service, raw_root, sample_month).columns}
+        rows = RawArea(warehouse.spark, raw_root).read(service)
+        kept = conform(rows.drop(*set(service.columns) - pinned), service.kept_schema)
         name = f"{service.name}_trips"
         warehouse.replace_table(name, with_pickup_date(kept, service.pickup), partition_by=PICKUP_DATE)
         return name

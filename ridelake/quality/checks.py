@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Literal
 
@@ -47,16 +47,20 @@ def orphan_rows(rows: DataFrame, column: str, parent: DataFrame, key: str) -> Da
 
 def quality_report(tests: Iterable[DataTest]) -> DataFrame:
     """One row per test with its ``failures`` and ``test_status``: ``pass``, or else its severity."""
-
-    def outcome(test: DataTest) -> DataFrame:
-        failures = F.count("*")
-        status = F.when(failures == 0, "pass").otherwise(test.severity)
-        return test.failing_rows.select(
-            *named(test_name=F.lit(test.name), severity=F.lit(test.severity)),
-            *named(failures=failures, test_status=status),
-        )
-
-    return union_all(map(outcome, tests))
+    return union_all(
+        report_counts(test.failing_rows.select(F.count("*").alias(test.name)), {test.name: test.severity})
+        for test in tests
+    )
+
+
+def report_counts(failures: DataFrame, severities: Mapping[str, str]) -> DataFrame:
+    """As :func:`quality_report`, from one row that has each test's number of failures under its name."""
+    outcomes = (
+        F.struct(*named(test_name=F.lit(name), severity=F.lit(severities[name]), failures=F.col(name)))
+        for name in failures.columns
+    )
+    status = F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity"))
+    return failures.select(F.inline(F.array(*outcomes))).withColumn("test_status", status)
 
 
 def enforce(report: DataFrame) -> None:

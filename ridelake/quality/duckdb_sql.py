@@ -178,17 +178,52 @@ FROM {ALL_ROWS}
 GROUP BY 1, 2, 3
 """
 
+def _two_on_sunday(month: int, earliest_day: int) -> str:
+    """Two o'clock on the first Sunday from a day of the pickup's year on, when the city's clocks change."""
+    day = f"make_date(year(pickup_datetime), {month}, {earliest_day})"
+    return f"({day} + ((7 - dayofweek({day})) % 7)::INTEGER + INTERVAL 2 HOUR)"
+
+
 TRIP_CLOCK_AUDIT = f"""
 SELECT source_month,
-       CASE WHEN gap <= 60 THEN 'agree' WHEN gap BETWEEN 3540 AND 3660 THEN 'off_by_an_hour'
-            WHEN gap > 60 THEN 'disagree' ELSE 'unknown' END AS verdict,
+       CASE WHEN gap IS NULL THEN 'unknown' WHEN abs(gap) <= 60 THEN 'agree'
+            WHEN abs(gap - 3600) <= 60 AND until_spring > 0 AND until_spring <= trip_time THEN 'clock_change'
+            WHEN abs(gap + 3600) <= 60 AND until_autumn > 0 AND until_autumn <= trip_time THEN 'clock_change'
+            ELSE 'disagree' END AS verdict,
        count(*) AS trip_count, count(DISTINCT pickup_datetime::DATE) AS pickup_dates,
-       max(gap) AS largest_gap_seconds
-FROM (SELECT *, abs((epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) // 1000000 - trip_time) AS gap
+       max(abs(gap)) AS largest_gap_seconds
+FROM (SELECT *, (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) // 1000000 - trip_time AS gap,
+             epoch({_two_on_sunday(3, 8)} - pickup_datetime) AS until_spring,
+             epoch({_two_on_sunday(11, 1)} - pickup_datetime) AS until_autumn
       FROM {TRIPS})
 GROUP BY 1, 2
 """
 
+_MEASURES = [field.name for field in HV.schema if field.dataType == DOUBLE] + ["trip_time"]
+
+MONTHLY_VALUE_DRIFT = f"""
+WITH cells AS (
+    SELECT source_month AS file, unnest({_MEASURES}) AS label, unnest([{", ".join(_MEASURES)}]) AS x FROM hv_trips
+), pairs AS (
+    SELECT source_month, lag(source_month) OVER (ORDER BY source_month) AS previous_month
+    FROM (SELECT DISTINCT source_month FROM hv_trips) QUALIFY previous_month IS NOT NULL
+), shares AS (
+    SELECT source_month, previous_month, label,
+           count(*) FILTER (isfinite(x) AND file = source_month) OVER everything AS n,
+           count(*) FILTER (isfinite(x) AND file = previous_month) OVER everything AS m,
+           count(*) FILTER (isfinite(x) AND file = source_month) OVER (everything ORDER BY x) AS own,
+           count(*) FILTER (isfinite(x) AND file = previous_month) OVER (everything ORDER BY x) AS other
+    FROM pairs JOIN cells ON file IN (source_month, previous_month)
+    WINDOW everything AS (PARTITION BY source_month, label)
+)
+SELECT source_month, label AS column_label, previous_month, n AS value_count, m AS previous_count,
+       max(abs(own * m - other * n)) / nullif(n * m, 0) AS drift_distance,
+       CASE WHEN n + m = 0 THEN 'empty' WHEN m = 0 THEN 'appeared' WHEN n = 0 THEN 'vanished'
+            WHEN drift_distance > 0.1 THEN 'shifted' ELSE 'stable' END AS verdict
+FROM shares
+GROUP BY 1, 2, 3, 4, 5
+"""
+
 ORPHAN_ZONE_IDS = "UNION ALL".join(
     f"""
     SELECT service_type, '{end}' AS trip_end, {column} AS locationid, count(*) AS trip_count,

@@ -16,6 +16,10 @@ from ridelake.operators.frames import local_frame, named, share_within, sum_or_z
 from ridelake.schemas import DOUBLE, HV, TEXT, Service
 from ridelake.storage.raw_area import SAMPLE_MONTH
 
+CITY_TIME_ZONE = "America/New_York"
+
+_YEAR_SECONDS = 365 * 24 * 3600
+
 
 def profile_columns(rows: DataFrame, by: str = "source_month") -> DataFrame:
     """Nulls, empty texts, non-finite numbers and exact distinct values of every column, per group.
@@ -88,17 +92,22 @@ def pickup_lateness(feeds: Feeds) -> DataFrame:
     return lateness.withColumn("file_share", share_within("trip_count", *file))
 
 
-def duration_agreement(raw: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
+def duration_agreement(raw: DataFrame, time_zone: str = CITY_TIME_ZONE, tolerance_seconds: int = 60) -> DataFrame:
     """Per monthly file, whether a trip's reported seconds agree with its pickup and drop-off times.
 
-    Times are wall-clock, so a trip during a change of the clocks is ``off_by_an_hour`` without being
-    wrong. Other trips ``agree``, ``disagree``, or are ``unknown`` for lack of a value.
+    Times are wall-clock. A gap is put down to a ``clock_change`` only if the clocks of ``time_zone`` moved
+    by that much, in that direction, while the trip was under way. Other trips ``agree``, ``disagree``, or
+    are ``unknown`` for lack of a value.
     """
-    gap = F.abs(seconds_between("pickup_datetime", "dropoff_datetime") - F.col("trip_time"))
+    signed_gap = seconds_between("pickup_datetime", "dropoff_datetime") - F.col("trip_time")
+    gap, zone, utc = F.abs(signed_gap), F.lit(time_zone), F.lit("UTC")
+    start = F.convert_timezone(zone, utc, "pickup_datetime")
+    end = start + F.expr(f"make_dt_interval(0, 0, 0, if(trip_time BETWEEN 0 AND {_YEAR_SECONDS}, trip_time, NULL))")
+    moved = seconds_between(*(F.convert_timezone(utc, zone, moment) for moment in (start, end))) - F.col("trip_time")
     verdict = (
         F.when(gap.isNull(), "unknown")
         .when(gap <= tolerance_seconds, "agree")
-        .when(F.abs(gap - 3600) <= tolerance_seconds, "off_by_an_hour")
+        .when(F.abs(signed_gap - moved) <= tolerance_seconds, "clock_change")
         .otherwise("disagree")
     )
     return summarize(

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.models.services import Feeds, all_rows
-from ridelake.operators.duplicates import one_per_key
-from ridelake.operators.frames import named, summarize
+from ridelake.operators.frames import summarize
 from ridelake.quality.checks import orphan_rows
 
+_DETAILS = ("zone_name", "borough", "service_zone")
+
 
 def unlisted_zone_ids(feeds: Feeds, zones: DataFrame) -> DataFrame:
     """The zone ids that trips use but the lookup lacks, per service and trip end."""
@@ -25,25 +26,30 @@ def unlisted_zone_ids(feeds: Feeds, zones: DataFrame) -> DataFrame:
 
 
 def edition_changes(current: DataFrame, edition: DataFrame, feeds: Feeds) -> DataFrame:
-    """The zones that a new edition has ``added``, ``removed``, ``renamed`` or ``regrouped``.
+    """The zones that a new edition has ``added``, ``removed``, ``renamed`` or ``regrouped``, and its faults.
 
-    A zone is regrouped if it keeps its name but not its borough or service zone. ``trip_ends`` counts
-    the pickups and drop-offs that would be labelled differently once the edition is adopted.
+    A zone is regrouped if its borough or service zone changes, and may be ``renamed_and_regrouped``. Every line
+    of an id that the edition lists more than once is ``repeated``, which would double trips in the fact, and a
+    line without an id is ``no_id``. ``trip_ends`` counts the pickups and drop-offs in the zone.
     """
-    details = F.struct("borough", "zone_name", "service_zone")
-    old = current.select("locationid", details.alias("old"))
-    new = one_per_key(edition.dropna(subset="locationid"), ["locationid"]).select("locationid", details.alias("new"))
-    change = (
-        F.when(F.isnull("old"), "added")
-        .when(F.isnull("new"), "removed")
-        .when(~F.col("old.zone_name").eqNullSafe(F.col("new.zone_name")), "renamed")
-        .when(F.col("old") != F.col("new"), "regrouped")
-    )
-    changes = old.join(new, "locationid", "full").select(
-        "locationid", *named(change=change, old_name=F.col("old.zone_name"), new_name=F.col("new.zone_name"))
-    )
+    details = F.struct(*_DETAILS)
+    lines = summarize(edition, "locationid", lines=F.count("*"))
+    new = edition.join(lines, "locationid", "left").select("locationid", "lines", details.alias("new"))
+    change = F.expr("""
+        CASE WHEN locationid IS NULL THEN 'no_id'
+             WHEN lines > 1 THEN 'repeated'
+             WHEN old IS NULL THEN 'added'
+             WHEN new IS NULL THEN 'removed'
+             WHEN old = new THEN NULL
+             WHEN old.zone_name <=> new.zone_name THEN 'regrouped'
+             WHEN old.borough <=> new.borough AND old.service_zone <=> new.service_zone THEN 'renamed'
+             ELSE 'renamed_and_regrouped'
+        END""")
+    sides = [F.col(side)[detail].alias(f"{side}_{detail}") for detail in _DETAILS for side in ("old", "new")]
+    compared = current.select("locationid", details.alias("old")).join(new, "locationid", "full")
+    changes = compared.select("locationid", change.alias("change"), *sides).dropna(subset="change")
     usage = summarize(_trip_ends(feeds), "locationid", trip_ends=F.count("*"))
-    return changes.dropna(subset="change").join(usage, "locationid", "left").fillna({"trip_ends": 0})
+    return changes.join(usage, "locationid", "left").fillna({"trip_ends": 0})
 
 
 def _trip_ends(feeds: Feeds) -> DataFrame:

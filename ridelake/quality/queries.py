@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.models.staging import staged_trips
 from ridelake.operators.frames import union_all
-from ridelake.quality import amounts, completeness, files, gate, lookup, quarantine, runs, staging
-from ridelake.quality.checks import quality_report
+from ridelake.quality import amounts, completeness, drift, files, gate, lookup, quarantine, runs, staging
 from ridelake.schemas import FHV, HV, TAXIS
 from ridelake.session import side_by_side
 from ridelake.sources.dataset import Dataset
@@ -21,7 +20,7 @@ FRESHNESS_AS_OF = datetime(2019, 7, 2, 15)
 def staging_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and status of the four declared tests of the staged trips."""
     data = Dataset(spark, data_dir)
-    return quality_report(staging.staging_tests(staged_trips(data.hv), data.zones))
+    return staging.staging_report(staged_trips(data.hv), data.zones)
 
 
 def gated_month_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +84,14 @@ def out_of_month_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.pickup_lateness(Dataset(spark, data_dir).feeds())
 
 
-def trip_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_value_drift(spark: SparkSession, data_dir: str, threshold: float = drift.SHIFT_THRESHOLD) -> DataFrame:
+    """How far each monthly file's distances, times, charges and pay have moved since the file before."""
+    return drift.value_drift(Dataset(spark, data_dir).hv, threshold)
+
+
+def trip_clock_audit(spark: SparkSession, data_dir: str, time_zone: str = files.CITY_TIME_ZONE) -> DataFrame:
     """Whether reported trip seconds agree with the trips' times, telling clock changes from errors."""
-    return files.duration_agreement(Dataset(spark, data_dir).hv)
+    return files.duration_agreement(Dataset(spark, data_dir).hv, time_zone)
 
 
 def orphan_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,56 @@ from ridelake.functions import cleaning
 from ridelake.functions.money import finite
 from ridelake.models.staging import FLAG_DEFAULTS, IS_TRIP, TRIP_ID, TRIP_KEY, dispatched
 from ridelake.models.zones import with_orphan_flag
-from ridelake.operators.frames import join_null_safe, summarize
-from ridelake.quality.checks import DataTest, null_rows, orphan_rows, repeated_values
+from ridelake.operators.frames import join_null_safe, sum_or_zero, summarize
+from ridelake.quality.checks import DataTest, null_rows, orphan_rows, repeated_values, report_counts
 from ridelake.schemas import HV
 from ridelake.storage.scratch import materialize
 
+SEVERITIES = {
+    "unique_dispatching_base": "warn",
+    "not_null_dispatching_base": "warn",
+    "relationship_pickup_zone": "warn",
+    "relationship_dropoff_zone": "warn",
+    "unique_zone_id": "error",
+}
+
+
+def staging_report(staged: DataFrame, zones: DataFrame, severities: Mapping[str, str] = SEVERITIES) -> DataFrame:
+    """The outcome of the four tests of the staged trips, from one pass over three columns."""
+    ids = zones.select("locationid").distinct()
+    flagged = with_orphan_flag(staged, ids, "pickup_locationid", "orphan_pickup")
+    bases = summarize(
+        with_orphan_flag(flagged, ids, "dropoff_locationid", "orphan_dropoff"),
+        F.col("dispatching_base_num").alias("base"),
+        trips=F.count("*"),
+        orphan_pickups=F.count_if("orphan_pickup"),
+        orphan_dropoffs=F.count_if("orphan_dropoff"),
+    )
+    failures = summarize(
+        bases,
+        unique_dispatching_base=F.expr("count_if(base IS NOT NULL AND trips > 1)"),
+        not_null_dispatching_base=sum_or_zero(F.when(F.isnull("base"), F.col("trips"))),
+        relationship_pickup_zone=sum_or_zero("orphan_pickups"),
+        relationship_dropoff_zone=sum_or_zero("orphan_dropoffs"),
+    )
+    return report_counts(failures, severities)
+
+
+def lookup_report(zones: DataFrame, severities: Mapping[str, str] = SEVERITIES) -> DataFrame:
+    """The outcome of the test that no zone id is listed twice."""
+    return report_counts(summarize(repeated_values(zones, "locationid"), unique_zone_id=F.count("*")), severities)
+
+
+def model_report(staged: DataFrame, zones: DataFrame, severities: Mapping[str, str] | None = None) -> DataFrame:
+    """The outcome of all five tests. ``severities`` overrides the usual one of those that it names."""
+    chosen = SEVERITIES | dict(severities or {})
+    if chosen.keys() != SEVERITIES.keys() or not set(chosen.values()) <= {"warn", "error"}:
+        raise ValueError(f"a severity is warn or error, and the tests are {', '.join(SEVERITIES)}")
+    return staging_report(staged, zones, chosen).union(lookup_report(zones, chosen))
+
 
 def staging_tests(staged: DataFrame, zones: DataFrame) -> list[DataTest]:
-    """The four declared tests of the staged trips. All of them only warn."""
+    """The four tests of the staged trips with their failing rows, for looking into what a report counts."""
     ids = zones.selectExpr("cast(locationid AS bigint) AS locationid")
     return [
         DataTest("unique_dispatching_base", repeated_values(staged, "dispatching_base_num")),

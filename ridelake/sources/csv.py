@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -10,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from ridelake.operators.frames import local_frame, named, summarize, union_all, with_heavy_columns
-from ridelake.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
-from ridelake.storage.scratch import materialize
+from ridelake.operators.frames import local_frame, named, summarize, with_heavy_columns
+from ridelake.schemas import DOUBLE, LONG, TEXT, TIME
+from ridelake.storage import filesystem
+from ridelake.storage.scratch import materialize, scratch_folder
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
@@ -26,13 +29,15 @@ _VALUE_PATTERNS = {
 # The next quoted or bare field and its comma. Possessive, so that long fields need no backtracking.
 _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|),'
 
+_COPY_PREFIX = f"copy-{uuid.uuid4().hex}-"
+
 
 @dataclass(frozen=True)
 class CsvScan:
     """The non-empty ``lines`` of the accepted files, and the ``rejected_files`` with their ``reason``.
 
-    A line has its ``file_name``, its typed values and a ``status``: ``accepted``, ``header`` or
-    ``rejected``. Only the last two keep their ``line_text``, and only the last has a ``reason``.
+    A line has its ``file_name``, its typed values and a ``status``: ``accepted``, ``rejected``, or ``as_header``
+    if it reads as its file's first line. Only the last two keep their ``line_text``.
     """
 
     lines: DataFrame
@@ -45,8 +50,11 @@ class CsvScan:
 
     @property
     def rejected_lines(self) -> DataFrame:
-        """The file name, text and reason of the rejected lines."""
-        return self.lines.where("status = 'rejected'").select("file_name", "line_text", "reason")
+        """The file name, text and reason of every line that is neither accepted nor the first of its file."""
+        headers = self.lines.where("status = 'as_header'").groupBy("file_name", "line_text").count()
+        repeats = headers.withColumn("reason", F.expr("explode(array_repeat('repeated_header', int(count - 1)))"))
+        misfits = self.lines.where("status = 'rejected'").select("file_name", "line_text", "reason")
+        return misfits.union(repeats.drop("count"))
 
 
 def require_csv_name(path: str) -> str:
@@ -70,17 +78,21 @@ def read_csv_inferred(spark: SparkSession, path: str, types: Mapping[str, str] |
     return reader.schema(", ".join(f"`{name}` {kind}" for name, kind in wanted.items())).csv(path)
 
 
-def read_csv_by_position(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+def read_csv_by_position(
+    spark: SparkSession, path: str, schema: StructType, required: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Read one CSV file whose fields are those of ``schema``, in order, whatever its header calls them.
 
-    Returns the typed rows and the lines that have the wrong number of fields or a value that does not
-    fit. Empty fields are null; all other text stays as written.
+    Returns the typed rows, and the non-empty lines that have an open quote, the wrong number of fields, a value
+    that does not fit or none for the ``required`` column. Empty fields are null; other text stays as written.
     """
-    reader = spark.read.options(**_DIALECT, mode="PERMISSIVE", columnNameOfCorruptRecord="line_text")
-    # Spark checks a line only by the columns that a query asks for, so all are parsed once up front.
-    parsed = materialize(reader.schema(schema_of(schema, line_text=TEXT)).csv(require_csv_name(path)))
-    malformed = F.isnotnull("line_text")
-    return parsed.where(~malformed).drop("line_text"), parsed.where(malformed).select("line_text")
+    if not (files := filesystem.glob(spark, require_csv_name(path))):
+        raise FileNotFoundError(f"no such file: {path}")
+    numbered = materialize(_lines(spark, files).withColumn("at", _position()))
+    data = numbered.where((F.col("at") > numbered.select(F.min("at")).scalar()) & (F.col("line_text") != ""))
+    layout = {"file_name": path, "is_header": False, "width": len(schema), "positions": list(range(1, len(schema) + 1))}
+    parsed = _parsed(data.withColumns({name: F.lit(value) for name, value in layout.items()}), schema, required)
+    return parsed.where("reason IS NULL").select(*schema.names), parsed.where("reason IS NOT NULL").select("line_text")
 
 
 def read_csv_by_header(spark: SparkSession, folder: str, schema: StructType, required: str) -> CsvScan:
@@ -88,26 +100,54 @@ def read_csv_by_header(spark: SparkSession, folder: str, schema: StructType, req
 
     Spark's CSV reader applies one column order to all files. So lines are read as text, in splits of
     any size, and joined to one row per file that says where each column stands in that file. A file
-    is rejected whole unless its name ends in ``.csv`` and its header has the ``required`` column.
+    is rejected whole unless its name ends in ``.csv`` and its header has the ``required`` column. Every
+    entry of the folder is either read or rejected.
     """
-    text = spark.read.text(folder)
-    lines = text.selectExpr("_metadata.file_name AS encoded_name", "_metadata.file_block_start", "value AS line_text")
-    # This filter skips whole files, so a download that is not even text is never opened.
-    lines = lines.where(F.col("encoded_name").endswith(".csv"))
-    files = materialize(_file_layouts(text, lines, schema, required))
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"no such folder: {folder}")
+    entries = filesystem.glob(spark, f"{folder}/*")
+    # A download that is not even text is never opened.
+    lines = _lines(spark, [entry for entry in entries if entry.path.endswith(".csv")])
+    listed = local_frame(spark, [(entry.segment(),) for entry in entries], "file_name string")
+    files = materialize(_file_layouts(listed, lines, schema, required))
     accepted_files = files.where(F.isnull("reason")).drop("reason")
-    laid_out = lines.where(F.col("line_text") != "").join(accepted_files, "encoded_name")
-    return CsvScan(_parsed(laid_out, schema), files.dropna(subset="reason").select("file_name", "reason"))
+    laid_out = lines.where(F.col("line_text") != "").join(accepted_files, "file_path")
+    parsed = _parsed(laid_out.withColumn("is_header", F.col("line_text") == F.col("header")), schema)
+    return CsvScan(parsed, files.dropna(subset="reason").select("file_name", "reason"))
+
+
+def _lines(spark: SparkSession, files: Sequence[filesystem.Entry]) -> DataFrame:
+    """The ``line_text`` of files, with its ``file_path`` and ``file_block_start``.
+
+    Spark will not open a file whose name starts with ``_`` or ``.``, so it is given a copy under another name.
+    """
 
+    def readable(file: filesystem.Entry) -> str:
+        if not file.segment().startswith(("_", ".")):
+            return file.path
+        filesystem.copy(spark, file.path, copy := f"{scratch_folder(spark, 'csv')}/{_COPY_PREFIX}{file.segment()}")
+        return copy
 
-def _file_layouts(text: DataFrame, lines: DataFrame, schema: StructType, required: str) -> DataFrame:
+    if not files:
+        return local_frame(spark, [], "file_path string, file_block_start long, line_text string")
+    text = spark.read.text([re.sub(r"[][{}*?\\]", r"\\\g<0>", readable(file)) for file in files])
+    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line_text")
+
+
+def _position() -> Column:
+    """A value that orders the lines of one file."""
+    return F.struct("file_block_start", F.monotonically_increasing_id())
+
+
+def _file_layouts(listed: DataFrame, lines: DataFrame, schema: StructType, required: str) -> DataFrame:
     """Per file: its ``header``, its ``width`` in fields, the ``positions`` of the columns, and any ``reason``."""
-    first_splits = lines.where(F.col("file_block_start") == 0).withColumn("at", F.monotonically_increasing_id())
+    first_splits = lines.where(F.col("file_block_start") == 0).withColumn("at", _position())
+    encoded_name = F.regexp_replace("file_path", f"^.*/({_COPY_PREFIX})?", "")
+    firsts = summarize(first_splits, "file_path", header=F.min_by("line_text", "at")).withColumn(
+        "file_name", F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
+    )
     # An empty file has no line to be found by.
-    names = [(path.rpartition("/")[2],) for path in text.inputFiles()]
-    listed = local_frame(text.sparkSession, names, "encoded_name string")
-    headers = summarize(union_all([first_splits, listed]), "encoded_name", header=F.min_by("line_text", "at"))
-    headers = headers.selectExpr("*", "url_decode(replace(encoded_name, '+', '%2B')) AS file_name")
+    headers = listed.join(firsts, "file_name", "left")
     headers = headers.withColumn("names", _fields(F.translate("header", ascii_uppercase, ascii_lowercase)))
 
     is_csv, has_required = F.col("file_name").endswith(".csv"), F.array_contains("names", required).eqNullSafe(True)
@@ -116,20 +156,22 @@ def _file_layouts(text: DataFrame, lines: DataFrame, schema: StructType, require
         positions=F.array(*(F.array_position("names", name).cast("int") for name in schema.names)),
         reason=F.when(~is_csv, "not_csv").when(~has_required, f"no_{required}"),
     )
-    return headers.select("encoded_name", "file_name", "header", *layout)
+    return headers.select("file_path", "file_name", "header", *layout)
 
 
-def _parsed(lines: DataFrame, schema: StructType) -> DataFrame:
+def _parsed(lines: DataFrame, schema: StructType, required: str | None = None) -> DataFrame:
     """Split, type and check lines that carry their file's layout."""
     texts = lines.withColumn("fields", _fields(F.col("line_text"))).selectExpr(
         "file_name",
         "line_text",
-        "line_text = header AS is_header",
+        "is_header",
         "size(fields) <=> width AS is_whole",
         *(f"nullif(get(fields, positions[{at}] - 1), '') AS text_of_{name}" for at, name in enumerate(schema.names)),
     )
     values = (f"{_typed(f'text_of_{field.name}', field.dataType)} AS {field.name}" for field in schema)
     misfits = " ".join(f"WHEN {name} IS NULL AND text_of_{name} IS NOT NULL THEN 'bad_{name}'" for name in schema.names)
+    if required:
+        misfits += f" WHEN {required} IS NULL THEN 'no_{required}'"
     reason = F.expr(f"CASE WHEN is_header THEN NULL WHEN NOT is_whole THEN 'field_count' {misfits} END")
     checked = with_heavy_columns(texts, values).withColumn("reason", reason)
     return checked.selectExpr(
@@ -137,7 +179,7 @@ def _parsed(lines: DataFrame, schema: StructType) -> DataFrame:
         *schema.names,
         "if(is_header OR reason IS NOT NULL, line_text, NULL) AS line_text",
         "reason",
-        "CASE WHEN is_header THEN 'header' WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status",
+        "CASE WHEN is_header THEN 'as_header' WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status",
     )
 
 

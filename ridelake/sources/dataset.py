@@ -34,6 +34,15 @@ class Dataset:
         """The months that a service has published, in ascending order."""
         return source_months(self.rows(service))
 
+    def corrections(self) -> list[tuple[str, int]]:
+        """The month and revision of every corrected file, in ascending order."""
+        return sorted(map(tuple, self.reissues.select("source_month", "revision").distinct().collect()))
+
+    @property
+    def corrections_source(self) -> str:
+        """The path of the table of corrected files."""
+        return f"{self.folder}/hv_reissues.parquet"
+
     @property
     def hv(self) -> DataFrame:
         """The high-volume rows as first published."""

@@ -54,6 +54,17 @@ def read_published(spark: SparkSession, source: str, months: Sequence[str]) -> d
     return {month: table.where(source_month == month).drop("source_month") for month in months}
 
 
+def read_revision(spark: SparkSession, source: str, month: str, revision: int) -> DataFrame:
+    """Open one published or corrected file. ``source`` may also be that very file, or a table with a ``revision``."""
+    rows = _read_file(spark, _file_of(source, checked_month(month)))
+    labels = {name: value for name, value in (("source_month", month), ("revision", revision)) if name in rows.columns}
+    for name, value in labels.items():
+        rows = rows.where(F.col(name) == value).drop(name)
+    if labels and rows.isEmpty():
+        raise FileNotFoundError(f"{source} has no rows for revision {revision} of {month}")
+    return rows
+
+
 def _read_file(spark: SparkSession, path: str) -> DataFrame:
     if not filesystem.exists(spark, path) or (rows := read_stored(spark, path)).isEmpty():
         raise FileNotFoundError(f"{path} is missing or has no rows")

@@ -1,7 +1,9 @@
-"""Listing and marker files on whatever Hadoop-compatible file system a path names."""
+"""Listing, moving and small files on whatever Hadoop-compatible file system a path names."""
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -70,3 +72,36 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     filesystem, location = locate(spark, path)
     filesystem.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free, making its parents if needed."""
+    (filesystem, location), (_, destination) = locate(spark, source), locate(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination) or not filesystem.rename(location, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file unless it exists. It appears whole or not at all."""
+    filesystem, location = locate(spark, path)
+    if filesystem.exists(location):
+        return
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    with closing(filesystem.create(draft)) as stream:
+        stream.write(text.encode())
+    if not filesystem.rename(draft, location) and not filesystem.exists(location):
+        raise OSError(f"could not create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, possibly to another file system."""
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    utilities.copy(*locate(spark, source), *locate(spark, target), False, spark._jsc.hadoopConfiguration())

@@ -7,8 +7,7 @@ from __future__ import annotations
 
 import secrets
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -19,7 +18,8 @@ from ridelake.functions.clock import day_of, on_dates
 from ridelake.operators.frames import local_frame, summarize
 from ridelake.schemas import DATE, schema_of
 from ridelake.storage import filesystem
-from ridelake.storage.scratch import materialize
+from ridelake.storage.formats import FileFormat, format_of
+from ridelake.storage.swap import set_aside, staging_folder, stopped_rewrites, switch_in
 
 PICKUP_DATE = "pickup_date"
 
@@ -45,12 +45,6 @@ def distinct_dates(rows: DataFrame, column: str = PICKUP_DATE) -> list[date | No
     return [day for (day,) in rows.select(column).distinct().collect()]
 
 
-def stored_dates(spark: SparkSession, table: str) -> list[date | None]:
-    """The pickup dates of a date-partitioned table, from its folder names alone."""
-    names = (folder.partition_value() for folder in filesystem.glob(spark, f"{table}/{PICKUP_DATE}=*"))
-    return [None if name == _NULL_PARTITION else date.fromisoformat(name) for name in names]
-
-
 def read_dated(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """Read a table that is partitioned by pickup date and whose files have ``schema``."""
     return read_or_empty(spark, table, schema_of(schema, pickup_date=DATE))
@@ -60,30 +54,36 @@ def read_or_empty(spark: SparkSession, table: str, schema: StructType) -> DataFr
     """Read a table that a job maintains. Before the job's first write it has no rows."""
     if not filesystem.exists(spark, table):
         return local_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(table)
+    return format_of(spark, table).read(spark, table, schema)
 
 
 def replace_folder(rows: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
-    """Make ``rows`` the whole content of a table, and return the table.
+    """Make ``rows`` the whole content of a table, and return the table. A failed write changes nothing.
 
     A path that holds anything but an earlier table of this layout is refused, so that a mistyped target
-    does not wipe out other files.
+    does not displace other files.
     """
     spark, own_prefix = rows.sparkSession, f"{partition_by}=" if partition_by else "part-"
     names = [entry.segment() for entry in filesystem.visible_children(spark, table)]
     if filesystem.is_file(spark, table) or not all(name.startswith(own_prefix) for name in names):
         raise FileExistsError(f"{table} holds something other than an earlier result")
-    rows.write.option("partitionOverwriteMode", "static").parquet(table, "overwrite", partition_by)
+    parent, _, name = filesystem.qualified(spark, table).rpartition("/")
+    with staging_folder(spark, parent) as staging:
+        rows.write.parquet(f"{staging}/{name}", partitionBy=partition_by)
+        switch_in(spark, staging, parent, [name])
     return spark.read.schema(rows.schema).parquet(table)
 
 
-def append_by_date(rows: DataFrame, table: str) -> None:
+def append_by_date(rows: DataFrame, table: str, storage: FileFormat | None = None) -> None:
     """Add rows that have a ``pickup_date`` to a date-partitioned table, whatever it holds already."""
-    if _stopped_journals(rows.sparkSession, table):
+    spark = rows.sparkSession
+    if stopped_rewrites(spark, table):
         raise RuntimeError(f"a rewrite of {table} was stopped; run it again before appending")
+    storage = format_of(spark, table, storage)
     writer = gathered(rows, PICKUP_DATE).write.mode("append").partitionBy(PICKUP_DATE)
     # Appends share one work folder per attempt id, so the files of a killed one would be committed too.
-    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(table)
+    storage.write(writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)), table)
+    storage.record_for(spark, table)
 
 
 def partition_overwriter(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
@@ -91,35 +91,23 @@ def partition_overwriter(rows: DataFrame, *partition_by: str) -> DataFrameWriter
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
 
 
-@dataclass(frozen=True)
-class Rewrite:
-    """Replaces partitions of a table by rows that were derived from those same partitions.
+def replace_dates(
+    source: DataFrame,
+    table: str,
+    dates: Collection[date | None],
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Replace some pickup dates of a table by those of ``source``. A date that has no rows there is vacated.
 
-    Spark swaps a partition by deleting it and renaming its successor, so a stop in between would lose
-    the only copy of its rows. The new rows therefore go to a hidden journal first, and ``publish``
-    overwrites the partitions from there. A job calls :meth:`resume` before it reads the table.
+    ``derive`` turns each source row into a table row after the shuffle, which is cheaper if it widens them. The
+    source must be another table, so that a stopped call can be repeated.
     """
-
-    spark: SparkSession
-    table: str
-    publish: Callable[[DataFrame], None]
-
-    def resume(self) -> None:
-        """Finish what a stopped run journaled. Its journal is marked and left for inspection."""
-        for journal in _stopped_journals(self.spark, self.table):
-            self.publish(self.spark.read.parquet(journal))
-            filesystem.touch(self.spark, f"{journal}/_PUBLISHED")
-
-    def apply(self, rows: DataFrame) -> None:
-        """Journal ``rows``, publish them and remove the journal."""
-        journal = f"{self.table}/_journal/{uuid.uuid4().hex}"
-        rows.write.parquet(journal)
-        filesystem.touch(self.spark, f"{journal}/_COMPLETE")
-        self.publish(self.spark.read.schema(rows.schema).parquet(journal))
-        # The marker goes first, so that a half-removed journal is never published again.
-        for own_path in (f"{journal}/_COMPLETE", journal):
-            store, location = filesystem.locate(self.spark, own_path)
-            store.delete(location, True)
+    if not dates:
+        return
+    spark, rows = source.sparkSession, source.where(on_dates(PICKUP_DATE, dates))
+    emptied = set(dates).difference(distinct_dates(rows))
+    format_of(spark, table).write(partition_overwriter(derive(gathered(rows, PICKUP_DATE)), PICKUP_DATE), table)
+    set_aside(spark, table, [f"{PICKUP_DATE}={day or _NULL_PARTITION}" for day in emptied])
 
 
 def merge_into(changes: DataFrame, table: str, period: str, keys: Sequence[str], /, **merged: Column) -> None:
@@ -128,17 +116,38 @@ def merge_into(changes: DataFrame, table: str, period: str, keys: Sequence[str],
     The table is partitioned by the date column ``period``, and only the partitions that ``changes``
     touches are read and rewritten. Each of ``merged`` aggregates a key's stored and changed row, which
     ``is_change`` tells apart. If those aggregates are idempotent, so is the whole step.
+
+    Spark swaps a partition by deleting it and renaming its successor, so a stop in between would lose the only
+    copy of its rows. The merged rows therefore go to a hidden journal first, and are published from there.
     """
-    spark, changes = changes.sparkSession, materialize(changes)
-    rewrite = Rewrite(spark, table, lambda rows: partition_overwriter(rows, period).parquet(table))
-    rewrite.resume()
-    if touched := distinct_dates(changes, period):
+    spark = changes.sparkSession
+    finish_merges(spark, table, period)
+    changes.persist()
+    try:
+        if not (touched := distinct_dates(changes, period)):
+            return
         stored = read_or_empty(spark, table, changes.schema).where(on_dates(period, touched))
         both = stored.withColumn("is_change", F.lit(False)).unionByName(changes.withColumn("is_change", F.lit(True)))
-        rewrite.apply(summarize(both.repartition(period), period, *keys, **merged))
-
-
-def _stopped_journals(spark: SparkSession, table: str) -> Sequence[str]:
-    markers = filesystem.glob(spark, f"{table}/_journal/*/_COMPLETE")
-    journals = [marker.path.rpartition("/")[0] for marker in markers]
-    return [journal for journal in journals if not filesystem.exists(spark, f"{journal}/_PUBLISHED")]
+        rows, journal = summarize(both, period, *keys, **merged), f"{table}/_journal/{uuid.uuid4().hex}"
+        rows.write.parquet(journal)
+    finally:
+        changes.unpersist()
+    filesystem.touch(spark, f"{journal}/_COMPLETE")
+    _publish(spark.read.schema(rows.schema).parquet(journal), table, period)
+    # The marker goes first, so that a half-removed journal is never published again.
+    for own_path in (f"{journal}/_COMPLETE", journal):
+        store, location = filesystem.locate(spark, own_path)
+        store.delete(location, True)
+
+
+def finish_merges(spark: SparkSession, table: str, period: str) -> None:
+    """Publish what a stopped :func:`merge_into` journaled. Its journal is marked and left for inspection."""
+    for marker in filesystem.glob(spark, f"{table}/_journal/*/_COMPLETE"):
+        journal = marker.path.rpartition("/")[0]
+        if not filesystem.exists(spark, f"{journal}/_PUBLISHED"):
+            _publish(spark.read.parquet(journal), table, period)
+            filesystem.touch(spark, f"{journal}/_PUBLISHED")
+
+
+def _publish(journaled: DataFrame, table: str, period: str) -> None:
+    partition_overwriter(gathered(journaled, period), period).parquet(table)

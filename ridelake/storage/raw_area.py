@@ -4,23 +4,34 @@
 
     <raw root>/<service>/year_folder=2019/source_month=2019-01/*.parquet
     <raw root>/hv_reissues/source_month=2019-01/revision=1/*.parquet
+
+Streams know files by their paths. So a month that is landed again with the same content keeps its files, and one
+with other content gets a new ``_LANDING_`` marker, by which a stream can tell.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
+from hashlib import sha256
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelake.functions.clock import year_label
+from ridelake.operators.checksums import fingerprint
 from ridelake.operators.frames import local_frame, union_all
 from ridelake.periods import checked_month
-from ridelake.schemas import HV_REISSUES, TEXT, Service, schema_of
+from ridelake.schemas import HV, HV_REISSUES, TEXT, Service, schema_of
 from ridelake.session import side_by_side
-from ridelake.sources.parquet import read_conformed, read_stored
+from ridelake.sources.dataset import source_months
+from ridelake.sources.parquet import conform, read_conformed, read_stored
 from ridelake.storage import filesystem
-from ridelake.storage.partitioned import partition_overwriter, read_or_empty
+from ridelake.storage.partitioned import read_or_empty
+from ridelake.storage.swap import staging_folder, switch_in
 
 RAW_PARTITIONS = schema_of(year_folder=TEXT, source_month=TEXT)
 CORRECTIONS = "hv_reissues"
@@ -30,6 +41,7 @@ SAMPLE_MONTH = "2019-01"
 
 # A row group cannot be split between tasks. Small ones let the load of a single month use many cores.
 _ROW_GROUP_BYTES = 8 * 1024 * 1024
+_LANDING = "_LANDING_"
 
 
 @dataclass(frozen=True)
@@ -58,19 +70,33 @@ class RawArea:
         folders = filesystem.glob(self.spark, f"{self.service_folder(service)}/year_folder=*/source_month=*")
         return [folder.partition_value() for folder in folders]
 
-    def has_correction(self, month: str, revision: int) -> bool:
-        """Whether a corrected file has landed."""
-        folder = f"{self.corrections_folder}/source_month={checked_month(month)}/revision={revision:d}"
-        return filesystem.exists(self.spark, folder)
+    def landings(self, service: Service) -> dict[str, str]:
+        """For every month, a label that changes when a landing replaces its files."""
+        markers = filesystem.glob(self.spark, f"{self.service_folder(service)}/year_folder=*/*=*/{_LANDING}*")
+        return dict.fromkeys(self.months(service), "") | {each.partition_value(1): each.segment() for each in markers}
 
-    def put(self, service: Service, rows: DataFrame) -> None:
-        """Replace the months that ``rows`` has in ``source_month``. A failed write changes nothing."""
-        dated = rows.withColumn("year_folder", year_label("source_month"))
-        _write(dated, self.service_folder(service), *RAW_PARTITIONS.names)
+    def listing_digest(self, service: Service, month: str) -> str:
+        """A label that changes when any file of a month is added, removed or written again."""
+        files = filesystem.visible_children(self.spark, self.month_folder(service, month))
+        return sha256(repr([(file.path, file.modified_millis) for file in files]).encode()).hexdigest()[:32]
 
-    def put_corrections(self, reissues: DataFrame) -> None:
-        """Land corrected files, one per ``source_month`` and ``revision``."""
-        _write(reissues, self.corrections_folder, "source_month", "revision")
+    def put(self, service: Service, rows: DataFrame) -> None:
+        """As :meth:`put_months`, for the months that ``rows`` has in ``source_month``."""
+        files = {month: rows.where(F.col("source_month") == month) for month in source_months(rows)}
+        self.put_months(service, files)
+
+    def put_months(self, service: Service, files: Mapping[str, DataFrame]) -> None:
+        """Land monthly files, each with its own columns and types. If any cannot be read, none lands."""
+        offered = {self.month_folder(service, month): rows.drop(*RAW_PARTITIONS.names) for month, rows in files.items()}
+        is_landed = side_by_side(self.spark, lambda folder: self._holds(folder, offered[folder]), offered)
+        self._write({folder: offered[folder] for folder, same in zip(offered, is_landed, strict=True) if not same})
+
+    def put_correction(self, month: str, revision: int, rows: DataFrame) -> None:
+        """Land a corrected file. A revision never changes, so one that has landed is left alone."""
+        if revision < 1:
+            raise ValueError("revision 0 is the file as first published")
+        if not filesystem.exists(self.spark, folder := self._correction_folder(month, revision)):
+            self._write({folder: conform(rows, HV.schema)})
 
     def stored_schema(self, service: Service, month: str) -> StructType:
         """The columns and types that one month was published with."""
@@ -80,6 +106,10 @@ class RawArea:
         """One month in the service's fixed schema. No other month is listed or read."""
         return read_conformed(self.spark, self.month_folder(service, month), service.schema)
 
+    def read_correction(self, month: str, revision: int) -> DataFrame:
+        """One corrected file."""
+        return self.spark.read.schema(HV.schema).parquet(self._correction_folder(month, revision))
+
     def read_corrections(self) -> DataFrame:
         """All corrected files that have landed, with their ``source_month`` and ``revision``."""
         return read_or_empty(self.spark, self.corrections_folder, HV_REISSUES)
@@ -94,6 +124,27 @@ class RawArea:
         )
         return union_all(months) if months else local_frame(self.spark, [], schema)
 
-
-def _write(rows: DataFrame, folder: str, *partition_by: str) -> None:
-    partition_overwriter(rows, *partition_by).option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    def _correction_folder(self, month: str, revision: int) -> str:
+        return f"{self.corrections_folder}/source_month={checked_month(month)}/revision={revision:d}"
+
+    def _holds(self, folder: str, rows: DataFrame) -> bool:
+        """Whether a folder has just these columns and rows. Damaged files do not, so landing again mends them."""
+        if not filesystem.exists(self.spark, folder):
+            return False
+        try:
+            landed = fingerprint(read_stored(self.spark, folder))
+        except (Py4JJavaError, PySparkException):
+            return False
+        return landed == fingerprint(rows)
+
+    def _write(self, folders: Mapping[str, DataFrame]) -> None:
+        """Write all folders aside, and switch them in only once every one has succeeded."""
+        files = {folder.removeprefix(f"{self.root}/"): rows for folder, rows in folders.items()}
+        with staging_folder(self.spark, self.root) as staging:
+
+            def write(name: str) -> None:
+                files[name].write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{staging}/{name}")
+                filesystem.touch(self.spark, f"{staging}/{name}/{_LANDING}{uuid.uuid4().hex}")
+
+            side_by_side(self.spark, write, files)
+            switch_in(self.spark, staging, self.root, files)

@@ -3,56 +3,97 @@
 ::
 
     <table>/source_month=2019-01/pickup_date=2018-12-31/*.parquet
-    <table>/source_month=2019-01/_REVISION_0
+    <table>/source_month=2019-01/_REVISION_0_<origin>
+    <table>/_loaded/months/2019-01
 
 A monthly file also holds pickups from other months. Replacing by pickup date alone would erase what
-other files put on those dates, so dates are nested under the file they came in. The marker is written
-last: it says that the month is complete, and which revision of the file is in force.
+other files put on those dates, so dates are nested under the file they came in. A month is written aside
+and switched in whole. Its marker says that it is complete, which revision is in force and what it was
+loaded from. SQL cannot read hidden markers, so complete months are also listed for views.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.operators.frames import local_frame
 from ridelake.periods import checked_month
 from ridelake.schemas import DATE, HV, LONG, TEXT, schema_of
 from ridelake.storage import filesystem
+from ridelake.storage.formats import FileFormat, format_of
 from ridelake.storage.partitioned import PICKUP_DATE, gathered, read_or_empty, with_pickup_date
+from ridelake.storage.swap import staging_folder, switch_in
 
 _MARKER = "_REVISION_"
 
 
 @dataclass(frozen=True)
 class TripTable:
-    """The cumulative table at one path."""
+    """The cumulative table at one path. Without ``storage`` it keeps its format, and a new one is Parquet."""
 
     spark: SparkSession
     path: str
+    storage: FileFormat | None = None
+
+    def create(self) -> None:
+        """Make a table without months unless the path exists. An empty file tells SQL its columns."""
+        if not filesystem.exists(self.spark, self.path):
+            columns = local_frame(self.spark, [], schema_of(HV.schema, revision=LONG))
+            storage = format_of(self.spark, self.path, self.storage)
+            storage.write(columns.write, f"{self.path}/source_month=none/{PICKUP_DATE}=1970-01-01")
+            storage.record_for(self.spark, self.path)
+            filesystem.make_folder(self.spark, self._listing)
+
+    def versions(self, months: str = "*") -> dict[str, str]:
+        """For every completely loaded month, a label that changes whenever the month does."""
+        markers = filesystem.glob(self.spark, f"{self.path}/source_month={months}/{_MARKER}*")
+        return {marker.partition_value(1): marker.segment().removeprefix(_MARKER) for marker in markers}
 
-    def revisions(self) -> dict[str, int]:
+    def revisions(self, months: str = "*") -> dict[str, int]:
         """The revision in force for every completely loaded month."""
-        return self._marked("*")
+        return {month: int(version.partition("_")[0]) for month, version in self.versions(months).items()}
 
     def revision(self, month: str) -> int | None:
         """The revision in force for one month; ``None`` unless it is completely loaded."""
-        return self._marked(checked_month(month)).get(month)
+        return self.revisions(checked_month(month)).get(month)
+
+    def origin(self, month: str) -> str:
+        """What a month was loaded from; empty unless it is completely loaded."""
+        return self.versions(checked_month(month)).get(month, "").partition("_")[2]
 
-    def replace_month(self, month: str, trips: DataFrame, revision: int = 0) -> None:
-        """Make ``trips`` the month's only rows, also on dates they no longer cover."""
-        folder = f"{self.path}/source_month={checked_month(month)}"
+    def replace_month(self, month: str, trips: DataFrame, revision: int = 0, origin: str | None = None) -> None:
+        """Make ``trips`` the month's only rows, also on dates they no longer cover. A failed write changes nothing."""
+        name, storage = f"source_month={checked_month(month)}", format_of(self.spark, self.path, self.storage)
         rows = with_pickup_date(trips.select(*HV.columns, F.lit(revision).cast("long").alias("revision")))
-        writer = gathered(rows, PICKUP_DATE).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(PICKUP_DATE).parquet(folder)
-        filesystem.touch(self.spark, f"{folder}/{_MARKER}{revision}")
+        with staging_folder(self.spark, self.path) as staging:
+            storage.write(gathered(rows, PICKUP_DATE).write.partitionBy(PICKUP_DATE), f"{staging}/{name}")
+            filesystem.touch(self.spark, f"{staging}/{name}/{_MARKER}{revision}_{origin or uuid.uuid4().hex}")
+            storage.record_for(self.spark, self.path)
+            filesystem.create_text(self.spark, f"{self._listing}/{month}", month)
+            switch_in(self.spark, staging, self.path, [name])
 
     def read(self) -> DataFrame:
-        """The trip columns with ``revision``, ``source_month`` and ``pickup_date``."""
+        """The complete months: the trip columns with ``revision``, ``source_month`` and ``pickup_date``."""
         schema = schema_of(HV.schema, revision=LONG, source_month=TEXT, pickup_date=DATE)
-        return read_or_empty(self.spark, self.path, schema)
+        return read_or_empty(self.spark, self.path, schema).where(F.col("source_month").isin(list(self.versions())))
 
-    def _marked(self, months: str) -> dict[str, int]:
-        markers = filesystem.glob(self.spark, f"{self.path}/source_month={months}/{_MARKER}*")
-        return {marker.partition_value(1): int(marker.segment().removeprefix(_MARKER)) for marker in markers}
+    def query(self) -> str:
+        """SQL for the months that are complete whenever it is run. Plain Parquet at the path is taken whole.
+
+        A catalog table would need its partitions repaired after every load; a view of this query does not.
+        """
+        rows = f"SELECT * FROM {format_of(self.spark, self.path).name}.{self._in_sql(self.path)}"
+        if not filesystem.exists(self.spark, self._listing):
+            return rows
+        return f"{rows} WHERE source_month IN (SELECT value FROM text.{self._in_sql(self._listing)})"
+
+    @property
+    def _listing(self) -> str:
+        return f"{self.path}/_loaded/months"
+
+    def _in_sql(self, path: str) -> str:
+        return "`" + filesystem.qualified(self.spark, path).replace("`", "``") + "`"

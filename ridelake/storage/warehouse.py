@@ -1,49 +1,92 @@
-"""Named tables and views in one catalog database, with their files under one root folder."""
+"""Named tables and views in one catalog database, with their files and definitions under one root folder."""
 
 from __future__ import annotations
 
 import atexit
 import json
+import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ridelake.storage import filesystem
+from ridelake.storage.formats import PARQUET, FileFormat
 from ridelake.storage.partitioned import gathered
+from ridelake.storage.records import read_record, write_record
 from ridelake.storage.scratch import scratch_folder
 
 DEFAULT_DATABASE = "ridelake"
 
+log = logging.getLogger(__name__)
+
 
 class TableExistsError(RuntimeError):
     """A table that may be written only once exists already."""
 
 
+@dataclass(frozen=True)
+class Description:
+    """What a table or view holds, and what each of its columns does."""
+
+    summary: str = ""
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class _Definition:
+    """The SQL after a name in its ``CREATE`` statement. A table also has a ``slot`` or an outside ``path``."""
+
+    clauses: str
+    slot: str | None = None
+    path: str | None = None
+    is_partitioned: bool = False
+    reads: list[str] = field(default_factory=list)
+
+
 class Warehouse:
     """A database whose tables are replaced whole, and only by a build that succeeded.
 
     Each table has two folders, ``<root>/<name>/a`` and ``b``. A build writes to the one that is not in
     use and then takes over the name. A failed build thus leaves the published table as it was, and
     queries that are still reading the previous build can finish.
+
+    Every definition is also kept under the root. So a later session needs only that location, and no
+    metastore, to get back all tables and views with their partitions, buckets and descriptions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> None:
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
-        self.database = _checked_name(database)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(self.root)}")
-        self._attach_stored_tables()
+        recorded = read_record(spark, f"{self.root}/_database")
+        self.database = _checked_name(database or recorded or DEFAULT_DATABASE)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root)}")
+        if recorded is None:
+            write_record(spark, f"{self.root}/_database", self.database)
+        for folder in filesystem.glob(spark, f"{self.root}/*/_definition"):
+            self._attach(folder.segment(1))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse that lasts until the application ends."""
         warehouse = cls(spark, scratch_folder(spark, "warehouse"), f"ridelake_scratch_{uuid.uuid4().hex[:12]}")
-        atexit.register(_drop_scratch_database, spark, warehouse.database)
+        atexit.register(_drop_scratch_databases, spark, warehouse.database)
         return warehouse
 
+    def for_trials(self) -> Warehouse:
+        """The database ``<database>_trial``, in which builds can be tried without touching what is published."""
+        return Warehouse(self.spark, f"{self.root}/trial-builds", f"{self.database}_trial")
+
+    def close(self) -> None:
+        """Take the warehouse's own names out of the catalog. Files and definitions stay, so it can be reopened."""
+        for name in self.names():
+            if definition := self._definition(name):
+                self.spark.sql(f"DROP {'TABLE' if self._folder(name, definition) else 'VIEW'} {self.full_name(name)}")
+
     def full_name(self, name: str) -> str:
         """The name by which SQL refers to a table or view."""
         return f"{self.database}.{_checked_name(name)}"
@@ -58,7 +101,19 @@ class Warehouse:
 
     def table_by_splits(self, name: str) -> DataFrame:
         """Read a table in even splits of its files. A bucketed scan gives even a huge bucket to one task."""
-        return self.spark.read.schema(self.table(name).schema).parquet(self._describe(name)["location"])
+        return self.spark.read.schema(self.table(name).schema).parquet(self.location(name))
+
+    def location(self, name: str) -> str | None:
+        """The folder that a table is read from; ``None`` for a view or an unknown name."""
+        definition = self._definition(name)
+        return definition and self._folder(name, definition)
+
+    def describe(self, name: str) -> dict:
+        """What the catalog holds about a name, such as its ``type``, ``comment`` and ``columns``."""
+        if not self.has(name):
+            return {}
+        (row,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name(name)} AS JSON").collect()
+        return json.loads(row[0])
 
     def sql(self, query: str) -> DataFrame:
         """Run SQL in which this warehouse's tables and views go by their plain names."""
@@ -75,10 +130,20 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
         return sorted(row.tableName for row in listed if row.namespace and row.tableName.startswith(prefix))
 
-    def replace_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def replace_table(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        description: Description = Description(),
+        storage: FileFormat = PARQUET,
+    ) -> None:
         """Create a table or replace it whole, partitions included."""
         writer = gathered(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        self._publish(name, writer)
+        slot = self._free_slot(name)
+        storage.write(writer.mode("overwrite").option("partitionOverwriteMode", "static"), f"{self.root}/{name}/{slot}")
+        clauses = _table_clauses(rows.schema, [partition_by] if partition_by else [], description, storage)
+        self._define(name, _Definition(clauses, slot, is_partitioned=bool(partition_by)))
 
     def replace_bucketed_table(self, name: str, rows: DataFrame, key: str, buckets: int) -> None:
         """Create or replace a table that is clustered and sorted on ``key``.
@@ -86,26 +151,32 @@ class Warehouse:
         Lookups of one key read one bucket, and joins and groupings on the key need no shuffle. A key
         that holds much of the table is written by several tasks, as several files of its bucket.
         """
-        self._publish(name, gathered(rows, key).write.bucketBy(buckets, key).sortBy(key))
-
-    def create_table(self, name: str, rows: DataFrame) -> None:
+        slot, pending = self._free_slot(name), f"pending__{name}"
+        writer = gathered(rows, key).write.bucketBy(buckets, key).sortBy(key)
+        # Spark writes buckets only through the catalog.
+        writer.saveAsTable(self.full_name(pending), "parquet", "overwrite", path=f"{self.root}/{name}/{slot}")
+        self._release(pending)
+        clustering = f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets:d} BUCKETS"
+        self._define(name, _Definition(f"{_table_clauses(rows.schema)} {clustering}", slot))
+
+    def create_table(self, name: str, rows: DataFrame, storage: FileFormat = PARQUET) -> None:
         """Create a table, or raise :class:`TableExistsError` and change nothing."""
         if self.has(name):
             raise TableExistsError(f"{self.full_name(name)} exists already")
-        self.replace_table(name, rows)
-
-    def replace_view(self, name: str, query: str) -> None:
-        """Store a query that is computed anew whenever it is read."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} WITH SCHEMA TYPE EVOLUTION AS {query}")
+        self.replace_table(name, rows, storage=storage)
 
-    def expose_folder(self, name: str, path: str) -> None:
-        """Give a name to Parquet data that other jobs keep loading.
+    def sync_partitions(self, name: str) -> None:
+        """Bring the catalog in line with partitions that were added, replaced or vacated in a table's folder."""
+        self.spark.sql(f"REPAIR TABLE {self.full_name(name)} SYNC PARTITIONS")
 
-        A catalog table would need its partitions repaired after every load. A view over the path
-        finds the files that are there when it is read.
-        """
-        location = filesystem.qualified(self.spark, path).replace("`", "``")
-        self.replace_view(name, f"SELECT * FROM parquet.`{location}`")
+    def replace_view(
+        self, name: str, query: str, reads: Sequence[str] = (), description: Description = Description()
+    ) -> None:
+        """Store a query that is computed anew whenever it is read. It calls those it ``reads`` by their plain names."""
+        columns = self.sql(query).columns if description.columns else []
+        listed = ", ".join(f"`{column}`{_comment(description.columns.get(column))}" for column in columns)
+        clauses = f"{listed and f'({listed})'}{_comment(description.summary)} WITH SCHEMA TYPE EVOLUTION AS {query}"
+        self._define(name, _Definition(clauses, reads=list(reads)))
 
     def register_external(
         self, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
@@ -114,52 +185,89 @@ class Warehouse:
 
         A column that a file lacks reads as null, and columns outside the schema are ignored.
         """
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        location = _quoted(filesystem.qualified(self.spark, path))
-        table = self.full_name(name)
-        self._release(name)
-        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitions} LOCATION {location}")
-        if partition_by:
-            self.spark.catalog.recoverPartitions(table)
-
-    def _publish(self, name: str, writer: DataFrameWriter) -> None:
-        slot = "b" if self._describe(name).get("location", "").endswith("/a") else "a"
-        folder, pending = f"{self.root}/{name}/{slot}", f"pending__{name}"
-        writer = writer.format("parquet").options(path=folder, partitionOverwriteMode="static")
-        writer.mode("overwrite").saveAsTable(self.full_name(pending))
+        clauses, folder = _table_clauses(schema, partition_by), filesystem.qualified(self.spark, path)
+        self._define(name, _Definition(clauses, path=folder, is_partitioned=bool(partition_by)))
+
+    def _definition(self, name: str) -> _Definition | None:
+        record = read_record(self.spark, f"{self.root}/{_checked_name(name)}/_definition")
+        return record and _Definition(**record)
+
+    def _folder(self, name: str, definition: _Definition) -> str | None:
+        return f"{self.root}/{name}/{definition.slot}" if definition.slot else definition.path
+
+    def _free_slot(self, name: str) -> str:
+        return "b" if (self.location(name) or "").endswith("/a") else "a"
+
+    def _define(self, name: str, definition: _Definition) -> None:
+        before = self._definition(name)
+        only_moves = before and before.clauses == definition.clauses and not definition.is_partitioned
+        if only_moves and definition.slot and self.has(name):
+            # One catalog change, so readers never find the name missing.
+            location = _quoted(self._folder(name, definition))
+            self.spark.sql(f"ALTER TABLE {self.full_name(name)} SET LOCATION {location}")
+        else:
+            self._register(name, definition)
+        if definition != before:
+            write_record(self.spark, f"{self.root}/{name}/_definition", asdict(definition))
+
+    def _register(self, name: str, definition: _Definition) -> None:
+        folder = self._folder(name, definition)
+        if folder is None:
+            self.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} {definition.clauses}")
+            return
+        # The table gets its name only once the catalog knows all its partitions.
+        pending = f"pending__{name}"
+        self._release(pending)
+        self.spark.sql(f"CREATE TABLE {self.full_name(pending)} {definition.clauses} LOCATION {_quoted(folder)}")
+        if definition.is_partitioned:
+            self.sync_partitions(pending)
         self._release(name)
         self.spark.sql(f"ALTER TABLE {self.full_name(pending)} RENAME TO {self.full_name(name)}")
-        filesystem.touch(self.spark, f"{folder}/_PUBLISHED")
+
+    def _attach(self, name: str) -> None:
+        """Register a stored definition that the catalog has forgotten, after those that it reads."""
+        if self.has(name) or not (definition := self._definition(name)):
+            return
+        for other in definition.reads:
+            self._attach(other)
+        try:
+            self._register(name, definition)
+        except AnalysisException as error:
+            log.warning("%s is left out until it is published again: %s", name, error.getMessage())
 
     def _release(self, name: str) -> None:
         """Take a name out of the catalog. Only external tables qualify, since their files stay."""
-        if kind := self._describe(name).get("type"):
+        if kind := self.describe(name).get("type"):
             if kind != "EXTERNAL":
                 raise TableExistsError(f"{self.full_name(name)} exists and is not an external table")
             self.spark.sql(f"DROP TABLE {self.full_name(name)}")
 
-    def _describe(self, name: str) -> dict:
-        if not self.has(name):
-            return {}
-        (row,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name(name)} AS JSON").collect()
-        return json.loads(row[0])
 
-    def _attach_stored_tables(self) -> None:
-        """Name the tables of earlier sessions again, which a catalog without a metastore forgets."""
-        builds = filesystem.glob(self.spark, f"{self.root}/*/[ab]/_PUBLISHED")
-        for build in sorted(builds, key=lambda marker: marker.modified_millis, reverse=True):
-            name, slot = build.segment(2), build.segment(1)
-            if not self.has(name):
-                self.spark.catalog.createTable(self.full_name(name), f"{self.root}/{name}/{slot}", "parquet")
-                if self._describe(name).get("partition_columns"):
-                    self.spark.catalog.recoverPartitions(self.full_name(name))
+def _table_clauses(
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    description: Description = Description(),
+    storage: FileFormat = PARQUET,
+) -> str:
+    columns = ", ".join(
+        f"`{column.name}` {column.dataType.simpleString()}{_comment(description.columns.get(column.name))}"
+        for column in schema
+    )
+    clauses = f"({columns}) USING {storage.name}{_comment(description.summary)}"
+    if options := ", ".join(f"{_quoted(key)} {_quoted(str(value))}" for key, value in storage.settings.items()):
+        clauses += f" OPTIONS ({options})"
+    return f"{clauses} PARTITIONED BY ({', '.join(partition_by)})" if partition_by else clauses
+
+
+def _comment(text: str | None) -> str:
+    return f" COMMENT {_quoted(text)}" if text else ""
 
 
-def _drop_scratch_database(spark: SparkSession, database: str) -> None:
+def _drop_scratch_databases(spark: SparkSession, database: str) -> None:
     """Keep a shared metastore tidy, if the session is still there to do it."""
     if SparkSession.getActiveSession() is not None:
-        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+        for name in (f"{database}_trial", database):
+            spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
 
 
 def _checked_name(name: str) -> str:

@@ -1,34 +1,41 @@
 """The raw area as a stream of files.
 
-A file stream remembers paths. A month that is landed again has new paths and would be taken in again,
-so corrections belong in the corrections folder, where they carry a revision.
+A file stream remembers paths. Landing a month again with the same content leaves those alone. Other content
+would be taken in on top of the old, so a job that has seen the month refuses to go on. Corrections belong in
+the corrections folder, where they carry a revision.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from ridelake.schemas import HV
 from ridelake.session import changed_settings
-from ridelake.storage.raw_area import CORRECTIONS
+from ridelake.storage.raw_area import CORRECTIONS, RawArea
+from ridelake.storage.records import read_record, write_record
+
+
+class ReplacedMonthError(RuntimeError):
+    """A month that a stream has taken in was landed again with other content."""
 
 
 @dataclass(frozen=True)
 class Arrivals:
     """The high-volume files of a raw area that one job, known by its checkpoint, has not yet taken in.
 
-    ``files_per_batch`` cuts a large backlog into batches that are committed one by one.
+    ``files_per_batch`` cuts a large backlog into batches that are committed one by one. A job with state keeps
+    it in ``state_partitions``, by default the session's shuffle partitions, for the life of its checkpoint.
     """
 
     spark: SparkSession
     raw_root: str
     checkpoint: str
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     def trips(self) -> DataFrame:
         """A stream of first-published rows in the fixed schema, with their ``source_month``."""
@@ -40,25 +47,24 @@ class Arrivals:
         return self._watch(HV.name, CORRECTIONS).select(_from_path("source_month"), revision, *HV.columns)
 
     def drain(self, writer: DataStreamWriter) -> None:
-        """Process what has arrived, then stop."""
-        self._start(writer).awaitTermination()
-
-    def drain_totals(
-        self, totals: DataFrame, mode: str, store: Callable[[DataFrame], object], state_partitions: int
-    ) -> None:
-        """As :meth:`drain`, for a streaming aggregate whose output ``store`` takes after every batch.
-
-        A stream keeps one state store per shuffle partition for life, and commits each in every batch. A
-        session that is sized for shuffling trips has far more than totals need, so their number is capped.
-        """
-        setting = "spark.sql.shuffle.partitions"
-        writer = totals.writeStream.outputMode(mode).foreachBatch(lambda rows, _batch_id: store(rows))
-        with changed_settings(self.spark, {setting: min(state_partitions, int(self.spark.conf.get(setting)))}):
-            query = self._start(writer)
+        """Process what has arrived, then stop. Raises :class:`ReplacedMonthError` rather than count a month twice."""
+        self._note_landings()
+        partitions = {"spark.sql.shuffle.partitions": self.state_partitions} if self.state_partitions else {}
+        with changed_settings(self.spark, partitions):
+            query = writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
         query.awaitTermination()
-
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        return writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
+        self._note_landings()
+
+    def _note_landings(self) -> None:
+        record = f"{self.checkpoint}/landings"
+        seen, landed = read_record(self.spark, record) or {}, RawArea(self.spark, self.raw_root).landings(HV)
+        if replaced := [month for month, landing in landed.items() if seen.get(month, landing) != landing]:
+            raise ReplacedMonthError(
+                f"{', '.join(replaced)} changed after this stream took it in; start it over with a new checkpoint"
+                " and target, and land later changes as corrections"
+            )
+        if landed.keys() - seen.keys():
+            write_record(self.spark, record, seen | landed)
 
     def _watch(self, *folders: str) -> DataFrame:
         """Stream folders through a pattern, so that they need not exist yet."""

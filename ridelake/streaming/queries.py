@@ -1,21 +1,22 @@
 """The streaming jobs over a data set folder, into scratch space.
 
-The months land in a few deliveries, and the job is started anew from its checkpoint after each.
+The months land in a few deliveries, and the job is started anew from its checkpoint after each. Every
+delivery also repeats the month before it, as a retried landing would.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridelake.models.fact import FACT_SCHEMA
 from ridelake.plans.inventory import trip_totals
+from ridelake.plans.landing import land_correction, land_months
 from ridelake.schemas import HV, SOURCE_MONTH, schema_of
 from ridelake.sources.dataset import Dataset
 from ridelake.storage.partitioned import PICKUP_DATE, read_dated, read_or_empty
-from ridelake.storage.raw_area import RawArea
 from ridelake.storage.scratch import scratch_folder, temporary_folder
 from ridelake.streaming import tables, totals
 from ridelake.streaming.arrivals import Arrivals
@@ -44,7 +45,7 @@ def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     data, target = Dataset(spark, data_dir), scratch_folder(spark, "trips")
     for arrivals in _deliveries(data, _in_thirds(data)):
         tables.append_unseen_trips(arrivals, target)
-    return read_dated(spark, target, HV.schema).drop(PICKUP_DATE)
+    return read_dated(spark, target, HV.schema).select(*HV.columns)
 
 
 def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +60,8 @@ def stream_latest_revision_totals(spark: SparkSession, data_dir: str) -> DataFra
     """Daily trips and fares by each month's newest file. The corrections come mid-stream."""
     data, target = Dataset(spark, data_dir), scratch_folder(spark, "daily_totals")
     for delivery, arrivals in enumerate(_deliveries(data, _in_thirds(data))):
-        if delivery == 1:
-            RawArea(spark, arrivals.raw_root).put_corrections(data.reissues)
+        for month, revision in data.corrections() if delivery == 1 else []:
+            land_correction(spark, data.corrections_source, month, revision, arrivals.raw_root)
         stored = totals.update_revision_totals(arrivals, target)
     return stored
 
@@ -81,8 +82,6 @@ def _in_thirds(data: Dataset) -> list[list[str]]:
 def _deliveries(data: Dataset, groups: list[list[str]]) -> Iterator[Arrivals]:
     """Land one group of months after another in a new raw area, pausing after each for a job to run."""
     with temporary_folder(data.spark, "stream") as root:
-        raw = RawArea(data.spark, f"{root}/raw")
-        for months in groups:
-            if months:
-                raw.put(HV, data.hv.where(F.col("source_month").isin(months)))
-            yield Arrivals(data.spark, raw.root, f"{root}/checkpoint")
+        for earlier, months in pairwise([[], *groups]):
+            land_months(data.spark, HV, earlier[-1:] + months, data.source(HV), f"{root}/raw")
+            yield Arrivals(data.spark, f"{root}/raw", f"{root}/checkpoint")

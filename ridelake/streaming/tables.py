@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from ridelake.functions.clock import on_dates
 from ridelake.models.fact import trip_fact
 from ridelake.models.staging import staged_trips
+from ridelake.operators.checksums import row_hash
 from ridelake.operators.duplicates import unseen_rows
-from ridelake.schemas import HV
+from ridelake.schemas import HV, LONG, schema_of
+from ridelake.storage import filesystem
 from ridelake.storage.partitioned import (
     PICKUP_DATE,
     append_by_date,
     distinct_dates,
     gathered,
     read_dated,
-    stored_dates,
     with_pickup_date,
 )
-from ridelake.storage.scratch import materialize
+from ridelake.storage.scratch import temporary_tables
 from ridelake.streaming.arrivals import Arrivals
 
 
@@ -42,18 +43,21 @@ def append_trip_fact(arrivals: Arrivals, zones: DataFrame, target: str) -> None:
 def append_unseen_trips(arrivals: Arrivals, target: str) -> None:
     """Add only the rows that the table does not hold yet, however late a copy comes.
 
-    No watermark could bound the state of ``dropDuplicates`` here, so the table is its own memory. Only
-    rows on a date that it already has can be old. Their hashes pick out the stored rows worth comparing,
-    and those are compared whole. A replayed batch finds its rows present and adds nothing.
+    No watermark could bound the state of ``dropDuplicates`` here, so the table is its own memory. It stores
+    each row's ``row_hash``, and a batch probes just that column on its own dates. Only files with a hit are
+    read whole, to compare the rows. A replayed batch finds its rows present and adds nothing.
     """
 
     def append_new(batch: DataFrame, _batch_id: int) -> None:
-        spark, rows = batch.sparkSession, with_pickup_date(batch)
-        row_hash = F.xxhash64(*HV.columns)
-        late = rows.where(on_dates(PICKUP_DATE, stored_dates(spark, target)))
-        suspects = materialize(late.select(PICKUP_DATE, row_hash.alias("suspect")).distinct())
-        stored = read_dated(spark, target, HV.schema).where(on_dates(PICKUP_DATE, distinct_dates(suspects)))
-        alike = stored.join(suspects.select("suspect"), row_hash == F.col("suspect"), "left_semi")
-        append_by_date(unseen_rows(rows, alike), target)
-
+        with temporary_tables() as store:
+            rows = store(with_pickup_date(batch.withColumn("row_hash", row_hash(HV.columns))))
+            stored = read_dated(batch.sparkSession, target, schema_of(HV.schema, row_hash=LONG))
+            stored = stored.withColumn("file", F.col("_metadata.file_path"))
+            probed = stored.where(on_dates(PICKUP_DATE, distinct_dates(rows))).select("row_hash", "file")
+            hits = store(probed.join(rows.select("row_hash").distinct(), "row_hash", "left_semi"))
+            files = [file for (file,) in hits.select("file").distinct().collect()]
+            alike = stored.where(F.col("file").isin(files)).join(hits, "row_hash", "left_semi").drop("file")
+            append_by_date(unseen_rows(rows, alike), target)
+
+    filesystem.make_folder(arrivals.spark, target)
     arrivals.drain(arrivals.trips().select(*HV.columns).writeStream.foreachBatch(append_new))

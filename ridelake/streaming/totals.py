@@ -1,15 +1,15 @@
 """Streams that keep stored totals current. Each call takes in what has arrived and returns the table.
 
 None of them sets a watermark: rows come months late, and a single pickup dated decades ahead would
-move it past everything else. Their state holds one entry per group, so it grows with the calendar and
-the zones, not with the trips. Each batch stores absolute totals, so replaying it counts nothing twice.
+move it past everything else. Those with state hold one entry per file and date at most, and store absolute
+totals, so replaying a batch counts nothing twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.clock import month_start
@@ -21,21 +21,31 @@ from ridelake.reports.demand import hourly_zone_demand
 from ridelake.storage.partitioned import PICKUP_DATE, merge_into, read_or_empty, replace_folder, with_pickup_date
 from ridelake.streaming.arrivals import Arrivals
 
+# A batch function cannot prune the scan behind it, so the stream selects what it needs.
+_DEMAND_COLUMNS = ("dispatching_base_num", "pickup_datetime", "pulocationid", "base_passenger_fare")
+
 
 def update_hourly_demand(arrivals: Arrivals, target: str) -> DataFrame:
     """Keep one current row of trips and fares per pickup zone and hour.
 
-    A batch rewrites only the months in which it changed an hour.
+    The table is the only state. A batch adds its own totals to the months in which it has trips, and every row
+    notes the last batch that it includes, so a replayed batch is not added again. The table therefore belongs
+    to one checkpoint.
     """
 
-    def store(changed_hours: DataFrame) -> None:
-        changes = changed_hours.withColumn("month_start", month_start("hour_start"))
-        newest = {total: F.max_by(total, "is_change") for total in ("trip_count", "fare_total")}
-        merge_into(changes, target, "month_start", ["pulocationid", "hour_start"], **newest)
+    def add_once(total: str) -> Column:
+        is_replay = F.expr("max(batch_id) FILTER (WHERE NOT is_change) >= max(batch_id) FILTER (WHERE is_change)")
+        return F.when(is_replay, F.sum(F.when(~F.col("is_change"), F.col(total)))).otherwise(F.sum(total))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        labels = {"month_start": month_start("hour_start"), "batch_id": F.lit(batch_id).cast("long")}
+        merged = {total: add_once(total) for total in ("trip_count", "fare_total")} | {"batch_id": F.max("batch_id")}
+        increments = hourly_zone_demand(batch).withColumns(labels)
+        merge_into(increments, target, "month_start", ["pulocationid", "hour_start"], **merged)
 
-    hours = hourly_zone_demand(arrivals.trips())
-    arrivals.drain_totals(hours, "update", store, state_partitions=32)
-    return read_or_empty(arrivals.spark, target, hours.schema).select(*hours.columns)
+    arrivals.drain(arrivals.trips().select(*_DEMAND_COLUMNS).writeStream.foreachBatch(merge))
+    schema = hourly_zone_demand(arrivals.trips()).schema
+    return read_or_empty(arrivals.spark, target, schema).select(*schema.names)
 
 
 def update_revision_totals(arrivals: Arrivals, target: str) -> DataFrame:
@@ -65,5 +75,6 @@ def _keep_current(
     arrivals: Arrivals, totals: DataFrame, derive: Callable[[DataFrame], DataFrame], target: str
 ) -> DataFrame:
     """After every batch, replace a small table by what ``derive`` makes of a streaming aggregate."""
-    arrivals.drain_totals(totals, "complete", lambda state: replace_folder(derive(state), target), state_partitions=2)
+    writer = totals.writeStream.outputMode("complete")
+    arrivals.drain(writer.foreachBatch(lambda state, _batch_id: replace_folder(derive(state), target)))
     return read_or_empty(arrivals.spark, target, derive(totals).schema)

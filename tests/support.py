@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from ridelake.operators.frames import local_frame
 from ridelake.schemas import HV, SOURCE_MONTH, ZONE_LOOKUP, schema_of
+from ridelake.session import changed_settings
 
 HV_ROWS = schema_of(SOURCE_MONTH, HV.schema)
 
@@ -69,6 +70,18 @@ def write_error_page(path: Path) -> None:
     path.write_text("<html><body>404 Not Found</body></html>")
 
 
+def damage_pages(path: Path | str) -> None:
+    """Overwrite the start of a Parquet file's data, so that it opens well and fails only when it is read."""
+    with open(path, "r+b") as file:
+        file.seek(4)
+        file.write(b"\xff" * 400)
+
+
+def failing_writes(spark: SparkSession):
+    """A block in which Parquet writes pass every stage but the last, for lack of their codec."""
+    return changed_settings(spark, {"spark.sql.parquet.compression.codec": "lzo"})
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """Rows whose computation fails on the executors, as in a job that is stopped half-way."""
     return rows.repartition(2).where("assert_true(spark_partition_id() < 0, 'stopped half-way') IS NULL")

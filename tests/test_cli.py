@@ -23,7 +23,7 @@ def test_a_month_goes_from_file_to_sql(tmp_path, capsys):
     run(f"load --month 2019-01 {raw} --target {tmp_path}/trips")
     run(f"build {warehouse} --trips-path {tmp_path}/trips --zones {tmp_path}/zones.csv --trial --trial-rows 1")
     capsys.readouterr()
-    run(f"sql {warehouse} --query 'SELECT max(pickup_zone) || count(*) FROM trip_fact'")
+    run(f"sql {warehouse} --query 'SELECT max(pickup_zone) || count(*) FROM from_cli_trial.trip_fact'")
     assert "Harbour1" in capsys.readouterr().out
 
 
@@ -63,6 +63,9 @@ def test_each_job_takes_what_the_jobs_before_it_stored(spark, tmp_path, capsys):
         f"refresh-fact --trips {trips} {zones} --month 2019-01 --target {lake}/fact",
         f"compact --table {lake}/fact --rows-per-file 1",
         f"merge-revenue --trips {trips} --month 2019-01 --table {lake}/revenue",
+        f"refresh-models {warehouse} --trips-path {trips} {zones} --severities relationship_pickup_zone=error",
+        f"data-dictionary {warehouse} --models zone_dimension --output {lake}/dictionary",
+        f"load --month 2019-01 {raw} --target {lake}/json --storage json --storage-options compression=gzip",
         f"cluster {warehouse} --trips {trips} --buckets 2",
         f"dedup --raw {trips} --output {lake}/once",
         f"sample --raw {trips} {zones} --one-in 2 --output {lake}/sample",
@@ -75,7 +78,8 @@ def test_each_job_takes_what_the_jobs_before_it_stored(spark, tmp_path, capsys):
 
     assert "quarantine: 1 rows" in capsys.readouterr().out
     sizes = {"published/yellow": 1, "counts": 2, "fact": 3, "revenue": 1, "once": 2, "sample": 2, "clean": 2}
-    sizes |= {"doubtful": 1, "range": 1, "estimates": 2}
+    sizes |= {"doubtful": 1, "range": 1, "estimates": 2, "dictionary": 4}
+    assert len(list(lake.glob("json/*/*/*.json.gz"))) == 1
     assert {name: spark.read.parquet(f"{lake}/{name}").count() for name in sizes} == sizes
     assert (spark.table("chained.yellow_trips").count(), spark.table("chained.trips_by_base").count()) == (1, 3)
 

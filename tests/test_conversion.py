@@ -22,12 +22,12 @@ def write_csv(path, *lines):
 
 def test_zone_text_survives_and_malformed_lines_are_reported(spark, tmp_path, caplog):
     good = ['1,"NA","The ""Boro"", Évrane ","N/A"', '2,"", x ,']
-    bad = ['3,"short"', '4,"a","b","c","long"', 'x,"a","b","c"']
+    bad = ["   ", '3,"short"', '4,"a","b","c","long"', '5,"a","b","cut of', 'x,"a","b","c"']
     source = write_csv(tmp_path / "zones.csv", '"LocationID","Borough","Zone","service_zone"', *good, "", *bad)
     zones = conversion.convert_zone_file(spark, source, str(tmp_path / "raw"))
     assert rows_of(zones) == [(1, "NA", 'The "Boro", Évrane ', "N/A"), (2, None, " x ", None)]
     assert rows_of(spark.read.parquet(str(tmp_path / "raw/zone_lookup_rejected"))) == [(line,) for line in bad]
-    assert "3 malformed lines" in caplog.text
+    assert "5 malformed lines" in caplog.text
 
 
 @pytest.mark.parametrize("convert", [conversion.convert_zone_file, conversion.csv_to_parquet])
@@ -46,20 +46,24 @@ def test_types_are_guessed_for_an_unknown_csv(spark, tmp_path):
 def test_rejected_trip_lines_and_files_are_kept_with_their_reason(spark, tmp_path):
     header, folder = "VendorID,tpep_pickup_datetime", tmp_path / "csv"
     write_csv(folder / "a.csv", header, "1,2019-01-01 00:00:00", "two,", "two,", "1", '1,"2019', "", header)
+    write_csv(folder / "_b [1]+%.csv", header, "2,2019-01-01 00:00:00")
+    write_csv(folder / ".notes", "not a table")
     write_csv(folder / "a.csv.tmp", header, "1,2019-01-01 00:00:00")
     write_csv(folder / "empty.csv")
     write_error_page(folder / "page.csv")
     write_error_page(folder / "page.csv.gz")
     scan = conversion.convert_trip_files(spark, str(folder), str(tmp_path / "out"))
-    assert rows_of(scan.rows, "file_name", "vendorid", "extra") == [("a.csv", 1, None)]
+    assert rows_of(scan.rows, "file_name", "vendorid", "extra") == [("_b [1]+%.csv", 2, None), ("a.csv", 1, None)]
     assert rows_of(scan.rejected_lines) == [
         ("a.csv", "1", "field_count"),
         ("a.csv", '1,"2019', "field_count"),
+        ("a.csv", header, "repeated_header"),
         ("a.csv", "two,", "bad_vendorid"),
         ("a.csv", "two,", "bad_vendorid"),
     ]
-    assert rows_of(scan.lines.where("status = 'header'"), "file_name", "line_text") == [("a.csv", header)] * 2
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/rejected_lines"))) == rows_of(scan.rejected_lines)
     assert rows_of(scan.rejected_files) == [
+        (".notes", "not_csv"),
         ("a.csv.tmp", "not_csv"),
         ("empty.csv", "no_tpep_pickup_datetime"),
         ("page.csv", "no_tpep_pickup_datetime"),

@@ -8,6 +8,7 @@ import pytest
 from ridelake.cli import named_queries
 
 FIXED_ROWS = {"staging_test_report": 4, "backfill_missing_months": 7, "charges_rollup": 1, "approx_distinct_counts": 1}
+FIXED_ROWS |= {"gated_model_build": 15, "publish_data_dictionary": 53}
 QUERIES = named_queries()
 
 

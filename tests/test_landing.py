@@ -9,7 +9,7 @@ from ridelake.plans import landing
 from ridelake.schemas import FHV, HV, YELLOW
 from ridelake.sources.published import published_months
 from ridelake.storage.raw_area import RawArea
-from tests.support import data_files, rows_of, trip, write_error_page, write_file
+from tests.support import damage_pages, data_files, rows_of, trip, write_error_page, write_file
 
 
 @pytest.fixture
@@ -49,6 +49,24 @@ def test_a_range_with_a_missing_file_lands_nothing(spark, source, raw):
     assert raw.months(HV) == []
 
 
+def test_a_range_with_damaged_pages_lands_nothing(spark, source, raw, tmp_path):
+    damage_pages(tmp_path / "from 2001-01/2019/hv_2019-01.parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        landing.land_month_range(spark, HV, "2018-12", "2019-01", source, raw.root)
+    assert raw.months(HV) == []
+
+
+def test_the_same_rows_in_another_order_leave_the_files_alone_unless_they_are_damaged(spark, source, raw, tmp_path):
+    landing.land_months(spark, HV, ["2019-01"], source, raw.root)
+    (landed,) = data_files(raw.root)
+    write_file(tmp_path / "from 2001-01/2019/hv_2019-01.parquet", [trip(None), trip(), trip()])
+    landing.land_months(spark, HV, ["2019-01"], source, raw.root)
+    assert data_files(raw.root) == {landed}
+    damage_pages(f"{raw.root}/{landed}")
+    landing.land_months(spark, HV, ["2019-01"], source, raw.root)
+    assert len(rows_of(raw.read(HV))) == 3
+
+
 def test_a_month_absent_from_a_consolidated_table_is_missing(spark, awkward_dir, raw):
     with pytest.raises(FileNotFoundError):
         landing.land_months(spark, HV, ["2018-12"], f"{awkward_dir}/hv_trips.parquet", raw.root)

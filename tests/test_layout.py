@@ -1,6 +1,5 @@
 """Compaction, clustering and partition pruning."""
 
-import shutil
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -8,12 +7,15 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ridelake.plans import layout
 from ridelake.reports.demand import pickups_between
 from ridelake.schemas import HV
 from ridelake.session import changed_settings
+from ridelake.storage import filesystem
 from ridelake.storage.partitioned import append_by_date, read_dated, with_pickup_date
+from ridelake.storage.trip_table import TripTable
 from ridelake.storage.warehouse import Warehouse
 from tests.support import at, data_files, frame, rows_of, trip, two_zones, write_error_page, write_file
 
@@ -54,12 +56,14 @@ def test_a_compaction_stopped_while_swapping_a_date_can_be_rerun(spark, table, m
     before = stored(spark, table)
     late_row = with_pickup_date(frame(spark, [trip("2019-01-01")], HV.schema))
 
-    def stop_between_delete_and_rename(*_):
-        shutil.rmtree(Path(table, "pickup_date=2019-01-01"))
+    move = filesystem.move
+
+    def stop_once_a_date_is_set_aside(*paths):
+        move(*paths)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(layout, "partition_overwriter", stop_between_delete_and_rename)
+        patch.setattr(filesystem, "move", stop_once_a_date_is_set_aside)
         layout.compact_table(spark, table, 10)
     with pytest.raises(RuntimeError, match="was stopped"):
         append_by_date(late_row, table)
@@ -71,6 +75,23 @@ def test_a_compaction_stopped_while_swapping_a_date_can_be_rerun(spark, table, m
     assert len(stored(spark, table)) == len(before) + 1
 
 
+def test_compaction_writes_trips_once(spark, table, monkeypatch):
+    written, parquet = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *call: (written.append(call[0]._df), parquet(*call)))
+    layout.compact_table(spark, table, 10)
+    assert sum("trip_time" in rows.columns for rows in written) == 1
+
+
+def test_the_cumulative_table_is_compacted_month_by_month(spark, tmp_path):
+    table = TripTable(spark, str(tmp_path))
+    with changed_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        for month in ("2019-01", "2019-02"):
+            table.replace_month(month, frame(spark, [trip(), trip(), trip(None)]))
+    before = rows_of(table.read()), table.versions()
+    assert layout.compact_table(spark, table.path) == [date(2019, 1, 15)]
+    assert len(data_files(table.path)) == 4 and (rows_of(table.read()), table.versions()) == before
+
+
 @pytest.mark.parametrize(
     "folders",
     [
@@ -97,12 +118,16 @@ def test_a_time_range_reads_only_its_dates(spark, table):
     assert rows_of(report) == [(date(2019, 1, 2), "North", 12, 120)]
 
 
-def test_a_lookup_of_one_base_reads_only_its_bucket(spark):
+def test_a_lookup_of_one_base_reads_only_its_bucket_also_after_reopening(spark):
     trips = frame(spark, [trip(dispatching_base_num=f"B{number % 20:05d}") for number in range(60)])
-    clustered = layout.cluster_trips(Warehouse.scratch(spark), trips)
+    warehouse = Warehouse.scratch(spark)
+    clustered = layout.cluster_trips(warehouse, trips)
     files = [Path(urlparse(file).path) for file in clustered.inputFiles()]
     others = [file for file in files if "B00007" not in pq.read_table(file)["dispatching_base_num"].to_pylist()]
     assert len(others) > 10
     for file in others:
         write_error_page(file)
     assert clustered.where("dispatching_base_num = 'B00007'").count() == 3
+    warehouse.close()
+    reopened = Warehouse(spark, warehouse.root).table(layout.TRIPS_BY_BASE)
+    assert reopened.where("dispatching_base_num = 'B00007'").count() == 3

@@ -1,4 +1,4 @@
-"""The cumulative table under reruns, stops, backfills and corrections, and the monthly run around it."""
+"""The cumulative table under reruns, stops, backfills and corrections, in every format, and its repair."""
 
 from datetime import date
 from pathlib import Path
@@ -7,16 +7,28 @@ import pyarrow as pa
 import pytest
 
 from ridelake.models import build
-from ridelake.plans import loading, monthly_run
-from ridelake.plans.landing import land_correction
+from ridelake.plans import loading, month_tables
+from ridelake.plans.repair import repair_table
 from ridelake.schemas import HV, HV_REISSUES
 from ridelake.session import changed_settings
 from ridelake.sources.parquet import conform
-from ridelake.storage.partitioned import read_dated
+from ridelake.storage.formats import FileFormat
+from ridelake.storage.partitioned import append_by_date, read_dated, with_pickup_date
 from ridelake.storage.raw_area import RawArea
 from ridelake.storage.trip_table import TripTable
 from ridelake.storage.warehouse import Warehouse
-from tests.support import at, data_files, failing, frame, rows_of, trip, two_zones, write_error_page, write_file
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    failing,
+    failing_writes,
+    frame,
+    rows_of,
+    trip,
+    write_error_page,
+    write_file,
+)
 
 JANUARY_31, FEBRUARY_1 = date(2019, 1, 31), date(2019, 2, 1)
 
@@ -135,27 +147,77 @@ def test_a_hot_date_is_written_by_several_tasks(spark, table):
     assert len(data_files(table.path)) > 2 and table.read().count() == 40_000
 
 
-def test_the_monthly_run_stops_at_a_failed_stage_resumes_and_takes_up_corrections(spark, table, tmp_path):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_replacement_that_fails_while_writing_keeps_the_loaded_month(spark, raw, table, adaptive):
+    loading.load_month(spark, "2019-01", raw.root, table.path)
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": adaptive}), failing_writes(spark):
+        with pytest.raises(Exception, match="LzoCodec"):
+            table.replace_month("2019-01", frame(spark, [trip()]), revision=1)
+    assert contents(table) == [("2019-01", JANUARY_31, 0)]
+    assert not list(Path(table.path).glob("_staging*"))
+
+
+def test_an_unmarked_month_is_invisible_to_readers_and_views(spark, raw, table):
     warehouse = Warehouse.scratch(spark)
+    loading.load_month(spark, "2019-01", raw.root, table.path)
+    build.publish_staging_view(warehouse, table.path)
+    write_file(Path(table.path, "source_month=2019-02/pickup_date=2019-02-01/part-0.parquet"), [trip("2019-02-01")])
+    assert table.read().count() == warehouse.table(build.TRIPS).count() == 1
 
-    def run(**options):
-        source, raw_root = str(tmp_path / "hv_{month}.parquet"), str(tmp_path / "raw")
-        return monthly_run.run_monthly(warehouse, source, two_zones(spark), raw_root, table.path, **options)
 
-    write_file(tmp_path / "hv_2019-01.parquet", [trip()])
-    write_error_page(tmp_path / "hv_2019-02.parquet")
-    assert run(max_months=1).remaining == ["2019-02"]
-    with pytest.raises(Exception, match="FOOTER"):
-        run()
-    assert not warehouse.has(build.TRIP_FACT)
-
-    write_file(tmp_path / "hv_2019-02.parquet", [trip(pulocationid=99), trip(dispatching_base_num=None)])
-    outcome = run()
-    assert (outcome.loaded, outcome.test_failures["relationship_pickup_zone"]) == (["2019-02"], 1)
-    assert run().loaded == []
-    assert (table.read().count(), warehouse.table(build.TRIP_FACT).count()) == (3, 2)
-
-    reissue = write_file(tmp_path / "reissue.parquet", [trip(trip_time=1)])
-    land_correction(spark, reissue, "2019-02", 1, str(tmp_path / "raw"))
-    assert run().test_failures["relationship_pickup_zone"] == 0
-    assert rows_of(warehouse.table(build.TRIP_FACT), "trip_time") == [(1,), (600,)]
+def test_a_month_is_rewritten_only_if_its_raw_files_changed(spark, raw, table):
+    loading.load_month(spark, "2019-01", raw.root, table.path)
+    before = data_files(table.path)
+    loading.load_month(spark, "2019-01", raw.root, table.path)
+    assert data_files(table.path) == before
+    raw.put(HV, frame(spark, [trip("2019-02-01")]))
+    loading.load_month(spark, "2019-01", raw.root, table.path)
+    assert contents(table) == [("2019-01", FEBRUARY_1, 0)]
+
+
+@pytest.mark.parametrize(
+    ("storage", "ending"),
+    [(FileFormat("orc"), "orc"), (FileFormat("json", {"compression": "gzip"}), "json.gz"), (FileFormat("csv"), "csv")],
+    ids=["orc", "json", "csv"],
+)
+def test_every_load_keeps_its_values_in_the_chosen_format(spark, raw, table, tmp_path, storage, ending):
+    texts = {"originating_base_num": ' "é",\r\n🙂 ', "wav_match_flag": "", "hvfhs_license_num": None}
+    numbers = {"tips": float("nan"), "tolls": float("-inf"), "bcf": 0.1 + 0.2, "trip_time": 2**63 - 1}
+    raw.put(HV, frame(spark, [trip("2019-03-10 02:30:00.000001", **texts, **numbers), trip(None)]))
+    warehouse, appended = Warehouse.scratch(spark), str(tmp_path / "appended")
+    loading.load_month(spark, "2019-01", raw.root, table.path, storage)
+    loading.append_file(spark, raw.month_folder(HV, "2019-01"), appended, storage=storage)
+    month_tables.load_month_table(warehouse, "2019-01", raw.root, "january", storage)
+    for stored in (table.read(), read_dated(spark, appended, HV.schema), warehouse.table("january")):
+        assert_same_rows(stored.select(*HV.columns), raw.read_month(HV, "2019-01"))
+        assert all(file.endswith(ending) for file in stored.inputFiles())
+
+
+def test_an_unknown_or_second_format_leaves_the_target_as_it_was(spark, raw, table):
+    with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
+        loading.load_month(spark, "2019-01", raw.root, table.path, FileFormat("papyrus"))
+    assert not Path(table.path).exists()
+    loading.load_month(spark, "2019-01", raw.root, table.path, FileFormat("orc"))
+    with pytest.raises(ValueError, match="is stored as"):
+        loading.load_month(spark, "2019-02", raw.root, table.path, FileFormat("json"))
+    assert contents(table) == [("2019-01", JANUARY_31, 0)]
+
+
+def test_a_repair_rewrites_only_dates_that_differ_even_if_their_counts_agree(spark, raw, tmp_path):
+    target = str(tmp_path / "appended")
+    raw.put(HV, frame(spark, [trip(None, tips=float("nan"), source_month="2019-03")] * 2))
+    stored = [trip("2019-01-31"), trip("2019-01-31", trip_time=1), trip("2019-02-01"), trip("2019-05-05")]
+    append_by_date(with_pickup_date(frame(spark, stored + [trip(None, tips=float("nan"))] * 5, HV.schema)), target)
+    sound = {path for path in data_files(target) if "2019-02-01" in path}
+    assert rows_of(repair_table(spark, raw.root, target)) == [
+        (None, 5, 3, 0, True, 2),
+        (JANUARY_31, 2, 1, 1, True, 2),
+        (FEBRUARY_1, 1, 0, 0, False, 1),
+        (date(2019, 5, 5), 1, 1, 0, True, 0),
+    ]
+    repaired = data_files(target)
+    assert_same_rows(read_dated(spark, target, HV.schema).select(*HV.columns), raw.read(HV).select(*HV.columns))
+    assert repair_table(spark, raw.root, target).where("rewritten").isEmpty()
+    assert sound < repaired == data_files(target)
+    with pytest.raises(FileNotFoundError, match="would empty"):
+        repair_table(spark, str(tmp_path / "mistyped"), target)

@@ -1,11 +1,13 @@
 """Publishing, testing and incrementally refreshing the models."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from ridelake.models import build, incremental, revenue
+from ridelake.models.descriptions import data_dictionary
 from ridelake.models.fact import FACT_SCHEMA, trip_fact
 from ridelake.models.staging import staged_trips
 from ridelake.quality import gate, quarantine, runs
@@ -44,14 +46,48 @@ def test_the_lookup_may_be_a_quoted_csv(warehouse, tmp_path):
     assert rows_of(dimension) == [(1, "NA", "Boro, Old", "Green Zone")]
 
 
-def test_a_trial_limits_the_models_but_not_the_tests(spark, warehouse, tmp_path):
+def test_a_trial_limits_its_own_models_and_leaves_the_published_ones(spark, warehouse, tmp_path):
     trips = [trip(trip_time=seconds) for seconds in (5, 3, 4)] + [trip(None, pulocationid=99)]
     path = write_file(tmp_path / "trips.parquet", trips)
-    fact = build.build_models(warehouse, path, two_zones(spark), trial=True, trial_rows=2)
-    assert rows_of(fact, "trip_time") == rows_of(warehouse.table(build.STAGED_TRIPS), "trip_time") == [(3,), (4,)]
-    assert ("relationship_pickup_zone", 1) in rows_of(build.publish_staging_tests(warehouse), "test_name", "failures")
-    full = build.build_models(warehouse, path, two_zones(spark))
-    assert (full.count(), full.schema) == (4, FACT_SCHEMA)
+    assert build.build_models(warehouse, path, two_zones(spark)).schema.simpleString() == FACT_SCHEMA.simpleString()
+    fact = build.build_models(warehouse, path, two_zones(spark).limit(1), trial=True, trial_rows=2)
+    staged = warehouse.for_trials().table(build.STAGED_TRIPS)
+    assert rows_of(fact, "trip_time") == rows_of(staged, "trip_time") == [(3,), (4,)]
+    published = (build.STAGED_TRIPS, build.TRIP_FACT, build.ZONE_DIMENSION)
+    assert [warehouse.table(name).count() for name in published] == [4, 4, 2]
+
+
+def test_an_error_test_keeps_the_last_good_models_and_every_report(spark, warehouse, table):
+    zones = two_zones(spark)
+    table.replace_month("2019-01", frame(spark, [trip(pulocationid=99)]))
+    build.build_tested_models(warehouse, table.path, zones)
+    table.replace_month("2019-02", frame(spark, [trip()]))
+    with pytest.raises(DataTestError, match="relationship_pickup_zone"):
+        build.build_tested_models(warehouse, table.path, zones, {"relationship_pickup_zone": "error"})
+    for job in (build.build_tested_models, build.build_models):
+        with pytest.raises(DataTestError, match="unique_zone_id"):
+            job(warehouse, table.path, zones.union(zones.limit(1)))
+    with pytest.raises(ValueError, match="the tests are"):
+        build.build_tested_models(warehouse, table.path, zones, {"mistyped": "error"})
+    assert [warehouse.table(name).count() for name in (build.TRIP_FACT, build.ZONE_DIMENSION)] == [1, 2]
+    errors = warehouse.table(build.TEST_REPORTS).where("test_status = 'error'")
+    assert rows_of(errors, "build_no", "test_name") == [(2, "relationship_pickup_zone"), (3, "unique_zone_id")]
+
+
+def test_every_published_column_is_described_after_a_rebuild_and_a_reopening(spark, warehouse, table):
+    table.replace_month("2019-01", frame(spark, [trip(), trip(dispatching_base_num=None)]))
+    build.build_models(warehouse, table.path, two_zones(spark))
+    incremental.refresh_models(warehouse, table.path, two_zones(spark))
+    warehouse.close()
+    entries = data_dictionary(Warehouse(spark, warehouse.root)).collect()
+    assert Counter((entry.model_name, entry.model_kind, entry.row_count) for entry in entries) == {
+        ("staged_trips", "view", 1): 24,
+        ("trip_fact", "table", 1): 25,
+        ("zone_dimension", "table", 2): 4,
+    }
+    assert Counter(entry.value_kind for entry in entries) == {"decimal": 19, "integer": 8, "timestamp": 8, "string": 18}
+    assert len({(entry.model_name, entry.column_description) for entry in entries}) == 53
+    assert all(entry.model_description and entry.column_description for entry in entries)
 
 
 def test_each_tests_failing_rows_can_be_retrieved(spark):
@@ -127,6 +163,16 @@ def test_a_refresh_rewrites_only_touched_dates_and_equals_a_rebuild(spark, table
     assert_same_rows(stored, trip_fact(staged_trips(table.read()), zones))
 
 
+def test_a_correction_withdraws_its_trips_from_fact_and_revenue(spark, table, tmp_path):
+    fact, totals = str(tmp_path / "fact"), str(tmp_path / "revenue")
+    for revision, days in enumerate([("2018-12-31", "2019-01-05", "2019-01-05"), ("2019-01-05",)]):
+        table.replace_month("2019-01", frame(spark, [trip(day) for day in days]), revision)
+        incremental.refresh_fact_dates(table.read(), two_zones(spark), "2019-01", fact)
+        revenue.merge_month_revenue(table.read(), "2019-01", totals)
+    assert rows_of(spark.read.parquet(fact), "pickup_date") == [(date(2019, 1, 5),)]
+    assert rows_of(revenue.read_running_revenue(spark, totals)) == [("2019-01", 1, 1, 10, "2019-01", "2019-01")]
+
+
 def test_revenue_batches_count_once_in_any_order_and_across_stops(spark, awkward_dir, tmp_path, monkeypatch):
     trips, orderly, troubled = Dataset(spark, awkward_dir).hv, str(tmp_path / "a"), str(tmp_path / "b")
     for month in ("2018-11", "2019-01", "2019-03"):

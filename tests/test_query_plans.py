@@ -7,6 +7,7 @@ import pytest
 from ridelake.cli import named_queries
 from ridelake.models.fact import trip_fact
 from ridelake.models.staging import staged_trips
+from ridelake.operators import sampling
 from ridelake.operators.frames import local_frame
 from ridelake.quality.files import schema_drift
 from ridelake.schemas import FILE_COLUMNS
@@ -64,6 +65,23 @@ def test_the_drift_report_reads_only_the_columns_that_drift(spark, data):
     assert rows_of(report, "column_label", "drift") == [("tolls", "missing")]
 
 
+def test_the_staging_tests_scan_the_trips_once(spark, data):
+    assert physical_plan(QUERIES["staging_test_report"](spark, data.folder)).count("hv_trips.parquet") == 1
+
+
+def test_a_sample_shuffles_only_likely_winners_whole(spark, monkeypatch):
+    shuffled, number_copies = [], sampling.number_copies
+
+    def counting(rows):
+        shuffled.append(rows.count() * ("payload" in rows.columns))
+        return number_copies(rows)
+
+    monkeypatch.setattr(sampling, "number_copies", counting)
+    rows = spark.range(100_000).selectExpr("id % 2 AS half", "string(id % 90000) AS payload")
+    assert sampling.stratified_sample(rows, ["half"], one_in=100, seed=1).count() == 1000
+    assert sum(shuffled) < 2500
+
+
 def test_deduplication_reduces_copies_before_the_shuffle(spark, data):
     plan = physical_plan(QUERIES["dedup_trips"](spark, data.folder))
     assert "partial_min" in plan and "Window" not in plan

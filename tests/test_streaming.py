@@ -13,8 +13,8 @@ from ridelake.schemas import HV
 from ridelake.session import changed_settings
 from ridelake.storage.raw_area import RawArea
 from ridelake.streaming import tables, totals
-from ridelake.streaming.arrivals import Arrivals
-from tests.support import at, data_files, rows_of, trip, two_zones, write_error_page, write_file
+from ridelake.streaming.arrivals import Arrivals, ReplacedMonthError
+from tests.support import at, damage_pages, data_files, frame, rows_of, trip, two_zones, write_error_page, write_file
 
 
 class Rig:
@@ -87,6 +87,47 @@ def test_copies_are_recognised_in_later_files_and_replayed_batches(rig):
     assert rig.stored("dispatching_base_num", "trip_time") == [(None, 600), ("B00001", 1), ("B00001", 600)]
 
 
+def test_stored_files_without_a_copy_are_probed_by_their_hashes_alone(spark, rig):
+    rig.deliver("2019-01", "a", [trip(), trip("2019-01-16")])
+    tables.append_unseen_trips(rig.arrivals, rig.target)
+    (without_copy,) = Path(rig.target, "pickup_date=2019-01-15").glob("*.parquet")
+    damage_pages(without_copy)
+    rig.deliver("2019-02", "b", [trip(trip_time=1), trip("2019-01-16")])
+    tables.append_unseen_trips(rig.arrivals, rig.target)
+    assert spark.read.parquet(rig.target).count() == 3
+
+
+@pytest.mark.parametrize(
+    ("job", "needs_zones"),
+    [
+        (tables.ingest, False),
+        (tables.append_trip_fact, True),
+        (tables.append_unseen_trips, False),
+        (totals.update_hourly_demand, False),
+        (totals.update_revision_totals, False),
+        (totals.update_test_status, True),
+    ],
+)
+def test_a_month_that_is_landed_again_never_counts_twice(spark, rig, job, needs_zones):
+    def land_and_drain(*trips):
+        rig.raw.put(HV, frame(spark, list(trips)))
+        job(rig.arrivals, *[two_zones(spark)] * needs_zones, rig.target)
+        return rig.stored()
+
+    first = land_and_drain(trip(), trip(trip_time=1))
+    assert land_and_drain(trip(), trip(trip_time=1)) == first
+    with pytest.raises(ReplacedMonthError, match="2019-01"):
+        land_and_drain(trip(trip_time=2))
+    assert rig.stored() == first
+
+
+@pytest.mark.parametrize(("wanted", "stores"), [(None, 8), (3, 3)])
+def test_state_partitions_follow_the_session_unless_they_are_given(rig, wanted, stores):
+    rig.deliver("2019-01", "a", [trip()])
+    totals.update_revision_totals(replace(rig.arrivals, state_partitions=wanted), rig.target)
+    assert len(list(Path(rig.arrivals.checkpoint, "state/0").glob("[0-9]*"))) == stores
+
+
 def test_late_rows_correct_their_hour_even_after_a_far_future_pickup(rig):
     rig.deliver("2019-01", "a", [trip("2019-01-15 12:10", pulocationid=None), trip("2088-01-24 00:00")])
     totals.update_hourly_demand(rig.arrivals, rig.target)

@@ -9,13 +9,13 @@ import pyarrow as pa
 import pytest
 
 from ridelake.plans import month_tables, service_tables
-from ridelake.schemas import FHV, HV
+from ridelake.schemas import FHV, HV, YELLOW
 from ridelake.session import changed_settings
 from ridelake.storage import scratch
 from ridelake.storage.partitioned import replace_folder
 from ridelake.storage.raw_area import RawArea
 from ridelake.storage.warehouse import TableExistsError, Warehouse
-from tests.support import data_files, failing, frame, rows_of, trip, write_file
+from tests.support import data_files, failing, failing_writes, frame, rows_of, trip, write_file
 
 
 def open_warehouse(spark, root):
@@ -99,6 +99,49 @@ def test_no_partition_of_an_earlier_service_table_survives(spark, warehouse, raw
     assert warehouse.table("fhv_trips").columns == [*FHV.kept_schema.names, "pickup_date"]
 
 
+def test_service_tables_are_built_from_months_whose_types_differ(warehouse, raw):
+    for month, kind in {"2018-12": pa.int32(), "2019-01": pa.int64(), "2019-02": pa.float64()}.items():
+        columns = {"Passenger_Count": pa.array([2], kind)} | ({} if month == "2019-01" else {"extra": [0.5]})
+        write_file(Path(raw.month_folder(YELLOW, month), "f.parquet"), pa.table(columns))
+    service_tables.rebuild_service_tables(warehouse, raw.root, [YELLOW])
+    assert rows_of(warehouse.table("yellow_trips"), "passenger_count", "extra") == [(2, None)] * 3
+
+
+def test_a_rebuild_with_the_same_columns_never_takes_the_name_away(spark, warehouse, monkeypatch):
+    warehouse.replace_table("numbers", spark.range(1))
+    monkeypatch.setattr(warehouse, "_release", pytest.fail)
+    warehouse.replace_table("numbers", spark.range(2))
+    assert warehouse.table("numbers").count() == 2
+
+
+def test_views_come_back_in_any_database_after_those_they_read(spark, warehouse):
+    warehouse.replace_table("c", spark.range(3))
+    warehouse.replace_view("b", "SELECT id + 1 AS n FROM c", reads=["c"])
+    warehouse.replace_view("a", "SELECT sum(n) AS total FROM b", reads=["b"])
+    warehouse.close()
+    assert warehouse.names() == []
+    assert rows_of(open_warehouse(spark, warehouse.root).table("a")) == [(6,)]
+
+
+def test_a_result_that_fails_while_writing_leaves_the_earlier_one(spark, tmp_path):
+    target = str(tmp_path / "result")
+    replace_folder(frame(spark, [trip()]), target)
+    with failing_writes(spark), pytest.raises(Exception, match="LzoCodec"):
+        replace_folder(frame(spark, [trip(), trip()]), target)
+    assert spark.read.parquet(target).count() == 1
+
+
+def test_loops_and_blocks_free_their_scratch_tables(spark):
+    def folder(table):
+        return Path(urlparse(table.inputFiles()[0]).path).parent
+
+    with scratch.temporary_tables() as store:
+        first, passing = scratch.materialize(spark.range(2)), store(spark.range(3))
+        freed = [folder(first), folder(passing)]
+        second = scratch.advance(first, first.union(passing))
+    assert second.count() == 5 and not any(path.exists() for path in freed)
+
+
 def test_a_result_never_replaces_someone_elses_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     for target in (tmp_path, tmp_path / "notes.txt"):
