@@ -10,6 +10,7 @@ from ridelake.functions.labels import base_code
 from ridelake.models.services import Feeds, all_rows
 from ridelake.operators.frames import named, sum_or_zero, summarize
 from ridelake.operators.intervals import flag_near_matches
+from ridelake.storage.scratch import materialize
 
 
 def silent_stretches(feeds: Feeds, min_days: int = 3) -> DataFrame:
@@ -39,11 +40,11 @@ def silent_stretches(feeds: Feeds, min_days: int = 3) -> DataFrame:
 
 def volume_verdicts(feeds: Feeds, low: float = 0.5, high: float = 1.5) -> DataFrame:
     """Each service's trips per calendar date, against the median of the same weekday's last four weeks."""
-    rows = all_rows(feeds)
-    files = rows.select("service_type", "source_month").distinct()
+    file_date = ("service_type", "source_month", day_of("pickup_datetime").alias("pickup_date"))
+    files = materialize(summarize(all_rows(feeds), *file_date, trips=F.count("*")))
     span = F.sequence(F.min(day_of("source_month")), F.last_day(F.max(day_of("source_month"))))
     calendar = summarize(files, "service_type", pickup_date=F.explode(span))
-    counts = summarize(rows, "service_type", *named(pickup_date=day_of("pickup_datetime")), trip_count=F.count("*"))
+    counts = summarize(files, "service_type", "pickup_date", trip_count=F.sum("trips"))
     days = calendar.join(counts, ["service_type", "pickup_date"], "left").fillna({"trip_count": 0})
 
     weeks = Window.partitionBy("service_type", F.weekday("pickup_date")).orderBy("pickup_date")
