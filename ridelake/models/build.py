@@ -20,6 +20,7 @@ from ridelake.models.revenue import TOTAL_REVENUE, zone_revenue
 from ridelake.models.services import Feeds
 from ridelake.models.staging import staged_trips, staging_query, trial_source
 from ridelake.models.zones import LOOKUP_TYPES, zone_dimension
+from ridelake.operators.duplicates import one_per_key
 from ridelake.quality.checks import DataTest, enforce, null_rows, quality_report
 from ridelake.quality.staging import lookup_report, model_report
 from ridelake.sources.csv import read_csv_inferred
@@ -97,11 +98,18 @@ def build_tested_models(
     """
     spark = warehouse.spark
     trips = spark.sql(TripTable(spark, trips_path).query())
-    report = run_model_tests(warehouse, trips, read_lookup(spark, zones), severities)
-    build_models(warehouse, trips_path, zones)
+    lookup = read_lookup(spark, zones)
+    report = run_model_tests(warehouse, trips, lookup, severities)
+    build_models(warehouse, trips_path, tolerated(lookup, severities))
     return report
 
 
+def tolerated(lookup: DataFrame, severities: Mapping[str, str] | None) -> DataFrame:
+    """The lookup to build from. Where repeated ids only warn, each keeps its least row, so no trip is doubled."""
+    only_warns = (severities or {}).get("unique_zone_id") == "warn"
+    return one_per_key(lookup, ["locationid"]).drop("copies") if only_warns else lookup
+
+
 def run_model_tests(
     warehouse: Warehouse, trips: DataFrame, lookup: DataFrame, severities: Mapping[str, str] | None = None
 ) -> DataFrame:

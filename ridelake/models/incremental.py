@@ -58,11 +58,12 @@ def refresh_models(
 
     trips = table.read()
     report = build.run_model_tests(warehouse, trips.where(F.col("source_month").isin(months)), lookup, severities)
+    lookup = build.tolerated(lookup, severities)
 
     def update_fact() -> list[date | None]:
         if is_rebuild:
             return _rebuild_fact(warehouse, table, lookup, months)
-        dates = _refresh_dates(trips, warehouse.table(build.ZONE_DIMENSION), months, folder, [PICKUP_DATE])
+        dates = _refresh_dates(trips, lookup, months, folder, [PICKUP_DATE])
         warehouse.sync_partitions(build.TRIP_FACT)
         return dates
 

@@ -84,8 +84,10 @@ class Warehouse:
     def close(self) -> None:
         """Take the warehouse's own names out of the catalog. Files and definitions stay, so it can be reopened."""
         for name in self.names():
-            if definition := self._definition(name):
-                self.spark.sql(f"DROP {'TABLE' if self._folder(name, definition) else 'VIEW'} {self.full_name(name)}")
+            if self.location(name):
+                self._release(name)
+            elif self._definition(name):
+                self.spark.sql(f"DROP VIEW {self.full_name(name)}")
 
     def full_name(self, name: str) -> str:
         """The name by which SQL refers to a table or view."""

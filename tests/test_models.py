@@ -72,6 +72,8 @@ def test_an_error_test_keeps_the_last_good_models_and_every_report(spark, wareho
     assert [warehouse.table(name).count() for name in (build.TRIP_FACT, build.ZONE_DIMENSION)] == [1, 2]
     errors = warehouse.table(build.TEST_REPORTS).where("test_status = 'error'")
     assert rows_of(errors, "build_no", "test_name") == [(2, "relationship_pickup_zone"), (3, "unique_zone_id")]
+    build.build_tested_models(warehouse, table.path, zones.union(zones), {"unique_zone_id": "warn"})
+    assert warehouse.table(build.TRIP_FACT).count() == 2
 
 
 def test_every_published_column_is_described_after_a_rebuild_and_a_reopening(spark, warehouse, table):
