@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, is_dataclass
 from datetime import date, datetime, timedelta
 from importlib import import_module
+from types import ModuleType
 from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -160,7 +161,11 @@ _OPTIONS = {
 
 def named_queries() -> dict[str, Callable]:
     """Every function that turns a data set folder into a result, by its name."""
-    modules = (import_module(f"ridelake.{package}.queries") for package in QUERY_PACKAGES)
+    return queries_of(*(import_module(f"ridelake.{package}.queries") for package in QUERY_PACKAGES))
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions of some modules that take a ``data_dir``."""
     return {
         name: function
         for module in modules
@@ -169,23 +174,30 @@ def named_queries() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="ridelake", description=__doc__)
+def build_parser(
+    program: str, description: str, jobs: Mapping[str, Callable], queries: Mapping[str, Callable]
+) -> argparse.ArgumentParser:
+    """A parser with a command per job, and a ``query`` command for the named queries."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", help="Spark master, such as local[*]; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_command(commands, name, job)
-    queries = commands.add_parser("query", help="Run a named query over a data set folder.")
-    names = queries.add_subparsers(required=True, metavar="NAME")
-    for name, query in named_queries().items():
+    query_command = commands.add_parser("query", help="Run a named query over a data set folder.")
+    names = query_command.add_subparsers(required=True, metavar="NAME")
+    for name, query in queries.items():
         _add_command(names, name, query)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A table that it returns is shown, or written to ``--output``."""
-    given = vars(build_parser().parse_args(arguments))
+    """Run one of the trip commands."""
+    run_command(build_parser("ridelake", __doc__, JOBS, named_queries()), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    """Run one command. Of a table that it returns the first rows are shown, or all are written to ``--output``."""
+    given = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ridelake").setLevel(logging.INFO)
     result = _call(given["function"], build_session(given["master"]), given)
