@@ -27,7 +27,7 @@ from ridelake.llm.documents import Columns, keep_rows, map_chunks, map_texts, ro
 from ridelake.llm.words import Words
 from ridelake.operators.frames import summarize
 from ridelake.operators.graphs import connected_components
-from ridelake.storage.scratch import materialize, temporary_tables
+from ridelake.storage.scratch import materialize, release, temporary_tables
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -97,8 +97,9 @@ def _leaders(prints: DataFrame, radius: int, tile_size: int) -> DataFrame:
     with temporary_tables() as store:
         precedence = F.expr("struct(row_key.doc_id IS NULL AS unnamed, row_key)")
         distinct = store(summarize(prints, "fingerprint", own=F.min(precedence)))
-        components = connected_components(close_links(distinct.select("fingerprint"), radius, tile_size))
-        linked = store(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+        links = close_links(distinct.select("fingerprint"), radius, tile_size)
+        linked = store(distinct.join(connected_components(links).toDF("fingerprint", "component"), "fingerprint"))
+        release(links)
         firsts = store(summarize(linked, "component", first=F.min("own")))
         led = distinct.join(linked.join(firsts, "component").select("fingerprint", "first"), "fingerprint", "left")
         return materialize(
