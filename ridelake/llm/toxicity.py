@@ -67,7 +67,7 @@ def fit(
     other label values are ignored. Without any label every text scores 0.
     """
     with temporary_tables() as store:
-        examples = store(_examples(docs, labels, max_examples))
+        examples = store(_examples(docs, store(_verdicts(docs, labels)), max_examples))
         sizes = summarize(examples, "fold", "toxic", texts=F.count("*")).collect()
         total = sum(size.texts for size in sizes)
         base_rate = sum(size.texts * size.toxic for size in sizes) / max(total, 1)
@@ -106,11 +106,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return score(docs, model).where(F.col("score") < threshold).select("row.*")
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     verdicts = summarize(labels.where("int(toxic) IN (0, 1)"), doc_id(), toxic=F.max(F.col("toxic").cast("int")))
-    present = verdicts.join(docs.select(doc_id()), "doc_id", "left_semi")
+    return verdicts.join(docs.select(doc_id()).distinct(), "doc_id", "left_semi")
+
+
+def _examples(docs: DataFrame, verdicts: DataFrame, max_examples: int) -> DataFrame:
+    # Only about twice as many tickets as can win are ranked, however many labels there are.
+    ticket = F.pmod(F.xxhash64("doc_id"), F.lit(max(verdicts.count(), 1)))
+    winners = verdicts.where(ticket < 2 * max_examples).orderBy(ticket, "doc_id").limit(max_examples)
     # The limit bounds the broadcast, which spares the texts a shuffle.
-    chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    chosen = F.broadcast(winners)
     distinct = summarize(docs.select(doc_id(), whole_text()).join(chosen, "doc_id"), "text", toxic=F.max("toxic"))
     related = distinct.withColumn("family", map_texts("text", _families, "long"))
     return related.withColumn("fold", F.pmod("family", _FOLDS).cast("int"))
