@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding by forced-boundary splitting, with the same results as the tokenizers library.
 
 If two bytes never stand side by side inside any vocabulary token, no merge can ever join them. Every such pair is
-a certain cut, like the edges of pre-tokens. The fragments between cuts do not affect each other, so all distinct
-fragments of a chunk of texts are merged at once, as arrays, and their ids are concatenated in the texts' order.
+a certain cut, like the edges of pre-tokens. The fragments between cuts do not affect each other, so those of all
+distinct pre-tokens in a chunk are merged at once, as arrays, and their ids are concatenated in the texts' order.
 Nothing is shuffled. The vocabulary is read once and travels with the tasks.
 """
 

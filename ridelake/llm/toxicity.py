@@ -39,6 +39,7 @@ _EXAMPLES_PER_TASK = 20_000
 # A term's precision is judged as if it also stood in this many clean texts, so rare terms prove little.
 _DOUBT = 1.5
 _LEAST_PRECISION = 0.5
+_LONGEST_TERM = 64
 _VOTES_PER_TEXT = 2
 _LEAST_VOTES = 2
 
@@ -132,7 +133,7 @@ def _learn_lexicons(
     votes make up the core.
     """
     uses = store(map_chunks(examples, _term_uses, "family long, fold int, toxic int, term string"))
-    toxic_uses = store(uses.where("toxic = 1").distinct())
+    toxic_uses = store(uses.where(f"toxic = 1 AND length(term) BETWEEN 2 AND {_LONGEST_TERM}").distinct())
     candidates = summarize(toxic_uses, "term", families=F.count("*")).where(F.col("families") > _DOUBT)
     relevant = uses.join(store(candidates), "term", "left_semi").distinct()
     counts = summarize(relevant, "term", "fold", families=F.count("*"), toxic_families=F.sum("toxic"))
