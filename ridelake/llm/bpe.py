@@ -4,6 +4,9 @@ If two bytes never stand side by side inside any vocabulary token, no merge can
 a certain cut, like the edges of pre-tokens. The fragments between cuts do not affect each other, so those of all
 distinct pre-tokens in a chunk are merged at once, as arrays, and their ids are concatenated in the texts' order.
 Nothing is shuffled. The vocabulary is read once and travels with the tasks.
+
+Texts of any length are encoded whole, and of equal pairs the leftmost merges first. Null ids and repeated rows
+each get their row, other columns are ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -7,6 +7,9 @@ or an endpoint, and those need a secret. A scope ends at a blank line, a ``[sect
 
 Parts never link across documents, so the interval join runs inside the scan and nothing is shuffled. It finds
 each part's nearest partners by binary search and forms no pairs, however many parts a scope has.
+
+Findings are a column that depends on the whole text alone, however long. So ids, repeated rows, other columns and
+empty tables need no special care.
 """
 
 from __future__ import annotations

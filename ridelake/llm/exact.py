@@ -8,6 +8,9 @@ Copies are merged at every level, so even a huge group reaches its root as ``fan
 
 Entries are merged only after a verification: besides the SHA-256 digest, the length and an independent hash of
 the texts must agree. Texts themselves are not shuffled to find the groups.
+
+Texts of any length are digested whole. Other columns may have any name and pass through the filter unchanged. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations

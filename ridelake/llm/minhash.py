@@ -5,6 +5,9 @@ Permutation Hashing", 2012). An empty bin borrows from the first filled one on a
 own (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing", 2017). Only a few low-order
 bits of each bin are stored, and comparisons correct for the matches that these have by chance (Li and König,
 "b-Bit Minwise Hashing", 2010). Nothing is shuffled.
+
+A fingerprint is a column that depends on the whole text alone, however long. So ids, repeated rows, other columns
+and empty tables need no special care.
 """
 
 from __future__ import annotations

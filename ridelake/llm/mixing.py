@@ -4,6 +4,9 @@ Tokens are summed per *cell*, a combination of source, language, topic or whatev
 cells' weights are raked: scaled to meet one margin after the other until they settle. A document is drawn once
 at most, so a weight counts only up to 1, and raking shifts what a full cell cannot give to the others. The
 result is each cell's calibrated probability, with which its documents are drawn.
+
+Texts of any length are counted whole, an empty or null one as no tokens, and repeated rows count each time. Other
+columns may have any name and pass through unchanged. An empty table gives an empty sample.
 """
 
 from __future__ import annotations

@@ -7,6 +7,9 @@ formed; the others are compared in full by exclusive-or and bit counts.
 
 A larger corpus is cut into more segments, which keeps tiles small and the work near linear. The number of
 segments and the tile size never change the result.
+
+Texts of any length are hashed whole, and a tied bit is 0. Other columns may have any name and pass through the
+filter unchanged. An empty table gives an empty result.
 """
 
 from __future__ import annotations

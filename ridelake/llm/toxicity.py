@@ -3,6 +3,9 @@
 The lexicons behind the features are learned from the labels too. A text's own label would leak into its features
 that way, so labelled texts are dealt into folds and each is measured with lexicons from the other folds. The trees
 are fitted on all folds but one, and that one calibrates their output. Scoring is one pass without a shuffle.
+
+Texts of any length are measured whole, and equal texts get equal scores. Null ids and repeated rows each get their
+row, other columns may have any name and pass through unchanged, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
