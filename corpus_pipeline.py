@@ -2,6 +2,10 @@
 
 Each stage takes all that the one before it kept. Stages are stored as Parquet in scratch space, so a lost executor
 costs part of one stage at most. ``sf_dir`` holds ``documents.parquet`` and ``labels.parquet``.
+
+In every stage a null text counts as empty and long texts are processed whole. Rows with null ids stay, repeated
+rows are reduced to one by exact deduplication, and an empty corpus gives an empty result. Further columns may have
+any name, and all stages but the last pass them through.
 """
 
 from __future__ import annotations
