@@ -38,6 +38,8 @@ _FOLDS = 5
 # Each split sees half of the features, so the trees rest on counts and on densities rather than on just one.
 _BOOSTING = {"maxIter": 20, "maxDepth": 2, "maxBins": 128, "stepSize": 0.2, "seed": 0}
 _BOOSTING |= {"featureSubsetStrategy": "0.5", "minInstancesPerNode": 5}
+# The best split on pure noise gains about this much, divided by the number of examples.
+_CHANCE_GAIN = 12
 _EXAMPLES_PER_TASK = 20_000
 # A term's precision is judged as if it also stood in this many clean texts, so rare terms prove little.
 _DOUBT = 1.5
@@ -84,7 +86,7 @@ def fit(
         # A fixed order makes the trees repeatable, and few tasks keep their many small jobs short.
         dealt = measured.repartition(-(-total // _EXAMPLES_PER_TASK), "features").sortWithinPartitions("features")
         vectors = dealt.withColumn("features", array_to_vector("features"))
-        trees = GBTClassifier(**_BOOSTING).fit(vectors.where("fold > 0"))
+        trees = GBTClassifier(**_BOOSTING, minInfoGain=_CHANCE_GAIN / total).fit(vectors.where("fold > 0"))
         # The two end points keep the calibration sane if its fold has labels of one kind only.
         end_points = local_frame(docs.sparkSession, [(0.0, 0.0), (1.0, 1.0)], "raw double, label double")
         held_back = _with_raw_score(vectors.where("fold = 0"), trees).select("raw", "label").union(end_points)
