@@ -6,28 +6,29 @@ The suffix tree of the corpus is never held in one place. Spark counts the suffi
 * A prefix whose suffixes fit in memory goes to one task, which builds its subtree and reads the repeats off the
   deep internal nodes. See :mod:`ridelake.llm.suffix_tree`.
 * A prefix with more suffixes is split by longer prefixes. Its identical suffixes are repeats as they stand, and
-  only one of them goes on, so a passage that a third of the corpus shares never meets in one task.
+  only one per salted group goes on, so a passage that a third of the corpus shares never meets in one task.
 
 The repeats found in one document are then merged into maximal ones.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.arrays import bounds_of, lists
 from ridelake.llm.documents import ROW_KEY, Columns, map_chunks, map_partitions, row_key, whole_text
 from ridelake.llm.suffix_tree import Anchors, repeats_around
 from ridelake.llm.words import Words
-from ridelake.operators.frames import summarize, union_all
-from ridelake.storage.scratch import materialize, temporary_tables
+from ridelake.operators.frames import named, summarize, union_all
+from ridelake.storage.scratch import advance, materialize, release, temporary_tables
 
 WINDOW_WORDS = 35
 SUBTREE_SUFFIXES = 1000
@@ -48,10 +49,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, subtree_suffixes
     if window < 1 or subtree_suffixes < 1:
         raise ValueError("the window and the size of a subtree must be positive")
     texts = docs.select(row_key(), whole_text())
-    candidates = _candidate_spans(texts, window)
     with temporary_tables() as store:
+        candidates = _candidate_spans(texts, window)
         passages = map_chunks(texts.join(candidates, "row_key"), _cut_out, f"{ROW_KEY}, start int, text string")
-        repeats = materialize(_per_document(union_all(_repeats(passages, window, subtree_suffixes, store))))
+        repeats = advance(candidates, _per_document(union_all(_repeats(passages, window, subtree_suffixes, store))))
     return map_chunks(texts.join(repeats, "row_key", "left"), _leave_out, _RESULT)
 
 
@@ -67,24 +68,31 @@ def _repeats(
     passages: DataFrame, window: int, capacity: int, store: Callable[[DataFrame], DataFrame]
 ) -> Iterator[DataFrame]:
     """The spans of repeated words, found under prefixes that double in length for as long as some are crowded."""
-    prefix = 0
-    while prefix < window:
-        prefix = min(max(2 * prefix, _SHORTEST_PREFIX), window)
-        locate = partial(_suffixes, window=window, prefix=prefix, with_words=True)
+    for level in itertools.count():
+        locate = partial(_suffixes, window=window, prefix=min(_SHORTEST_PREFIX << level, window), with_words=True)
         suffixes = store(map_chunks(passages, locate, f"{_SPAN}, prefix long, lead int, text string"))
         crowded = store(_prefixes_over(suffixes, capacity))
         subtrees = suffixes.join(crowded, "prefix", "left_anti").repartition(F.xxhash64("prefix"))
-        yield map_partitions(subtrees.sortWithinPartitions("prefix"), partial(_search, window=window), _SPAN)
+        yield store(map_partitions(subtrees.sortWithinPartitions("prefix"), partial(_search, window=window), _SPAN))
         if crowded.isEmpty():
             return
-        overflow = suffixes.join(crowded, "prefix", "left_semi")
-        distinct = store(summarize(overflow, "text", copies=F.count("*"), first=F.min(F.struct("row_key", "start"))))
-        yield overflow.join(distinct.where("copies > 1"), "text", "left_semi").select("row_key", "start", "end")
-        passages = distinct.select("first.*", "text")
+        collapsed = store(_collapse_copies(suffixes.join(crowded, "prefix"), capacity))
+        release(suffixes)
+        yield collapsed.where("copies > 1").select("row_key", "start", "end")
+        passages = collapsed.dropna(subset="text").select("row_key", "start", "text")
 
 
 def _prefixes_over(suffixes: DataFrame, count: int) -> DataFrame:
-    return suffixes.groupBy("prefix").count().where(F.col("count") > count).select("prefix")
+    return suffixes.groupBy("prefix").count().where(F.col("count") > count)
+
+
+def _collapse_copies(crowded: DataFrame, capacity: int) -> DataFrame:
+    """Count the ``copies`` of each stretch within salted groups of about ``capacity``. One of them keeps its text."""
+    salt = F.expr(f"pmod(xxhash64(row_key, start), count div {capacity + 1})")
+    same = Window.partitionBy("text", salt)
+    is_first = F.row_number().over(same.orderBy("row_key", "start")) == 1
+    counted = named(copies=F.count("*").over(same), text=F.when(is_first, F.col("text")))
+    return crowded.select("row_key", "start", "end", *counted)
 
 
 def _per_document(spans: DataFrame) -> DataFrame:
