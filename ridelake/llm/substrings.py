@@ -28,12 +28,15 @@ from ridelake.llm.documents import ROW_KEY, Columns, map_chunks, map_partitions,
 from ridelake.llm.suffix_tree import Anchors, repeats_around
 from ridelake.llm.words import Words
 from ridelake.operators.frames import named, summarize, union_all
+from ridelake.session import changed_settings
 from ridelake.storage.scratch import advance, materialize, release, temporary_tables
 
 WINDOW_WORDS = 35
 SUBTREE_SUFFIXES = 1000
 
 _SHORTEST_PREFIX = 8
+# Every step ends in a stored table, so its shuffle files need not wait for a garbage collection.
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SPAN = f"{ROW_KEY}, start int, end int"
 _RESULT = "doc_id long, n_words long, n_removed long, text string, repeats array<struct<start: int, end: int>>"
 
@@ -49,7 +52,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, subtree_suffixes
     if window < 1 or subtree_suffixes < 1:
         raise ValueError("the window and the size of a subtree must be positive")
     texts = docs.select(row_key(), whole_text())
-    with temporary_tables() as store:
+    with changed_settings(docs.sparkSession, _FREE_SHUFFLES_AT_ONCE), temporary_tables() as store:
         candidates = _candidate_spans(texts, window)
         passages = map_chunks(texts.join(candidates, "row_key"), _cut_out, f"{ROW_KEY}, start int, text string")
         repeats = advance(candidates, _per_document(union_all(_repeats(passages, window, subtree_suffixes, store))))
