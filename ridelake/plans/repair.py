@@ -9,14 +9,8 @@ from ridelake.functions.clock import on_dates
 from ridelake.operators.checksums import checksum
 from ridelake.operators.frames import sum_or_zero, summarize, union_all
 from ridelake.schemas import HV
-from ridelake.storage.partitioned import (
-    PICKUP_DATE,
-    distinct_dates,
-    gathered,
-    read_dated,
-    replace_dates,
-    with_pickup_date,
-)
+from ridelake.storage import filesystem
+from ridelake.storage.partitioned import PICKUP_DATE, distinct_dates, read_dated, replace_dates, with_pickup_date
 from ridelake.storage.raw_area import RawArea
 from ridelake.storage.scratch import materialize
 from ridelake.storage.swap import finish_rewrites
@@ -30,7 +24,9 @@ def repair_table(spark: SparkSession, raw_root: str, target: str) -> DataFrame:
     whether it was ``rewritten``, and its ``row_count`` afterwards. A stopped repair can simply be repeated.
     """
     raw_area = RawArea(spark, raw_root)
-    if not raw_area.months(HV):
+    if filesystem.exists(spark, f"{target}/_spark_metadata"):
+        raise ValueError(f"{target} belongs to a stream, whose log would hide the mended files")
+    if filesystem.exists(spark, target) and not raw_area.months(HV):
         raise FileNotFoundError(f"{raw_root} has no high-volume months, so a repair would empty the table")
     finish_rewrites(spark, target)
     raw = with_pickup_date(raw_area.read(HV).select(*HV.columns))
@@ -41,7 +37,7 @@ def repair_table(spark: SparkSession, raw_root: str, target: str) -> DataFrame:
     copies = summarize(both.where(on_dates(PICKUP_DATE, dates)), PICKUP_DATE, *HV.columns, excess=F.sum("sign"))
     surplus, missing = F.expr("sum(greatest(excess, 0))"), F.expr("sum(greatest(-excess, 0))")
     differences = materialize(summarize(copies, PICKUP_DATE, surplus_rows=surplus, missing_rows=missing))
-    replace_dates(gathered(raw.where(on_dates(PICKUP_DATE, dates)), PICKUP_DATE), target, dates)
+    replace_dates(raw, target, dates)
 
     before = sides.where("sign > 0").selectExpr(PICKUP_DATE, "rows AS stored_rows")
     after = summarize(read_dated(spark, target, HV.schema), PICKUP_DATE, row_count=F.count("*"))

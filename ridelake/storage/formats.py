@@ -26,6 +26,11 @@ class FileFormat:
     name: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def is_text(self) -> bool:
+        """Whether the files lack types of their own."""
+        return self.name.lower() in _LOSSLESS
+
     @property
     def settings(self) -> dict[str, str]:
         """All options for writing and reading."""

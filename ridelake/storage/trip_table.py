@@ -26,7 +26,7 @@ from ridelake.schemas import DATE, HV, LONG, TEXT, schema_of
 from ridelake.storage import filesystem
 from ridelake.storage.formats import FileFormat, format_of
 from ridelake.storage.partitioned import PICKUP_DATE, gathered, read_or_empty, with_pickup_date
-from ridelake.storage.swap import staging_folder, switch_in
+from ridelake.storage.swap import staging_folder, stopped_rewrites, switch_in
 
 _MARKER = "_REVISION_"
 
@@ -78,6 +78,8 @@ class TripTable:
 
     def read(self) -> DataFrame:
         """The complete months: the trip columns with ``revision``, ``source_month`` and ``pickup_date``."""
+        if stopped_rewrites(self.spark, f"{self.path}/source_month=*"):
+            raise RuntimeError(f"a compaction of {self.path} has not finished; run it again")
         schema = schema_of(HV.schema, revision=LONG, source_month=TEXT, pickup_date=DATE)
         return read_or_empty(self.spark, self.path, schema).where(F.col("source_month").isin(list(self.versions())))
 
@@ -86,7 +88,9 @@ class TripTable:
 
         A catalog table would need its partitions repaired after every load; a view of this query does not.
         """
-        rows = f"SELECT * FROM {format_of(self.spark, self.path).name}.{self._in_sql(self.path)}"
+        if (storage := format_of(self.spark, self.path)).is_text:
+            raise ValueError(f"a view would have to guess the types of {self.path}, which is stored as {storage.name}")
+        rows = f"SELECT * FROM {storage.name}.{self._in_sql(self.path)}"
         if not filesystem.exists(self.spark, self._listing):
             return rows
         return f"{rows} WHERE source_month IN (SELECT value FROM text.{self._in_sql(self._listing)})"

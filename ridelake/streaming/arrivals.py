@@ -7,6 +7,7 @@ the corrections folder, where they carry a revision.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ridelake.schemas import HV
 from ridelake.session import changed_settings
+from ridelake.storage import filesystem
 from ridelake.storage.raw_area import CORRECTIONS, RawArea
 from ridelake.storage.records import read_record, write_record
 
@@ -55,6 +57,14 @@ class Arrivals:
         query.awaitTermination()
         self._note_landings()
 
+    def claim(self, target: str) -> None:
+        """Tie a table to this job's checkpoint once the job has started, and refuse one that another has filled."""
+        own = json.loads(filesystem.read_text(self.spark, f"{self.checkpoint}/metadata"))["id"]
+        if (owner := read_record(self.spark, f"{target}/_stream")) is None:
+            write_record(self.spark, f"{target}/_stream", own)
+        elif owner != own:
+            raise ValueError(f"{target} was filled from another checkpoint")
+
     def _note_landings(self) -> None:
         record = f"{self.checkpoint}/landings"
         seen, landed = read_record(self.spark, record) or {}, RawArea(self.spark, self.raw_root).landings(HV)

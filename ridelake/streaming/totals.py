@@ -30,7 +30,7 @@ def update_hourly_demand(arrivals: Arrivals, target: str) -> DataFrame:
 
     The table is the only state. A batch adds its own totals to the months in which it has trips, and every row
     notes the last batch that it includes, so a replayed batch is not added again. The table therefore belongs
-    to one checkpoint.
+    to one checkpoint, and any other is refused.
     """
 
     def add_once(total: str) -> Column:
@@ -38,6 +38,7 @@ def update_hourly_demand(arrivals: Arrivals, target: str) -> DataFrame:
         return F.when(is_replay, F.sum(F.when(~F.col("is_change"), F.col(total)))).otherwise(F.sum(total))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        arrivals.claim(target)
         labels = {"month_start": month_start("hour_start"), "batch_id": F.lit(batch_id).cast("long")}
         merged = {total: add_once(total) for total in ("trip_count", "fare_total")} | {"batch_id": F.max("batch_id")}
         increments = hourly_zone_demand(batch).withColumns(labels)

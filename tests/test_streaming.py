@@ -138,6 +138,8 @@ def test_late_rows_correct_their_hour_even_after_a_far_future_pickup(rig):
     hours = totals.update_hourly_demand(rig.arrivals, rig.target)
     assert rows_of(hours) == [(None, at("2019-01-15 12:00"), 2, 20), (1, at("2088-01-24 00:00"), 1, 10)]
     assert untouched < data_files(rig.target)
+    with pytest.raises(Exception, match="another checkpoint"):
+        totals.update_hourly_demand(replace(rig.arrivals, checkpoint=str(rig.folder / "other")), rig.target)
 
 
 def test_only_the_highest_revision_counts_whenever_it_arrives(rig):
