@@ -61,6 +61,12 @@ def test_without_labels_of_both_kinds_every_score_is_the_base_rate(spark, labels
     assert {row.score for row in scores.collect()} == {rate}
 
 
+def test_labels_that_no_feature_explains_reject_nothing(spark):
+    docs = corpus(spark, [(n, f"word{'abcdefghijkl'[n]}") for n in range(12)])
+    model = toxicity.fit(docs, local_frame(spark, [(n, int(n % 4 == 0)) for n in range(12)], LABELS))
+    assert model.trees is not None and toxicity.drop_toxic(docs, model).count() == 12
+
+
 def test_held_out_accuracy_does_not_come_from_held_out_labels(spark, data_root, tmp_path):
     labels = spark.read.parquet(str(data_root / "sf0.1" / "labels.parquet"))
     flipped = F.when(recipe.is_held_out_from_toxicity(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
