@@ -191,8 +191,15 @@ def _count_words(docs: pa.RecordBatch) -> Columns:
 
 
 def _frequent_words(vocabulary: DataFrame, shape: Shape) -> FrequentWords:
+    """A coarse histogram of the counts first tells how far down the list reaches, so that few words are ranked."""
     short = vocabulary.where(F.octet_length("word") <= _LONGEST_LISTED_WORD)
-    top = short.orderBy(F.col("word") != END, F.desc("count"), "word").limit(1 + shape.listed_words).toArrow()
+    band = F.floor(F.log2("count") * 8)
+    lowest_band = reached = 0
+    for lowest_band, words in sorted(short.groupBy(band).count().collect(), reverse=True):
+        if (reached := reached + words) > shape.listed_words:
+            break
+    ranked = short.where((band >= lowest_band) | (F.col("word") == END))
+    top = ranked.orderBy(F.col("word") != END, F.desc("count"), "word").limit(1 + shape.listed_words).toArrow()
     if not top.num_rows:
         return FrequentWords(pa.array([END]), np.zeros(1, np.int64), shape)
     return FrequentWords(top["word"].combine_chunks().cast(pa.string()), top["count"].to_numpy(), shape)
