@@ -8,6 +8,9 @@ corpus, so it stays in Spark: only a bounded list of frequent words travels with
 looked up by a join. This also keeps the hot words out of that join. The most frequent words are clustered one by
 one. Rarer words have too few neighbours for that, so those with the same ending form a *unit* that is clustered
 as one word, which gives unseen words a class too.
+
+Texts of any length are scored whole, and words with equal counts are ranked by their spelling. Other columns are
+ignored, and an empty table gives no scores.
 """
 
 from __future__ import annotations

@@ -9,6 +9,8 @@ The suffix tree of the corpus is never held in one place. Spark counts the suffi
   only one per salted group goes on, so a passage that a third of the corpus shares never meets in one task.
 
 The repeats found in one document are then merged into maximal ones.
+
+Texts of any length are searched whole. Other columns are ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
