@@ -19,7 +19,7 @@ from ridelake.operators.frames import local_frame, summarize
 from ridelake.schemas import DATE, schema_of
 from ridelake.storage import filesystem
 from ridelake.storage.formats import FileFormat, format_of
-from ridelake.storage.swap import set_aside, staging_folder, stopped_rewrites, switch_in
+from ridelake.storage.swap import finish_rewrites, set_aside, staging_folder, stopped_rewrites, switch_in
 
 PICKUP_DATE = "pickup_date"
 
@@ -105,6 +105,7 @@ def replace_dates(
     if not dates:
         return
     spark, rows = source.sparkSession, source.where(on_dates(PICKUP_DATE, dates))
+    finish_rewrites(spark, table)
     emptied = set(dates).difference(distinct_dates(rows))
     format_of(spark, table).write(partition_overwriter(derive(gathered(rows, PICKUP_DATE)), PICKUP_DATE), table)
     set_aside(spark, table, [f"{PICKUP_DATE}={day or _NULL_PARTITION}" for day in emptied])
