@@ -87,10 +87,7 @@ def fit(
         dealt = measured.repartition(-(-total // _EXAMPLES_PER_TASK), "features").sortWithinPartitions("features")
         vectors = dealt.withColumn("features", array_to_vector("features"))
         trees = GBTClassifier(**_BOOSTING, minInfoGain=_CHANCE_GAIN / total).fit(vectors.where("fold > 0"))
-        # The two end points keep the calibration sane if its fold has labels of one kind only.
-        end_points = local_frame(docs.sparkSession, [(0.0, 0.0), (1.0, 1.0)], "raw double, label double")
-        held_back = _with_raw_score(vectors.where("fold = 0"), trees).select("raw", "label").union(end_points)
-        calibration = IsotonicRegression(featuresCol="raw", predictionCol="score").fit(held_back)
+        calibration = _calibrate(_with_raw_score(vectors.where("fold = 0"), trees))
     return ToxicityModel(lexicons, base_rate, trees, calibration)
 
 
@@ -162,6 +159,15 @@ def _learn_lexicons(
     ]
 
 
+def _calibrate(held_back: DataFrame) -> IsotonicRegressionModel:
+    # The two end points keep the calibration sane if the examples have labels of one kind only.
+    end_points = local_frame(held_back.sparkSession, [(0.0, 0.0), (1.0, 1.0)], "raw double, label double")
+    # Most clean texts share one raw score, so equal scores are pooled before they are sorted.
+    points = held_back.select("raw", "label").union(end_points)
+    pooled = summarize(points, "raw", label=F.avg("label"), weight=F.count("*"))
+    return IsotonicRegression(featuresCol="raw", weightCol="weight", predictionCol="score").fit(pooled)
+
+
 def _with_raw_score(measured: DataFrame, trees: GBTClassificationModel) -> DataFrame:
     return trees.transform(measured).withColumn("raw", vector_to_array("probability")[1])
 
