@@ -41,7 +41,9 @@ def lower_ascii(text: Column) -> Column:
 
 def row_key() -> Column:
     """A join key for a document that also works where an id is null or stands for several texts."""
-    return F.struct(doc_id(), F.xxhash64("text").alias("version")).alias("row_key")
+    # Both fields can be null, as they can in a stored key. Otherwise joins cast it and lose its partitioning.
+    version = F.when(F.isnotnull("text"), F.xxhash64("text")).alias("version")
+    return F.struct(doc_id(), version).alias("row_key")
 
 
 def in_fold(folds: int, fold: int) -> Column:

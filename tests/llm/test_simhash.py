@@ -7,7 +7,9 @@ import xxhash
 
 from ridelake.llm import queries, recipe, simhash
 from ridelake.operators.frames import local_frame
+from ridelake.session import changed_settings
 from tests.llm.support import ODD_ROWS, corpus, fold_case, in_order, prose, words_of
+from tests.support import physical_plan
 
 ALL_BITS = 2**64 - 1
 
@@ -79,5 +81,11 @@ def test_one_whole_row_of_each_component_stays(spark):
     assert in_order(kept.select("doc_id").collect()) == in_order(zip(ids))
 
 
+def test_the_filter_shuffles_the_texts_once(spark):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(simhash.drop_near_duplicates(corpus(spark, ODD_ROWS[:6])))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_an_empty_table(spark):
     assert simhash.near_duplicate_groups(corpus(spark, [])).count() == 0
