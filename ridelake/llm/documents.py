@@ -9,11 +9,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ridelake.storage.scratch import materialize
+
 Columns = Mapping[str, pa.Array | np.ndarray]
 
 ROW_KEY = "row_key struct<doc_id: bigint, version: bigint>"
@@ -21,6 +23,23 @@ ROW_KEY = "row_key struct<doc_id: bigint, version: bigint>"
 # A chunk holds this much text plus at most one more row. Rows count extra, so empty ones are bounded too.
 CHUNK_BYTES = 2 << 20
 _ROW_BYTES = 256
+# A scan cannot split a row group, and this is their usual size.
+_ROW_GROUP_BYTES = 128 << 20
+_LEAST_BYTES_PER_TASK = 1 << 20
+
+
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a Parquet table of documents, in enough parts to keep the cores busy.
+
+    Working through a text costs far more than copying it. So a table whose few row groups would leave half of the
+    cores idle is first dealt evenly into scratch space. Any larger table is read where it lies.
+    """
+    docs, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    file = docs.metadataColumn("_metadata")
+    sizes = [size for (size,) in docs.where(file["row_index"] == 0).select(file["file_size"]).take(cores // 2 + 1)]
+    splits = sum(-(-size // _ROW_GROUP_BYTES) for size in sizes)
+    tasks = min(cores, sum(sizes) // _LEAST_BYTES_PER_TASK)
+    return materialize(docs.repartition(tasks)) if 0 < 2 * splits <= tasks else docs
 
 
 def doc_id() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm import toxicity
 from ridelake.llm.bpe import BytePairTokenizer
-from ridelake.llm.documents import in_fold
+from ridelake.llm.documents import in_fold, read_corpus
 from ridelake.llm.mixing import Margin, topic_by_cues
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -26,7 +26,7 @@ TOPIC_CUES = {
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang`` and ``source``."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    return read_corpus(spark, f"{data_dir}/documents.parquet")
 
 
 def tokenizer(folder: str | None = None) -> BytePairTokenizer:

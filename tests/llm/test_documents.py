@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ridelake.cli import queries_of
 from ridelake.llm import queries
-from ridelake.llm.documents import CHUNK_BYTES, in_chunks, map_texts
+from ridelake.llm.documents import CHUNK_BYTES, in_chunks, map_texts, read_corpus
 from ridelake.llm.words import Words
+from ridelake.operators.checksums import fingerprint
 from ridelake.operators.frames import local_frame
 from tests.llm.support import ODD_ROWS, corpus, prose, words_of
 
@@ -32,6 +33,16 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
     assert spark.range(1).select(map_texts(text, pc.utf8_upper, "string")).first()[0] == "A�B"
 
 
+@pytest.mark.parametrize(("rows", "files", "is_spread"), [(80_000, 1, True), (80_000, 200, False), (0, 1, False)])
+def test_only_a_corpus_of_too_few_files_is_spread_over_the_cores(spark, tmp_path, rows, files, is_spread):
+    docs = spark.range(0, rows, 1, files).selectExpr("id AS doc_id", "sha2(string(id), 256) AS text", "1 AS _metadata")
+    docs.write.parquet(str(tmp_path / "corpus"))
+    read = read_corpus(spark, str(tmp_path / "corpus"))
+    copies = [file for file in read.inputFiles() if "/corpus/" not in file]
+    assert (len(copies) > 1) == (is_spread and spark.sparkContext.defaultParallelism > 1)
+    assert fingerprint(read) == fingerprint(docs)
+
+
 @pytest.fixture(scope="module")
 def odd_folder(spark, tmp_path_factory):
     """Odd rows with null languages and sources, and one text that is several chunks long."""
