@@ -78,7 +78,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and verdict, from a classifier that never saw the held-out labels."""
     docs = recipe.documents(spark, data_dir)
-    scored = toxicity.score(docs, recipe.toxicity_model(docs, data_dir)).select("row.doc_id", "score")
+    scored = toxicity.score(docs, recipe.toxicity_model(spark, data_dir)).select("row.doc_id", "score")
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", recipe.is_held_out_from_toxicity().alias("held_out"), "score", predicted)
 

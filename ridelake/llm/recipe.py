@@ -44,9 +44,9 @@ def is_held_out_from_language_model() -> Column:
     return in_fold(5, 1)
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
-    """A classifier fitted on the folder's ``labels`` of these documents."""
-    labels = docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet")
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A classifier fitted on the folder's ``labels`` and the ``documents`` that they were given for."""
+    docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
     return toxicity.fit(docs, labels.where(~is_held_out_from_toxicity()))
 
 
