@@ -18,8 +18,8 @@ from ridelake.storage.scratch import advance
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the toxicity classifier on the labelled documents and drop all that it rejects."""
-    return toxicity.drop_toxic(docs, recipe.toxicity_model(docs, sf_dir))
+    """Fit the toxicity classifier on the folder's labelled documents, and drop all of ``docs`` that it rejects."""
+    return toxicity.drop_toxic(docs, recipe.toxicity_model(spark, sf_dir))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
