@@ -40,6 +40,13 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert in_order(corpus_pipeline.run(spark, str(tmp_path)).collect()) == in_order(docs.collect())
 
 
+def test_the_toxicity_stage_judges_new_texts_whose_ids_are_labelled_otherwise(spark, tmp_path):
+    rows = [(n, prose(n, 80)) for n in CLEAN] + [(n, f"you idiot {prose(n, 80)} stupid") for n in TOXIC]
+    write_corpus(spark, tmp_path, rows, [(n, int(n in TOXIC)) for n, _ in rows])
+    batch = corpus(spark, [(TOXIC[0], prose(1, 80)), (CLEAN[0], f"{prose(2, 80)} worthless scum")])
+    assert [row.doc_id for row in corpus_pipeline.drop_toxic(spark, batch, str(tmp_path)).collect()] == [TOXIC[0]]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
