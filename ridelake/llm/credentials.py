@@ -91,16 +91,27 @@ def secret_spans(text: Column | str, detectors: Sequence[Detector] = DETECTORS,
 
 
 def redact(text: Column | str, spans: Column | str, mask: str = "[SECRET]") -> Column:
-    """The text with ``mask`` in place of each run of overlapping :func:`secret_spans`. Null counts as empty."""
-    text = whole_text(text)
+    """The text with ``mask`` in place of each run of overlapping :func:`secret_spans`.
+
+    A null text counts as empty and null spans as none. A text is walked once, however many spans it has.
+    """
+
+    def apply(texts: pa.Array, found: pa.Array) -> pa.Array:
+        has_spans = pc.greater(pc.list_value_length(found), 0).fill_null(False)
+        pairs = zip(texts.filter(has_spans), found.filter(has_spans), strict=True)
+        masked = [_masked(whole.as_py(), own.values, mask) for whole, own in pairs]
+        return pc.replace_with_mask(texts, has_spans, pa.array(masked, texts.type))
+
+    return F.arrow_udf(apply, "string")(whole_text(text), spans)
 
-    def step(done: Column, span: Column) -> Column:
-        before = F.concat(done["text"], text.substr(done["end"] + 1, span["start"] - done["end"]), F.lit(mask))
-        written = F.when(span["start"] >= done["end"], before).otherwise(done["text"])
-        return F.struct(written.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    return F.aggregate(spans, start, step, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+def _masked(text: str, spans: pa.StructArray, mask: str) -> str:
+    pieces, done = [], 0
+    for start, end in zip(spans.field("start").to_pylist(), spans.field("end").to_pylist(), strict=True):
+        if start >= done:
+            pieces += [text[done:start], mask]
+        done = max(done, end)
+    return "".join([*pieces, text[done:]])
 
 
 def _scan(texts: pa.Array, detectors: tuple[Detector, ...], reach: int) -> pa.Array:

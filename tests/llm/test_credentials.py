@@ -80,6 +80,12 @@ def test_redaction_masks_overlapping_spans_once(spark):
     assert redacted == {1: "🙂 [SECRET] and [SECRET].", 2: "clean", 3: ""}
 
 
+def test_redaction_of_a_long_text_that_is_full_of_secrets(spark):
+    docs = corpus(spark, [(1, "clean"), (2, f"é {ACCESS_ID} " * 100_000), (3, f"{ACCESS_ID}!")], partitions=1)
+    redacted = dict(docs.select("doc_id", credentials.redact("text", credentials.secret_spans("text"))).collect())
+    assert redacted == {1: "clean", 2: "é [SECRET] " * 100_000, 3: "[SECRET]!"}
+
+
 def test_a_scope_full_of_parts_and_an_empty_table(spark):
     (spans,) = corpus(spark, [(1, "user=a pwd=b " * 20_000)]).select(credentials.secret_spans("text")).first()
     assert len(spans) == 40_000
