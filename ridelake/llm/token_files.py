@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +33,11 @@ def document_lengths(
     Positions are in tokens and start at 0, and separators are not counted. Two separators in a row enclose an
     empty document. Tokens after a file's last separator are a document that is not terminated, and an empty file
     has no documents. ``dtype`` is a NumPy integer type; a file whose size does not fit it is an error, since its
-    counts would be wrong. The files must be in a store that PyArrow can read, such as HDFS or S3.
+    counts would be wrong.
+
+    Where PyArrow can open the store, as with ``hdfs://`` or ``s3://``, each task fetches just its blocks and files
+    may have any size. Any other store is read by Spark, which takes a file at once and refuses one that is larger
+    than ``spark.sql.sources.binaryFile.maxLength``. The results are the same.
     """
     token = np.dtype(dtype)
     if block_tokens < 1 or not np.iinfo(token).min <= separator <= np.iinfo(token).max:
@@ -81,11 +85,29 @@ def tokens_per_file(lengths: DataFrame) -> DataFrame:
 
 
 def _blocks(spark: SparkSession, path: str, token_bytes: int, block_tokens: int) -> DataFrame:
-    """The ``first`` token of every block, dealt evenly to the tasks. Only the files' names and sizes are read."""
-    files = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS file", "length")
+    """The ``first`` token of every block. Blocks come with their ``content`` only if tasks cannot fetch it."""
+    listed = spark.read.format("binaryFile").load(path).where("length > 0")
     firsts = f"explode(sequence(0L, (length - 1) div {token_bytes}, {block_tokens}L)) AS first"
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.where("length > 0").selectExpr("file", "length", firsts).repartition(tasks, "file", "first")
+    blocks = listed.selectExpr("_metadata.file_path AS file", "length", "content", firsts)
+    if all(_can_open(file) for (file,) in listed.select("_metadata.file_path").take(1)):
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return blocks.drop("content").repartition(tasks, "file", "first")
+    own_bytes = f"substring(content, first * {token_bytes} + 1, least(length, {block_tokens * token_bytes}L))"
+    return blocks.withColumn("content", F.expr(own_bytes))
+
+
+def _can_open(file: str) -> bool:
+    try:
+        store, location = FileSystem.from_uri(file)
+        return store.get_file_info(location).type == FileType.File
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _fetch(file: str, offset: int, size: int) -> bytes:
+    store, location = FileSystem.from_uri(file)
+    with store.open_input_file(location) as opened:
+        return opened.read_at(size, offset)
 
 
 def _find_separators(
@@ -96,9 +118,8 @@ def _find_separators(
         if spare_bytes:
             raise ValueError(f"{block['file']} does not hold a whole number of {token.itemsize}-byte tokens")
         count = min(block_tokens, file_tokens - block["first"])
-        store, location = FileSystem.from_uri(block["file"])
-        with store.open_input_file(location) as file:
-            tokens = np.frombuffer(file.read_at(count * token.itemsize, block["first"] * token.itemsize), token, count)
+        content = block.get("content") or _fetch(block["file"], block["first"] * token.itemsize, count * token.itemsize)
+        tokens = np.frombuffer(content, token, count)
         ends = block["first"] + np.flatnonzero(tokens == separator)
         yield {
             "file": [block["file"]],

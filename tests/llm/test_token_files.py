@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from ridelake.llm.token_files import document_lengths, tokens_per_file
+from ridelake.session import changed_settings
 from tests.llm.support import in_order
 
 SEPARATOR = 0x0101
@@ -39,6 +40,20 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, block_toke
     assert in_order((row.file.rpartition("/")[2], *row[1:]) for row in found) == in_order(expected)
 
 
+def test_a_store_that_only_spark_can_read(spark, tmp_path):
+    np.array(FILES["random.bin"], "<u2").tofile(tmp_path / "random.bin")
+    with changed_settings(spark, {"fs.viewfs.mounttable.corpus.link./tokens": tmp_path.as_uri()}):
+        found = document_lengths(spark, "viewfs://corpus/tokens", SEPARATOR, block_tokens=7).collect()
+    assert in_order(found) == in_order(read_in_order("viewfs://corpus/tokens/random.bin", FILES["random.bin"]))
+
+
+def test_files_that_tasks_can_open_are_never_read_whole(spark, tmp_path):
+    np.array(FILES["long document.bin"], "<u2").tofile(tmp_path / "tokens.bin")
+    with changed_settings(spark, {"spark.sql.sources.binaryFile.maxLength": 1}):
+        found = document_lengths(spark, str(tmp_path), SEPARATOR, block_tokens=7)
+    assert in_order(found.select("ordinal", "n_tokens").collect()) == [(0, 100), (1, 3)]
+
+
 def test_totals_per_file(spark, tmp_path):
     np.array([1, 2, SEPARATOR, SEPARATOR, 3], "<u2").tofile(tmp_path / "tokens.bin")
     totals = tokens_per_file(document_lengths(spark, str(tmp_path), SEPARATOR)).drop("file")
