@@ -2,17 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake import cli
-from ridelake.llm import bpe, credentials, exact, queries, simhash, substrings, token_files
+from ridelake.llm import (
+    bpe,
+    class_model,
+    credentials,
+    exact,
+    mixing,
+    queries,
+    recipe,
+    simhash,
+    substrings,
+    token_files,
+    toxicity,
+)
 from ridelake.llm.documents import lower_ascii
 from ridelake.llm.minhash import MinHash
 
 
+def train_toxicity(docs: DataFrame, labels: DataFrame, model: str, max_examples: int = toxicity.MAX_EXAMPLES) -> None:
+    """Fit the toxicity classifier on labelled documents, and store it in a new folder."""
+    toxicity.fit(docs, labels, max_examples=max_examples).save(docs.sparkSession, model)
+
+
+def drop_toxic(docs: DataFrame, model: str, threshold: float = toxicity.THRESHOLD) -> DataFrame:
+    """Keep the rows that a stored toxicity classifier scores below the threshold."""
+    return toxicity.drop_toxic(docs, toxicity.ToxicityModel.load(docs.sparkSession, model), threshold)
+
+
+def train_language_model(docs: DataFrame, model: str) -> None:
+    """Learn a class-based n-gram model from all texts, and store it in a new folder."""
+    class_model.train(docs).save(model)
+
+
+def score_perplexity(docs: DataFrame, model: str) -> DataFrame:
+    """Give each document its log10 probability and perplexity under a stored language model."""
+    return class_model.score(docs, class_model.ClassModel.load(docs.sparkSession, model))
+
+
+def mix(
+    docs: DataFrame,
+    token_share: float = recipe.TOKEN_SHARE,
+    topics: Mapping[str, str] | None = None,
+    languages: Mapping[str, str] | None = None,
+    sources: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Sample rows to the given VALUE=WEIGHT shares. Where none are given, the largest values are damped."""
+    margins = [
+        replace(margin, weights=weights and {value: float(weight) for value, weight in weights.items()})
+        for margin, weights in zip(recipe.margins(recipe.topic()), (topics, languages, sources), strict=True)
+    ]
+    return mixing.mix(docs, margins, token_share)
+
+
 def drop_copies(docs: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Keep the row with the smallest id of each group of equal texts."""
     return exact.drop_exact_duplicates(docs, lower_ascii if ignore_case else None)
@@ -35,6 +83,11 @@ def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 JOBS = {
+    "train-toxicity": train_toxicity,
+    "drop-toxic": drop_toxic,
+    "train-language-model": train_language_model,
+    "score-perplexity": score_perplexity,
+    "mix": mix,
     "drop-copies": drop_copies,
     "drop-near-copies": simhash.drop_near_duplicates,
     "remove-repeats": substrings.remove_repeats,

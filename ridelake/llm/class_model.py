@@ -16,20 +16,22 @@ ignored, and an empty table gives no scores.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.arrays import owners_of, scramble, utf8_bytes
+from ridelake.llm.arrays import lists, owners_of, scramble, utf8_bytes
 from ridelake.llm.documents import ROW_KEY, Columns, in_chunks, map_chunks, map_partitions, row_key, whole_text
 from ridelake.llm.exchange import exchange_classes
 from ridelake.llm.words import Words
 from ridelake.operators.frames import summarize
+from ridelake.storage import filesystem
+from ridelake.storage.records import read_record, write_record
 from ridelake.storage.scratch import materialize, temporary_tables
 
 END = ""
@@ -39,6 +41,7 @@ _ENDING_BYTES = 4
 _LONGEST_LISTED_WORD = 64
 _LARGEST_TRANSITION_TABLE = 1 << 22
 _KEYS_PER_TALLY = 1 << 22
+_STORED_ARRAYS = ["words", "counts", "of_units", "transitions", "masses"]
 
 
 @dataclass(frozen=True)
@@ -103,6 +106,30 @@ class ClassModel:
     distinct_tokens: int
     classes: Classes
 
+    def save(self, folder: str) -> None:
+        """Store the model in a new folder. Its record is written last, so half a model is never loaded."""
+        spark, classes, frequent = self.vocabulary.sparkSession, self.classes, self.classes.frequent
+        if filesystem.exists(spark, folder):
+            raise FileExistsError(f"{folder} exists already")
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        arrays = [frequent.words, frequent.counts, classes.of_units, classes.transitions.ravel(), classes.masses]
+        one_row = pa.table([lists(np.array([0, len(values)]), values) for values in arrays], _STORED_ARRAYS)
+        spark.createDataFrame(one_row).write.parquet(f"{folder}/classes")
+        record = {"shape": asdict(frequent.shape), "tokens": self.tokens, "distinct_tokens": self.distinct_tokens}
+        write_record(spark, f"{folder}/_model", record)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ClassModel:
+        """Read what :meth:`save` stored. The vocabulary stays a table."""
+        if (record := read_record(spark, f"{folder}/_model")) is None:
+            raise FileNotFoundError(f"{folder} holds no complete model")
+        shape, one_row = Shape(**record["shape"]), spark.read.parquet(f"{folder}/classes").toArrow()
+        words, *numbers = (one_row[name][0].values for name in _STORED_ARRAYS)
+        counts, of_units, transitions, masses = (values.to_numpy() for values in numbers)
+        frequent = FrequentWords(words.cast(pa.string()), counts, shape)
+        classes = Classes(frequent, of_units, transitions.reshape((shape.classes,) * shape.order), masses)
+        return cls(spark.read.parquet(f"{folder}/vocabulary"), record["tokens"], record["distinct_tokens"], classes)
+
 
 def train(docs: DataFrame, shape: Shape = Shape()) -> ClassModel:
     """Learn from all texts; repeated rows count each time. Without any, every word is unknown but has a probability.

@@ -10,6 +10,7 @@ row, other columns may have any name and pass through unchanged, and an empty ta
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.arrays import matrix_rows
@@ -28,6 +29,8 @@ from ridelake.llm.documents import Columns, doc_id, map_chunks, map_texts, whole
 from ridelake.llm.toxic_features import FEATURES, INSULTS, Lexicons, Terms, feature_matrix
 from ridelake.llm.words import Words
 from ridelake.operators.frames import local_frame, summarize
+from ridelake.storage import filesystem
+from ridelake.storage.records import read_record, write_record
 from ridelake.storage.scratch import temporary_tables
 
 THRESHOLD = 0.7
@@ -48,6 +51,8 @@ _LONGEST_TERM = 64
 _VOTES_PER_TEXT = 2
 _LEAST_VOTES = 2
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -58,6 +63,30 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder. Its record is written last, so half a model is never loaded."""
+        if filesystem.exists(spark, folder):
+            raise FileExistsError(f"{folder} exists already")
+        if self.trees is not None:
+            self.trees.save(f"{folder}/trees")
+            self.calibration.save(f"{folder}/calibration")
+        lexicons = {"core": self.lexicons.core.to_pylist(), "broad": self.lexicons.broad.to_pylist()}
+        record = {"lexicons": lexicons, "base_rate": self.base_rate, "has_trees": self.trees is not None}
+        write_record(spark, f"{folder}/_model", record | {"features": FEATURES})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """Read what :meth:`save` stored. A model that was fitted on other features is refused."""
+        if (record := read_record(spark, f"{folder}/_model")) is None:
+            raise FileNotFoundError(f"{folder} holds no complete model")
+        if record["features"] != list(FEATURES):
+            raise ValueError(f"the model in {folder} was fitted on other features")
+        lexicons = Lexicons.of(**record["lexicons"])
+        if not record["has_trees"]:
+            return cls(lexicons, record["base_rate"])
+        trees = GBTClassificationModel.load(f"{folder}/trees")
+        return cls(lexicons, record["base_rate"], trees, IsotonicRegressionModel.load(f"{folder}/calibration"))
+
 
 def fit(
     docs: DataFrame,
@@ -78,6 +107,7 @@ def fit(
         total = sum(size.texts for size in sizes)
         base_rate = sum(size.texts * size.toxic for size in sizes) / max(total, 1)
         if len({size.toxic for size in sizes if size.fold}) < 2:
+            _log.warning("too few labels of both kinds to learn from; every text scores %.2f", base_rate)
             return ToxicityModel(Lexicons.of(insults, ()), base_rate)
 
         *per_fold, lexicons = _learn_lexicons(examples, insults, max_terms, store)

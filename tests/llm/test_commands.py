@@ -1,10 +1,16 @@
-"""The command line of the text operators. The credential is made up."""
+"""The command line of the text operators. The credential and the insults are made up."""
 
 import os
 import shlex
 
+import pytest
+from pyspark.sql import functions as F
+
+from ridelake.llm import class_model
 from ridelake.llm.__main__ import main
-from tests.llm.support import corpus, in_order
+from ridelake.llm.toxic_features import Lexicons
+from ridelake.llm.toxicity import ToxicityModel
+from tests.llm.support import corpus, in_order, prose
 
 
 def test_each_command_takes_what_the_one_before_it_wrote(spark, tmp_path):
@@ -14,3 +20,41 @@ def test_each_command_takes_what_the_one_before_it_wrote(spark, tmp_path):
         main(shlex.split(f"{command} --docs {tmp_path}/{step} --output {tmp_path}/{step + 1}"))
     assert in_order(spark.read.parquet(f"{tmp_path}/2")[["doc_id", "text"]].collect()) == [(1, "a [SECRET]"), (3, "")]
     assert spark.read.parquet(f"{tmp_path}/3").where("size(token_ids) > 0").count() == 1
+
+
+def test_a_stored_classifier_filters_later_documents(spark, tmp_path):
+    docs = corpus(spark, [(n, prose(n, 40) + " grumpf zorbix" * (n % 5 == 0)) for n in range(300)])
+    docs.withColumn("toxic", F.expr("int(doc_id % 5 = 0)")).write.parquet(f"{tmp_path}/known")
+    corpus(spark, [(1, f"zorbix {prose(900, 40)} grumpf"), (2, prose(901, 40))]).write.parquet(f"{tmp_path}/later")
+    main(shlex.split(f"train-toxicity --docs {tmp_path}/known --labels {tmp_path}/known --model {tmp_path}/model"))
+    main(shlex.split(f"drop-toxic --docs {tmp_path}/later --model {tmp_path}/model --output {tmp_path}/kept"))
+    assert [row.doc_id for row in spark.read.parquet(f"{tmp_path}/kept").collect()] == [2]
+
+
+def test_a_stored_classifier_is_neither_overwritten_nor_assumed(spark, tmp_path):
+    model = ToxicityModel(Lexicons.of(["grumpf"], ["zorbi*"]), 0.25)
+    model.save(spark, f"{tmp_path}/model")
+    assert ToxicityModel.load(spark, f"{tmp_path}/model") == model
+    with pytest.raises(FileExistsError):
+        model.save(spark, f"{tmp_path}/model")
+    with pytest.raises(FileNotFoundError):
+        ToxicityModel.load(spark, str(tmp_path))
+
+
+def test_a_stored_language_model_scores_as_it_did_before(spark, tmp_path):
+    shape = class_model.Shape(classes=4, clustered_words=10, ending_units=4, listed_words=20, max_sweeps=1)
+    model = class_model.train(corpus(spark, [(n, prose(n, 50, 60)) for n in range(20)]), shape)
+    model.save(f"{tmp_path}/model")
+    later = corpus(spark, [(1, prose(100, 50, 90)), (2, None)])
+    later.write.parquet(f"{tmp_path}/later")
+    main(shlex.split(f"score-perplexity --docs {tmp_path}/later --model {tmp_path}/model --output {tmp_path}/scores"))
+    expected = [pytest.approx(row) for row in in_order(class_model.score(later, model).collect())]
+    assert in_order(spark.read.parquet(f"{tmp_path}/scores").collect()) == expected
+
+
+def test_mixing_to_given_source_weights(spark, tmp_path):
+    source = "array('web', 'web', 'books', 'spam')[id % 4] AS source"
+    spark.range(8000).selectExpr("id AS doc_id", "'a' AS text", "'en' AS lang", source).write.parquet(f"{tmp_path}/all")
+    main(shlex.split(f"mix --docs {tmp_path}/all --token-share 0.25 --sources web=1 books=3 --output {tmp_path}/mix"))
+    drawn = dict(spark.read.parquet(f"{tmp_path}/mix").groupBy("source").count().collect())
+    assert drawn == pytest.approx({"web": 500, "books": 1500}, abs=70)
