@@ -12,7 +12,7 @@ from ridelake.functions.money import is_finite
 from ridelake.models.staging import base_problem, dispatched, staged_trips
 from ridelake.operators.frames import summarize
 from ridelake.session import side_by_side
-from ridelake.storage.partitioned import replace_folder
+from ridelake.storage.partitioned import replace_both, replace_folder
 
 PLAUSIBLE = "ok"
 MAX_DURATION = timedelta(hours=24)
@@ -31,7 +31,8 @@ def stage_strictly(raw: DataFrame, target: str, quarantine: str) -> Split:
     """Stage the trips whose base codes are readable, and quarantine the others with a reason."""
     trips = dispatched(raw).withColumn("reason", base_problem())
     readable = F.isnull("reason")
-    return _store((staged_trips(trips.where(readable)), target), (trips.where(~readable), quarantine))
+    outputs = [(staged_trips(trips.where(readable)), target), (trips.where(~readable), quarantine)]
+    return Split(*side_by_side(raw.sparkSession, lambda output: replace_folder(*output), outputs))
 
 
 def plausibility(max_duration: timedelta = MAX_DURATION, max_miles: float = MAX_MILES) -> Column:
@@ -56,18 +57,12 @@ def split_implausible(
     max_duration: timedelta = MAX_DURATION,
     max_miles: float = MAX_MILES,
 ) -> Split:
-    """Store plausible trips unchanged, and quarantine those with impossible times, distances or fares."""
+    """Store plausible trips unchanged, and quarantine those with impossible times, distances or fares, in one scan."""
     trips = dispatched(raw).withColumn("verdict", plausibility(max_duration, max_miles))
-    plausible = F.col("verdict") == PLAUSIBLE
-    return _store((trips.where(plausible).drop("verdict"), target), (trips.where(~plausible), quarantine))
+    return Split(*replace_both(trips, "verdict", PLAUSIBLE, target, quarantine))
 
 
 def verdict_counts(split: Split) -> DataFrame:
     """Trips per monthly file and verdict in both outputs of :func:`split_implausible`."""
     trips = split.clean.withColumn("verdict", F.lit(PLAUSIBLE)).unionByName(split.quarantine)
     return summarize(trips, "source_month", "verdict", trip_count=F.count("*"))
-
-
-def _store(clean: tuple[DataFrame, str], quarantine: tuple[DataFrame, str]) -> Split:
-    spark = clean[0].sparkSession
-    return Split(*side_by_side(spark, lambda output: replace_folder(*output), [clean, quarantine]))

@@ -63,17 +63,35 @@ def replace_folder(rows: DataFrame, table: str, partition_by: str | None = None)
     A path that holds anything but an earlier table of this layout is refused, so that a mistyped target
     does not displace other files.
     """
-    spark, own_prefix = rows.sparkSession, f"{partition_by}=" if partition_by else "part-"
-    names = [entry.segment() for entry in filesystem.visible_children(spark, table)]
-    if filesystem.is_file(spark, table) or not all(name.startswith(own_prefix) for name in names):
-        raise FileExistsError(f"{table} holds something other than an earlier result")
-    parent, _, name = filesystem.qualified(spark, table).rpartition("/")
+    spark = rows.sparkSession
+    parent, name = _replaceable(spark, table, partition_by)
     with staging_folder(spark, parent) as staging:
         rows.write.parquet(f"{staging}/{name}", partitionBy=partition_by)
         switch_in(spark, staging, parent, [name])
     return spark.read.schema(rows.schema).parquet(table)
 
 
+def replace_both(rows: DataFrame, column: str, usual: str, table: str, others: str) -> tuple[DataFrame, DataFrame]:
+    """Replace two tables in one pass over ``rows``, and return them. A failed write changes neither.
+
+    Rows whose text ``column`` is the plain word ``usual`` go to ``table``, without that column, and are written once.
+    The rest are expected to be few. They are copied on to ``others``, which may be in another store.
+    """
+    spark, schema = rows.sparkSession, rows.drop(column).schema
+    parent, name = _replaceable(spark, table)
+    _replaceable(spark, others)
+    with staging_folder(spark, parent) as staging:
+        parts, ready = f"{staging}/parts", f"{staging}/ready"
+        rows.write.parquet(parts, partitionBy=column)
+        if filesystem.exists(spark, f"{parts}/{column}={usual}"):
+            filesystem.move(spark, f"{parts}/{column}={usual}", f"{ready}/{name}")
+        else:
+            local_frame(spark, [], schema).write.parquet(f"{ready}/{name}")
+        unusual = replace_folder(spark.read.schema(rows.schema).parquet(parts), others)
+        switch_in(spark, ready, parent, [name])
+    return spark.read.schema(schema).parquet(table), unusual
+
+
 def append_by_date(rows: DataFrame, table: str, storage: FileFormat | None = None) -> None:
     """Add rows that have a ``pickup_date`` to a date-partitioned table, whatever it holds already."""
     spark = rows.sparkSession
@@ -150,5 +168,15 @@ def finish_merges(spark: SparkSession, table: str, period: str) -> None:
             filesystem.touch(spark, f"{journal}/_PUBLISHED")
 
 
+def _replaceable(spark: SparkSession, table: str, partition_by: str | None = None) -> tuple[str, str]:
+    """The parent and name of a path that is free or holds an earlier table of this layout."""
+    own_prefix = f"{partition_by}=" if partition_by else "part-"
+    names = [entry.segment() for entry in filesystem.visible_children(spark, table)]
+    if filesystem.is_file(spark, table) or not all(name.startswith(own_prefix) for name in names):
+        raise FileExistsError(f"{table} holds something other than an earlier result")
+    parent, _, name = filesystem.qualified(spark, table).rpartition("/")
+    return parent, name
+
+
 def _publish(journaled: DataFrame, table: str, period: str) -> None:
     partition_overwriter(gathered(journaled, period), period).parquet(table)

@@ -117,6 +117,19 @@ def test_strict_staging_fails_unless_there_is_a_quarantine(spark, tmp_path, disp
     assert split.quarantine.columns == [*trips.columns, "reason"]
 
 
+@pytest.mark.parametrize("miles", [[1.0, 2.0, -1.0], [1.0], [-1.0], []])
+def test_implausible_trips_are_split_off_in_one_scan(spark, tmp_path, miles):
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda distance: seen.add(1) or distance, "double").asNondeterministic()
+    trips = frame(spark, [trip(trip_miles=each) for each in miles]).withColumn("trip_miles", counted("trip_miles"))
+    clean, doubtful = str(tmp_path / "clean"), str(tmp_path / "doubtful")
+    quarantine.split_implausible(frame(spark, [trip(trip_miles=7.0), trip(trip_miles=0.0)]), clean, doubtful)
+    quarantine.split_implausible(trips, clean, doubtful)
+    assert seen.value == len(miles) and spark.read.parquet(clean).columns == trips.columns
+    assert rows_of(spark.read.parquet(clean), "trip_miles") == [(each,) for each in miles if each > 0]
+    assert rows_of(spark.read.parquet(doubtful), "verdict") == [("bad_distance",) for each in miles if each < 0]
+
+
 def test_a_null_monthly_total_blocks_publishing(spark, warehouse, monkeypatch):
     feeds = {HV: frame(spark, [trip()])}
     published = build.publish_zone_revenue(warehouse, feeds, two_zones(spark))
