@@ -19,8 +19,9 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raked_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's calibrated probability in the wanted mix of sources, languages and topics, and its draw."""
+    docs = recipe.documents(spark, data_dir, in_place=True)
     described = named(topic=recipe.topic(), n_tokens=mixing.word_count())
-    profiles = materialize(recipe.documents(spark, data_dir).select(doc_id(), "source", "lang", *described))
+    profiles = materialize(docs.select(doc_id(), "source", "lang", *described))
     margins = recipe.margins(F.col("topic"))
     cells = mixing.calibrate(profiles, margins, F.col("n_tokens"), recipe.TOKEN_SHARE)
     return mixing.draw(profiles, margins, cells).select("row.*", "probability", "kept")
@@ -51,13 +52,15 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for the case of A to Z. The largest id stays."""
-    groups = exact.exact_duplicate_groups(recipe.documents(spark, data_dir), lower_ascii, keep="largest")
+    docs = recipe.documents(spark, data_dir, in_place=True)
+    groups = exact.exact_duplicate_groups(docs, lower_ascii, keep="largest")
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's strong findings, counted by kind and digested, and all its spans, linked parts included."""
-    found = recipe.documents(spark, data_dir).select(doc_id(), credentials.secret_spans("text").alias("found"))
+    docs = recipe.documents(spark, data_dir, in_place=True)
+    found = docs.select(doc_id(), credentials.secret_spans("text").alias("found"))
     strong = [detector.kind for detector in credentials.DETECTORS if detector.is_strong]
     return found.select(
         "doc_id",

@@ -24,9 +24,10 @@ TOPIC_CUES = {
 }
 
 
-def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: ``doc_id``, ``text``, ``lang`` and ``source``."""
-    return read_corpus(spark, f"{data_dir}/documents.parquet")
+def documents(spark: SparkSession, data_dir: str, in_place: bool = False) -> DataFrame:
+    """The corpus: ``doc_id``, ``text``, ``lang`` and ``source``. Jobs as cheap as a copy read it ``in_place``."""
+    path = f"{data_dir}/documents.parquet"
+    return spark.read.parquet(path) if in_place else read_corpus(spark, path)
 
 
 def tokenizer(folder: str | None = None) -> BytePairTokenizer:
@@ -46,8 +47,8 @@ def is_held_out_from_language_model() -> Column:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """A classifier fitted on the folder's ``labels`` and the ``documents`` that they were given for."""
-    docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
-    return toxicity.fit(docs, labels.where(~is_held_out_from_toxicity()))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return toxicity.fit(documents(spark, data_dir, in_place=True), labels.where(~is_held_out_from_toxicity()))
 
 
 def topic() -> Column:
