@@ -8,7 +8,8 @@ The suffix tree of the corpus is never held in one place. Spark counts the suffi
 * A prefix with more suffixes is split by longer prefixes. Its identical suffixes are repeats as they stand, and
   only one per salted group goes on, so a passage that a third of the corpus shares never meets in one task.
 
-The repeats found in one document are then merged into maximal ones.
+Text that loops over a few words has the same suffix at every turn. Such a run is a repeat as it stands too, and only
+its first suffix leaves the task. The repeats found in one document are finally merged into maximal ones.
 
 Texts of any length are searched whole. Other columns are ignored, and an empty table gives an empty result.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.arrays import bounds_of, lists
-from ridelake.llm.documents import ROW_KEY, Columns, map_chunks, map_partitions, row_key, whole_text
+from ridelake.llm.documents import ROW_KEY, Columns, in_chunks, map_chunks, map_partitions, row_key, whole_text
 from ridelake.llm.suffix_tree import Anchors, repeats_around
 from ridelake.llm.words import Words
 from ridelake.operators.frames import named, summarize, union_all
@@ -37,9 +38,12 @@ WINDOW_WORDS = 35
 SUBTREE_SUFFIXES = 1000
 
 _SHORTEST_PREFIX = 8
+# Stretches overlap, so those of one chunk can add up to a window's length times its size.
+_STRETCHES_AT_ONCE = 1 << 13
 # Every step ends in a stored table, so its shuffle files need not wait for a garbage collection.
 _FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SPAN = f"{ROW_KEY}, start int, end int"
+_SUFFIX = f"{_SPAN}, looped int, prefix long"
 _RESULT = "doc_id long, n_words long, n_removed long, text string, repeats array<struct<start: int, end: int>>"
 
 
@@ -65,8 +69,9 @@ def _candidate_spans(texts: DataFrame, window: int) -> DataFrame:
     """Per document, the stretches whose prefix has more than one suffix. Only hashes and positions are shuffled."""
     locate = partial(_suffixes, window=window, prefix=min(_SHORTEST_PREFIX, window), with_words=False)
     with temporary_tables() as store:
-        suffixes = store(map_chunks(texts.withColumn("start", F.lit(0)), locate, f"{_SPAN}, prefix long"))
-        return materialize(_per_document(suffixes.join(store(_prefixes_over(suffixes, 1)), "prefix", "left_semi")))
+        suffixes = store(map_partitions(texts.withColumn("start", F.lit(0)), locate, _SUFFIX))
+        shared = suffixes.join(store(_prefixes_over(suffixes, 1)), "prefix", "left_semi")
+        return materialize(_per_document(shared.select("row_key", "start", "end").union(_loops(suffixes))))
 
 
 def _repeats(
@@ -75,10 +80,11 @@ def _repeats(
     """The spans of repeated words, found under prefixes that double in length for as long as some are crowded."""
     for level in itertools.count():
         locate = partial(_suffixes, window=window, prefix=min(_SHORTEST_PREFIX << level, window), with_words=True)
-        suffixes = store(map_chunks(passages, locate, f"{_SPAN}, prefix long, lead int, text string"))
+        suffixes = store(map_partitions(passages, locate, f"{_SUFFIX}, lead int, text string"))
         crowded = store(_prefixes_over(suffixes, capacity))
         subtrees = suffixes.join(crowded, "prefix", "left_anti").repartition(F.xxhash64("prefix"))
-        yield store(map_partitions(subtrees.sortWithinPartitions("prefix"), partial(_search, window=window), _SPAN))
+        found = map_partitions(subtrees.sortWithinPartitions("prefix"), partial(_search, window=window), _SPAN)
+        yield store(found.union(_loops(suffixes)))
         if crowded.isEmpty():
             return
         collapsed = store(_collapse_copies(suffixes.join(crowded, "prefix"), capacity))
@@ -91,6 +97,10 @@ def _prefixes_over(suffixes: DataFrame, count: int) -> DataFrame:
     return suffixes.groupBy("prefix").count().where(F.col("count") > count)
 
 
+def _loops(suffixes: DataFrame) -> DataFrame:
+    return suffixes.where("looped > 0").selectExpr("row_key", "start", "end + looped AS end")
+
+
 def _collapse_copies(crowded: DataFrame, capacity: int) -> DataFrame:
     """Count the ``copies`` of each stretch within salted groups of about ``capacity``. One of them keeps its text."""
     salt = F.expr(f"pmod(xxhash64(row_key, start), count div {capacity + 1})")
@@ -104,18 +114,28 @@ def _per_document(spans: DataFrame) -> DataFrame:
     return summarize(spans, "row_key", spans=F.collect_set(F.struct("start", "end")))
 
 
-def _suffixes(passages: pa.RecordBatch, window: int, prefix: int, with_words: bool) -> Columns:
-    """The anchored suffixes of passages, each with the span of its stretch in the document."""
-    words = Words.split(passages["text"])
-    anchors = Anchors.choose(words, window, prefix)
-    shift = (passages["start"].to_numpy() - words.bounds[:-1])[anchors.owners]
-    return {
-        "row_key": passages["row_key"].take(anchors.owners),
-        "start": anchors.starts + shift,
-        "end": anchors.ends + shift,
-        "prefix": anchors.prefixes,
-        "lead": anchors.positions - anchors.starts,
-    } | ({"text": words.joined(anchors.starts, anchors.ends)} if with_words else {})
+def _suffixes(batches: Iterator[pa.RecordBatch], window: int, prefix: int, with_words: bool) -> Iterator[Columns]:
+    """The anchored suffixes of passages, each with the span of its stretch in the document.
+
+    Of a run with equal stretches, or equal prefixes if words are left out, only the first is given. The rest of the
+    run reaches ``looped`` words beyond its end.
+    """
+    for passages in in_chunks(batches):
+        words = Words.split(passages["text"])
+        shifts = passages["start"].to_numpy() - words.bounds[:-1]
+        for anchors in Anchors.choose(words, window, prefix).in_parts(_STRETCHES_AT_ONCE):
+            content = words.joined(anchors.starts, anchors.ends) if with_words else pa.array(anchors.prefixes)
+            changes = np.asarray(pc.not_equal(content[1:], content[:-1])) | (np.diff(anchors.owners) != 0)
+            opens, closes = np.append(True, changes), np.append(changes, True)
+            firsts = anchors.take(opens)
+            yield {
+                "row_key": passages["row_key"].take(firsts.owners),
+                "start": firsts.starts + shifts[firsts.owners],
+                "end": firsts.ends + shifts[firsts.owners],
+                "looped": anchors.ends[closes] - firsts.ends,
+                "prefix": firsts.prefixes,
+                "lead": firsts.positions - firsts.starts,
+            } | ({"text": content.filter(opens)} if with_words else {})
 
 
 def _search(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:

@@ -7,6 +7,7 @@ no repeat is lost. Neighbouring windows mostly share their anchor; together they
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,6 +44,14 @@ class Anchors:
         anchors = chosen[firsts]
         return cls(owners[anchors], anchors, windows[firsts], windows[lasts] + window, hashes[anchors])
 
+    def take(self, which: slice | np.ndarray) -> Anchors:
+        """Some of the anchors."""
+        return Anchors(*(values[which] for values in vars(self).values()))
+
+    def in_parts(self, size: int) -> Iterator[Anchors]:
+        """All anchors in order, ``size`` at a time."""
+        return (self.take(slice(first, first + size)) for first in range(0, len(self.owners), size))
+
 
 @dataclass(frozen=True)
 class Tree:

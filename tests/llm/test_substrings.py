@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from ridelake.llm import substrings
 from ridelake.llm.substrings import remove_repeats
 from ridelake.llm.suffix_tree import Anchors, repeats_around
 from ridelake.llm.words import Words
@@ -64,6 +65,21 @@ def test_crowded_prefixes_are_split_without_changing_the_result(spark, subtree_s
         assert_like_brute_force(spark, rows, subtree_suffixes=subtree_suffixes)
 
 
+def test_loops_of_every_period_are_removed_and_still_match_other_texts(spark):
+    rows = [(n, " ".join([prose(n, 40), *[prose(100 + n, n)] * (80 // n), prose(200 + n, 40)])) for n in range(1, 41)]
+    rows += [(100 + n, f"x{n} " * n) for n in (34, 35, 36, 37)]
+    rows += [(200, "la " * 20_000), (201, f"before {'la ' * 35} after"), (202, f"{'ha ' * 10} ho " * 30)]
+    assert_like_brute_force(spark, rows)
+
+
+@pytest.mark.parametrize("with_words", [False, True])
+def test_a_long_loop_leaves_its_task_as_a_few_suffixes(with_words):
+    passages = pa.record_batch({"row_key": [1], "start": [0], "text": ["la " * 100_000]})
+    parts = list(substrings._suffixes(iter([passages]), 35, 8, with_words))
+    assert sum(len(part["start"]) for part in parts) < 20
+    assert parts[-1]["end"][-1] + parts[-1]["looped"][-1] == 100_000
+
+
 def test_a_window_shorter_than_the_first_prefix(spark):
     assert_like_brute_force(spark, [(n, prose(n, 30, 6)) for n in range(10)], window=4, subtree_suffixes=2)
 
