@@ -87,7 +87,7 @@ def _repeats(
         yield store(found.union(_loops(suffixes)))
         if crowded.isEmpty():
             return
-        collapsed = store(_collapse_copies(suffixes.join(crowded, "prefix"), capacity))
+        collapsed = store(_collapse_copies(suffixes, crowded, capacity))
         release(suffixes)
         yield collapsed.where("copies > 1").select("row_key", "start", "end")
         passages = collapsed.dropna(subset="text").select("row_key", "start", "text")
@@ -101,13 +101,15 @@ def _loops(suffixes: DataFrame) -> DataFrame:
     return suffixes.where("looped > 0").selectExpr("row_key", "start", "end + looped AS end")
 
 
-def _collapse_copies(crowded: DataFrame, capacity: int) -> DataFrame:
+def _collapse_copies(suffixes: DataFrame, crowded: DataFrame, capacity: int) -> DataFrame:
     """Count the ``copies`` of each stretch within salted groups of about ``capacity``. One of them keeps its text."""
-    salt = F.expr(f"pmod(xxhash64(row_key, start), count div {capacity + 1})")
+    # A row's place in the stored table tells even repeated rows apart, and is the same when a task is retried.
+    placed = suffixes.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    salt = F.expr(f"pmod(place, count div {capacity + 1})")
     same = Window.partitionBy("text", salt)
     is_first = F.row_number().over(same.orderBy("row_key", "start")) == 1
     counted = named(copies=F.count("*").over(same), text=F.when(is_first, F.col("text")))
-    return crowded.select("row_key", "start", "end", *counted)
+    return placed.join(crowded, "prefix").select("row_key", "start", "end", *counted)
 
 
 def _per_document(spans: DataFrame) -> DataFrame:

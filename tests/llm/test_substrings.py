@@ -11,6 +11,7 @@ from ridelake.llm.substrings import remove_repeats
 from ridelake.llm.suffix_tree import Anchors, repeats_around
 from ridelake.llm.words import Words
 from ridelake.session import changed_settings
+from ridelake.storage.scratch import materialize
 from tests.llm.support import ODD_ROWS, corpus, in_order, prose, words_of
 
 
@@ -84,5 +85,13 @@ def test_a_window_shorter_than_the_first_prefix(spark):
     assert_like_brute_force(spark, [(n, prose(n, 30, 6)) for n in range(10)], window=4, subtree_suffixes=2)
 
 
+def test_repeats_of_one_row_are_spread_over_salted_groups(spark):
+    same = ["1 AS row_key", "0 AS start", "35 AS end", "7L AS prefix", "'a stretch' AS text"]
+    suffixes = materialize(spark.range(5000).selectExpr(*same))
+    collapsed = substrings._collapse_copies(suffixes, substrings._prefixes_over(suffixes, 100), 100)
+    sizes = [row.copies for row in collapsed.dropna(subset="text").collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 200
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(corpus(spark, [])).count() == 0
