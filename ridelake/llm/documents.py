@@ -71,9 +71,12 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``row_key`` in ``keys``, with one shuffle of the texts."""
+    """One whole row of ``docs`` for each ``row_key`` in ``keys``, with one shuffle of the texts.
+
+    Repeats of a row are dropped before that shuffle, so each task sends one of them however many there are.
+    """
     packed = docs.select(row_key(), F.struct("*").alias("row"))
-    return packed.join(keys, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+    return packed.dropDuplicates(["row_key"]).join(keys, "row_key", "left_semi").select("row.*")
 
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:

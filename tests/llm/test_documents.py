@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from ridelake.cli import queries_of
 from ridelake.llm import queries
-from ridelake.llm.documents import CHUNK_BYTES, in_chunks, map_texts, read_corpus
+from ridelake.llm.documents import CHUNK_BYTES, in_chunks, keep_rows, map_texts, read_corpus, row_key
 from ridelake.llm.words import Words
 from ridelake.operators.checksums import fingerprint
 from ridelake.operators.frames import local_frame
-from tests.llm.support import ODD_ROWS, corpus, prose, words_of
+from ridelake.session import changed_settings
+from ridelake.storage.scratch import materialize
+from tests.llm.support import ODD_ROWS, corpus, in_order, prose, words_of
+from tests.support import physical_plan
 
 
 def test_chunks_are_bounded_and_lose_no_row():
@@ -43,6 +46,16 @@ def test_only_a_corpus_of_too_few_files_is_spread_over_the_cores(spark, tmp_path
     assert fingerprint(read) == fingerprint(docs)
 
 
+def test_repeats_of_a_row_are_dropped_before_the_only_shuffle_of_the_texts(spark):
+    docs = materialize(corpus(spark, [(None, "hot")] * 300 + [(1, "kept"), (2, "gone")]))
+    keys = materialize(docs.where("text != 'gone'").select(row_key()).distinct())
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = keep_rows(docs, keys)
+        _, before_text_shuffle, before_key_shuffle = physical_plan(kept).split("Exchange")
+        assert in_order(row[:2] for row in kept.collect()) == [(1, "kept"), (None, "hot")]
+    assert "partial_first" in before_text_shuffle and "text" not in before_key_shuffle.split("Location")[0]
+
+
 @pytest.fixture(scope="module")
 def odd_folder(spark, tmp_path_factory):
     """Odd rows with null languages and sources, and one text that is several chunks long."""
