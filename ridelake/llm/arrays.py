@@ -47,3 +47,23 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Arrays of integers from 0 up as one compressed value, which Spark moves without looking at each element."""
+    narrow = [values.astype(np.min_scalar_type(values.max(initial=0)).newbyteorder("<")) for values in arrays]
+    header = np.array([len(narrow), *(size for values in narrow for size in (values.itemsize, len(values)))], "<i8")
+    # Bytes of the same significance compress best side by side.
+    planes = b"".join(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes() for values in narrow)
+    return header.tobytes() + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(data: bytes) -> list[np.ndarray]:
+    """The arrays that were given to :func:`pack`, as 64-bit integers."""
+    shapes = np.frombuffer(data, "<i8", 2 * int.from_bytes(data[:8], "little"), 8).reshape(-1, 2)
+    bounds = bounds_of(shapes.prod(axis=1))
+    planes = np.frombuffer(pa.decompress(data[8 + shapes.nbytes :], int(bounds[-1]), "zstd"), np.uint8)
+    return [
+        np.stack(own.reshape(shape), axis=1).view(f"<u{shape[0]}").ravel().astype(np.int64)
+        for own, shape in zip(np.split(planes, bounds[1:-1]), shapes, strict=True)
+    ]

@@ -3,11 +3,10 @@
 A token's probability is that of its class after the classes before it, times that of the word within its class.
 Tokens are the words with A to Z lower-cased, then one end mark.
 
-Every word of the training texts is counted and has an emission probability of its own. That table grows with the
-corpus, so it stays in Spark: only a bounded list of frequent words travels with the tasks, and all other words are
-looked up by a join. This also keeps the hot words out of that join. The most frequent words are clustered one by
-one. Rarer words have too few neighbours for that, so those with the same ending form a *unit* that is clustered
-as one word, which gives unseen words a class too.
+Every word of the training texts is counted, is clustered by its own neighbours and has an emission probability of
+its own. That table grows with the corpus, so it stays in Spark: only a bounded list of frequent words travels with
+the tasks, and all other words are looked up by a join. This also keeps the hot words out of that join. An unseen
+word has no neighbours to go by, so it takes the commonest class among the words of its bucket of endings.
 
 Texts of any length are scored whole, and words with equal counts are ranked by their spelling. Other columns are
 ignored, and an empty table gives no scores.
@@ -25,14 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.arrays import lists, owners_of, scramble, utf8_bytes
-from ridelake.llm.documents import ROW_KEY, Columns, in_chunks, map_chunks, map_partitions, row_key, whole_text
-from ridelake.llm.exchange import exchange_classes
+from ridelake.llm.arrays import lists, owners_of, pack, scramble, unpack, utf8_bytes
+from ridelake.llm.documents import Columns, doc_id, map_chunks, map_partitions, whole_text
+from ridelake.llm.exchange import PACKETS, bigram_packets, exchange_classes, parts_for
 from ridelake.llm.words import Words
 from ridelake.operators.frames import summarize
+from ridelake.session import changed_settings
 from ridelake.storage import filesystem
 from ridelake.storage.records import read_record, write_record
-from ridelake.storage.scratch import materialize, temporary_tables
+from ridelake.storage.scratch import materialize, release, temporary_tables
 
 END = ""
 ADDED_COUNT = 0.5
@@ -40,17 +40,18 @@ ADDED_COUNT = 0.5
 _ENDING_BYTES = 4
 _LONGEST_LISTED_WORD = 64
 _LARGEST_TRANSITION_TABLE = 1 << 22
-_KEYS_PER_TALLY = 1 << 22
-_STORED_ARRAYS = ["words", "counts", "of_units", "transitions", "masses"]
+_NUMBERING_GROUPS = 1 << 14
+# Every step ends in a stored table, so its shuffle files need not wait for a garbage collection.
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STORED_ARRAYS = ["words", "counts", "of_listed", "of_endings", "transitions", "masses"]
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The size of a model. None of these limits what is counted or scored."""
+    """The size of a model. None of these limits what is counted, clustered or scored."""
 
     order: int = 3
     classes: int = 32
-    clustered_words: int = 2048
     ending_units: int = 2048
     listed_words: int = 1 << 17
     max_sweeps: int = 6
@@ -58,13 +59,8 @@ class Shape:
     def __post_init__(self) -> None:
         if self.order < 1 or self.classes < 2 or self.classes**self.order > _LARGEST_TRANSITION_TABLE:
             raise ValueError(f"a model has 2 or more classes and 1 to {_LARGEST_TRANSITION_TABLE} class n-grams")
-        if not 0 <= self.clustered_words <= self.listed_words or self.ending_units < 1:
-            raise ValueError("clustered words must be listed, and rarer words need a unit")
-
-    @property
-    def units(self) -> int:
-        """How many things are clustered: the end mark, frequent words and groups of rarer ones."""
-        return 1 + self.clustered_words + self.ending_units
+        if self.listed_words < 0 or self.ending_units < 1:
+            raise ValueError("a model lists 0 or more words, and unseen words need a bucket of endings")
 
 
 @dataclass(frozen=True)
@@ -75,16 +71,9 @@ class FrequentWords:
     counts: np.ndarray
     shape: Shape
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place in the list, or -1, and its unit."""
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        data, bounds = utf8_bytes(pc.binary_slice(words.cast(pa.binary()), -_ENDING_BYTES, 1 << 31))
-        endings = np.zeros(len(words), np.uint64)
-        for back in range(1, _ENDING_BYTES + 1):
-            reaches = np.flatnonzero(np.diff(bounds) >= back)
-            endings[reaches] = endings[reaches] << 8 | data[bounds[1:][reaches] - back]
-        shared = 1 + self.shape.clustered_words + (scramble(endings) % self.shape.ending_units).view(np.int64)
-        return places, np.where((places >= 0) & (places <= self.shape.clustered_words), places, shared)
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Each word's place in the list, or -1."""
+        return pc.index_in(words, self.words).fill_null(-1).to_numpy()
 
 
 @dataclass(frozen=True)
@@ -92,27 +81,34 @@ class Classes:
     """The bounded part of a model. A word is emitted with its smoothed count over the ``masses`` of its class."""
 
     frequent: FrequentWords
-    of_units: np.ndarray
+    of_listed: np.ndarray
+    of_endings: np.ndarray
     transitions: np.ndarray
     masses: np.ndarray
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model: the ``count`` of every ``word`` as a table, their totals, and the classes."""
+    """A trained model: the ``count`` and ``word_class`` of every ``word`` as a table, its totals, and the classes."""
 
-    vocabulary: DataFrame
+    words: DataFrame
     tokens: int
     distinct_tokens: int
     classes: Classes
 
+    @property
+    def vocabulary(self) -> DataFrame:
+        """The ``count`` of every ``word``."""
+        return self.words.select("word", "count")
+
     def save(self, folder: str) -> None:
         """Store the model in a new folder. Its record is written last, so half a model is never loaded."""
-        spark, classes, frequent = self.vocabulary.sparkSession, self.classes, self.classes.frequent
+        spark, classes, frequent = self.words.sparkSession, self.classes, self.classes.frequent
         if filesystem.exists(spark, folder):
             raise FileExistsError(f"{folder} exists already")
-        self.vocabulary.write.parquet(f"{folder}/vocabulary")
-        arrays = [frequent.words, frequent.counts, classes.of_units, classes.transitions.ravel(), classes.masses]
+        self.words.write.parquet(f"{folder}/vocabulary")
+        arrays = [frequent.words, frequent.counts, classes.of_listed, classes.of_endings]
+        arrays += [classes.transitions.ravel(), classes.masses]
         one_row = pa.table([lists(np.array([0, len(values)]), values) for values in arrays], _STORED_ARRAYS)
         spark.createDataFrame(one_row).write.parquet(f"{folder}/classes")
         record = {"shape": asdict(frequent.shape), "tokens": self.tokens, "distinct_tokens": self.distinct_tokens}
@@ -125,9 +121,9 @@ class ClassModel:
             raise FileNotFoundError(f"{folder} holds no complete model")
         shape, one_row = Shape(**record["shape"]), spark.read.parquet(f"{folder}/classes").toArrow()
         words, *numbers = (one_row[name][0].values for name in _STORED_ARRAYS)
-        counts, of_units, transitions, masses = (values.to_numpy() for values in numbers)
+        counts, of_listed, of_endings, transitions, masses = (values.to_numpy() for values in numbers)
         frequent = FrequentWords(words.cast(pa.string()), counts, shape)
-        classes = Classes(frequent, of_units, transitions.reshape((shape.classes,) * shape.order), masses)
+        classes = Classes(frequent, of_listed, of_endings, transitions.reshape((shape.classes,) * shape.order), masses)
         return cls(spark.read.parquet(f"{folder}/vocabulary"), record["tokens"], record["distinct_tokens"], classes)
 
 
@@ -138,24 +134,30 @@ def train(docs: DataFrame, shape: Shape = Shape()) -> ClassModel:
     interpolated with those of the next shorter history, by Witten-Bell weights.
     """
     texts = docs.select(whole_text())
-    vocabulary = materialize(_total(map_chunks(texts, _count_words, "word string, count long"), "word"))
-    frequent = _frequent_words(vocabulary, shape)
-    tallied = map_chunks(vocabulary, partial(_with_units, frequent=frequent), "unit int, count long", "word")
-    per_unit = summarize(tallied, "unit", tokens=F.sum("count"), words=F.count("*")).toArrow()
-    units, tokens, words = (column.to_numpy() for column in per_unit.columns)
-
-    with temporary_tables() as store:
-        pairs = _count_ngrams(texts, frequent, np.arange(shape.units), shape.units, order=2)
-        bigrams = pairs.selectExpr(f"ngram div {shape.units} AS left", f"ngram % {shape.units} AS right", "count")
-        of_units = exchange_classes(store(bigrams), shape.units, shape.classes, shape.max_sweeps)
-
-    ngrams = _count_ngrams(texts, frequent, of_units, shape.classes, shape.order).toArrow()
+    with changed_settings(docs.sparkSession, _FREE_SHUFFLES_AT_ONCE), temporary_tables() as store:
+        vocabulary = store(_total(map_chunks(texts, _count_words, "word string, count long"), "word"))
+        tokens, distinct_tokens = vocabulary.selectExpr("nvl(sum(count), 0)", "count(*)").first()
+        frequent, parts = _frequent_words(vocabulary, shape), parts_for(tokens)
+        numbered, chunks = store(_numbered(vocabulary, frequent)), store(_encoded(texts, frequent))
+
+        bigrams = _map_encoded(chunks, numbered.drop("count"), partial(_count_bigrams, parts=parts), PACKETS)
+        assigned = exchange_classes(bigrams, parts, shape.classes, shape.max_sweeps)
+        words = materialize(numbered.join(assigned, "number").drop("number"))
+        listed = assigned.where(F.col("number") < len(frequent.words)).toArrow()
+        release(assigned)
+        of_listed = np.zeros(len(frequent.words), np.int64)
+        of_listed[listed["number"].to_numpy()] = listed["word_class"].to_numpy()
+
+        count_ngrams = partial(_count_ngrams, of_listed=of_listed, shape=shape)
+        counted = _map_encoded(chunks, words.drop("count"), count_ngrams, "ngram long, count long")
+        ngrams = _total(counted, "ngram").toArrow()
+
     counts = np.zeros((shape.classes,) * shape.order)
     counts.flat[ngrams["ngram"].to_numpy()] = ngrams["count"].to_numpy()
-    masses = np.bincount(of_units[units], tokens + ADDED_COUNT * words, shape.classes) + ADDED_COUNT
+    of_endings, masses = _endings_and_masses(words, shape)
     masses[0] = frequent.counts[0] + ADDED_COUNT
-    classes = Classes(frequent, of_units, _smoothed(counts), masses)
-    return ClassModel(vocabulary, int(tokens.sum()), int(words.sum()), classes)
+    classes = Classes(frequent, of_listed, of_endings, _smoothed(counts), masses)
+    return ClassModel(words, tokens, distinct_tokens, classes)
 
 
 def score(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -164,28 +166,12 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     ``score`` is the model's log10 probability of the whole text, and ``unigram_score`` that of a model without
     classes or context. An empty or null text is the end mark alone. Ids may be null or shared, and rows repeated.
     """
-    texts = docs.select(row_key(), whole_text())
-    sums = f"{ROW_KEY}, n_tokens long, n_rare long, n_known long, of_counts double, of_classes double"
-    local = map_chunks(texts, partial(_score_locally, classes=model.classes), sums)
-    rare = map_chunks(texts, partial(_rare_words, frequent=model.classes.frequent), f"{ROW_KEY}, word string, uses int")
-    looked_up = summarize(
-        rare.join(model.vocabulary, "word", "left"),
-        "row_key",
-        rare_uses=F.sum("uses"),
-        rare_known=F.expr("sum(uses) FILTER (WHERE count > 0)"),
-        rare_counts=F.expr(f"sum(uses * log10(nvl(count, 0) + {ADDED_COUNT}d))"),
-    )
-    # Repeated rows share a key, so what was summed under it is divided among them.
-    copies = "(rare_uses div n_rare)"
-    whole = local.join(looked_up, "row_key", "left").withColumns(
-        {
-            "n_known": F.expr(f"n_known + nvl(rare_known div {copies}, 0)"),
-            "of_counts": F.expr(f"of_counts + nvl(rare_counts / {copies}, 0)"),
-        }
-    )
+    chunks = materialize(_encoded(docs.select(doc_id(), whole_text()), model.classes.frequent))
+    sums = "doc_id long, n_tokens long, n_known long, of_counts double, of_classes double"
+    whole = _map_encoded(chunks, model.words, partial(_score_chunk, classes=model.classes), sums)
     mass = model.tokens + ADDED_COUNT * (model.distinct_tokens + 1)
     return whole.selectExpr(
-        "row_key.doc_id",
+        "doc_id",
         "n_tokens",
         "n_known",
         f"of_counts - n_tokens * log10({mass!r}d) AS unigram_score",
@@ -211,6 +197,31 @@ class _Tokens:
         return cls(distinct, codes, words.bounds + np.arange(len(words.bounds)))
 
 
+@dataclass(frozen=True)
+class _Chunk:
+    """Stored tokens, the ``places`` of the distinct ones in the list, and what a join ``found`` for the unlisted."""
+
+    doc_ids: pa.Array
+    codes: np.ndarray
+    bounds: np.ndarray
+    places: np.ndarray
+    endings: np.ndarray
+    found: pa.StructArray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch, at: int) -> _Chunk:
+        codes, bounds, places, endings = unpack(rows["tokens"][at].as_py())
+        return cls(rows["doc_ids"][at].values, codes, bounds, places - 1, endings, rows["found"][at : at + 1].flatten())
+
+    def per_word(self, name: str, of_listed: np.ndarray | None = None, of_unseen: np.ndarray | int = 0) -> np.ndarray:
+        """A value for each distinct token. That of a listed word is its place, unless ``of_listed`` is given."""
+        values = self.places.copy() if of_listed is None else of_listed[self.places]
+        unlisted = np.flatnonzero(self.places < 0)
+        values[unlisted] = of_unseen
+        values[unlisted[self.found.field("pos").to_numpy()]] = self.found.field(name).to_numpy()
+        return values
+
+
 def _total(counted: DataFrame, key: str) -> DataFrame:
     return summarize(counted, key, count=F.sum("count"))
 
@@ -235,32 +246,86 @@ def _frequent_words(vocabulary: DataFrame, shape: Shape) -> FrequentWords:
     return FrequentWords(top["word"].combine_chunks().cast(pa.string()), top["count"].to_numpy(), shape)
 
 
-def _with_units(vocabulary: pa.RecordBatch, frequent: FrequentWords) -> Columns:
-    return {"unit": frequent.look_up(vocabulary["word"])[1], "count": vocabulary["count"]}
+def _numbered(vocabulary: DataFrame, frequent: FrequentWords) -> DataFrame:
+    """The vocabulary with a unique ``number`` that does not depend on its partitions. Listed words have their place."""
+
+    def with_places(words: pa.RecordBatch) -> Columns:
+        return {"word": words["word"], "count": words["count"], "place": frequent.places(words["word"])}
 
+    group = f"pmod(xxhash64(word), {_NUMBERING_GROUPS})"
+    beyond = f"(row_number() OVER (PARTITION BY {group} ORDER BY word) - 1L) * {_NUMBERING_GROUPS} + {group}"
+    placed = map_chunks(vocabulary, with_places, "word string, count long, place long", "word")
+    return placed.selectExpr("word", "count", f"if(place >= 0, place, {len(frequent.words)} + {beyond}) AS number")
 
-def _count_ngrams(texts: DataFrame, frequent: FrequentWords, symbols: np.ndarray, base: int, order: int) -> DataFrame:
-    """The ``count`` of every ``ngram`` of the units' ``symbols``, written as a number in the given base."""
 
-    def ngrams(docs: pa.RecordBatch) -> np.ndarray:
+def _encoded(texts: DataFrame, frequent: FrequentWords) -> DataFrame:
+    """One row per chunk of texts. It must be stored before use, so that its ``chunk`` numbers stay the same."""
+
+    def encode(docs: pa.RecordBatch) -> Columns:
         tokens = _Tokens.of(docs)
-        return _ngrams(symbols[frequent.look_up(tokens.distinct)[1]][tokens.codes], tokens.bounds, base, order)
+        places = frequent.places(tokens.distinct)
+        unlisted = tokens.distinct.filter(places < 0)
+        ids = docs["doc_id"] if "doc_id" in docs.column_names else pa.array([], pa.int64())
+        return {
+            "doc_ids": lists(np.array([0, len(ids)]), ids),
+            "tokens": [pack(tokens.codes, tokens.bounds, places + 1, _endings(unlisted, frequent.shape))],
+            "unlisted": lists(np.array([0, len(unlisted)]), unlisted),
+        }
+
+    chunks = map_chunks(texts, encode, "doc_ids array<long>, tokens binary, unlisted array<string>")
+    return chunks.withColumn("chunk", F.monotonically_increasing_id())
+
+
+def _map_encoded(chunks: DataFrame, words: DataFrame, compute: Callable[[_Chunk], Columns], schema: str) -> DataFrame:
+    """The rows that ``compute`` makes of each chunk, once its unlisted words were looked up in ``words``."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (compute(_Chunk.of(rows, at)) for rows in batches for at in range(rows.num_rows))
+
+    # Hashing the vocabulary saves sorting the far more numerous uses of its words.
+    uses = chunks.select("chunk", F.posexplode("unlisted").alias("pos", "word"))
+    known = uses.join(words.hint("shuffle_hash"), "word")
+    found = summarize(known, "chunk", found=F.collect_list(F.struct("pos", *words.drop("word").columns)))
+    return map_partitions(chunks.drop("unlisted").join(found, "chunk", "left"), apply, schema)
+
+
+def _endings(words: pa.Array, shape: Shape) -> np.ndarray:
+    """The bucket of each word's last bytes."""
+    data, bounds = utf8_bytes(pc.binary_slice(words.cast(pa.binary()), -_ENDING_BYTES, 1 << 31))
+    endings = np.zeros(len(words), np.uint64)
+    for back in range(1, _ENDING_BYTES + 1):
+        reaches = np.flatnonzero(np.diff(bounds) >= back)
+        endings[reaches] = endings[reaches] << 8 | data[bounds[1:][reaches] - back]
+    return (scramble(endings) % shape.ending_units).view(np.int64)
 
-    return _total(map_partitions(texts, partial(_tally, keys_of=ngrams), "ngram long, count long"), "ngram")
 
+def _endings_and_masses(words: DataFrame, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+    """The class with most words in each bucket of endings, or else overall, and each class's smoothed count."""
 
-def _tally(batches: Iterator[pa.RecordBatch], keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> Iterator[Columns]:
-    """Count keys over as many chunks as a bounded buffer holds, so that fewer rows leave the task."""
-    chunks = in_chunks(batches)
-    while True:
-        held = []
-        for chunk in chunks:
-            held.append(keys_of(chunk))
-            if sum(map(len, held)) >= _KEYS_PER_TALLY:
-                break
-        if not held:
-            return
-        yield dict(zip(("ngram", "count"), np.unique(np.concatenate(held), return_counts=True), strict=True))
+    def with_endings(own: pa.RecordBatch) -> Columns:
+        return {"ending": _endings(own["word"], shape), "word_class": own["word_class"], "count": own["count"]}
+
+    tallied = map_chunks(words, with_endings, "ending int, word_class int, count long", "word")
+    cells = summarize(tallied, "ending", "word_class", tokens=F.sum("count"), words=F.count("*")).toArrow()
+    endings, classes, tokens, distinct = (column.to_numpy() for column in cells.columns)
+    votes = np.zeros((shape.ending_units, shape.classes))
+    votes[endings, classes] = distinct
+    votes += votes.sum(axis=0) / (votes.sum() + 1)
+    masses = np.bincount(classes, tokens + ADDED_COUNT * distinct, shape.classes) + ADDED_COUNT
+    return 1 + votes[:, 1:].argmax(axis=1), masses
+
+
+def _count_bigrams(chunk: _Chunk, parts: int) -> Columns:
+    """The chunk's last end mark stands in for the one before its first text."""
+    numbers = chunk.per_word("number")
+    pairs, counts = np.unique(np.roll(chunk.codes, 1) * len(numbers) + chunk.codes, return_counts=True)
+    left, right = np.divmod(pairs, len(numbers))
+    return bigram_packets(numbers[left], numbers[right], counts, parts)
+
+
+def _count_ngrams(chunk: _Chunk, of_listed: np.ndarray, shape: Shape) -> Columns:
+    ngrams = _ngrams(chunk.per_word("word_class", of_listed)[chunk.codes], chunk.bounds, shape.classes, shape.order)
+    return dict(zip(("ngram", "count"), np.unique(ngrams, return_counts=True), strict=True))
 
 
 def _ngrams(symbols: np.ndarray, bounds: np.ndarray, base: int, order: int) -> np.ndarray:
@@ -276,27 +341,15 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
     return (counts + novelty * shorter) / (counts.sum(axis=-1, keepdims=True) + novelty)
 
 
-def _score_locally(docs: pa.RecordBatch, classes: Classes) -> Columns:
-    """All of each text's score but the counts of its unlisted words."""
-    tokens, shape = _Tokens.of(docs), classes.frequent.shape
-    places, units = classes.frequent.look_up(tokens.distinct)
-    counts = np.where(places >= 0, classes.frequent.counts[places], 0)
-    ngrams = _ngrams(classes.of_units[units][tokens.codes], tokens.bounds, shape.classes, shape.order)
-    per_text = partial(np.add.reduceat, indices=tokens.bounds[:-1])
+def _score_chunk(chunk: _Chunk, classes: Classes) -> Columns:
+    shape, counts = classes.frequent.shape, chunk.per_word("count", classes.frequent.counts)
+    assigned = chunk.per_word("word_class", classes.of_listed, classes.of_endings[chunk.endings])
+    ngrams = _ngrams(assigned[chunk.codes], chunk.bounds, shape.classes, shape.order)
+    per_text = partial(np.add.reduceat, indices=chunk.bounds[:-1])
     return {
-        "row_key": docs["row_key"],
-        "n_tokens": np.diff(tokens.bounds),
-        "n_rare": per_text((places < 0)[tokens.codes], dtype=np.int64),
-        "n_known": per_text((counts > 0)[tokens.codes], dtype=np.int64),
-        "of_counts": per_text((np.log10(counts + ADDED_COUNT) * (places >= 0))[tokens.codes]),
+        "doc_id": chunk.doc_ids,
+        "n_tokens": np.diff(chunk.bounds),
+        "n_known": per_text((counts > 0)[chunk.codes], dtype=np.int64),
+        "of_counts": per_text(np.log10(counts + ADDED_COUNT)[chunk.codes]),
         "of_classes": per_text(np.log10(classes.transitions / classes.masses).ravel()[ngrams]),
     }
-
-
-def _rare_words(docs: pa.RecordBatch, frequent: FrequentWords) -> Columns:
-    tokens = _Tokens.of(docs)
-    is_rare = ~pc.is_in(tokens.distinct, frequent.words).to_numpy(zero_copy_only=False)
-    pairs = (owners_of(tokens.bounds) * len(is_rare) + tokens.codes)[is_rare[tokens.codes]]
-    pairs, uses = np.unique(pairs, return_counts=True)
-    owners, codes = np.divmod(pairs, len(is_rare))
-    return {"row_key": docs["row_key"].take(owners), "word": tokens.distinct.take(codes), "uses": uses}

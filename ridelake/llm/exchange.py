@@ -1,79 +1,247 @@
-"""Exchange clustering of words into classes (Kneser and Ney, 1993; Martin, Liermann and Ney, 1998).
+"""Exchange clustering of words into classes (Kneser and Ney, 1993), distributed after Uszkoreit and Brants (2008).
 
-The aim is the likelihood of a class bigram model. In each sweep Spark sums, for every word, how often each class
-follows and precedes it. Then each word in turn leaves its class and joins the one where the likelihood gains
-most, its neighbours keeping the classes that they had when the sweep began. Those sums are all that Python sees:
-twice the number of classes per word, however large the corpus.
+The aim is the likelihood of a class bigram model, and every word is moved by its own neighbours. Bigram counts
+are a table of *tiles* and the classes of the words a table of *blocks*, both as rows of packed arrays. A bigram
+lies in the tile of its rarer word, so the neighbours of a common word are spread over all tiles.
+
+In each sweep the blocks tell the tiles the classes of their words, and the tiles answer how often each class
+follows and precedes each word. Then a task per block moves its words to the classes where the likelihood gains
+most. Neighbours and the words of other blocks keep the classes that they had when the sweep began. Only the
+class-by-class sums leave the executors.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm.arrays import matrix_rows, owners_of, pack, unpack
+from ridelake.llm.documents import Columns, map_partitions
 from ridelake.operators.frames import summarize
+from ridelake.storage.scratch import materialize, release, temporary_tables
+
+PACKETS = "part long, source long, data binary"
+_CONTEXTS = f"{PACKETS}, sums array<long>"
 
 # Sweeps end once one gains less than this, in natural log likelihood per token.
 _LEAST_GAIN = 1e-3
+# Parts are small until there are enough to keep some cores busy, and then grow to what a task holds with ease.
+_SMALL_PARTS, _SMALL_PART_TOKENS, _LARGE_PART_TOKENS = 24, 1 << 19, 1 << 21
+# Blocks are dealt runs of words. The commonest must move in turn, or they would all rush into the same class.
+_WORDS_PER_RUN = 64
+# Words that hold so small a share of the tokens between them hardly change the sums, and move in one step.
+_SHARE_PER_STEP = 1 / 8192
+_CELLS_PER_STEP = 1 << 14
+
+
+def parts_for(tokens: int) -> int:
+    """How many tiles, and how many blocks, a corpus of this size is cut into."""
+    return max(-(-tokens // _LARGE_PART_TOKENS), min(-(-tokens // _SMALL_PART_TOKENS), _SMALL_PARTS), 1)
+
+
+def bigram_packets(left: np.ndarray, right: np.ndarray, counts: np.ndarray, parts: int) -> Columns:
+    """Counts of pairs of word numbers, addressed to their tiles. Common words should have the low numbers."""
+    return _dealt(np.maximum(left, right) % parts, 0, left, right, counts)
 
 
-def exchange_classes(bigrams: DataFrame, words: int, classes: int, max_sweeps: int) -> np.ndarray:
-    """The class of each of the ``words`` numbers, from the ``count`` of each ``left`` and ``right`` pair.
+def exchange_classes(bigrams: DataFrame, parts: int, classes: int, max_sweeps: int) -> DataFrame:
+    """The ``word_class`` of every word ``number`` in a table of :func:`bigram_packets`, in scratch space.
 
     Word 0 marks the edges of texts and has class 0 to itself. The best assignment that was seen is returned.
     """
-    assigned = np.concatenate([[0], 1 + np.arange(words - 1) % (classes - 1)])
-    best, best_likelihood = assigned, -np.inf
-    for sweep in range(max_sweeps + 1):
-        contexts = _neighbour_classes(bigrams, assigned, classes)
-        likelihood = _likelihood(_class_sums(contexts, assigned)[:, :classes])
-        gain = likelihood - best_likelihood
-        if gain > 0:
-            best, best_likelihood = assigned, likelihood
-        if sweep == max_sweeps or (sweep > 1 and gain < _LEAST_GAIN):
-            break
-        assigned = _sweep(contexts, assigned)
-    return best
-
-
-def _neighbour_classes(bigrams: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
-    """A row per word: how often each class follows it, then how often each precedes it."""
-    class_of = F.from_json(F.lit(json.dumps(assigned.tolist())), "array<int>")
-    left, right = F.col("left"), F.col("right")
-    cells = F.array(left * 2 * classes + class_of[right], (right * 2 + 1) * classes + class_of[left])
-    sums = summarize(bigrams.select(F.explode(cells).alias("cell"), "count"), "cell", total=F.sum("count")).toArrow()
-    contexts = np.zeros((len(assigned), 2 * classes))
-    contexts.flat[sums["cell"].to_numpy()] = sums["total"].to_numpy()
-    return contexts
-
-
-def _sweep(contexts: np.ndarray, assigned: np.ndarray) -> np.ndarray:
-    assigned = assigned.copy()
-    sums = _class_sums(contexts, assigned)
-    for word in np.flatnonzero(contexts[1:].any(axis=1)) + 1:
-        seen = np.flatnonzero(contexts[word])
-        own = contexts[word, seen]
-        sums[assigned[word], seen] -= own
-        pairs, sizes = sums[1:, seen], sums[1:].sum(axis=1)
-        gains = (_x_log_x(pairs + own) - _x_log_x(pairs)).sum(axis=1) - _x_log_x(sizes + own.sum()) + _x_log_x(sizes)
-        assigned[word] = 1 + gains.argmax()
-        sums[assigned[word], seen] += own
-    return assigned
-
-
-def _class_sums(contexts: np.ndarray, assigned: np.ndarray) -> np.ndarray:
-    sums = np.zeros((contexts.shape[1] // 2, contexts.shape[1]))
-    np.add.at(sums, assigned, contexts)
+    with temporary_tables() as store:
+        tiles = store(bigrams.groupBy("part").applyInArrow(lambda packets: _tile(packets, parts), PACKETS))
+        requests = _each(tiles, partial(_request_classes, parts=parts))
+        routes = store(requests.groupBy("part").applyInArrow(lambda packets: _routes(packets), PACKETS))
+        blocks = store(_each(routes, partial(_first_classes, classes=classes)))
+        best, best_likelihood = blocks, -np.inf
+        for sweep in range(max_sweeps + 1):
+            counted = _meet(tiles, _meet(routes, blocks, _tell_classes), partial(_count_neighbours, classes=classes))
+            contexts = store(_meet(blocks, counted, partial(_contexts, classes=classes), _CONTEXTS))
+            sums = _class_sums(contexts, classes)
+            likelihood = _likelihood(sums[:, :classes])
+            gain = likelihood - best_likelihood
+            if gain > 0:
+                best, best_likelihood = blocks, likelihood
+            if sweep == max_sweeps or (sweep > 1 and gain < _LEAST_GAIN):
+                break
+            blocks = store(_each(contexts, partial(_sweep, sums=sums)))
+            release(contexts)
+        return materialize(_each(best, _class_rows, "number long, word_class int"))
+
+
+def _packet(part: int, *arrays: np.ndarray) -> Columns:
+    return {"part": [part], "source": [part], "data": [pack(*arrays)]}
+
+
+def _dealt(targets: np.ndarray, source: int, *arrays: np.ndarray) -> Columns:
+    """One packet per target, with its elements of the arrays in their order."""
+    if (targets[1:] < targets[:-1]).any():
+        order = np.argsort(targets.astype(np.min_scalar_type(targets.max())), kind="stable")
+        targets, *arrays = (values[order] for values in (targets, *arrays))
+    starts = _run_starts(targets)
+    data = [pack(*(values[start:end] for values in arrays)) for start, end in pairwise([*starts, len(targets)])]
+    return {"part": targets[starts], "source": np.full(len(starts), source), "data": data}
+
+
+def _opened(packets: pa.Table) -> list[np.ndarray]:
+    """The arrays of all packets, end to end."""
+    return [np.concatenate(pieces) for pieces in zip(*(unpack(data.as_py()) for data in packets["data"]), strict=True)]
+
+
+def _part(packets: pa.Table) -> int:
+    return packets["part"][0].as_py()
+
+
+def _each(packets: DataFrame, compute: Callable[..., Columns], schema: str = PACKETS) -> DataFrame:
+    """The rows that ``compute`` makes of each packet's part and arrays."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for part, data in zip(batch["part"], batch["data"], strict=True):
+                yield compute(part.as_py(), *unpack(data.as_py()))
+
+    return map_partitions(packets.select("part", "data"), apply, schema)
+
+
+def _meet(
+    held: DataFrame, sent: DataFrame, compute: Callable[[pa.Table, pa.Table], Columns], schema: str = PACKETS
+) -> DataFrame:
+    """The rows that ``compute`` makes of each part's packets in two tables."""
+    paired = held.groupBy("part").cogroup(sent.groupBy("part"))
+    return paired.applyInArrow(lambda own, received: pa.table(compute(own, received)), schema)
+
+
+def _blocks_of(words: np.ndarray, parts: int) -> np.ndarray:
+    return words // _WORDS_PER_RUN % parts
+
+
+def _tile(bigrams: pa.Table, parts: int) -> pa.Table:
+    """A tile's words, ordered by block and number, and its bigrams as indexes into them."""
+    left, right, counts = _opened(bigrams)
+    encoded = pa.array(np.concatenate([left, right])).dictionary_encode()
+    words = encoded.dictionary.to_numpy()
+    order = np.lexsort((words, _blocks_of(words, parts)))
+    left, right = np.split(np.argsort(order)[encoded.indices.to_numpy()], 2)
+    pairs, counts = _summed(left * len(words) + right, counts)
+    return pa.table(_packet(_part(bigrams), words[order], *np.divmod(pairs, len(words)), counts))
+
+
+def _request_classes(tile: int, words: np.ndarray, *_: np.ndarray, parts: int) -> Columns:
+    return _dealt(_blocks_of(words, parts), tile, words, np.full(len(words), tile))
+
+
+def _routes(requests: pa.Table) -> pa.Table:
+    """A block's words in order, and which of them each tile needs."""
+    wanted, tiles = _opened(requests)
+    return pa.table(_packet(_part(requests), *np.unique(wanted, return_inverse=True), tiles))
+
+
+def _first_classes(block: int, words: np.ndarray, *_: np.ndarray, classes: int) -> Columns:
+    return _packet(block, words, np.where(words > 0, 1 + (words - 1) % (classes - 1), 0))
+
+
+def _tell_classes(routes: pa.Table, block: pa.Table) -> Columns:
+    (_, wanted, tiles), (_, assigned) = _opened(routes), _opened(block)
+    return _dealt(tiles, _part(block), assigned[wanted], np.full(len(wanted), _part(block)))
+
+
+def _count_neighbours(tile: pa.Table, told: pa.Table, classes: int) -> Columns:
+    """A word has two cells per class: how often each class follows it, then how often each precedes it."""
+    (words, left, right, counts), (assigned, blocks) = _opened(tile), _opened(told.sort_by("source"))
+    cells = np.concatenate([left * 2 * classes + assigned[right], (right * 2 + 1) * classes + assigned[left]])
+    cells, counts = _summed(cells, np.tile(counts, 2))
+    owners, columns = np.divmod(cells, 2 * classes)
+    return _dealt(blocks[owners], _part(tile), words[owners], columns, counts)
+
+
+def _contexts(block: pa.Table, counted: pa.Table, classes: int) -> Columns:
+    """A block with the cells of its words summed over all tiles, and its share of the class-by-class ``sums``."""
+    (words, assigned), (owners, columns, counts) = _opened(block), _opened(counted)
+    cells, counts = _summed(np.searchsorted(words, owners) * 2 * classes + columns, counts)
+    owners, columns = np.divmod(cells, 2 * classes)
+    sums = np.zeros(2 * classes**2, np.int64)
+    np.add.at(sums, assigned[owners] * 2 * classes + columns, counts)
+    bounds = np.append(_run_starts(owners), len(owners))
+    return {**_packet(_part(block), words, assigned, bounds, columns, counts), "sums": matrix_rows(sums[None])}
+
+
+def _class_sums(contexts: DataFrame, classes: int) -> np.ndarray:
+    totals = summarize(contexts.select(F.posexplode("sums")), "pos", total=F.sum("col")).toArrow()
+    sums = np.zeros((classes, 2 * classes))
+    sums.flat[totals["pos"].to_numpy()] = totals["total"].to_numpy()
     return sums
 
 
+def _sweep(
+    block: int,
+    words: np.ndarray,
+    assigned: np.ndarray,
+    bounds: np.ndarray,
+    columns: np.ndarray,
+    counts: np.ndarray,
+    sums: np.ndarray,
+) -> Columns:
+    sums, first = sums.copy(), int(words[0] == 0)
+    shares = np.cumsum(counts)[bounds[1:] - 1] // (sums.sum() * _SHARE_PER_STEP)
+    cuts = np.flatnonzero(np.diff(shares) + np.diff(bounds[1:] // _CELLS_PER_STEP)) + 1
+    for start, end in pairwise(np.unique([first, *cuts, len(words)])):
+        own = slice(bounds[start], bounds[end])
+        _move(sums, assigned[start:end], bounds[start : end + 1] - bounds[start], columns[own], counts[own])
+    return _packet(block, words, assigned)
+
+
+def _move(sums: np.ndarray, assigned: np.ndarray, bounds: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> None:
+    """Put each word into the class that gains most from it, changing ``assigned`` and ``sums`` in place."""
+    owners, starts, width = owners_of(bounds), bounds[:-1], sums.shape[1]
+    totals, sizes = np.add.reduceat(counts, starts), sums.sum(axis=1)
+    # Rare words have the same few counts, so each gain is worked out once.
+    cells, of_cells = np.unique(counts * width + columns, return_inverse=True)
+    distinct_totals, of_totals = np.unique(totals, return_inverse=True)
+    gains = np.add.reduceat(_growth(sums[:, cells % width], cells // width).take(of_cells, axis=1), starts, axis=1)
+    gains -= _growth(sizes[:, None], distinct_totals).take(of_totals, axis=1)
+    # A word's own class is judged without the word.
+    staying = np.add.reduceat(_growth(sums[assigned[owners], columns] - counts, counts), starts)
+    gains[assigned, np.arange(len(assigned))] = staying - _growth(sizes[assigned] - totals, totals)
+
+    np.subtract.at(sums.reshape(-1), assigned[owners] * width + columns, counts.astype(float))
+    assigned[:] = 1 + gains[1:].argmax(axis=0)
+    np.add.at(sums.reshape(-1), assigned[owners] * width + columns, counts.astype(float))
+
+
+def _class_rows(_: int, words: np.ndarray, assigned: np.ndarray) -> Columns:
+    return {"number": words, "word_class": assigned}
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the total count of each."""
+    # Sorting values is much faster than sorting indexes, and most counts are 1. So each key first counts once.
+    ordered, several = np.sort(keys.astype(np.min_scalar_type(keys.max()))), np.flatnonzero(counts > 1)
+    starts = _run_starts(ordered)
+    distinct, totals = ordered[starts].astype(np.int64), np.diff(starts, append=len(keys))
+    several = several[np.argsort(keys[several])]
+    np.add.at(totals, np.searchsorted(distinct, keys[several]), counts[several] - 1)
+    return distinct, totals
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+
+
 def _likelihood(transitions: np.ndarray) -> float:
     """The part of the log likelihood per token that depends on the classes."""
     return (_x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum()) / max(transitions.sum(), 1)
 
 
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

@@ -12,7 +12,7 @@ from ridelake.llm import class_model, queries
 from ridelake.llm.class_model import END, Shape
 from tests.llm.support import ODD_ROWS, corpus, fold_case, words_of
 
-SMALL = Shape(classes=4, clustered_words=12, ending_units=16, listed_words=20)
+SMALL = Shape(classes=4, ending_units=16, listed_words=20)
 PARTS_OF_SPEECH = [["the", "a", "my", "her"], ["cat", "dog", "hen", "fox"], ["runs", "sits", "eats", "hides"]]
 
 
@@ -21,7 +21,9 @@ def tokens_of(text):
 
 
 def classes_of(model, words):
-    return model.classes.of_units[model.classes.frequent.look_up(pa.array(words))[1]].tolist()
+    known = dict(model.words.select("word", "word_class").collect())
+    guessed = model.classes.of_endings[class_model._endings(pa.array(words), model.classes.frequent.shape)]
+    return [known.get(word, guess) for word, guess in zip(words, guessed.tolist(), strict=True)]
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,26 @@ def test_exchange_clustering_finds_the_parts_of_speech(grammar_model):
     assert sorted(map(sorted, found)) == [[1], [2], [3]]
 
 
+@pytest.mark.parametrize("listed_words", [2048, Shape().listed_words])
+def test_rare_words_with_one_ending_are_classed_by_their_own_neighbours(spark, listed_words):
+    # Made-up words: only their neighbours tell the two kinds apart.
+    kinds = random.Random(0).choices([0, 1], k=3000)
+    frames = ["the {:04}-ing sleeps", "we keep {:04}-ing daily"]
+    fitting = [(n, frames[kind].format(n)) for n, kind in enumerate(kinds)]
+    swapped = [(-1 - n, frames[1 - kind].format(n)) for n, kind in enumerate(kinds)]
+    model = class_model.train(corpus(spark, fitting * 3), Shape(listed_words=listed_words))
+    scores = dict(class_model.score(corpus(spark, fitting + swapped), model).select("doc_id", "score").collect())
+    assert sum(scores[n] > scores[-1 - n] + 2 for n in range(len(kinds))) == len(kinds)
+
+
+def test_words_are_told_apart_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "parts_for", lambda tokens: 5)
+    rows = [(n, f"the noun{n} sleeps and we verb{n} daily") for n in range(400)]
+    model = class_model.train(corpus(spark, rows), Shape(listed_words=20))
+    nouns, verbs = (set(classes_of(model, [f"{kind}{n}" for n in range(400)])) for kind in ("noun", "verb"))
+    assert model.words.count() == model.distinct_tokens == 806 and not nouns & verbs
+
+
 def test_word_order_and_unknown_words_raise_the_perplexity(spark, grammar_model):
     docs = corpus(spark, enumerate(["my fox eats a hen sits", "eats my sits hen a fox", "qq ww ee rr tt yy"]))
     fluent, shuffled, foreign = (row.perplexity for row in sorted(class_model.score(docs, grammar_model).collect()))

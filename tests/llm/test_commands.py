@@ -42,7 +42,7 @@ def test_a_stored_classifier_is_neither_overwritten_nor_assumed(spark, tmp_path)
 
 
 def test_a_stored_language_model_scores_as_it_did_before(spark, tmp_path):
-    shape = class_model.Shape(classes=4, clustered_words=10, ending_units=4, listed_words=20, max_sweeps=1)
+    shape = class_model.Shape(classes=4, ending_units=4, listed_words=20, max_sweeps=1)
     model = class_model.train(corpus(spark, [(n, prose(n, 50, 60)) for n in range(20)]), shape)
     model.save(f"{tmp_path}/model")
     later = corpus(spark, [(1, prose(100, 50, 90)), (2, None)])
