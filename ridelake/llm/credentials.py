@@ -2,7 +2,7 @@
 
 A credential has up to three parts: an identifier, a secret and an endpoint. *Strong* candidates are reported
 wherever they stand. *Weak* ones, such as a user name, a short password or an address, are mostly harmless alone.
-They are reported only if a complementary part lies within reach in the same scope: a secret needs an identifier
+They are reported only if a complementary part lies anywhere in the same scope: a secret needs an identifier
 or an endpoint, and those need a secret. A scope ends at a blank line, a ``[section]`` header or a ``---`` rule.
 
 Parts never link across documents, so the interval join runs inside the scan and nothing is shuffled. It finds
@@ -29,8 +29,6 @@ from pyspark.sql import functions as F
 from ridelake.llm.arrays import bounds_of, lists
 from ridelake.llm.documents import map_texts, whole_text
 
-REACH = 200
-
 
 @dataclass(frozen=True)
 class Detector:
@@ -80,14 +78,14 @@ _SCOPE_END = re.compile(r"\n[ \t\r]*(?:\[[^\]\n]*\][ \t\r]*|---+[ \t\r]*)?(?=\n)
 _SPANS = "array<struct<kind: string, role: string, start: long, end: long, is_linked: boolean>>"
 
 
-def secret_spans(text: Column | str, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH) -> Column:
+def secret_spans(text: Column | str, detectors: Sequence[Detector] = DETECTORS) -> Column:
     """A text's findings as an array of ``kind``, ``role``, ``start``, ``end`` and ``is_linked``.
 
     Positions are code points, end excluded; findings are in order of start, then of detector. Parts link if they
-    do not overlap and at most ``reach`` characters lie between them. A weak candidate inside a strong one of
+    do not overlap and share a scope, however far apart they are. A weak candidate inside a strong one of
     the same role adds nothing. An empty or null text has no findings.
     """
-    return map_texts(text, partial(_scan, detectors=tuple(detectors), reach=reach), _SPANS)
+    return map_texts(text, partial(_scan, detectors=tuple(detectors)), _SPANS)
 
 
 def redact(text: Column | str, spans: Column | str, mask: str = "[SECRET]") -> Column:
@@ -114,7 +112,7 @@ def _masked(text: str, spans: pa.StructArray, mask: str) -> str:
     return "".join([*pieces, text[done:]])
 
 
-def _scan(texts: pa.Array, detectors: tuple[Detector, ...], reach: int) -> pa.Array:
+def _scan(texts: pa.Array, detectors: tuple[Detector, ...]) -> pa.Array:
     # All texts of the chunk are laid on one line, so that a single interval join serves them all.
     origins = bounds_of(pc.utf8_length(texts).to_numpy() + 1)
     found = [
@@ -132,7 +130,7 @@ def _scan(texts: pa.Array, detectors: tuple[Detector, ...], reach: int) -> pa.Ar
     is_strong, is_secret = np.array(strengths)[numbers], (np.array(roles) == "secret")[numbers]
     is_linked, is_redundant = np.zeros_like(is_strong), np.zeros_like(is_strong)
     for side in (is_secret, ~is_secret):
-        is_linked[side] = _has_partner(starts[side], ends[side], starts[~side], ends[~side], scopes, reach)
+        is_linked[side] = _has_partner(starts[side], ends[side], starts[~side], ends[~side], scopes)
         is_redundant[side] = _is_inside(starts[side], ends[side], starts[side & is_strong], ends[side & is_strong])
 
     shown = is_strong | (is_linked & ~is_redundant)
@@ -158,16 +156,11 @@ def _matches(detector: Detector, text: str) -> list[tuple[int, int]]:
 
 
 def _has_partner(
-    starts: np.ndarray,
-    ends: np.ndarray,
-    other_starts: np.ndarray,
-    other_ends: np.ndarray,
-    scopes: np.ndarray,
-    reach: int,
+    starts: np.ndarray, ends: np.ndarray, other_starts: np.ndarray, other_ends: np.ndarray, scopes: np.ndarray
 ) -> np.ndarray:
-    """Whether another interval ends shortly before each interval, or starts shortly after it, inside its scope."""
+    """Whether another interval ends before each interval, or starts after it, inside its scope."""
     scope = np.searchsorted(scopes, starts, "right")
-    earliest, latest = np.maximum(starts - reach, scopes[scope - 1] + 1), np.minimum(ends + reach, scopes[scope] - 1)
+    earliest, latest = scopes[scope - 1] + 1, scopes[scope] - 1
     return _any_between(np.sort(other_ends), earliest, starts) | _any_between(other_starts, ends, latest)
 
 

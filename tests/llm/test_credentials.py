@@ -12,6 +12,7 @@ from tests.support import physical_plan
 
 ACCESS_ID = "AKIA" + "X" * 16
 RANDOM = "Zz9" * 14
+SETTINGS = "retries=3\n" * 100
 
 LINKING = {
     "user=ann": [],
@@ -27,8 +28,11 @@ LINKING = {
     "user=ann\n\npwd=abc": [],
     "user=ann\r\n[other]\r\npwd=abc": [],
     "user=ann\n---\npwd=abc\nlogin=bob": ["pwd=abc", "login=bob"],
-    f"user=ann{' ' * credentials.REACH}pwd=abc": ["user=ann", "pwd=abc"],
-    f"user=ann {' ' * credentials.REACH}pwd=abc": [],
+    f"user=ann{' ' * 200}pwd=abc": ["user=ann", "pwd=abc"],
+    f"user=ann {' ' * 200}pwd=abc": ["user=ann", "pwd=abc"],
+    f"user=ann\n{SETTINGS}pwd=abc": ["user=ann", "pwd=abc"],
+    f"pwd=abc\n{SETTINGS}host=db.example.org": ["pwd=abc", "host=db.example.org"],
+    f"user=ann\n{SETTINGS}[other]\n{SETTINGS}pwd=abc": [],
 }
 
 
@@ -48,7 +52,7 @@ def linked(spark):
 
 
 @pytest.mark.parametrize("text", LINKING)
-def test_weak_parts_need_a_complement_within_reach_and_scope(linked, text):
+def test_weak_parts_need_a_complement_within_their_scope(linked, text):
     assert linked[text] == LINKING[text]
 
 
