@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, StructType
 from ridelake.operators.frames import local_frame, named, summarize, with_heavy_columns
 from ridelake.schemas import DOUBLE, LONG, TEXT, TIME
 from ridelake.storage import filesystem
-from ridelake.storage.scratch import materialize, scratch_folder
+from ridelake.storage.scratch import materialize
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
@@ -29,7 +29,7 @@ _VALUE_PATTERNS = {
 # The next quoted or bare field and its comma. Possessive, so that long fields need no backtracking.
 _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|),'
 
-_COPY_PREFIX = f"copy-{uuid.uuid4().hex}-"
+_ALIAS_PREFIX = f"alias-{uuid.uuid4().hex}-"
 
 
 @dataclass(frozen=True)
@@ -119,18 +119,21 @@ def read_csv_by_header(spark: SparkSession, folder: str, schema: StructType, req
 def _lines(spark: SparkSession, files: Sequence[filesystem.Entry]) -> DataFrame:
     """The ``line_text`` of files, with its ``file_path`` and ``file_block_start``.
 
-    Spark will not open a file whose name starts with ``_`` or ``.``, so it is given a copy under another name.
+    Spark will not open a file whose name starts with ``_`` or ``.``. Such a file is mounted under another name in
+    a Hadoop view file system that only this read knows, so tasks read its splits in place like any others.
     """
-
-    def readable(file: filesystem.Entry) -> str:
-        if not file.segment().startswith(("_", ".")):
-            return file.path
-        filesystem.copy(spark, file.path, copy := f"{scratch_folder(spark, 'csv')}/{_COPY_PREFIX}{file.segment()}")
-        return copy
-
     if not files:
         return local_frame(spark, [], "file_path string, file_block_start long, line_text string")
-    text = spark.read.text([re.sub(r"[][{}*?\\]", r"\\\g<0>", readable(file)) for file in files])
+    # Hadoop keeps each view by its name, so every read needs a new one. All share the stores' open clients.
+    view, paths = f"csv-{uuid.uuid4().hex}", [file.path for file in files]
+    reader = spark.read
+    for at, file in enumerate(files):
+        if file.segment().startswith(("_", ".")):
+            alias = f"/{at}/{_ALIAS_PREFIX}{file.segment()}"
+            reader.option(f"fs.viewfs.mounttable.{view}.link.{alias}", filesystem.resolved_uri(spark, file.path))
+            reader.option("fs.viewfs.enable.inner.cache", False)
+            paths[at] = f"viewfs://{view}{alias}"
+    text = reader.text([re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
     return text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line_text")
 
 
@@ -142,7 +145,7 @@ def _position() -> Column:
 def _file_layouts(listed: DataFrame, lines: DataFrame, schema: StructType, required: str) -> DataFrame:
     """Per file: its ``header``, its ``width`` in fields, the ``positions`` of the columns, and any ``reason``."""
     first_splits = lines.where(F.col("file_block_start") == 0).withColumn("at", _position())
-    encoded_name = F.regexp_replace("file_path", f"^.*/({_COPY_PREFIX})?", "")
+    encoded_name = F.regexp_replace("file_path", f"^.*/({_ALIAS_PREFIX})?", "")
     firsts = summarize(first_splits, "file_path", header=F.min_by("line_text", "at")).withColumn(
         "file_name", F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
     )

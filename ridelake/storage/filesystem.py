@@ -37,6 +37,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def resolved_uri(spark: SparkSession, path: str) -> str:
+    """The percent-encoded URI at which an existing path really lies, behind any mount points."""
+    filesystem, location = locate(spark, path)
+    return filesystem.resolvePath(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     filesystem, location = locate(spark, path)
@@ -99,9 +105,3 @@ def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = locate(spark, path)
     with closing(filesystem.open(location)) as stream:
         return stream.readAllBytes().decode()
-
-
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file, possibly to another file system."""
-    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-    utilities.copy(*locate(spark, source), *locate(spark, target), False, spark._jsc.hadoopConfiguration())

@@ -10,7 +10,9 @@ import pytest
 from ridelake.plans import conversion
 from ridelake.schemas import GREEN
 from ridelake.session import changed_settings
+from ridelake.storage import filesystem
 from ridelake.storage.raw_area import RawArea
+from ridelake.storage.scratch import scratch_folder
 from tests.support import at, data_files, rows_of, write_error_page, write_file
 
 
@@ -43,6 +45,21 @@ def test_types_are_guessed_for_an_unknown_csv(spark, tmp_path):
     assert rows_of(converted) == [(1, 2.5, date(2019, 1, 2), at("2019-03-10 02:30"), "a,b")]
 
 
+def test_files_with_hidden_names_are_read_in_splits_without_a_copy(spark, tmp_path):
+    names = ["_b.csv", "_B.csv", ".c é#{1}.csv", "d.csv"]
+    lines = [f"{n},2019-01-01 00:00:00" for n in range(200)]
+    for name in names:
+        write_csv(tmp_path / "csv" / name, "VendorID,tpep_pickup_datetime", *lines)
+    write_csv(tmp_path / "csv/_empty.csv")
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        scan = conversion.convert_trip_files(spark, str(tmp_path / "csv"), str(tmp_path / "out"))
+    found = sorted(map(tuple, scan.rows.select("file_name", "vendorid").collect()))
+    assert found == [(name, n) for name in sorted(names) for n in range(200)]
+    assert rows_of(scan.rejected_files) == [("_empty.csv", "no_tpep_pickup_datetime")]
+    scratch = scratch_folder(spark, "unused").rpartition("/")[0]
+    assert filesystem.glob(spark, f"{scratch}/*/*_b.csv") == []
+
+
 def test_rejected_trip_lines_and_files_are_kept_with_their_reason(spark, tmp_path):
     header, folder = "VendorID,tpep_pickup_datetime", tmp_path / "csv"
     write_csv(folder / "a.csv", header, "1,2019-01-01 00:00:00", "two,", "two,", "1", '1,"2019', "", header)
