@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from ridelake.operators.frames import summarize
 from ridelake.periods import checked_month
 from ridelake.schemas import SOURCE_MONTH, schema_of
 from ridelake.session import side_by_side
-from ridelake.storage.partitioned import PICKUP_DATE, read_dated, replace_dates
+from ridelake.storage.partitioned import PICKUP_DATE, read_dated, replace_dates, replace_shares
 from ridelake.storage.records import read_record, write_record
 from ridelake.storage.trip_table import TripTable
 from ridelake.storage.warehouse import Warehouse
@@ -44,8 +45,9 @@ def refresh_models(
 ) -> Refresh:
     """Test the months that were loaded or corrected since the last refresh, and bring fact and revenue up to date.
 
-    Only the pickup dates that those months bring or withdraw are read and rewritten, and with nothing new nothing
-    is. A changed lookup rebuilds the whole fact. A failed error test raises before any model changes.
+    Only the pickup dates that those months bring or withdraw are read, and only those months' trips are written:
+    what other months have on the same dates stays in place. With nothing new nothing is written. A changed lookup
+    rebuilds the whole fact. A failed error test raises before any model changes.
     """
     spark, table = warehouse.spark, TripTable(warehouse.spark, trips_path)
     lookup, folder = build.read_lookup(spark, zones), warehouse.location(build.TRIP_FACT)
@@ -81,7 +83,7 @@ def refresh_fact_dates(trips: DataFrame, zones: DataFrame, month: str, target: s
     stop, changes nothing. After a correction the dates of the replaced file are rebuilt too, and those
     left without trips vanish. Every fact row keeps the ``source_month`` it came in.
     """
-    return _refresh_dates(trips, zones, [checked_month(month)], target, ["source_month", PICKUP_DATE])
+    return _refresh_dates(trips, zones, [checked_month(month)], target, ["source_month", PICKUP_DATE], whole_dates=True)
 
 
 def refresh_summary(spark: SparkSession, target: str) -> DataFrame:
@@ -100,23 +102,31 @@ def refresh_summary(spark: SparkSession, target: str) -> DataFrame:
 def _rebuild_fact(warehouse: Warehouse, table: TripTable, lookup: DataFrame, months: list[str]) -> list[date | None]:
     dimension, trips = build.publish_zone_dimension(warehouse, lookup), table.read()
     build.publish_staging_view(warehouse, table.path)
-    fact = trip_fact(staged_trips(trips, carry=[PICKUP_DATE]), dimension, carry=[PICKUP_DATE])
-    warehouse.replace_table(build.TRIP_FACT, fact, PICKUP_DATE, descriptions.TRIP_FACT)
-    held = _dates_by_month(trips, months)
-    write_record(warehouse.spark, f"{warehouse.location(build.TRIP_FACT)}/_dates", held)
-    return _all_dates(held)
+    schema = _fact_rows(trips, dimension, [PICKUP_DATE]).schema
+    with warehouse.replacing_table(build.TRIP_FACT, schema, PICKUP_DATE, descriptions.TRIP_FACT) as folder:
+        return _refresh_dates(trips, dimension, months, folder, [PICKUP_DATE])
+
+
+def _fact_rows(trips: DataFrame, zones: DataFrame, carry: Sequence[str]) -> DataFrame:
+    return trip_fact(staged_trips(trips, carry=carry), zones, carry)
 
 
 def _refresh_dates(
-    trips: DataFrame, zones: DataFrame, months: Sequence[str], target: str, carry: Sequence[str]
+    trips: DataFrame,
+    zones: DataFrame,
+    months: Sequence[str],
+    target: str,
+    carry: Sequence[str],
+    whole_dates: bool = False,
 ) -> list[date | None]:
     spark, record = trips.sparkSession, f"{target}/_dates"
     held, brought = read_record(spark, record) or {}, _dates_by_month(trips, months)
     touched = {month: list({*held.get(month, ()), *brought[month]}) for month in months}
     # Noted beforehand, so that a later correction also withdraws what a stopped refresh had written.
     write_record(spark, record, held | touched)
-    dates = _all_dates(touched)
-    replace_dates(dispatched(trips), target, dates, lambda raw: trip_fact(staged_trips(raw, carry=carry), zones, carry))
+    dates, source, derive = _all_dates(touched), dispatched(trips), partial(_fact_rows, zones=zones, carry=carry)
+    left = dates if whole_dates else replace_shares(source, target, months, dates, derive)
+    replace_dates(source, target, left, derive, stored_by_date=True)
     write_record(spark, record, held | brought)
     return dates
 

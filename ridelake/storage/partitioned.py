@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import secrets
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from ridelake.functions.clock import day_of, on_dates
 from ridelake.operators.frames import local_frame, summarize
 from ridelake.schemas import DATE, schema_of
+from ridelake.session import side_by_side
 from ridelake.storage import filesystem
 from ridelake.storage.formats import FileFormat, format_of
 from ridelake.storage.swap import finish_rewrites, set_aside, staging_folder, stopped_rewrites, switch_in
@@ -24,6 +25,7 @@ from ridelake.storage.swap import finish_rewrites, set_aside, staging_folder, st
 PICKUP_DATE = "pickup_date"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_BATCH_ROWS_PER_CORE = 250_000
 
 
 def with_pickup_date(rows: DataFrame, pickup: str = "pickup_datetime") -> DataFrame:
@@ -114,19 +116,67 @@ def replace_dates(
     table: str,
     dates: Collection[date | None],
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    stored_by_date: bool = False,
 ) -> None:
     """Replace some pickup dates of a table by those of ``source``. A date that has no rows there is vacated.
 
-    ``derive`` turns each source row into a table row after the shuffle, which is cheaper if it widens them. The
-    source must be another table, so that a stopped call can be repeated.
+    ``derive`` turns each source row into a table row after the shuffle, which is cheaper if it widens them. A
+    source that is ``stored_by_date`` is not shuffled at all. The source must be another table, so that a stopped
+    call can be repeated.
     """
     if not dates:
         return
     spark, rows = source.sparkSession, source.where(on_dates(PICKUP_DATE, dates))
     finish_rewrites(spark, table)
-    emptied = set(dates).difference(distinct_dates(rows))
-    format_of(spark, table).write(partition_overwriter(derive(gathered(rows, PICKUP_DATE)), PICKUP_DATE), table)
-    set_aside(spark, table, [f"{PICKUP_DATE}={day or _NULL_PARTITION}" for day in emptied])
+    sizes, storage = dict(rows.groupBy(PICKUP_DATE).count().collect()), format_of(spark, table)
+    batches = _date_batches(source, sizes) if stored_by_date else [gathered(rows, PICKUP_DATE)]
+    side_by_side(spark, lambda batch: storage.write(partition_overwriter(derive(batch), PICKUP_DATE), table), batches)
+    set_aside(spark, table, [_date_folder(day) for day in dates if day not in sizes])
+
+
+def replace_shares(
+    source: DataFrame,
+    table: str,
+    months: Collection[str],
+    dates: Collection[date | None],
+    derive: Callable[[DataFrame], DataFrame],
+) -> list[date | None]:
+    """Replace the rows that some monthly files have on some pickup dates, and leave those of other months in place.
+
+    ``source`` is stored by ``source_month`` and date, and is not shuffled. A month's share of a date is kept in
+    files whose names start with that month, so a few late rows cost a small file and not a rewrite of their date.
+    A stopped call is made good by any later one that includes its months and dates.
+
+    Returns the dates that are left to :func:`replace_dates`: those that have no rows any more, and those whose
+    files do not show which share of the other months they hold.
+    """
+    spark, sizes = source.sparkSession, {day: {} for day in dates}
+    finish_rewrites(spark, table)
+    shares = source.where(on_dates(PICKUP_DATE, dates)).groupBy(PICKUP_DATE, "source_month").count()
+    for day, month, size in shares.collect():
+        sizes[day][month] = size
+
+    left, outdated = [], []
+    for day in dates:
+        files = filesystem.visible_children(spark, f"{table}/{_date_folder(day)}")
+        owners = {file.segment(): file.segment().partition("_")[0] for file in files}
+        if sizes[day] and (sizes[day].keys() ^ owners.values()).issubset(months):
+            outdated += [f"{_date_folder(day)}/{name}" for name, month in owners.items() if month in months]
+        else:
+            left.append(day)
+            del sizes[day]
+
+    storage, batches = format_of(spark, table), {}
+    for month in months:
+        own = {day: by_month[month] for day, by_month in sizes.items() if month in by_month}
+        for number, batch in enumerate(_date_batches(source.where(F.col("source_month") == month), own)):
+            batches[f"{month}/{number}"] = derive(batch).write.partitionBy(PICKUP_DATE)
+    with staging_folder(spark, table) as staging:
+        side_by_side(spark, lambda name: storage.write(batches[name], f"{staging}/{name}"), batches)
+        set_aside(spark, table, outdated)
+        for file in filesystem.glob(spark, f"{staging}/*/*/{PICKUP_DATE}=*/[^_.]*"):
+            filesystem.move(spark, file.path, f"{table}/{file.segment(1)}/{file.segment(3)}_{file.segment()}")
+    return left
 
 
 def merge_into(changes: DataFrame, table: str, period: str, keys: Sequence[str], /, **merged: Column) -> None:
@@ -168,6 +218,24 @@ def finish_merges(spark: SparkSession, table: str, period: str) -> None:
             filesystem.touch(spark, f"{journal}/_PUBLISHED")
 
 
+def _date_folder(day: date | None) -> str:
+    return f"{PICKUP_DATE}={day or _NULL_PARTITION}"
+
+
+def _date_batches(source: DataFrame, sizes: Mapping[date | None, int]) -> list[DataFrame]:
+    """Deal the dates whose row counts are given into batches, each to be written by a job of its own.
+
+    A partitioned write sorts what each task reads, and Spark packs more files into a task the larger a scan is.
+    Scans of bounded size keep that sort from spilling.
+    """
+    limit = _BATCH_ROWS_PER_CORE * source.sparkSession.sparkContext.defaultParallelism
+    batches, dealt = {}, 0
+    for day in sorted(sizes, key=sizes.get, reverse=True):
+        batches.setdefault(dealt // limit, []).append(day)
+        dealt += sizes[day]
+    return [source.where(on_dates(PICKUP_DATE, days)) for days in batches.values()]
+
+
 def _replaceable(spark: SparkSession, table: str, partition_by: str | None = None) -> tuple[str, str]:
     """The parent and name of a path that is free or holds an earlier table of this layout."""
     own_prefix = f"{partition_by}=" if partition_by else "part-"

@@ -7,7 +7,8 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -19,6 +20,7 @@ from ridelake.storage.formats import PARQUET, FileFormat
 from ridelake.storage.partitioned import gathered
 from ridelake.storage.records import read_record, write_record
 from ridelake.storage.scratch import scratch_folder
+from ridelake.storage.swap import set_aside
 
 DEFAULT_DATABASE = "ridelake"
 
@@ -147,6 +149,17 @@ class Warehouse:
         clauses = _table_clauses(rows.schema, [partition_by] if partition_by else [], description, storage)
         self._define(name, _Definition(clauses, slot, is_partitioned=bool(partition_by)))
 
+    @contextmanager
+    def replacing_table(
+        self, name: str, schema: StructType, partition_by: str, description: Description = Description()
+    ) -> Iterator[str]:
+        """An empty folder to fill with Parquet partitions. It becomes the table if the ``with`` block succeeds."""
+        slot = self._free_slot(name)
+        set_aside(self.spark, f"{self.root}/{name}", [slot])
+        filesystem.make_folder(self.spark, folder := f"{self.root}/{name}/{slot}")
+        yield folder
+        self._define(name, _Definition(_table_clauses(schema, [partition_by], description), slot, is_partitioned=True))
+
     def replace_bucketed_table(self, name: str, rows: DataFrame, key: str, buckets: int) -> None:
         """Create or replace a table that is clustered and sorted on ``key``.
 

@@ -178,6 +178,24 @@ def test_a_refresh_rewrites_only_touched_dates_and_equals_a_rebuild(spark, table
     assert_same_rows(stored, trip_fact(staged_trips(table.read()), zones))
 
 
+def test_a_refresh_writes_every_batch_of_dates_without_shuffling_trips(spark, table, tmp_path, monkeypatch, capsys):
+    target, zones, overwriter = str(tmp_path / "fact"), two_zones(spark), partitioned.partition_overwriter
+
+    def explain_and_overwrite(rows, *columns):
+        rows.explain()
+        return overwriter(rows, *columns)
+
+    monkeypatch.setattr(partitioned, "partition_overwriter", explain_and_overwrite)
+    monkeypatch.setattr(partitioned, "_BATCH_ROWS_PER_CORE", 1, raising=False)
+    trips = [trip("2019-01-05"), trip("2019-01-31"), trip(None)] * spark.sparkContext.defaultParallelism
+    table.replace_month("2019-01", frame(spark, trips))
+    incremental.refresh_fact_dates(table.read(), zones, "2019-01", target)
+    plans = capsys.readouterr().out
+    assert "Exchange hashpartitioning" not in plans and plans.count("== Physical Plan ==") == 3
+    stored = spark.read.parquet(target).select(*FACT_SCHEMA.names)
+    assert_same_rows(stored, trip_fact(staged_trips(table.read()), zones))
+
+
 def test_a_correction_withdraws_its_trips_from_fact_and_revenue(spark, table, tmp_path):
     fact, totals = str(tmp_path / "fact"), str(tmp_path / "revenue")
     for revision, days in enumerate([("2018-12-31", "2019-01-05", "2019-01-05"), ("2019-01-05",)]):

@@ -14,6 +14,7 @@ from ridelake.plans.landing import land_correction
 from ridelake.plans.progress import RunInterrupted, interrupt_after
 from ridelake.quality.checks import DataTestError
 from ridelake.schemas import HV, OTHER_SERVICES
+from ridelake.storage import filesystem, partitioned
 from ridelake.storage.raw_area import RawArea
 from ridelake.storage.trip_table import TripTable
 from ridelake.storage.warehouse import Warehouse
@@ -41,6 +42,10 @@ class Lake:
     def files(self):
         return [data_files(urlparse(root).path) for root in (self.raw.root, self.table.path, self.warehouse.root)]
 
+    def fact_files(self):
+        folder = Path(urlparse(self.warehouse.location(build.TRIP_FACT)).path)
+        return {folder / name for name in data_files(folder)}
+
     def assert_like_a_rebuild(self):
         fact = self.warehouse.table(build.TRIP_FACT)
         assert_same_rows(fact.select(*FACT_SCHEMA.names), trip_fact(staged_trips(self.table.read()), self.zones))
@@ -116,6 +121,41 @@ def test_a_stopped_refresh_is_made_good_even_if_a_newer_file_comes_first(lake, m
     lake.assert_like_a_rebuild()
 
 
+def test_late_rows_and_their_correction_leave_the_trips_of_other_months_in_place(spark, lake):
+    lake.offer("2019-01", 0, "2019-01-30", "2019-01-31", "2019-01-31", None)
+    january = lake.fact_files()
+    for revision, days in enumerate([("2019-01-31", "2019-02-01", None), ("2019-01-30", "2019-01-30")]):
+        lake.offer("2019-02", revision, *days)
+        assert january < lake.fact_files()
+        assert spark.read.parquet(*map(str, lake.fact_files() - january)).count() == len(days)
+        lake.assert_like_a_rebuild()
+
+
+def test_a_date_whose_files_name_no_month_is_rebuilt_whole(lake):
+    lake.offer("2019-01", 0, "2019-01-30", "2019-01-31", "2019-01-31")
+    for file in lake.fact_files():
+        file.rename(file.with_name(file.name.removeprefix("2019-01_")))
+    lake.offer("2019-02", 0, "2019-01-31", "2019-02-01")
+    lake.offer("2019-01", 1, "2019-01-31")
+    lake.assert_like_a_rebuild()
+
+
+def test_a_refresh_that_stops_between_two_files_doubles_and_loses_nothing(lake, monkeypatch):
+    lake.offer("2019-01", 0, "2019-01-31")
+    january, move = lake.fact_files(), filesystem.move
+
+    def move_until_the_fact_changes(*arguments):
+        if lake.fact_files() != january:
+            raise RunInterrupted
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(RunInterrupted):
+        patch.setattr(filesystem, "move", move_until_the_fact_changes)
+        lake.offer("2019-02", 0, "2019-01-31", "2019-02-01")
+    assert lake.offer("2019-02", 0, "2019-01-31", "2019-02-01").touched_dates == 2
+    lake.assert_like_a_rebuild()
+
+
 def test_a_changed_lookup_relabels_all_dates(lake):
     lake.offer("2019-01", 0, "2019-01-01")
     lake.zones = lake.zones.replace("Harbour", "Docks")
